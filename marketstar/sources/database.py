@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -115,24 +115,23 @@ class Database:
         return reduce(split, optional_text, [rows])
 
 
-@contextmanager
-def database_of(spark: SparkSession) -> Iterator[Database]:
-    """The database that the settings `spark.marketstar.jdbc.url`, `.user` and so on describe.
-
-    Without them, a one-machine session gets a `temporary_database`.
-    """
+def configured_database(spark: SparkSession) -> Database:
+    """The database that the settings `spark.marketstar.jdbc.url`, `.user` and so on describe."""
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
-    if "url" in settings:
-        yield Database(settings.pop("url"), settings)
-    elif runs_on_one_machine(spark):
-        with temporary_database(spark) as database:
-            yield database
-    else:
+    if "url" not in settings:
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
+    return Database(settings.pop("url"), settings)
+
+
+def database_of(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The `configured_database`; a one-machine session without one gets a `temporary_database`."""
+    if runs_on_one_machine(spark) and not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        return temporary_database(spark)
+    return nullcontext(configured_database(spark))
 
 
 @contextmanager

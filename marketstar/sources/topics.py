@@ -183,14 +183,20 @@ class KafkaTopics:
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers, **options}
 
+    def read(self) -> DataFrame:
+        return from_kafka(self.spark.read.format("kafka").options(**self._reading(TOPICS)).load())
+
     def subscribe(self, topics: Sequence[str] | None = None) -> DataFrame:
-        choice = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
-        options = {"startingOffsets": "earliest", "includeHeaders": "true", **choice, **self.options}
-        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format("kafka").options(**self._reading(topics))
+        return from_kafka(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka(messages).write.format("kafka").options(**self.options).save()
 
+    def _reading(self, topics: Sequence[str] | None) -> dict[str, str]:
+        choice = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
+        return {"startingOffsets": "earliest", "includeHeaders": "true", **choice, **self.options}
+
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the columns of the log."""
