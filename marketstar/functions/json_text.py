@@ -10,6 +10,7 @@ from __future__ import annotations
 from marketstar.functions.sql_text import let_sql
 
 _JSON_STRING = r'"([^"\\]++|\\.)*+"'
+_OTHER_VALUE_AS_TEXT = r'(?s)^(-?[0-9][0-9.eE+-]*|true|false|[\[{"].*[\]}"])\z'
 
 
 def parse_sql(text: str, object_type: str, allow_nan: bool = False) -> str:
@@ -48,6 +49,11 @@ def has_bare_infinity_sql(text: str) -> str:
     )
 
 
+def was_surely_string_sql(text: str) -> str:
+    """Whether a field that was read as STRING can't have been a number, boolean, array or object."""
+    return f"({text} IS NULL OR {text} NOT RLIKE r'{_OTHER_VALUE_AS_TEXT}')"
+
+
 def string_value_sql(variant: str) -> str:
     """The text of a VARIANT that holds a JSON string; null for any other kind of value."""
     return f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN CAST({variant} AS STRING) END"

@@ -54,7 +54,7 @@ def converts_safely_sql(double: str, spark_type: str) -> str:
     fits = f"abs({double}) <= {_SAFE_SIZES[spark_type]}D"
     if spark_type in ("INT", "BIGINT"):
         fits += f" AND {double} = rint({double})"
-    return f"coalesce({fits} OR isnan({double}), true)"
+    return f"({fits} OR {double} IS NULL OR isnan({double}))"
 
 
 def from_double_sql(double: str, spark_type: str) -> str:

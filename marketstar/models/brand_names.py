@@ -19,8 +19,6 @@ from marketstar.sources.files import replace_parquet
 
 # The clue that every name has. Its rule is the answer for a name without a better one.
 _ANY_NAME = ""
-# Counted against each clue, so that one seen once or twice is less sure than one seen often.
-_DOUBT = 2
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,8 @@ class BrandModel:
         votes = _clues(names, _ANY_NAME).groupBy("clue", "brand_id").agg(F.sum("count").alias("votes"))
         rules = votes.groupBy("clue").agg(
             F.min_by("brand_id", F.struct(-F.col("votes"), "brand_id")).alias("brand_id"),
-            (F.max("votes") / (F.sum("votes") + _DOUBT)).alias("certainty"),
+            # Laplace's rule of succession: a clue seen once is less sure than one seen often.
+            ((F.max("votes") + 1) / (F.sum("votes") + 2)).alias("certainty"),
         )
         return cls(replace_parquet(rules, f"{folder}/rules"))
 

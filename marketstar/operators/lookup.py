@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.operators.sizing import is_broadcast
 from marketstar.scratch import materialize
 
 ROWS_PER_PIECE = 200_000
@@ -32,7 +33,7 @@ def lookup(
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _is_broadcast(dimension):
+    if is_broadcast(dimension):
         return rows.join(dimension, keys, how)
     if costly_rows:
         rows = materialize(rows)
@@ -52,13 +53,6 @@ def lookup(
     return cut_rows.join(copies, [*keys, "_piece"], how).drop("_piece")
 
 
-def _is_broadcast(dimension: DataFrame) -> bool:
-    """Whether Spark's own size check will broadcast `dimension`."""
-    settings = dimension.sparkSession._jsparkSession.sessionState().conf()
-    size = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_piece: int) -> DataFrame:
     """The heaviest keys with the number of pieces each needs; `_MOST_HOT_KEYS` rows at most."""
     needed = F.ceil(F.count("*") / (_SAMPLED_SHARE * rows_per_piece)).alias("_pieces")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from marketstar.functions.sql_text import any_sql, let_sql, struct_sql, unpack_sql
 from marketstar.functions.values import NOT_A_NUMBER, typed_sql
+from marketstar.operators.sizing import spread_for_parsing
 from marketstar.schema import DATABASE_RANGES, Field, RecordType, distinct_fields
 
 IS_VALID = "reason IS NULL"
@@ -28,43 +29,40 @@ def by_topic_sql(kinds: Sequence[RecordType], value: Callable[[RecordType], str]
     return f"CASE topic {branches} END"
 
 
-def reading_sql(values: Mapping[str, str], misfit: str) -> str:
-    """What `with_records` expects of a decoder that could split its input into fields."""
-    return struct_sql({"record": struct_sql(values), "fault": f"if({misfit}, 'bad_type', NULL)"})
+def record_sql(kinds: Sequence[RecordType], values: Mapping[str, str], fault: str = "NULL") -> str:
+    """What a decoder gives for one row: the `values` it could read, and its `fault` if any."""
+    members = {
+        field.name: values.get(field.name, f"CAST(NULL AS {field.type})")
+        for field in distinct_fields(kinds)
+    }
+    return struct_sql({**members, "fault": f"CAST({fault} AS STRING)"})
 
 
-def fault_sql(fault: str) -> str:
-    """What `with_records` expects of a decoder that could not."""
-    return struct_sql({"record": "NULL", "fault": fault})
-
-
-def read_texts_sql(kind: RecordType, text: Callable[[Field], str], misfit: str = "false") -> str:
-    """The reading of a record from the `text` of each field. A value that doesn't fit is null."""
-    values = {field.name: typed_sql(text(field), field.type) for field in kind.fields}
+def record_from_texts_sql(
+    kinds: Sequence[RecordType], kind: RecordType, texts: str, misfit: str = "false"
+) -> str:
+    """`record_sql` from a struct with the text of each field. A value that doesn't fit is null."""
+    typed = {field.name: typed_sql(f"{texts}.{field.name}", field.type) for field in kind.fields}
     lost = (
-        f"(typed.{field.name} IS NULL AND NOT {is_blank_sql(field, text(field))})"
+        f"(typed.{field.name} IS NULL AND NOT {is_blank_sql(field, f'{texts}.{field.name}')})"
         for field in kind.fields
         if not field.is_text
     )
     fault = f"if({any_sql([misfit, *lost])}, 'bad_type', NULL)"
-    return let_sql("typed", struct_sql(values), struct_sql({"record": "typed", "fault": fault}))
+    record = record_sql(kinds, {name: f"typed.{name}" for name in typed}, fault)
+    return let_sql("typed", struct_sql(typed), record)
 
 
 def with_records(
-    rows: DataFrame, kinds: Sequence[RecordType], reading: Callable[[RecordType], str]
+    rows: DataFrame, kinds: Sequence[RecordType], decoder: Callable[[RecordType], str]
 ) -> DataFrame:
-    """Add the flat layout to rows with a `topic`, from SQL for each type's `reading`."""
-
-    def flattened(kind: RecordType) -> str:
-        values = {
-            f.name: f"reading.record.{f.name}" if f.name in kind.columns else f"CAST(NULL AS {f.type})"
-            for f in distinct_fields(kinds)
-        }
-        reason = f"coalesce(reading.fault, {broken_rule_sql(kind, 'reading.record.')})"
-        members = {**values, "record_id": values[kind.key], "reason": reason}
-        return let_sql("reading", reading(kind), struct_sql(members))
-
-    return rows.selectExpr("*", unpack_sql(by_topic_sql(kinds, flattened)))
+    """Add the flat layout to rows with a `topic`. `decoder` gives each type's `record_sql`."""
+    decoded = spread_for_parsing(rows).selectExpr("*", unpack_sql(by_topic_sql(kinds, decoder)))
+    return decoded.selectExpr(
+        "* EXCEPT (fault)",
+        f"{by_topic_sql(kinds, lambda kind: kind.key)} AS record_id",
+        f"coalesce(fault, {by_topic_sql(kinds, broken_rule_sql)}) AS reason",
+    )
 
 
 def flat_schema(kinds: Sequence[RecordType]) -> str:
@@ -78,10 +76,10 @@ def is_blank_sql(field: Field, text: str) -> str:
     return f"({text} IS NULL OR {text} = '{NOT_A_NUMBER}')" if field.is_numeric else f"({text} IS NULL)"
 
 
-def broken_rule_sql(kind: RecordType, prefix: str = "") -> str:
+def broken_rule_sql(kind: RecordType) -> str:
     """`missing_value`, `too_long` or null, for a typed record of `kind`."""
-    missing = any_sql(f"{prefix}{f.name} IS NULL" for f in kind.fields if f.required)
-    too_long = any_sql(f"length({prefix}{f.name}) > {f.max_length}" for f in kind.fields if f.is_text)
+    missing = any_sql(f"{f.name} IS NULL" for f in kind.fields if f.required)
+    too_long = any_sql(f"length({f.name}) > {f.max_length}" for f in kind.fields if f.is_text)
     return f"CASE WHEN {missing} THEN 'missing_value' WHEN {too_long} THEN 'too_long' END"
 
 

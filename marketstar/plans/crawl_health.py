@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketstar.functions.days import utc_day
 from marketstar.operators.lookup import lookup
+from marketstar.operators.sizing import spread_for_parsing
 from marketstar.plans.extract import DAY_PRODUCT, current_sellers
 from marketstar.schema import Star
 from marketstar.scratch import materialize
@@ -121,7 +122,7 @@ def response_health(crawl: Crawl) -> DataFrame:
                        WHEN {is_usable_sql()} THEN 'usable' ELSE 'unreadable' END"""
 
     def classified(feed: Feed) -> DataFrame:
-        return crawl[feed].select(
+        return spread_for_parsing(crawl[feed]).select(
             "as_of",
             F.lit(feed.name).alias("feed"),
             F.col(feed.request[0]).alias("request_id"),

@@ -18,8 +18,9 @@ Result = TypeVar("Result")
 # What a failed Spark action raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
-# No result depends on these. They keep hot join keys split and output readable.
+# No result depends on these. They make plans quicker to build and keep hot join keys split.
 DEFAULT_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",

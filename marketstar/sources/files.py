@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketstar.operators.sizing import tasks_for_parsing
+
 
 def hadoop_path(spark: SparkSession, location: str):
     """The file system and the path object of `location`."""
@@ -58,10 +60,12 @@ def stream_parquet(
     spark: SparkSession, location: str, schema: str, **options: str | int
 ) -> DataFrame:
     """Follow a Parquet folder, glob or single file as a stream, from its oldest file on."""
-    file_system, path = hadoop_path(spark, location)
-    if file_system.isFile(path):
-        # The file source takes a lone file only when it is written as a glob.
-        location = f"{path.getParent().toString()}/{{{path.getName()}}}"
     # By default the source ignores files that are a week older than the newest it has seen.
-    options.setdefault("maxFileAge", "36500d")
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    reader = spark.readStream.schema(schema).options(**{"maxFileAge": "36500d", **options})
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.isFile(path):
+        return reader.parquet(location)
+    # The file source takes a lone file only when it is written as a glob.
+    stream = reader.parquet(f"{path.getParent().toString()}/{{{path.getName()}}}")
+    tasks = tasks_for_parsing(spark, file_system.getFileStatus(path).getLen())
+    return stream.repartition(tasks) if tasks > 1 else stream

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,10 @@ from marketstar.functions.values import (
     from_double_sql,
     typed_sql,
 )
-from marketstar.operators.records import (
-    IS_VALID,
-    fault_sql,
-    read_texts_sql,
-    reading_sql,
-    with_records,
-)
+from marketstar.operators.records import IS_VALID, record_from_texts_sql, record_sql, with_records
+from marketstar.operators.sizing import spread_for_parsing
 from marketstar.schema import RECORD_TYPES, Field, RecordType
-from marketstar.sources.snapshots import read_line_sql
+from marketstar.sources.snapshots import decode_line_sql
 
 # A message is its position; a row that repeats one is a redelivery of the same message.
 POSITION = ("topic", "msg_partition", "msg_offset")
@@ -64,17 +60,17 @@ def decode_json(messages: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES)
     `missing_value` and `too_long`. Numbers may be quoted, unknown keys are ignored, and a bare
     NaN is null, because producers that go through pandas write it so.
     """
-    return with_records(of_topics(messages, kinds), kinds, _read_json_sql)
+    return with_records(of_topics(messages, kinds), kinds, partial(_decode_quickly_sql, kinds))
 
 
 def decode_delimited(messages: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
     """As `decode_json`, for payloads that are one CSV line; `malformed` replaces `bad_json`."""
 
-    def reading(kind: RecordType) -> str:
-        line = read_line_sql(kind, "CAST(msg_value AS STRING)")
-        return let_sql("fault", _PAYLOAD_FAULT, f"if(fault IS NULL, {line}, {fault_sql('fault')})")
+    def decoder(kind: RecordType) -> str:
+        record = decode_line_sql(kinds, kind, "CAST(msg_value AS STRING)")
+        return f"if({_PAYLOAD_FAULT} IS NULL, {record}, {record_sql(kinds, {}, _PAYLOAD_FAULT)})"
 
-    return with_records(of_topics(messages, kinds), kinds, reading)
+    return with_records(of_topics(messages, kinds), kinds, decoder)
 
 
 def valid_records(messages: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
@@ -91,65 +87,68 @@ def without_good_payloads(decoded: DataFrame) -> DataFrame:
 def with_payload_keys(messages: DataFrame) -> DataFrame:
     """Add the distinct top-level `keys` of each payload; null unless it is a JSON object."""
     keys = _if_object_sql("MAP<STRING, STRING>", "array_distinct(map_keys(doc))", "NULL")
-    return messages.selectExpr("*", unpack_sql(struct_sql({"keys": keys})))
+    return spread_for_parsing(messages).selectExpr("*", unpack_sql(struct_sql({"keys": keys})))
+
 
+def _decode_quickly_sql(kinds: Sequence[RecordType], kind: RecordType) -> str:
+    """Decode a payload with its numbers as doubles, which is twice as fast as reading their text.
 
-def _read_json_sql(kind: RecordType) -> str:
-    """Read numbers as doubles, which is twice as fast, and as text only if that may lose digits."""
+    Only a payload for which that fails, or might give another result, is decoded exactly.
+    """
 
     def value(field: Field) -> str:
-        if field.is_numeric:
-            return from_double_sql(f"doc.{field.wire}", field.type)
-        return typed_sql(f"CAST(doc.{field.wire} AS STRING)", field.type)
+        convert = from_double_sql if field.is_numeric else typed_sql
+        return convert(f"doc.{field.wire}", field.type)
 
     def is_plain(field: Field) -> str:
         if field.is_numeric:
             return converts_safely_sql(f"doc.{field.wire}", field.type)
         if field.is_text:
-            return f"NOT {_is_no_string_sql(field)}"
+            return json_text.was_surely_string_sql(f"doc.{field.wire}")
         return f"{value(field)} IS NOT NULL"
 
-    plain = all_sql([json_text.is_flawless_sql("quick"), *map(is_plain, kind.fields)])
-    quick = reading_sql({field.name: value(field) for field in kind.fields}, "false")
-    either = f"if({plain}, {quick}, {_read_json_texts_sql(kind)})"
-    envelope = json_text.parse_sql(_PAYLOAD, _object_type(kind, "DOUBLE"), allow_nan=True)
+    plain = all_sql([_is_object_sql("quick"), *map(is_plain, kind.fields)])
+    record = record_sql(kinds, {field.name: value(field) for field in kind.fields})
+    either = f"if({plain}, {record}, {_decode_exactly_sql(kinds, kind)})"
+    envelope = json_text.parse_sql(_PAYLOAD, _object_type(kind, "DOUBLE", "STRING"), allow_nan=True)
     return let_sql("quick", envelope, let_sql("doc", json_text.object_sql("quick"), either))
 
 
-def _read_json_texts_sql(kind: RecordType) -> str:
+def _decode_exactly_sql(kinds: Sequence[RecordType], kind: RecordType) -> str:
+    """Decode a payload from the text of its numbers, with names as VARIANTs to see their type."""
+
     def text(field: Field) -> str:
         value = f"doc.{field.wire}"
         if field.is_text:
-            return f"CAST({value} AS STRING)"
+            return json_text.string_value_sql(value)
         # Read as a string, a bare NaN arrives wrapped in quote marks.
         return f"""if({value} = '"{NOT_A_NUMBER}"', '{NOT_A_NUMBER}', {value})"""
 
-    no_string = any_sql(_is_no_string_sql(field) for field in kind.fields if field.is_text)
+    no_string = any_sql(
+        f"schema_of_variant(doc.{field.wire}) NOT IN ('STRING', 'VOID')"
+        for field in kind.fields
+        if field.is_text
+    )
     texts = struct_sql({field.name: text(field) for field in kind.fields})
-    reading = let_sql("text", texts, read_texts_sql(kind, lambda f: f"text.{f.name}", no_string))
-    unreadable = fault_sql(f"coalesce({_PAYLOAD_FAULT}, 'bad_json')")
-    return _if_object_sql(_object_type(kind, "STRING"), reading, unreadable)
+    record = let_sql("texts", texts, record_from_texts_sql(kinds, kind, "texts", no_string))
+    unreadable = record_sql(kinds, {}, f"coalesce({_PAYLOAD_FAULT}, 'bad_json')")
+    return _if_object_sql(_object_type(kind, "STRING", "VARIANT"), record, unreadable)
 
 
 def _if_object_sql(object_type: str, then: str, otherwise: str) -> str:
     """`then`, with the payload as `doc`, if that is wholly a JSON object; else `otherwise`."""
-    is_object = (
-        f"{json_text.is_flawless_sql('envelope')}"
-        f" AND NOT {json_text.has_bare_infinity_sql('CAST(msg_value AS STRING)')}"
-    )
     with_doc = let_sql("doc", json_text.object_sql("envelope"), then)
     envelope = json_text.parse_sql(_PAYLOAD, object_type, allow_nan=True)
-    return let_sql("envelope", envelope, f"if({is_object}, {with_doc}, {otherwise})")
+    return let_sql("envelope", envelope, f"if({_is_object_sql('envelope')}, {with_doc}, {otherwise})")
+
 
+def _is_object_sql(envelope: str) -> str:
+    infinite = json_text.has_bare_infinity_sql("CAST(msg_value AS STRING)")
+    return f"({json_text.is_flawless_sql(envelope)} AND NOT {infinite})"
 
-def _object_type(kind: RecordType, number_type: str) -> str:
-    """Text is read as VARIANT, since a STRING would accept numbers, arrays and objects too."""
 
+def _object_type(kind: RecordType, number_type: str, text_type: str) -> str:
     def wire_type(field: Field) -> str:
-        return number_type if field.is_numeric else "VARIANT" if field.is_text else "STRING"
+        return number_type if field.is_numeric else text_type if field.is_text else "STRING"
 
     return f"STRUCT<{', '.join(f'{field.wire}: {wire_type(field)}' for field in kind.fields)}>"
-
-
-def _is_no_string_sql(field: Field) -> str:
-    return f"coalesce(schema_of_variant(doc.{field.wire}) NOT IN ('STRING', 'VOID'), false)"

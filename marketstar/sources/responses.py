@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marketstar.functions import json_text
 from marketstar.functions.json_text import string_value_sql
 from marketstar.functions.sql_text import let_sql, struct_sql, unpack_sql
+from marketstar.operators.sizing import spread_for_parsing
 from marketstar.operators.versions import latest_per
 from marketstar.sources.tables import read_table
 
@@ -136,7 +137,8 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     # A flaw is bad syntax or merely a mistyped field; only those bodies are scanned again.
     content = struct_sql({"usable": f"{flawless} OR {is_usable_sql()}", **feed.columns})
     parsed = let_sql("envelope", envelope, let_sql("doc", doc, content))
-    return responses.selectExpr(*feed.key, *FETCH_ORDER, "http_status", unpack_sql(parsed))
+    envelope_columns = (*feed.key, *FETCH_ORDER, "http_status")
+    return spread_for_parsing(responses).selectExpr(*envelope_columns, unpack_sql(parsed))
 
 
 def is_usable_sql() -> str:

@@ -7,13 +7,14 @@ it; a backslash is an ordinary character. An empty field is null.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.functions.sql_text import let_sql
 from marketstar.operators.ordered import PLACE, SLICE, with_row_number, without_places
-from marketstar.operators.records import fault_sql, read_texts_sql, with_records
+from marketstar.operators.records import record_from_texts_sql, record_sql, with_records
 from marketstar.schema import RECORD_TYPES, RecordType
 from marketstar.scratch import materialize
 from marketstar.sources.files import matching
@@ -30,6 +31,9 @@ CSV_OPTIONS = {
 }
 # Files whose fields may hold line breaks can't be split, so each is kept to one task's worth.
 _ROWS_PER_FILE = 2_000_000
+# Spark's CSV parser fails the task, in any mode, on a line with more fields than this.
+_MOST_PARSED_FIELDS = 20_480
+_FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
 def csv_writer(records: DataFrame, kind: RecordType) -> DataFrameWriter:
@@ -89,18 +93,21 @@ def with_fields_sql(kind: RecordType, line: str, then: str, otherwise: str) -> s
     """`then`, with the fields of `line` as the struct `text`; `otherwise` for a wrong count."""
     schema = ", ".join(f"{name} STRING" for name in (*kind.columns, "flaw"))
     options = """map('escape', '"', 'columnNameOfCorruptRecord', 'flaw')"""
-    fields = f"from_csv({line}, '{schema}', {options})"
-    return let_sql("text", fields, f"if(text.flaw IS NULL, {then}, {otherwise})")
+    has_its_fields = rf"{line} RLIKE r'^(?:{_FIELD},){{{len(kind.fields) - 1}}}{_FIELD}\z'"
+    is_safe = f"octet_length({line}) < {_MOST_PARSED_FIELDS} OR {has_its_fields}"
+    fields = f"from_csv(if({is_safe}, {line}, NULL), '{schema}', {options})"
+    return let_sql("text", fields, f"if(text IS NULL OR text.flaw IS NOT NULL, {otherwise}, {then})")
 
 
-def read_line_sql(kind: RecordType, line: str) -> str:
-    reading = read_texts_sql(kind, lambda field: f"text.{field.name}")
-    return with_fields_sql(kind, line, reading, fault_sql("'malformed'"))
+def decode_line_sql(kinds: Sequence[RecordType], kind: RecordType, line: str) -> str:
+    record = record_from_texts_sql(kinds, kind, "text")
+    return with_fields_sql(kind, line, record, record_sql(kinds, {}, "'malformed'"))
 
 
 def line_records(lines: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
     """The data lines with their typed record and the `reason` to refuse it, if any."""
-    return with_records(data_lines(lines, kinds), kinds, lambda k: read_line_sql(k, "line_text"))
+    decoder = partial(decode_line_sql, kinds, line="line_text")
+    return with_records(data_lines(lines, kinds), kinds, decoder)
 
 
 def _placed_as_in_files(scan: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ class DeadLetterStream(StreamJob):
         return decoded.where(f"NOT {IS_VALID}").select(*LOG_COLUMNS, "reason")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.add(batch, batch_id)
+        with cached(batch):
+            self.quarantine.add(batch, batch_id)
 
 
 class RecordLogStream(StreamJob):

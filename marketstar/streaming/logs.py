@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from marketstar.functions.days import utc_day
-from marketstar.scratch import materialize
 from marketstar.sources.files import day_pattern, distinct_days, matching, read_folders
 from marketstar.sources.messages import POSITION
 from marketstar.sources.tables import SCHEMAS
@@ -88,11 +87,10 @@ class DistinctLog(BatchLog):
         self.day = day
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows that no earlier batch had, and return them."""
+        """Store the rows that no earlier batch had, and return them. `rows` are read twice."""
         new = rows.select(*self.columns).dropDuplicates(self.keys)
         if self.batch_ids(through=batch_id - 1):
-            new = materialize(new)
-            known = self.read_days(distinct_days(new, self.day), through=batch_id - 1)
+            known = self.read_days(distinct_days(rows, self.day), through=batch_id - 1)
             new = new.join(known.select(*self.keys), self.keys, "left_anti")
         return self.write(new.withColumn("day", self.day), batch_id, "day")
 

@@ -16,7 +16,7 @@ from marketstar.schema import PRODUCT
 from marketstar.scratch import materialize
 from marketstar.sources.messages import MESSAGE_ORDER, POSITION, valid_records
 from marketstar.sources.topics import TopicSource
-from marketstar.streaming.job import StreamJob
+from marketstar.streaming.job import StreamJob, cached
 from marketstar.streaming.logs import BatchLog, message_log
 
 
@@ -39,7 +39,9 @@ class ThroughputStream(StreamJob):
         return source.subscribe().selectExpr(*POSITION, "msg_time", size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.seen.add(batch, batch_id).select(
+        with cached(batch):
+            unseen = self.seen.add(batch, batch_id)
+        new = unseen.select(
             "topic",
             F.window("msg_time", self.window).start.alias("window_start"),
             F.lit(1).alias("messages"),
@@ -86,7 +88,8 @@ class PriceDropStream(StreamJob):
         return priced.select(*POSITION, "msg_time", "product_id", "shop_id", "price")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.prices.add(batch, batch_id).drop("topic")
+        with cached(batch):
+            new = self.prices.add(batch, batch_id).drop("topic")
         around = self._neighbourhood(new, batch_id).withColumn("is_new", F.lit(False))
         placed = in_order(
             new.withColumn("is_new", F.lit(True)).unionByName(around), "product_id", *MESSAGE_ORDER
