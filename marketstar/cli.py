@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from marketstar.jobs import daily, snapshots, warehouse
+from marketstar.jobs import daily, database, snapshots, warehouse
 from marketstar.queries.catalog import all_queries
 from marketstar.schema import RECORD_TYPES, Star
 from marketstar.session import build_session
@@ -20,6 +20,7 @@ from marketstar.sources.snapshots import read_snapshot
 from marketstar.sources.tables import empty_star, read_star, stream_table
 from marketstar.sources.topics import FileTopics, KafkaTopics, TopicLog
 from marketstar.streaming.archives import CsvArchiveStream, DeadLetterStream, RecordLogStream
+from marketstar.streaming.database import DatabaseLoader
 from marketstar.streaming.enrichment import EnrichmentStream
 from marketstar.streaming.job import StreamJob
 from marketstar.streaming.loaders import BrandSalesStream, StarLoader, TopicLoader
@@ -96,7 +97,7 @@ def export(spark: SparkSession, data, out) -> None:
 
 def load_database(spark: SparkSession, data, out) -> None:
     """Load the warehouse into the database that --conf spark.marketstar.jdbc.url=... names."""
-    warehouse.load_database(read_star(spark, data), configured_database(spark), out)
+    database.load_database(read_star(spark, data), configured_database(spark), out)
 
 
 def refresh_reports(spark: SparkSession, data, out) -> None:
@@ -122,6 +123,15 @@ def load_star(spark: SparkSession, source, stored, out, checkpoint, every) -> No
     _stream(job, _topics(spark, source), checkpoint, every)
 
 
+def stream_to_database(
+    spark: SparkSession, source, payloads, stored, out, checkpoint, every
+) -> None:
+    """Stream all topics into the database that --conf spark.marketstar.jdbc.url=... names."""
+    start, decode = _stored(spark, stored), _DECODERS[payloads]
+    job = DatabaseLoader(spark, out, start, configured_database(spark), decode)
+    _stream(job, _topics(spark, source), checkpoint, every)
+
+
 def brand_sales(spark: SparkSession, source, stored, out, checkpoint, every) -> None:
     """Keep the brand report up to date from the Product and Brand topics."""
     job = BrandSalesStream(spark, out, _stored(spark, stored))
@@ -161,6 +171,7 @@ COMMANDS: Sequence[Callable[..., None]] = (
     compact,
     load,
     load_star,
+    stream_to_database,
     brand_sales,
     watch,
     enrich,
@@ -196,7 +207,9 @@ def _dashed(name: str) -> str:
 def _topics(spark: SparkSession, location: str) -> KafkaTopics | TopicLog:
     if location.startswith(_KAFKA):
         return KafkaTopics(spark, location.removeprefix(_KAFKA))
-    return TopicLog(spark, location) if location.endswith(".parquet") else FileTopics(spark, location)
+    if location.endswith(".parquet"):
+        return TopicLog(spark, location)
+    return FileTopics(spark, location)
 
 
 def _stored(spark: SparkSession, folder: str | None) -> Star:

@@ -20,7 +20,8 @@ def parse_sql(text: str, object_type: str, allow_nan: bool = False) -> str:
         "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'flaw',"
         f" 'allowNonNumericNumbers', '{str(allow_nan).lower()}')"
     )
-    return f"""from_json(concat('{{"docs":[', {text}, '],"closed":true}}'), '{schema}', {options})"""
+    enveloped = f"""concat('{{"docs":[', {text}, '],"closed":true}}')"""
+    return f"from_json({enveloped}, '{schema}', {options})"
 
 
 def object_sql(envelope: str) -> str:
@@ -50,7 +51,7 @@ def has_bare_infinity_sql(text: str) -> str:
 
 
 def was_surely_string_sql(text: str) -> str:
-    """Whether a field that was read as STRING can't have been a number, boolean, array or object."""
+    """Whether a field read as STRING can't have been a number, boolean, array or object."""
     return f"({text} IS NULL OR {text} NOT RLIKE r'{_OTHER_VALUE_AS_TEXT}')"
 
 

@@ -22,7 +22,7 @@ def all_sql(conditions: Iterable[str]) -> str:
 
 
 def let_sql(name: str, value: str, body: str) -> str:
-    """`body`, in which `name` stands for `value`. The value is computed once, however often used."""
+    """`body`, in which `name` stands for `value`, computed once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

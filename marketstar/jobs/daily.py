@@ -116,13 +116,12 @@ def build_daily_stars(crawl: Crawl, folder: str, run_dates: RunDates = None) ->
 def _publish(records: Star, topics: TopicSink) -> None:
     # Loaders keep an id's latest message, so the record of its first item is sent last.
     backwards = [F.bitwise_not(f"first_item.{name}").alias(name) for name in ITEM_ORDER]
-    messages = (
-        encode(
-            records[kind], kind, utc_midnight("as_of"), F.struct(*backwards, F.col(kind.key).alias("id"))
-        )
-        for kind in RECORD_TYPES
-    )
-    topics.publish(reduce(DataFrame.union, messages))
+
+    def encoded(kind: RecordType) -> DataFrame:
+        send_order = F.struct(*backwards, F.col(kind.key).alias("id"))
+        return encode(records[kind], kind, utc_midnight("as_of"), send_order)
+
+    topics.publish(reduce(DataFrame.union, map(encoded, RECORD_TYPES)))
 
 
 def _dates_to_replace(extract: Extract, run_dates: RunDates) -> Sequence[date]:

@@ -1,4 +1,4 @@
-"""Jobs on CSV snapshots: export the warehouse, replay a snapshot, or merge one into the warehouse."""
+"""Jobs on CSV snapshots: export the warehouse, replay a snapshot, or merge one into it."""
 
 from __future__ import annotations
 
@@ -34,7 +34,11 @@ def export_star(star: Star, folder: str) -> None:
 
 
 def replay_snapshot(
-    spark: SparkSession, location: str, topics: TopicSink, folder: str, sent_at: datetime | None = None
+    spark: SparkSession,
+    location: str,
+    topics: TopicSink,
+    folder: str,
+    sent_at: datetime | None = None,
 ) -> DataFrame:
     """Publish every readable line of a snapshot, and return the others from `folder/unreadable`.
 

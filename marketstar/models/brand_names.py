@@ -31,7 +31,8 @@ class BrandModel:
     def fit(cls, facts: DataFrame, folder: str) -> BrandModel:
         """Learn from `product_name` and `brand_id`, and save the model in `folder`."""
         names = facts.groupBy("product_name", "brand_id").count()
-        votes = _clues(names, _ANY_NAME).groupBy("clue", "brand_id").agg(F.sum("count").alias("votes"))
+        clues = _clues(names, _ANY_NAME)
+        votes = clues.groupBy("clue", "brand_id").agg(F.sum("count").alias("votes"))
         rules = votes.groupBy("clue").agg(
             F.min_by("brand_id", F.struct(-F.col("votes"), "brand_id")).alias("brand_id"),
             # Laplace's rule of succession: a clue seen once is less sure than one seen often.

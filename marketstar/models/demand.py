@@ -67,15 +67,19 @@ class DemandModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DemandModel:
         weights = spark.read.parquet(f"{folder}/weights").first().asDict()
-        return cls(weights, {key: spark.read.parquet(f"{folder}/offsets/{key}") for key in _OFFSET_KEYS})
+        offsets = {key: spark.read.parquet(f"{folder}/offsets/{key}") for key in _OFFSET_KEYS}
+        return cls(weights, offsets)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted` to rows of `with_features`. Unseen brands and shops get no offset."""
-        return self._score(rows).withColumn("predicted", F.greatest("score", F.lit(0.0))).drop("score")
+        predicted = F.greatest("score", F.lit(0.0))
+        return self._score(rows).withColumn("predicted", predicted).drop("score")
 
     def _score(self, rows: DataFrame) -> DataFrame:
         terms = (f"{self.weights[name]!r}D * {name}" for name in _FEATURES)
-        scored = rows.withColumn("score", F.expr(f"{self.weights['intercept']!r}D + {' + '.join(terms)}"))
+        scored = rows.withColumn(
+            "score", F.expr(f"{self.weights['intercept']!r}D + {' + '.join(terms)}")
+        )
         for key, offsets in self.offsets.items():
             score = F.col("score") + F.coalesce("offset", F.lit(0.0))
             scored = lookup(scored, offsets, key).withColumn("score", score).drop("offset")
@@ -95,7 +99,8 @@ def with_features(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def predict_demand(facts: DataFrame, dates: DataFrame, folder: str) -> DataFrame:
     """Fit, save and apply the model. The held-out error goes to `folder/error`."""
-    rows = with_features(facts, dates).withColumn("held_out", F.col("product_id") % HELD_OUT_EVERY == 0)
+    held_out = F.col("product_id") % HELD_OUT_EVERY == 0
+    rows = with_features(facts, dates).withColumn("held_out", held_out)
     model = DemandModel.fit(rows.where("NOT held_out AND actual IS NOT NULL"), folder)
     predicted = model.predict(rows).select("product_id", "held_out", "actual", "predicted")
     predictions = replace_parquet(predicted, f"{folder}/predictions")

@@ -34,9 +34,8 @@ def segment_shops(shops: DataFrame, folder: str, segments: int = 4) -> DataFrame
 
     Each segment's size and centre, in the units of the axes, go to `folder/segments`.
     """
-    shops = shops.selectExpr(
-        "shop_id", f"{_IS_COMPLETE} AS complete", *(f"{sql} AS {name}" for name, sql in _AXES.items())
-    )
+    axes = (f"{sql} AS {name}" for name, sql in _AXES.items())
+    shops = shops.selectExpr("shop_id", f"{_IS_COMPLETE} AS complete", *axes)
     placed = shops.withColumn("point", F.expr(_standardized_sql(shops.where("complete"))))
     points = materialize(placed.where("complete").groupBy("point").agg(F.count("*").alias("shops")))
     nearest = F.expr(f"if(complete, {_nearest_sql(_centres(points, segments))}.cluster, NULL)")
@@ -99,7 +98,7 @@ def _without_empty_clusters(points: DataFrame, centres: list[Point], wanted: int
 
 
 def _nearest_sql(centres: Sequence[Point]) -> str:
-    """The squared `distance` of `point` to its nearest centre, and that centre's `cluster` index."""
+    """The squared `distance` of `point` to its nearest centre, and that one's `cluster` index."""
     options = (
         "named_struct('distance', {}, 'cluster', {})".format(
             " + ".join(f"pow(point[{axis}] - {x!r}D, 2)" for axis, x in enumerate(centre)), cluster

@@ -32,7 +32,8 @@ def histories(
         last_period = totals.agg(F.max(period)).scalar()
     entry = F.struct(period, F.coalesce("total_sold", F.lit(0)))
     series = totals.groupBy(*by).agg(
-        F.min(period).alias("first_period"), F.map_from_entries(F.collect_list(entry)).alias("values")
+        F.min(period).alias("first_period"),
+        F.map_from_entries(F.collect_list(entry)).alias("values"),
     )
     periods = "sequence(first_period, end_period)"
     return (
@@ -47,7 +48,9 @@ def histories(
     )
 
 
-def dense_series(totals: DataFrame, by: Sequence[str], period: str, drop_last: int = 1) -> DataFrame:
+def dense_series(
+    totals: DataFrame, by: Sequence[str], period: str, drop_last: int = 1
+) -> DataFrame:
     """`histories` as a row per period, numbered from 1; `filled` marks the added periods."""
     rows = histories(totals, by, period, drop_last=drop_last).selectExpr(
         "*", "posexplode(history) AS (index, total_sold)"

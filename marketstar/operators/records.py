@@ -11,9 +11,9 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from marketstar.functions.sql_text import any_sql, let_sql, struct_sql, unpack_sql
+from marketstar.functions.sql_text import any_sql, struct_sql
 from marketstar.functions.values import NOT_A_NUMBER, typed_sql
-from marketstar.operators.sizing import spread_for_parsing
+from marketstar.operators.parsing import with_parsed
 from marketstar.schema import DATABASE_RANGES, Field, RecordType, distinct_fields
 
 IS_VALID = "reason IS NULL"
@@ -38,33 +38,50 @@ def record_sql(kinds: Sequence[RecordType], values: Mapping[str, str], fault: st
     return struct_sql({**members, "fault": f"CAST({fault} AS STRING)"})
 
 
-def record_from_texts_sql(
-    kinds: Sequence[RecordType], kind: RecordType, texts: str, misfit: str = "false"
+def typed_fields_sql(kind: RecordType, texts: str) -> str:
+    """A struct with each field of the struct `texts` under its type; null if it doesn't fit."""
+    return struct_sql({f.name: typed_sql(f"{texts}.{f.name}", f.type) for f in kind.fields})
+
+
+def typed_record_sql(
+    kinds: Sequence[RecordType], kind: RecordType, texts: str, typed: str, misfit: str = "false"
 ) -> str:
-    """`record_sql` from a struct with the text of each field. A value that doesn't fit is null."""
-    typed = {field.name: typed_sql(f"{texts}.{field.name}", field.type) for field in kind.fields}
+    """`record_sql` from `texts` and their `typed_fields_sql`. A lost value is a `bad_type`."""
     lost = (
-        f"(typed.{field.name} IS NULL AND NOT {is_blank_sql(field, f'{texts}.{field.name}')})"
-        for field in kind.fields
-        if not field.is_text
+        f"({typed}.{f.name} IS NULL AND NOT {is_blank_sql(f, f'{texts}.{f.name}')})"
+        for f in kind.fields
+        if not f.is_text
     )
     fault = f"if({any_sql([misfit, *lost])}, 'bad_type', NULL)"
-    record = record_sql(kinds, {name: f"typed.{name}" for name in typed}, fault)
-    return let_sql("typed", struct_sql(typed), record)
+    return record_sql(kinds, {name: f"{typed}.{name}" for name in kind.columns}, fault)
 
 
 def with_records(
-    rows: DataFrame, kinds: Sequence[RecordType], decoder: Callable[[RecordType], str]
+    rows: DataFrame,
+    kinds: Sequence[RecordType],
+    decoder: Callable[[RecordType], str],
+    **steps: Callable[[RecordType], str],
 ) -> DataFrame:
-    """Add the flat layout to rows with a `topic`. `decoder` gives each type's `record_sql`."""
-    decoded = spread_for_parsing(rows).selectExpr("*", unpack_sql(by_topic_sql(kinds, decoder)))
-    return decoded.selectExpr(
+    """Add the flat layout to rows with a `topic`. `decoder` gives each type's `record_sql`.
+
+    `steps` are computed before it, in order, for the row's own type; see `step_column`.
+    """
+    by_type = [
+        {step_column(name, k): f"if(topic = '{k.topic}', {step(k)}, NULL)" for k in kinds}
+        for name, step in steps.items()
+    ]
+    return with_parsed(rows, rows.columns, by_type, by_topic_sql(kinds, decoder)).selectExpr(
         "* EXCEPT (fault)",
         f"{by_topic_sql(kinds, lambda kind: kind.key)} AS record_id",
         f"coalesce(fault, {by_topic_sql(kinds, broken_rule_sql)}) AS reason",
     )
 
 
+def step_column(name: str, kind: RecordType) -> str:
+    """The column in which `with_records` holds the result of the step `name` for `kind`."""
+    return f"_{name}_{kind.topic}"
+
+
 def flat_schema(kinds: Sequence[RecordType]) -> str:
     """The columns that `with_records` adds."""
     fields = ", ".join(f"{field.name} {field.type}" for field in distinct_fields(kinds))
@@ -73,7 +90,9 @@ def flat_schema(kinds: Sequence[RecordType]) -> str:
 
 def is_blank_sql(field: Field, text: str) -> str:
     """Whether the text of a field stands for null."""
-    return f"({text} IS NULL OR {text} = '{NOT_A_NUMBER}')" if field.is_numeric else f"({text} IS NULL)"
+    if field.is_numeric:
+        return f"({text} IS NULL OR {text} = '{NOT_A_NUMBER}')"
+    return f"({text} IS NULL)"
 
 
 def broken_rule_sql(kind: RecordType) -> str:

@@ -29,7 +29,8 @@ def calendar_rollup(star: Star) -> DataFrame:
         F.count("price").alias("priced"),
     )
     grain = F.expr(
-        "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END"
+        """CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'quarter'
+                              WHEN 3 THEN 'year' ELSE 'all' END"""
     )
     rolled = (
         with_date(days, star.dates, *levels)

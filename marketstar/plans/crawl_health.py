@@ -40,7 +40,9 @@ def request_outcomes(responses: DataFrame, feed: Feed, **from_current: str) -> D
     values = F.struct(*(F.expr(sql).alias(name) for name, sql in from_current.items()))
     return (
         parse_responses(responses, feed)
-        .select(*feed.key, *FETCH_ORDER, "http_status", F.when(F.col("usable"), values).alias("values"))
+        .select(
+            *feed.key, *FETCH_ORDER, "http_status", F.when(F.col("usable"), values).alias("values")
+        )
         .distinct()
         .groupBy(*feed.key)
         .agg(
@@ -72,10 +74,11 @@ def page_coverage(listings: DataFrame) -> DataFrame:
     )
     # Two steps, so that an absurd page count never becomes one array in one task.
     ranges = counts.selectExpr("*", f"explode(sequence(1, last_page, {_PAGES_PER_RANGE})) AS start")
+    end = f"least(start + {_PAGES_PER_RANGE - 1}, last_page)"
     expected = ranges.repartition("as_of", "category", "start").selectExpr(
         "as_of",
         "category",
-        f"explode(sequence(int(start), int(least(start + {_PAGES_PER_RANGE - 1}, last_page)))) AS page_no",
+        f"explode(sequence(int(start), int({end}))) AS page_no",
         "true AS expected",
     )
     return expected.join(pages, LISTINGS.key, "full").selectExpr(

@@ -49,7 +49,8 @@ def listing_changes(items: DataFrame, run_dates: DataFrame) -> DataFrame:
         "new.price AS new_price",
         "old.shop_id AS old_shop_id",
         "new.shop_id AS new_shop_id",
-        "old IS NOT NULL AND new IS NOT NULL AND NOT old.product_name <=> new.product_name AS renamed",
+        """old IS NOT NULL AND new IS NOT NULL
+           AND NOT old.product_name <=> new.product_name AS renamed""",
     )
 
 

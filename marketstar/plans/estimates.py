@@ -16,10 +16,12 @@ _BUCKETS_PER_HEAVY_NAME = 32
 
 
 def price_quantiles(star: Star, rank_error: float = 0.001) -> DataFrame:
-    """Price quantiles per brand name, each a real price whose rank is off by `rank_error` at most."""
+    """Price quantiles per brand name: real prices whose rank is off by `rank_error` at most."""
     priced = with_brand(star.products.where("price IS NOT NULL"), star.brands)
     quantiles = F.percentile_approx("price", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    brands = priced.groupBy("brand_name").agg(F.count("*").alias("priced"), quantiles.alias("found"))
+    brands = priced.groupBy("brand_name").agg(
+        F.count("*").alias("priced"), quantiles.alias("found")
+    )
     return brands.selectExpr(
         "brand_name", "priced", *(f"found[{i}] AS {name}" for i, name in enumerate(QUANTILES))
     )

@@ -97,7 +97,9 @@ class Extract:
     @classmethod
     def of(cls, crawl: Crawl) -> Extract:
         def enriched_items() -> DataFrame:
-            return materialize(enrich(listing_items(crawl.listings), product_details(crawl.details)))
+            return materialize(
+                enrich(listing_items(crawl.listings), product_details(crawl.details))
+            )
 
         return cls(
             *run_together(

@@ -60,7 +60,10 @@ def backtest_by_brand(star: Star, months: int = 12, min_history: int = 12) -> Da
         .selectExpr("*", f"explode(sequence(size(history) - {months}, size(history) - 1)) AS known")
         .where(f"known >= {min_history}")
         .selectExpr(
-            "brand_name", "first_period", "history[known] AS actual", "slice(history, 1, known) AS history"
+            "brand_name",
+            "first_period",
+            "history[known] AS actual",
+            "slice(history, 1, known) AS history",
         )
     )
     # Fitting is the costly step and its input is small, so spread it over all cores.

@@ -27,7 +27,8 @@ def price_history(messages: DataFrame) -> DataFrame:
     """
     product = ["product_id"]
     sent = valid_records(messages, [PRODUCT]).select("product_id", *MESSAGE_ORDER, *PRICES)
-    counted = latest_per(sent, ["product_id", "msg_time"], MESSAGE_ORDER[1:]).drop(*MESSAGE_ORDER[1:])
+    position = MESSAGE_ORDER[1:]
+    counted = latest_per(sent, ["product_id", "msg_time"], position).drop(*position)
     placed = with_previous(in_order(counted, "product_id", "msg_time"), PRICES, "before", product)
     starts_run = (~F.struct(*PRICES).eqNullSafe(F.col("before"))).cast("int")
     numbered = with_running_sum(
@@ -39,7 +40,9 @@ def price_history(messages: DataFrame) -> DataFrame:
     versions = numbered.groupBy("product_id", "version_no", *PRICES).agg(
         F.min("msg_time").alias("valid_from"), F.count("*").alias("messages")
     )
-    closed = with_next(in_order(versions, "product_id", "version_no"), ["valid_from"], "after", product)
+    closed = with_next(
+        in_order(versions, "product_id", "version_no"), ["valid_from"], "after", product
+    )
     return closed.selectExpr(
         "product_id",
         "CAST(version_no AS INT) AS version_no",

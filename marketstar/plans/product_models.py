@@ -107,5 +107,7 @@ def _completions(parsed: DataFrame) -> DataFrame:
     starts = lookup(complete, lengths, _FAMILY, "inner").selectExpr(
         *_FAMILY, "whole", "explode(transform(lengths, n -> left(whole, n))) AS variant"
     )
-    options = starts.groupBy(*_MODEL).agg(F.min("whole").alias("completion"), F.max("whole").alias("last"))
+    options = starts.groupBy(*_MODEL).agg(
+        F.min("whole").alias("completion"), F.max("whole").alias("last")
+    )
     return options.where("completion = last").drop("last")

@@ -15,7 +15,14 @@ from marketstar.schema import DATE, PRODUCT, RECORD_TYPES, RecordType
 from marketstar.scratch import new_folder
 from marketstar.sources import responses
 from marketstar.sources.messages import decode_json
-from marketstar.sources.responses import DETAILS, ITEM_ORDER, LISTINGS, SELLERS, read_crawl, read_feed
+from marketstar.sources.responses import (
+    DETAILS,
+    ITEM_ORDER,
+    LISTINGS,
+    SELLERS,
+    read_crawl,
+    read_feed,
+)
 from marketstar.sources.tables import read_star, read_table
 from marketstar.sources.topics import FileTopics
 
@@ -36,8 +43,9 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run date's distinct Product records: items with their detail's brand and creation day."""
-    return extract.product_records(extract.enrich(_items(spark, data_dir), _details(spark, data_dir)))
+    """Each run date's distinct Product records: items with their brand and creation day."""
+    enriched = extract.enrich(_items(spark, data_dir), _details(spark, data_dir))
+    return extract.product_records(enriched)
 
 
 def extract_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +81,10 @@ def extract_to_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     def lines(kind: RecordType) -> DataFrame:
         name = "month_name" if kind is DATE else kind.label
         return files[kind].selectExpr(
-            "as_of", f"'{kind.file_name}' AS file_name", f"{kind.key} AS id", f"length({name}) AS chars"
+            "as_of",
+            f"'{kind.file_name}' AS file_name",
+            f"{kind.key} AS id",
+            f"length({name}) AS chars",
         )
 
     return (

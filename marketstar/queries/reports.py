@@ -66,10 +66,13 @@ def top_shops_and_others(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all five saved reports from one state of the warehouse, and list their totals."""
-    written = dict(warehouse.refresh_reports(read_star(spark, data_dir), new_folder(spark, "reports")))
+    folder = new_folder(spark, "reports")
+    written = dict(warehouse.refresh_reports(read_star(spark, data_dir), folder))
     # The year report shows 0 where there is nothing to sum; the totals say what the facts say.
     years = written["year"].where("products > 0")
-    written["year"] = years.selectExpr("cal_year", "if(counted > 0, total_sold, NULL) AS total_sold")
+    written["year"] = years.selectExpr(
+        "cal_year", "if(counted > 0, total_sold, NULL) AS total_sold"
+    )
     labels = {
         "brand": "brand_name",
         "year": "CAST(cal_year AS STRING)",

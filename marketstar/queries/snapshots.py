@@ -52,7 +52,8 @@ def merge_snapshot_into_warehouse(spark: SparkSession, data_dir: str) -> DataFra
     merge = snapshots.merge_snapshot(_lines(spark, data_dir), stored, folder)
     actions = merge.actions.where(F.col("topic") == PRODUCT.topic)
     by_product = actions.selectExpr(f"record_id AS {PRODUCT.key}", "merge_action")
-    return merge.star.products.join(by_product, PRODUCT.key, "left").fillna({"merge_action": "untouched"})
+    facts = merge.star.products.join(by_product, PRODUCT.key, "left")
+    return facts.fillna({"merge_action": "untouched"})
 
 
 def export_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def export_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "export")
     snapshots.export_star(read_star(spark, data_dir), folder)
     exported = read_csv(spark, f"{folder}/{PRODUCT.file_name}", PRODUCT)
-    return with_export_row_number(exported, "row_no").select(PRODUCT.key, "row_no", *PRODUCT.columns[1:])
+    numbered = with_export_row_number(exported, "row_no")
+    return numbered.select(PRODUCT.key, "row_no", *PRODUCT.columns[1:])
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

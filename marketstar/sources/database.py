@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -13,11 +14,16 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.schema import DIMENSIONS, PRODUCT, Field, RecordType, Star
-from marketstar.session import runs_on_one_machine
+from marketstar.scratch import materialize
+from marketstar.session import SPARK_ERRORS, runs_in_one_process
 from marketstar.sources.files import empty_table
 
 SETTINGS_PREFIX = "spark.marketstar.jdbc."
 
+_APPEND_ATTEMPTS = 3
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -43,15 +49,15 @@ class Database:
 
     def create_tables(self, spark: SparkSession) -> None:
         """Create those of the four tables that don't exist yet."""
-        with self.connect(spark) as connection, closing(connection.createStatement()) as statement:
-            present = set()
+        present = set()
+        with self.connect(spark) as connection:
             listing = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
             with closing(listing):
                 while listing.next():
                     present.add(listing.getString("TABLE_NAME").lower())
-            for kind in (*DIMENSIONS, PRODUCT):
-                if kind.table not in present:
-                    statement.executeUpdate(self.create_table_sql(kind))
+        for kind in (*DIMENSIONS, PRODUCT):
+            if kind.table not in present:
+                self._execute(spark, self.create_table_sql(kind))
 
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator:
@@ -92,6 +98,47 @@ class Database:
             writer.options(dbtable=kind.table, numPartitions=self.connections, batchsize=10_000)
             writer.mode("append").save()
 
+    def append_missing(self, rows: DataFrame, kind: RecordType) -> None:
+        """Insert the rows whose key isn't stored.
+
+        An executor that is lost just after its commit makes Spark repeat the task, which then
+        breaks the primary key and fails the write. A new attempt leaves out what has arrived.
+        """
+        for attempt in range(1, _APPEND_ATTEMPTS + 1):
+            stored = self.read(rows.sparkSession, kind).select(kind.key)
+            missing = rows
+            if not stored.isEmpty():
+                # Stored first, so that no task reads the table while another one writes to it.
+                missing = materialize(rows.join(stored, kind.key, "left_anti"))
+            try:
+                self.append(missing, kind)
+                return
+            except SPARK_ERRORS:
+                if attempt == _APPEND_ATTEMPTS:
+                    raise
+                _log.warning("Appending to %s failed; trying again", kind.table, exc_info=True)
+
+    def upsert(self, rows: DataFrame, kind: RecordType) -> None:
+        """Insert rows, or replace the stored ones with their key; each key must come once.
+
+        Spark's writer can only insert, so the tasks fill a staging table, and a single `MERGE`
+        then shows all of the rows to readers at once.
+        """
+        spark = rows.sparkSession
+        if rows.isEmpty():
+            return
+        staging = replace(kind, table=f"{kind.table}_{uuid.uuid4().hex[:12]}")
+        self._execute(spark, self.create_table_sql(staging))
+        try:
+            self.append_missing(rows, staging)
+            self._execute(spark, _merge_sql(kind, staging.table))
+        finally:
+            self._execute(spark, f"DROP TABLE {staging.table}")
+
+    def _execute(self, spark: SparkSession, sql: str) -> None:
+        with self.connect(spark) as connection, closing(connection.createStatement()) as statement:
+            statement.executeUpdate(sql)
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
 
@@ -128,8 +175,8 @@ def configured_database(spark: SparkSession) -> Database:
 
 
 def database_of(spark: SparkSession) -> AbstractContextManager[Database]:
-    """The `configured_database`; a one-machine session without one gets a `temporary_database`."""
-    if runs_on_one_machine(spark) and not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+    """The `configured_database`; a one-process session without one gets a `temporary_database`."""
+    if runs_in_one_process(spark) and not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
         return temporary_database(spark)
     return nullcontext(configured_database(spark))
 
@@ -139,7 +186,9 @@ def temporary_database(spark: SparkSession) -> Iterator[Database]:
     """An empty Derby database in the memory of Spark's JVM, which no other process can see."""
     url = f"jdbc:derby:memory:marketstar-{uuid.uuid4().hex}"
     # Derby would otherwise leave a log file in the working folder.
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.Writer.nullWriter"
+    )
     with Database(f"{url};create=true").connect(spark):
         pass
     try:
@@ -148,3 +197,14 @@ def temporary_database(spark: SparkSession) -> Iterator[Database]:
         # Derby reports a successful drop by refusing the connection.
         with suppress(Py4JJavaError), Database(f"{url};drop=true").connect(spark):
             pass
+
+
+def _merge_sql(kind: RecordType, staging: str) -> str:
+    changes = ", ".join(f"{name} = sent.{name}" for name in kind.columns[1:])
+    values = ", ".join(f"sent.{name}" for name in kind.columns)
+    return (
+        f"MERGE INTO {kind.table} stored USING {staging} sent"
+        f" ON stored.{kind.key} = sent.{kind.key}"
+        f" WHEN MATCHED THEN UPDATE SET {changes}"
+        f" WHEN NOT MATCHED THEN INSERT ({', '.join(kind.columns)}) VALUES ({values})"
+    )

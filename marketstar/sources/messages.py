@@ -9,17 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.functions import json_text
-from marketstar.functions.sql_text import all_sql, any_sql, let_sql, struct_sql, unpack_sql
+from marketstar.functions.sql_text import all_sql, any_sql, let_sql, struct_sql
 from marketstar.functions.values import (
     NOT_A_NUMBER,
     converts_safely_sql,
     from_double_sql,
     typed_sql,
 )
-from marketstar.operators.records import IS_VALID, record_from_texts_sql, record_sql, with_records
-from marketstar.operators.sizing import spread_for_parsing
+from marketstar.operators.parsing import with_parsed
+from marketstar.operators.records import (
+    IS_VALID,
+    record_sql,
+    step_column,
+    typed_fields_sql,
+    typed_record_sql,
+    with_records,
+)
 from marketstar.schema import RECORD_TYPES, Field, RecordType
-from marketstar.sources.snapshots import decode_line_sql
+from marketstar.sources.snapshots import with_line_records
 
 # A message is its position; a row that repeats one is a redelivery of the same message.
 POSITION = ("topic", "msg_partition", "msg_offset")
@@ -60,17 +67,19 @@ def decode_json(messages: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES)
     `missing_value` and `too_long`. Numbers may be quoted, unknown keys are ignored, and a bare
     NaN is null, because producers that go through pandas write it so.
     """
-    return with_records(of_topics(messages, kinds), kinds, partial(_decode_quickly_sql, kinds))
+    return with_records(
+        of_topics(messages, kinds),
+        kinds,
+        partial(_decode_quickly_sql, kinds),
+        quick=lambda kind: _parse_sql(_object_type(kind, "DOUBLE", "STRING")),
+        doc=lambda kind: json_text.object_sql(step_column("quick", kind)),
+    )
 
 
 def decode_delimited(messages: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
     """As `decode_json`, for payloads that are one CSV line; `malformed` replaces `bad_json`."""
-
-    def decoder(kind: RecordType) -> str:
-        record = decode_line_sql(kinds, kind, "CAST(msg_value AS STRING)")
-        return f"if({_PAYLOAD_FAULT} IS NULL, {record}, {record_sql(kinds, {}, _PAYLOAD_FAULT)})"
-
-    return with_records(of_topics(messages, kinds), kinds, decoder)
+    fault = f"coalesce({_PAYLOAD_FAULT}, 'malformed')"
+    return with_line_records(of_topics(messages, kinds), kinds, _PAYLOAD, fault)
 
 
 def valid_records(messages: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
@@ -87,7 +96,7 @@ def without_good_payloads(decoded: DataFrame) -> DataFrame:
 def with_payload_keys(messages: DataFrame) -> DataFrame:
     """Add the distinct top-level `keys` of each payload; null unless it is a JSON object."""
     keys = _if_object_sql("MAP<STRING, STRING>", "array_distinct(map_keys(doc))", "NULL")
-    return spread_for_parsing(messages).selectExpr("*", unpack_sql(struct_sql({"keys": keys})))
+    return with_parsed(messages, messages.columns, [], struct_sql({"keys": keys}))
 
 
 def _decode_quickly_sql(kinds: Sequence[RecordType], kind: RecordType) -> str:
@@ -95,23 +104,22 @@ def _decode_quickly_sql(kinds: Sequence[RecordType], kind: RecordType) -> str:
 
     Only a payload for which that fails, or might give another result, is decoded exactly.
     """
+    quick, doc = step_column("quick", kind), step_column("doc", kind)
 
     def value(field: Field) -> str:
         convert = from_double_sql if field.is_numeric else typed_sql
-        return convert(f"doc.{field.wire}", field.type)
+        return convert(f"{doc}.{field.wire}", field.type)
 
     def is_plain(field: Field) -> str:
         if field.is_numeric:
-            return converts_safely_sql(f"doc.{field.wire}", field.type)
+            return converts_safely_sql(f"{doc}.{field.wire}", field.type)
         if field.is_text:
-            return json_text.was_surely_string_sql(f"doc.{field.wire}")
+            return json_text.was_surely_string_sql(f"{doc}.{field.wire}")
         return f"{value(field)} IS NOT NULL"
 
-    plain = all_sql([_is_object_sql("quick"), *map(is_plain, kind.fields)])
+    plain = all_sql([_is_object_sql(quick), *map(is_plain, kind.fields)])
     record = record_sql(kinds, {field.name: value(field) for field in kind.fields})
-    either = f"if({plain}, {record}, {_decode_exactly_sql(kinds, kind)})"
-    envelope = json_text.parse_sql(_PAYLOAD, _object_type(kind, "DOUBLE", "STRING"), allow_nan=True)
-    return let_sql("quick", envelope, let_sql("doc", json_text.object_sql("quick"), either))
+    return f"if({plain}, {record}, {_decode_exactly_sql(kinds, kind)})"
 
 
 def _decode_exactly_sql(kinds: Sequence[RecordType], kind: RecordType) -> str:
@@ -130,7 +138,8 @@ def _decode_exactly_sql(kinds: Sequence[RecordType], kind: RecordType) -> str:
         if field.is_text
     )
     texts = struct_sql({field.name: text(field) for field in kind.fields})
-    record = let_sql("texts", texts, record_from_texts_sql(kinds, kind, "texts", no_string))
+    record = typed_record_sql(kinds, kind, "texts", "typed", no_string)
+    record = let_sql("texts", texts, let_sql("typed", typed_fields_sql(kind, "texts"), record))
     unreadable = record_sql(kinds, {}, f"coalesce({_PAYLOAD_FAULT}, 'bad_json')")
     return _if_object_sql(_object_type(kind, "STRING", "VARIANT"), record, unreadable)
 
@@ -138,8 +147,12 @@ def _decode_exactly_sql(kinds: Sequence[RecordType], kind: RecordType) -> str:
 def _if_object_sql(object_type: str, then: str, otherwise: str) -> str:
     """`then`, with the payload as `doc`, if that is wholly a JSON object; else `otherwise`."""
     with_doc = let_sql("doc", json_text.object_sql("envelope"), then)
-    envelope = json_text.parse_sql(_PAYLOAD, object_type, allow_nan=True)
-    return let_sql("envelope", envelope, f"if({_is_object_sql('envelope')}, {with_doc}, {otherwise})")
+    either = f"if({_is_object_sql('envelope')}, {with_doc}, {otherwise})"
+    return let_sql("envelope", _parse_sql(object_type), either)
+
+
+def _parse_sql(object_type: str) -> str:
+    return json_text.parse_sql(_PAYLOAD, object_type, allow_nan=True)
 
 
 def _is_object_sql(envelope: str) -> str:

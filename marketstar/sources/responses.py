@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from marketstar.functions import json_text
 from marketstar.functions.json_text import string_value_sql
-from marketstar.functions.sql_text import let_sql, struct_sql, unpack_sql
-from marketstar.operators.sizing import spread_for_parsing
+from marketstar.functions.sql_text import let_sql, struct_sql
+from marketstar.operators.parsing import with_parsed
 from marketstar.operators.versions import latest_per
 from marketstar.sources.tables import read_table
 
@@ -65,7 +65,9 @@ class Feed:
 _PAGE_BY_ELEMENT = let_sql(
     "page",
     f"from_json(body, '{_PAGE.format('STRING')}')",
-    struct_sql({"paging": "page.paging", "data": f"transform(page.data, e -> from_json(e, '{_ITEM}'))"}),
+    struct_sql(
+        {"paging": "page.paging", "data": f"transform(page.data, e -> from_json(e, '{_ITEM}'))"}
+    ),
 )
 
 LISTINGS = Feed(
@@ -136,9 +138,8 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
         doc = f"if({flawless}, {doc}, {feed.reread_flawed})"
     # A flaw is bad syntax or merely a mistyped field; only those bodies are scanned again.
     content = struct_sql({"usable": f"{flawless} OR {is_usable_sql()}", **feed.columns})
-    parsed = let_sql("envelope", envelope, let_sql("doc", doc, content))
-    envelope_columns = (*feed.key, *FETCH_ORDER, "http_status")
-    return spread_for_parsing(responses).selectExpr(*envelope_columns, unpack_sql(parsed))
+    keep = (*feed.key, *FETCH_ORDER, "http_status")
+    return with_parsed(responses, keep, [{"envelope": envelope}, {"doc": doc}], content)
 
 
 def is_usable_sql() -> str:

@@ -7,14 +7,19 @@ it; a backslash is an ordinary character. An empty field is null.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.functions.sql_text import let_sql
 from marketstar.operators.ordered import PLACE, SLICE, with_row_number, without_places
-from marketstar.operators.records import record_from_texts_sql, record_sql, with_records
+from marketstar.operators.records import (
+    record_sql,
+    step_column,
+    typed_fields_sql,
+    typed_record_sql,
+    with_records,
+)
 from marketstar.schema import RECORD_TYPES, RecordType
 from marketstar.scratch import materialize
 from marketstar.sources.files import matching
@@ -29,6 +34,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Without the second of these, Spark's parser drops a NUL character between quotes.
+_READ_ESCAPES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Files whose fields may hold line breaks can't be split, so each is kept to one task's worth.
 _ROWS_PER_FILE = 2_000_000
 # Spark's CSV parser fails the task, in any mode, on a line with more fields than this.
@@ -47,7 +54,7 @@ def read_csv(
 ) -> DataFrame:
     """Read files that `csv_writer` wrote. A line that doesn't fit the schema is an error."""
     schema = ", ".join([kind.wire_schema, *partition_columns])
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS | _READ_ESCAPES)
     return kind.from_wire(reader.csv(paths, multiLine=True, mode="FAILFAST"))
 
 
@@ -81,7 +88,9 @@ def read_snapshot(spark: SparkSession, location: str, snapshot_id: int = 1) -> D
 def data_lines(lines: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
     """The lines that should hold a record, with their `topic` and without a carriage return."""
     wanted = F.col("file_name").isin([kind.file_name for kind in kinds]) & (F.col("line_no") > 1)
-    content = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+    content = F.expr(
+        r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    )
     return (
         lines.where(wanted)
         .withColumns({"line_text": content, "topic": F.substring_index("file_name", ".", 1)})
@@ -91,23 +100,45 @@ def data_lines(lines: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) ->
 
 def with_fields_sql(kind: RecordType, line: str, then: str, otherwise: str) -> str:
     """`then`, with the fields of `line` as the struct `text`; `otherwise` for a wrong count."""
-    schema = ", ".join(f"{name} STRING" for name in (*kind.columns, "flaw"))
-    options = """map('escape', '"', 'columnNameOfCorruptRecord', 'flaw')"""
-    has_its_fields = rf"{line} RLIKE r'^(?:{_FIELD},){{{len(kind.fields) - 1}}}{_FIELD}\z'"
-    is_safe = f"octet_length({line}) < {_MOST_PARSED_FIELDS} OR {has_its_fields}"
-    fields = f"from_csv(if({is_safe}, {line}, NULL), '{schema}', {options})"
-    return let_sql("text", fields, f"if(text IS NULL OR text.flaw IS NOT NULL, {otherwise}, {then})")
+    either = f"if({_is_malformed_sql('text')}, {otherwise}, {then})"
+    return let_sql("text", _fields_sql(kind, line), either)
 
 
-def decode_line_sql(kinds: Sequence[RecordType], kind: RecordType, line: str) -> str:
-    record = record_from_texts_sql(kinds, kind, "text")
-    return with_fields_sql(kind, line, record, record_sql(kinds, {}, "'malformed'"))
+def with_line_records(
+    rows: DataFrame, kinds: Sequence[RecordType], line: str, fault: str = "'malformed'"
+) -> DataFrame:
+    """`with_records` for the CSV line in `line`; `fault` is for one without the type's fields."""
+
+    def decoder(kind: RecordType) -> str:
+        text, typed = step_column("text", kind), step_column("typed", kind)
+        record = typed_record_sql(kinds, kind, text, typed)
+        return f"if({_is_malformed_sql(text)}, {record_sql(kinds, {}, fault)}, {record})"
+
+    return with_records(
+        rows,
+        kinds,
+        decoder,
+        text=lambda kind: _fields_sql(kind, line),
+        typed=lambda kind: typed_fields_sql(kind, step_column("text", kind)),
+    )
 
 
 def line_records(lines: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
     """The data lines with their typed record and the `reason` to refuse it, if any."""
-    decoder = partial(decode_line_sql, kinds, line="line_text")
-    return with_records(data_lines(lines, kinds), kinds, decoder)
+    return with_line_records(data_lines(lines, kinds), kinds, "line_text")
+
+
+def _fields_sql(kind: RecordType, line: str) -> str:
+    schema = ", ".join(f"{name} STRING" for name in (*kind.columns, "flaw"))
+    settings = {**_READ_ESCAPES, "columnNameOfCorruptRecord": "flaw"}
+    options = ", ".join(f"'{name}', '{value}'" for name, value in settings.items())
+    has_its_fields = rf"{line} RLIKE r'^(?:{_FIELD},){{{len(kind.fields) - 1}}}{_FIELD}\z'"
+    is_safe = f"octet_length({line}) < {_MOST_PARSED_FIELDS} OR {has_its_fields}"
+    return f"from_csv(if({is_safe}, {line}, NULL), '{schema}', map({options}))"
+
+
+def _is_malformed_sql(fields: str) -> str:
+    return f"({fields} IS NULL OR {fields}.flaw IS NOT NULL)"
 
 
 def _placed_as_in_files(scan: DataFrame) -> DataFrame:

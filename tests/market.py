@@ -33,7 +33,13 @@ def response(body, day: date = DAY, status: int | None = 200, hours: float = 1,
 
 def item(product_id, name="Phone", price=100, sold=1, seller=10) -> dict:
     quantity = sold if sold is None or isinstance(sold, dict) else {"value": sold}
-    return {"id": product_id, "name": name, "price": price, "quantity_sold": quantity, "seller_id": seller}
+    return {
+        "id": product_id,
+        "name": name,
+        "price": price,
+        "quantity_sold": quantity,
+        "seller_id": seller,
+    }
 
 
 def page(page_no: int, items: list, last_page=3, category=1, **envelope) -> dict:
@@ -75,7 +81,8 @@ def product_json(product_id, **values) -> dict:
 
 def message(topic: str, offset: int, value, hours: float = 0, partition: int = 0) -> tuple:
     text = json.dumps(value) if isinstance(value, dict) else value
-    return topic, partition, offset, at(hours), None, text.encode() if isinstance(text, str) else text
+    payload = text.encode() if isinstance(text, str) else text
+    return topic, partition, offset, at(hours), None, payload
 
 
 def worked_crawl() -> dict[str, list]:
@@ -112,7 +119,7 @@ def worked_crawl() -> dict[str, list]:
 
 
 def odd_tables() -> dict[str, list]:
-    """The worked crawl, two more run dates, and a warehouse, log and snapshot full of edge cases."""
+    """The worked crawl, more run dates, and a warehouse, log and snapshot full of edge cases."""
     return {**_odd_crawl(), **_odd_warehouse(), **_odd_log(), "snapshot_lines": _odd_lines()}
 
 
@@ -179,19 +186,49 @@ def _odd_warehouse() -> dict[str, list]:
     dates.append((1961, DAY, 15, 5, 2023, None, None, None))
     facts = [
         fact(1, "Alpha", 1, price=100, quantity_sold=1000, shop_id=10, date_id=1961, rating=4.5),
-        fact(2, "Alpha", 1, price=301, quantity_sold=0, shop_id=20, date_id=y18, review_count=2, rating=4.0),
-        fact(20, "alpha ", 2, price=0, quantity_sold=550, shop_id=21, date_id=y19, discount_percent=100.0),
-        fact(21, "Beta", 5, original_price=10, discount=3, price=8, discount_percent=31.5, shop_id=10),
+        fact(
+            2,
+            "Alpha",
+            1,
+            price=301,
+            quantity_sold=0,
+            shop_id=20,
+            date_id=y18,
+            review_count=2,
+            rating=4.0,
+        ),
+        fact(
+            20,
+            "alpha ",
+            2,
+            price=0,
+            quantity_sold=550,
+            shop_id=21,
+            date_id=y19,
+            discount_percent=100.0,
+        ),
+        fact(
+            21, "Beta", 5, original_price=10, discount=3, price=8, discount_percent=31.5, shop_id=10
+        ),
         fact(22, "Beta", 6, price=9, quantity_sold=30262, shop_id=70, date_id=y22, rating=45.0),
         fact(23, "Gamma", 7, date_id=y20, discount_percent=-1.0),
         fact(24, "Orphan", 99, price=5, quantity_sold=16715, shop_id=98, date_id=97),
         fact(25, 'a,"b"\\ 📱', 1, price=2**31, quantity_sold=40000, date_id=y23),
         fact(10**15, "", 2, price=7, quantity_sold=-5, shop_id=98, date_id=y22),
-        fact(26, "Beta", 2, price=9, quantity_sold=550, shop_id=20, date_id=y22, discount_percent=NAN),
+        fact(
+            26, "Beta", 2, price=9, quantity_sold=550, shop_id=20, date_id=y22, discount_percent=NAN
+        ),
     ]
     return {
         "fact_product": facts,
-        "dim_brand": [(1, "Acme"), (2, "Bolt "), (5, "Bolt "), (6, "Others"), (7, "Zero"), (8, "Unused")],
+        "dim_brand": [
+            (1, "Acme"),
+            (2, "Bolt "),
+            (5, "Bolt "),
+            (6, "Others"),
+            (7, "Zero"),
+            (8, "Unused"),
+        ],
         "dim_shop": [
             shop(10, "North"),
             shop(20, "South"),
@@ -233,12 +270,16 @@ def _odd_log() -> dict[str, list]:
         message("Shop", 5, {"Shop_ID": 80, "shopName": "New", "avg_rating_point": 4.00005}, 3),
         message("Shop", 6, {"Shop_ID": 10, "shopName": "Big", "avg_rating_point": 9999.99995}, 3),
         message("Date", 0, {"dateID": 5, "date": "2023-02-29", "day": 1, "month": 1, "year": 1}),
-        message("Date", 1, {"dateID": 1961, "date": "2023-05-15", "day": 15, "month": 5, "year": 2023}),
+        message(
+            "Date", 1, {"dateID": 1961, "date": "2023-05-15", "day": 15, "month": 5, "year": 2023}
+        ),
         message("product", 0, "stray"),
     ]
     positions = [("Product", 0, 1), ("Product", 0, 1), ("Product", 0, 5), ("Product", 0, 99)]
     positions += [("Product", None, None), ("Product", 0, None), ("Lost", 3, 1)]
-    receipts = [(n, topic, at(0), part, offset, None) for n, (topic, part, offset) in enumerate(positions)]
+    receipts = [
+        (n, topic, at(0), part, offset, None) for n, (topic, part, offset) in enumerate(positions)
+    ]
     return {"topic_messages": messages, "send_receipts": receipts}
 
 
@@ -258,8 +299,16 @@ def _odd_lines() -> list[tuple]:
         ],
         (2, "Product.csv"): ["2,Newer,1,,,2,,,,,,", "2,Newer too,1,,,3,,,,,,"],
         (1, "Brand.csv"): ["1,Acme", "10000000000,NaN", ",", '3,""', "4, "],
-        (1, "Shop.csv"): ["10,North,4.66785,1.0,,", "11,Huge,9999.99995,3000000000,,", "12,No rating,NaN,,,"],
-        (1, "Date.csv"): ["1,2018-01-01,1,1,2018,January,1,5", "2,2018-02-30,1,1,,x,40000,", "3,2018-1-3,,,,,,"],
+        (1, "Shop.csv"): [
+            "10,North,4.66785,1.0,,",
+            "11,Huge,9999.99995,3000000000,,",
+            "12,No rating,NaN,,,",
+        ],
+        (1, "Date.csv"): [
+            "1,2018-01-01,1,1,2018,January,1,5",
+            "2,2018-02-30,1,1,,x,40000,",
+            "3,2018-1-3,,,,,,",
+        ],
         (1, "Notes.csv"): ["1,ignored"],
     }
     line_ids = count(1)

@@ -29,17 +29,26 @@ from tests.support import rows, table
 
 few_examples = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
-names = st.text(st.characters(codec="utf-8") | st.sampled_from('",\\ \r\n#'), min_size=1, max_size=20)
+names = st.text(
+    st.characters(codec="utf-8") | st.sampled_from('",\\ \r\n#'), min_size=1, max_size=20
+)
 longs = st.integers(-(2**63), 2**63 - 1)
 doubles = st.floats(allow_nan=False, allow_infinity=False)
 products = st.lists(
-    st.tuples(longs, names, longs, *[st.none() | kind for kind in [longs] * 3 + [doubles] * 2 + [longs] * 4]),
+    st.tuples(
+        longs,
+        names,
+        longs,
+        *[st.none() | kind for kind in [longs] * 3 + [doubles] * 2 + [longs] * 4],
+    ),
     min_size=1,
     max_size=40,
 )
+awkward_names = [" a ", '"', '""', "a,b", "\\", 'x\\"', "\r", "a\r\nb\n", "#", "NaN", "12", "[a]"]
+awkward_names += ["\0", "\n\0", 'a,\0"\0b', "📱"]
 awkward_products = [
     (2**63 - 1, name, -(2**63), 2**53 + 1, 0, None, 1e-300, 1.0e22, None, None, None, None)
-    for name in (" a ", '"', '""', "a,b", "\\", 'x\\"', "\r", "a\r\nb\n", "#", "NaN", "12", "[a]", "\0", "📱")
+    for name in awkward_names
 ]
 
 
@@ -94,7 +103,16 @@ def test_integers_may_be_written_in_any_decimal_way(spark):
         "9007199254740993": 2**53 + 1,
         "-9223372036854775808": -(2**63),
     }
-    misfits = ["790.5", "1e-30", "9223372036854775808", "1e400", '" 1"', '"1,000"', '"0x1F"', '"1d"']
+    misfits = [
+        "790.5",
+        "1e-30",
+        "9223372036854775808",
+        "1e400",
+        '" 1"',
+        '"1,000"',
+        '"0x1F"',
+        '"1d"',
+    ]
     payloads = [f'{{"brandID": {text}, "brand_name": "a"}}' for text in [*fitting, *misfits]]
     expected = [(value, None) for value in fitting.values()] + [(None, "bad_type")] * len(misfits)
     assert decoded(spark, "Brand", payloads, "brand_id", "reason") == expected
@@ -103,7 +121,13 @@ def test_integers_may_be_written_in_any_decimal_way(spark):
 def test_ratings_round_half_up_and_must_fit(spark):
     ratings = ["4.66785", '"4.66784"', "-0.00005", "9999.99994", "9999.99995"]
     payloads = [f'{{"Shop_ID": 1, "shopName": "a", "avg_rating_point": {r}}}' for r in ratings]
-    expected = [Decimal("4.6679"), Decimal("4.6678"), Decimal("-0.0001"), Decimal("9999.9999"), None]
+    expected = [
+        Decimal("4.6679"),
+        Decimal("4.6678"),
+        Decimal("-0.0001"),
+        Decimal("9999.9999"),
+        None,
+    ]
     assert [value for (value,) in decoded(spark, "Shop", payloads, "avg_rating_point")] == expected
 
 
@@ -160,7 +184,7 @@ def test_csv_round_trip(spark, tmp_path, records):
 
 @few_examples
 @given(st.lists(names, min_size=1, max_size=40))
-@example([record[1] for record in awkward_products])
+@example(awkward_names)
 def test_lines_from_another_csv_writer_are_read_unchanged(spark, brand_names):
     def line(name: str) -> str:
         buffer = io.StringIO()
@@ -181,14 +205,24 @@ def test_kafka_rows_keep_the_message_time_in_a_header(spark):
     sent = encode(table(spark, BRAND.schema, [(1, "a")]), BRAND, F.lit(at(5)), F.lit(0))
     broker = {"partition": F.lit(2), "offset": F.lit(7), "timestamp": F.lit(at(9))}
     landed = to_kafka(sent).withColumns(broker)
-    assert rows(decode_json(from_kafka(landed)), "msg_time", "msg_key", "brand_name") == [(at(5), b"1", "a")]
+    received = decode_json(from_kafka(landed))
+    assert rows(received, "msg_time", "msg_key", "brand_name") == [(at(5), b"1", "a")]
     foreign = landed.withColumn("headers", F.slice("headers", 1, 0))
     assert rows(from_kafka(foreign), "msg_time") == [(at(9),)]
 
 
 def test_only_a_whole_json_object_under_status_200_is_usable(spark):
     usable = ["{}", ' {"a": 1, "a": 2} ', '{"brand": 5, "day_ago_created": {"x": []}}']
-    unusable = [None, "", "[]", "null", "{} {}", '{"a": NaN}', '{"brand": {"id": tru}, "a": 1}', '{"a": 1']
+    unusable = [
+        None,
+        "",
+        "[]",
+        "null",
+        "{} {}",
+        '{"a": NaN}',
+        '{"brand": {"id": tru}, "a": 1}',
+        '{"a": 1',
+    ]
     landed = [response(body, product_id=n) for n, body in enumerate(usable + unusable)]
     landed += [response("{}", status=status, product_id=99) for status in (None, 500)]
     parsed = parse_responses(table(spark, SCHEMAS["detail_responses"], landed), DETAILS)
@@ -217,9 +251,15 @@ def test_a_mistyped_value_spoils_nothing_else(spark):
 
 def test_the_response_fetched_last_is_current_then_the_one_landed_last(spark):
     landed = [page(1, [item(n)], hours=hours) for n, hours in enumerate([3, 3, 2])]
-    assert rows(listing_items(table(spark, SCHEMAS["listing_responses"], landed)), "product_id") == [(1,)]
+    items = listing_items(table(spark, SCHEMAS["listing_responses"], landed))
+    assert rows(items, "product_id") == [(1,)]
 
 
 def test_a_profile_with_an_unfit_rating_stays(spark):
-    landed = table(spark, SCHEMAS["seller_responses"], [profile(1, "a", 123456), profile(2, "b", "good")])
-    assert rows(shop_profiles(landed), "shop_name", "avg_rating_point") == [("a", None), ("b", None)]
+    landed = table(
+        spark, SCHEMAS["seller_responses"], [profile(1, "a", 123456), profile(2, "b", "good")]
+    )
+    assert rows(shop_profiles(landed), "shop_name", "avg_rating_point") == [
+        ("a", None),
+        ("b", None),
+    ]

@@ -33,7 +33,8 @@ def brute_force(ys, step=1, z=1.959964):
         level, trend, squares = ys[1], ys[1] - ys[0] if beta else 0, 0
         for y in ys[2:]:
             error = y - level - trend
-            level, trend, squares = level + trend + alpha * error, trend + beta * error, squares + error**2
+            level, trend = level + trend + alpha * error, trend + beta * error
+            squares += error**2
         variance, k = squares / (len(ys) - 2), 2 if beta else 1
         criterion = round((len(ys) - 2) * math.log(max(variance, 1e-12)) + 2 * k, 9)
         fits.append((criterion, k, alpha, beta, level + step * trend, variance))
@@ -45,11 +46,16 @@ def brute_force(ys, step=1, z=1.959964):
 def random_histories(seed, count=300):
     chance = random.Random(seed)
     sizes = (chance.randint(1, 9) for _ in range(count))
-    return [[chance.choice([0, chance.randrange(10 ** chance.randint(1, 6))]) for _ in range(n)] for n in sizes]
+    return [
+        [chance.choice([0, chance.randrange(10 ** chance.randint(1, 6))]) for _ in range(n)]
+        for n in sizes
+    ]
 
 
 def test_the_fold_found_by_hand(spark):
-    end = spark.sql(f"SELECT {fold_sql('array(10D, 20D, 30D, 50D, 60D)', '0.5D', '0.25D')}").first()[0]
+    end = spark.sql(
+        f"SELECT {fold_sql('array(10D, 20D, 30D, 50D, 60D)', '0.5D', '0.25D')}"
+    ).first()[0]
     assert end.level + end.trend == 71.875
 
 
@@ -71,7 +77,9 @@ def test_doubling_a_history_doubles_its_forecast(spark):
 
 def test_a_rising_history_gives_more_than_its_mean(spark):
     many = [ys for ys in map(sorted, map(set, random_histories(3, 3000))) if len(ys) > 1]
-    assert all(estimate > fmean(ys) for ys, (estimate, _, _) in zip(many, forecasts_of(spark, many)))
+    assert all(
+        estimate > fmean(ys) for ys, (estimate, _, _) in zip(many, forecasts_of(spark, many))
+    )
 
 
 def test_series_are_filled_up_to_the_last_finished_period_of_all(spark):
@@ -86,8 +94,9 @@ def test_series_are_filled_up_to_the_last_finished_period_of_all(spark):
 
 def test_the_year_report_forecasts_from_the_finished_years(spark, data_dir):
     report = reports.sales_by_year_forecast(spark, data_dir).collect()
-    sql = "SELECT cal_year, sum(quantity_sold)::BIGINT FROM fact_product JOIN dim_date USING (date_id)"
-    years = rows(run_sql(data_dir, f"{sql} GROUP BY cal_year"))
+    sql = """SELECT cal_year, sum(quantity_sold)::BIGINT
+             FROM fact_product JOIN dim_date USING (date_id) GROUP BY cal_year"""
+    years = rows(run_sql(data_dir, sql))
     assert [(row.cal_year, row.total_sold) for row in report[:-1]] == years
     assert report[-1][:3] == (years[-1][0], "Estimate", None)
     assert report[-1][3:] == pytest.approx(brute_force([total for _, total in years[:-1]]))
@@ -95,7 +104,9 @@ def test_the_year_report_forecasts_from_the_finished_years(spark, data_dir):
 
 def test_brand_forecasts_come_from_the_brand_series(spark, data_dir):
     series = {}
-    for name, _, total in rows(predictions.yearly_series_by_brand(spark, data_dir), "brand_name", "cal_year", "total_sold"):
+    for name, _, total in rows(
+        predictions.yearly_series_by_brand(spark, data_dir), "brand_name", "cal_year", "total_sold"
+    ):
         series.setdefault(name, []).append(total)
     result = rows(predictions.forecast_by_brand(spark, data_dir).drop("forecast_year"))
     expected = [(name, len(ys), ys[-1], *brute_force(ys)) for name, ys in series.items()]
@@ -105,7 +116,11 @@ def test_brand_forecasts_come_from_the_brand_series(spark, data_dir):
 def test_the_backtest_sees_only_earlier_months(spark):
     months = [date_row(date(2020 + n // 12, n % 12 + 1, 9)) for n in range(16)]
     sold = [3, 9, 4, 0, 8, 8, 1, 20, 7, 5, 6, 11, 2, 90, 4, 1000]
-    facts = [fact(n, date_id=month[0], quantity_sold=q) for n, (month, q) in enumerate(zip(months, sold)) if q]
+    facts = [
+        fact(n, date_id=month[0], quantity_sold=q)
+        for n, (month, q) in enumerate(zip(months, sold))
+        if q
+    ]
     star = star_of(spark, {PRODUCT: facts, BRAND: [(1, "Acme")], DATE: months})
     result = rows(forecasts.backtest_by_brand(star).drop("brand_name"))
     assert [row[0] for row in result] == [date(2021, month, 1) for month in (1, 2, 3)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketstar import cli
 from marketstar.jobs import daily, snapshots, warehouse
+from marketstar.jobs.database import load_database
 from marketstar.plans import crawl_health, delivery
 from marketstar.plans.reports import Reports
 from marketstar.schema import BRAND, PRODUCT, RECORD_TYPES, SHOP, Star
@@ -72,7 +73,9 @@ def test_the_worked_star_gives_the_reports_found_by_hand(worked_stars):
     assert rows(reports.sales_by_brand(high=40), "brand_name") == [("Acme",)]
     assert rows(reports.top_shop_share(1), "in_set", "total_sold") == [(False, 10), (True, 40030)]
     assert rows(reports.best_sellers(low=1)) == [("Alpha", 40, 200.0, 2), ("Eta", 40000, 20.0, 1)]
-    years = [(row.cal_year, row.indicator, row.total_sold) for row in reports.sales_by_year().collect()]
+    years = [
+        (row.cal_year, row.indicator, row.total_sold) for row in reports.sales_by_year().collect()
+    ]
     actual = zip(range(2018, 2024), ["Actual"] * 6, [40000, 0, 30, 0, 0, 10])
     assert years == [*actual, (2023, "Estimate", None)]
 
@@ -84,7 +87,9 @@ def test_a_page_that_never_landed_is_missing(spark):
 
 def test_a_star_rerun_replaces_only_its_own_date(spark, tmp_path, odd_dir):
     first = daily.build_daily_stars(read_crawl(spark, odd_dir), str(tmp_path))
-    assert (NEXT_DAY, 1, "key_conflict") in rows(first.rejects(BRAND), "as_of", "brand_id", "reason")
+    assert (NEXT_DAY, 1, "key_conflict") in rows(
+        first.rejects(BRAND), "as_of", "brand_id", "reason"
+    )
     assert (NEXT_DAY, 30, "too_long") in rows(first.rejects(SHOP), "as_of", "shop_id", "reason")
     others = rows(first.tables().products.where(f"as_of <> '{NEXT_DAY}'"))
 
@@ -94,7 +99,9 @@ def test_a_star_rerun_replaces_only_its_own_date(spark, tmp_path, odd_dir):
     assert second.rejects(SHOP).where(f"as_of = '{NEXT_DAY}'").isEmpty()
 
 
-def test_daily_files_are_sorted_and_a_rerun_replaces_them(spark, tmp_path, small_data_dir, as_if_large):
+def test_daily_files_are_sorted_and_a_rerun_replaces_them(
+    spark, tmp_path, small_data_dir, as_if_large
+):
     run_date, folder = date(2023, 5, 23), Path(tmp_path)
     for _ in range(2):
         daily.snapshot_crawl(read_crawl(spark, small_data_dir), str(folder), run_dates=[run_date])
@@ -114,12 +121,14 @@ def test_publishing_goes_on_from_the_end_of_the_log_and_never_doubles(spark, tmp
     assert rows(topics.read().where(F.col("msg_time") == at(0))) == first
 
     audit = delivery.delivery_audit(topics.receipts(), topics.read())
-    assert audit.where("missing + unclaimed + redelivered > 0 OR last_offset + 1 <> landed").isEmpty()
+    flawed = audit.where("missing + unclaimed + redelivered > 0 OR last_offset + 1 <> landed")
+    assert flawed.isEmpty()
     assert topics.receipts().select("send_id").distinct().count() == topics.read().count()
 
 
 def test_failed_sends_are_logged_and_the_rest_goes_on(spark, tmp_path, odd_dir):
-    crawl, topics = read_crawl(spark, odd_dir), FileTopics(spark, str(tmp_path), max_message_bytes=400)
+    crawl = read_crawl(spark, odd_dir)
+    topics = FileTopics(spark, str(tmp_path), max_message_bytes=400)
     # A file in the place of the topic's folder makes every write to it fail.
     blocker = tmp_path / "log" / "Shop"
     blocker.parent.mkdir()
@@ -145,7 +154,9 @@ def test_the_chain_can_go_day_by_day_in_any_order_and_be_repeated(spark, tmp_pat
     assert_as_stated(report, odd_dir, "responses_to_brand_report")
 
 
-def test_an_export_replayed_and_loaded_gives_the_warehouse_back(spark, tmp_path, small_data_dir, as_if_large):
+def test_an_export_replayed_and_loaded_gives_the_warehouse_back(
+    spark, tmp_path, small_data_dir, as_if_large
+):
     stored, topics = read_star(spark, small_data_dir), FileTopics(spark, f"{tmp_path}/topics")
     for _ in range(2):
         snapshots.export_star(stored, f"{tmp_path}/csv")
@@ -176,17 +187,21 @@ def test_plain_csv_files_are_read_as_lines_and_bad_ones_set_aside(spark, tmp_pat
 def test_merging_again_changes_nothing(spark, tmp_path, odd_dir):
     lines = read_table(spark, odd_dir, "snapshot_lines")
     first = snapshots.merge_snapshot(lines, read_star(spark, odd_dir), f"{tmp_path}/first")
-    second = snapshots.merge_snapshot(lines, read_star(spark, f"{tmp_path}/first"), f"{tmp_path}/second")
+    second = snapshots.merge_snapshot(
+        lines, read_star(spark, f"{tmp_path}/first"), f"{tmp_path}/second"
+    )
     for kind in RECORD_TYPES:
         assert_same_rows(second.star[kind], first.star[kind])
     assert rows(second.actions.select("merge_action").distinct()) == [("unchanged",)]
-    assert rows(first.star.shops.where("shop_id = 10"), "avg_rating_point") == [(Decimal("4.6679"),)]
+    rounded = first.star.shops.where("shop_id = 10")
+    assert rows(rounded, "avg_rating_point") == [(Decimal("4.6679"),)]
     assert rows(first.rejects.where("snapshot_id = 2"), "line_no", "reason") == [(3, "superseded")]
 
 
 def test_a_compacted_log_loads_like_the_full_one(spark, tmp_path, odd_dir):
-    warehouse.compact_log(read_table(spark, odd_dir, "topic_messages"), str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/log").columns == read_table(spark, odd_dir, "topic_messages").columns
+    messages = read_table(spark, odd_dir, "topic_messages")
+    warehouse.compact_log(messages, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/log").columns == messages.columns
     loader = TopicLoader(spark, f"{tmp_path}/target", read_star(spark, odd_dir))
     loaded = loader.run(TopicLog(spark, f"{tmp_path}/log"), f"{tmp_path}/checkpoint").star()
     for kind in RECORD_TYPES:
@@ -207,7 +222,7 @@ def test_the_database_takes_each_row_once_and_enforces_its_keys(spark, tmp_path,
     star = read_star(spark, odd_dir)
     with temporary_database(spark) as database:
         for _ in range(2):
-            load = warehouse.load_database(star, database, str(tmp_path))
+            load = load_database(star, database, str(tmp_path))
         for kind in RECORD_TYPES:
             assert load.loaded[kind].count() + load.rejects[kind].count() == star[kind].count()
         for kind in RECORD_TYPES[1:]:
@@ -222,7 +237,9 @@ def test_the_database_takes_each_row_once_and_enforces_its_keys(spark, tmp_path,
                 database.append(table(spark, PRODUCT.schema, [refused]), PRODUCT)
 
 
-def test_a_database_load_survives_a_task_that_is_repeated_after_its_commit(spark, tmp_path, odd_dir):
+def test_a_database_load_survives_a_task_that_is_repeated_after_its_commit(
+    spark, tmp_path, odd_dir
+):
     class Stuttering(Database):
         def append(self, records, kind):
             if kind is PRODUCT and self.read(spark, kind).isEmpty():
@@ -230,7 +247,7 @@ def test_a_database_load_survives_a_task_that_is_repeated_after_its_commit(spark
             super().append(records, kind)
 
     with temporary_database(spark) as database:
-        load = warehouse.load_database(read_star(spark, odd_dir), Stuttering(database.url), str(tmp_path))
+        load = load_database(read_star(spark, odd_dir), Stuttering(database.url), str(tmp_path))
         assert load.loaded.products.count() == 7
 
 

@@ -43,7 +43,9 @@ def test_held_out_quantities_and_row_order_change_no_prediction(spark, tmp_path,
     assert first == second
 
 
-@pytest.mark.parametrize("training, expected", [([], 0.0), ([fact(1, quantity_sold=9)], math.log(10))])
+@pytest.mark.parametrize(
+    "training, expected", [([], 0.0), ([fact(1, quantity_sold=9)], math.log(10))]
+)
 def test_demand_with_hardly_any_training_rows(spark, tmp_path, training, expected):
     odd = [fact(5, price=-1, discount_percent=NAN, shop_id=3, date_id=9), fact(6, quantity_sold=-1)]
     star = star_of(spark, {PRODUCT: training + odd})
@@ -79,19 +81,30 @@ def test_segments_are_tight_stable_and_numbered_by_size(spark, tmp_path, data_di
     assert_same_rows(segments, segment_shops(shops.repartition(3), f"{tmp_path}/second"))
 
     columns = ("segment", *SHOP.columns[2:])
-    values = np.array(rows(segments.where("complete").join(shops, "shop_id"), *columns), dtype=float)
+    values = np.array(
+        rows(segments.where("complete").join(shops, "shop_id"), *columns), dtype=float
+    )
     labels, points = values[:, 0].astype(int) - 1, np.c_[values[:, 1], np.log1p(values[:, 2:])]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[labels == n].mean(axis=0) for n in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
     assert distances[np.arange(len(labels)), labels].sum() <= (points**2).sum() / 2
-    sizes = [size for _, size in rows(spark.read.parquet(f"{tmp_path}/first/segments"), "segment", "shops")]
+    sizes = [
+        size
+        for _, size in rows(spark.read.parquet(f"{tmp_path}/first/segments"), "segment", "shops")
+    ]
     assert sizes == sorted(sizes, reverse=True) == np.bincount(labels).tolist()
 
 
 def test_few_distinct_shops_give_few_segments(spark, tmp_path):
-    shops = [shop(1, "a", age=1), shop(2, "b"), shop(3, "c"), shop(4, "d", age=None), shop(5, "e", reviews=-1)]
+    shops = [
+        shop(1, "a", age=1),
+        shop(2, "b"),
+        shop(3, "c"),
+        shop(4, "d", age=None),
+        shop(5, "e", reviews=-1),
+    ]
     assert rows(segment_shops(table(spark, SHOP.schema, shops), str(tmp_path))) == [
         (1, True, 2),
         (2, True, 1),
@@ -114,7 +127,11 @@ def test_listings_of_one_model_are_united(spark):
     ]
     apart = [name.replace("4GB/", "8GB/"), name.replace("A5", "A5+"), "Điện thoại Acme A5", "📱"]
     facts = [fact(n, text, quantity_sold=10, price=5) for n, text in enumerate(united + apart)]
-    facts += [fact(20, name, 2, quantity_sold=1), fact(21, name, 3), fact(22, "Điện thoại A5+, boxed")]
+    facts += [
+        fact(20, name, 2, quantity_sold=1),
+        fact(21, name, 3),
+        fact(22, "Điện thoại A5+, boxed"),
+    ]
     star = star_of(spark, {PRODUCT: facts, BRAND: [(1, "Acme"), (2, "ACME ")]})
     columns = ("sales_rank", "model_name", "brand_name", "listings", "total_sold")
     assert rows(best_sellers_by_model(star), *columns) == [
@@ -136,10 +153,14 @@ def test_models_lose_no_listing(spark, data_dir):
 
 
 def test_price_quantiles_are_real_prices_of_nearly_the_right_rank(spark, data_dir):
-    sql = "SELECT brand_name, list(price ORDER BY price) FROM fact_product JOIN dim_brand USING (brand_id)"
-    prices = dict(rows(run_sql(data_dir, f"{sql} WHERE price IS NOT NULL GROUP BY brand_name")))
+    sql = """SELECT brand_name, list(price ORDER BY price)
+             FROM fact_product JOIN dim_brand USING (brand_id)
+             WHERE price IS NOT NULL GROUP BY brand_name"""
+    prices = dict(rows(run_sql(data_dir, sql)))
     result = rows(estimates.price_quantiles(read_star(spark, data_dir)))
-    assert [(name, priced) for name, priced, *_ in result] == [(k, len(v)) for k, v in prices.items()]
+    assert [(name, priced) for name, priced, *_ in result] == [
+        (k, len(v)) for k, v in prices.items()
+    ]
     for name, n, *found in result:
         for q, price in zip(estimates.QUANTILES.values(), found):
             assert price in prices[name]
@@ -150,29 +171,43 @@ def test_price_quantiles_are_real_prices_of_nearly_the_right_rank(spark, data_di
 @pytest.mark.parametrize("one_in", [20, 2000])
 def test_heavy_sellers_equal_brute_force(spark, data_dir, one_in):
     facts = read_star(spark, data_dir).products
-    facts = facts.unionByName(table(spark, PRODUCT.schema, [fact(1, "Hot", quantity_sold=700_000), fact(2, "Hot", quantity_sold=-5)]))
+    facts = facts.unionByName(
+        table(
+            spark,
+            PRODUCT.schema,
+            [fact(1, "Hot", quantity_sold=700_000), fact(2, "Hot", quantity_sold=-5)],
+        )
+    )
     totals = Counter()
     for name, sold in rows(facts.where("quantity_sold > 0"), "product_name", "quantity_sold"):
         totals[name] += sold
     everything = totals.total()
-    expected = [(name, sold, everything) for name, sold in totals.items() if sold * one_in >= everything]
+    expected = [
+        (name, sold, everything) for name, sold in totals.items() if sold * one_in >= everything
+    ]
     assert rows(estimates.heavy_sellers(facts, one_in)) == expected
 
 
 def test_distinct_ids_are_estimated_closely_and_resends_change_nothing(spark):
     """Three days of 40,000 brands each, of which 10,000 are new every day."""
-    payload = """CAST('{"brandID": ' || (id % 40000 + 10000 * (id DIV 40000)) || ', "brand_name": "a"}' AS BINARY)"""
+    brand_id = "id % 40000 + 10000 * (id DIV 40000)"
+    payload = f"CAST(to_json(named_struct('brandID', {brand_id}, 'brand_name', 'a')) AS BINARY)"
+    sent = at(23.5).timestamp() + F.expr("id DIV 40000") * 86_400
     messages = spark.range(120_000, numPartitions=5).select(
         F.lit("Brand").alias("topic"),
-        F.timestamp_seconds(at(23.5).timestamp() + F.expr("id DIV 40000") * 86_400).alias("msg_time"),
+        F.timestamp_seconds(sent).alias("msg_time"),
         F.expr(payload).alias("msg_value"),
     )
     sketches = delivery.daily_id_sketches(messages)
     days = rows(delivery.distinct_ids_by_day(sketches))
     assert [day for _, day, _, _ in days] == [DAY + timedelta(days=n) for n in range(3)]
-    assert [row[2:] for row in days] == [pytest.approx((40_000, n), rel=0.05) for n in (40_000, 50_000, 60_000)]
+    assert [row[2:] for row in days] == [
+        pytest.approx((40_000, n), rel=0.05) for n in (40_000, 50_000, 60_000)
+    ]
 
     resent = messages.union(messages.limit(50_000)).repartition(3)
     assert rows(delivery.distinct_ids_by_day(delivery.daily_id_sketches(resent))) == days
-    last_two = delivery.distinct_ids_between(sketches, DAY + timedelta(days=1), DAY + timedelta(days=2))
+    last_two = delivery.distinct_ids_between(
+        sketches, DAY + timedelta(days=1), DAY + timedelta(days=2)
+    )
     assert last_two.first().ids == pytest.approx(50_000, rel=0.05)

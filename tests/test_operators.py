@@ -49,7 +49,10 @@ def test_lookup_spreads_hot_and_null_keys(spark, as_if_large, skewed):
 
 def test_ordered_operators_work_across_slices(spark, as_if_large):
     chance = random.Random(1)
-    data = sorted((chance.choice([5, 5, chance.randrange(40)]), n, chance.randrange(-9, 9)) for n in range(900))
+    data = sorted(
+        (chance.choice([5, 5, chance.randrange(40)]), n, chance.randrange(-9, 9))
+        for n in range(900)
+    )
     shuffled = table(spark, "key INT, seq INT, value BIGINT", chance.sample(data, len(data)))
     placed = in_order(shuffled, "key", "seq")
     assert max(Counter(rows(placed, SLICE)).values()) < len(data) / 4
@@ -75,14 +78,22 @@ def test_neighbours_are_found_across_emptied_slices(spark, as_if_large):
 def test_components_follow_a_long_chain_and_a_hub(spark):
     chance = random.Random(2)
     chain = chance.sample(range(1, 3001), 3000)
-    edges = [*zip(chain, chain[1:]), *((9000, n) for n in range(5000, 6500)), (7, 7), (-1, -2), (-2, -1)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((9000, n) for n in range(5000, 6500)),
+        (7, 7),
+        (-1, -2),
+        (-2, -1),
+    ]
     roots = dict(rows(connected_components(table(spark, "a BIGINT, b BIGINT", edges))))
     expected = {n: 1 for n in range(2, 3001)} | {n: 5000 for n in (*range(5001, 6500), 9000)}
     assert roots == expected | {-1: -2}
 
 
 def test_a_chosen_version_is_whole_with_its_nulls(spark):
-    versions = table(spark, "key INT, seq INT, value STRING", [(1, 1, "a"), (1, 2, None), (None, 1, "b")])
+    versions = table(
+        spark, "key INT, seq INT, value STRING", [(1, 1, "a"), (1, 2, None), (None, 1, "b")]
+    )
     assert rows(latest_per(versions, ["key"], ["seq"])) == [(None, 1, "b"), (1, 2, None)]
     assert rows(first_per(versions, ["key"], ["seq"])) == [(None, 1, "b"), (1, 1, "a")]
 
@@ -92,7 +103,13 @@ def test_upsert_lets_only_later_changes_win(spark):
     stored = table(spark, schema, [(1, None, "old"), (2, 5, "old"), (3, 5, "old"), (4, 5, "old")])
     changes = table(spark, schema, [(1, 1, "new"), (2, 4, "new"), (3, 5, "new"), (5, 1, "new")])
     merged = upsert(stored, changes, "key", ["seq"])
-    assert rows(merged, "key", "value") == [(1, "new"), (2, "old"), (3, "old"), (4, "old"), (5, "new")]
+    assert rows(merged, "key", "value") == [
+        (1, "new"),
+        (2, "old"),
+        (3, "old"),
+        (4, "old"),
+        (5, "new"),
+    ]
 
 
 def test_scratch_goes_to_the_configured_folder_and_a_scope_removes_only_its_own(spark):

@@ -15,7 +15,9 @@ QUERIES = all_queries()
 
 
 def plan_of(result) -> str:
-    mode = result.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    mode = result.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString(
+        "formatted"
+    )
     return result._jdf.queryExecution().explainString(mode)
 
 
@@ -56,4 +58,6 @@ def test_a_filter_on_decoded_fields_does_not_parse_again(spark, small_data_dir):
     messages = read_table(spark, small_data_dir, "topic_messages")
     plan = plan_of(valid_records(messages, [PRODUCT]).where("price > 0 AND shop_id = 1"))
     assert "EqualTo(topic,Product)" in plan
-    assert not any("from_json" in line for line in plan.splitlines() if line.startswith("Condition"))
+    assert not any(
+        "from_json" in line for line in plan.splitlines() if line.startswith("Condition")
+    )

@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketstar.schema import BRAND, RECORD_TYPES
+from marketstar.schema import BRAND, PRODUCT, RECORD_TYPES
+from marketstar.sources.database import temporary_database
 from marketstar.sources.messages import POSITION
 from marketstar.sources.tables import SCHEMAS, empty_star, read_star, stream_table, table_path
 from marketstar.sources.topics import TopicLog
 from marketstar.streaming.archives import CsvArchiveStream, DeadLetterStream
+from marketstar.streaming.database import DatabaseLoader
 from marketstar.streaming.drill import recovery_drill
 from marketstar.streaming.enrichment import EnrichmentStream
 from marketstar.streaming.loaders import BrandSalesStream, StarLoader, TopicLoader
@@ -42,7 +44,9 @@ class Landing:
     def replay(self, data_dir: str, new_job, tables=("topic_messages",), source=None):
         """Land the tables in three random, overlapping pieces; crash in the second batch."""
         chance = random.Random(3)
-        pieces = {name: _pieces(pq.read_table(table_path(data_dir, name)), chance) for name in tables}
+        pieces = {
+            name: _pieces(pq.read_table(table_path(data_dir, name)), chance) for name in tables
+        }
         for batch in range(3):
             for name in tables:
                 self.land(name, pieces[name][batch])
@@ -77,10 +81,14 @@ def landing(spark, tmp_path):
 
 def test_star_loader(spark, landing, data_dir):
     stored = read_star(spark, data_dir)
-    loader = landing.replay(data_dir, lambda: StarLoader(spark, landing.target, stored, merge_every=2))
+    loader = landing.replay(
+        data_dir, lambda: StarLoader(spark, landing.target, stored, merge_every=2)
+    )
     for kind in RECORD_TYPES:
         assert_as_stated(loader.table(kind), data_dir, f"load_{kind.topic.lower()}_stream")
-    expected = stated_result(data_dir, "current_star_from_topics").select(["product_id", "held_for"])
+    expected = stated_result(data_dir, "current_star_from_topics").select(
+        ["product_id", "held_for"]
+    )
     assert_same_rows(loader.facts().select("product_id", "held_for"), expected)
     assert loader.released().count() == expected["held_for"].null_count
     letters = stated_result(data_dir, "message_quarantine").select([*POSITION, "reason"])
@@ -89,7 +97,9 @@ def test_star_loader(spark, landing, data_dir):
 
 def test_a_held_fact_is_released_when_its_dimension_comes(spark, landing):
     def run():
-        return StarLoader(spark, landing.target, empty_star(spark)).run(landing.topics, landing.checkpoint)
+        return StarLoader(spark, landing.target, empty_star(spark)).run(
+            landing.topics, landing.checkpoint
+        )
 
     brand = {"brandID": 1, "brand_name": "Acme"}
     landing.send(message("Brand", 0, brand), message("Product", 0, product_json(1, price=1)))
@@ -104,6 +114,41 @@ def test_a_held_fact_is_released_when_its_dimension_comes(spark, landing):
     assert rows(run().released(), "price") == [(2,)]
 
 
+def test_the_database_ends_with_every_loaded_row_that_it_will_take(spark, landing, small_data_dir):
+    stored = read_star(spark, small_data_dir)
+    with temporary_database(spark) as database:
+        loader = landing.replay(
+            small_data_dir, lambda: DatabaseLoader(spark, landing.target, stored, database)
+        )
+        for kind in RECORD_TYPES:
+            refused = loader.refused(kind).drop("reason")
+            taken = database.read(spark, kind).join(refused, kind.key, "left_anti")
+            query = f"load_{kind.topic.lower()}_stream"
+            assert_as_stated(taken.union(refused), small_data_dir, query)
+            assert refused.count() < taken.count() / 10
+
+
+def test_the_database_gets_neither_late_nor_unfit_versions(spark, landing):
+    def product(hours: int, product_id: int, **values) -> tuple:
+        return message("Product", hours, product_json(product_id, **values), hours)
+
+    with temporary_database(spark) as database:
+
+        def prices_after(*messages: tuple) -> tuple[list, list]:
+            landing.send(*messages)
+            loader = DatabaseLoader(spark, landing.target, empty_star(spark), database)
+            refused = loader.run(landing.topics, landing.checkpoint).refused(PRODUCT)
+            held = database.read(spark, PRODUCT)
+            return rows(held, "product_id", "price"), rows(refused, "product_id", "reason")
+
+        assert prices_after(product(5, 1, price=50)) == ([], [(1, "unknown_brand")])
+        brand = message("Brand", 0, {"brandID": 1, "brand_name": "Acme"})
+        assert prices_after(brand, product(6, 2, price=60)) == ([(1, 50), (2, 60)], [])
+        late, unfit = product(4, 1, price=40), product(7, 2, price=2**31)
+        assert prices_after(late, unfit) == ([(1, 50), (2, 60)], [(2, "out_of_range")])
+        assert prices_after(product(8, 2)) == ([(1, 50), (2, None)], [])
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_brand_sales(spark, landing, tables, request):
     folder = request.getfixturevalue(tables)
@@ -202,5 +247,7 @@ def test_a_target_and_a_checkpoint_must_belong_together(spark, landing, tmp_path
 
 def _with_empty_tables(landing: Landing, data_dir: str) -> str:
     """The landed log as a data folder; the statements also name the table of snapshot lines."""
-    landing.land("snapshot_lines", pq.read_table(table_path(data_dir, "snapshot_lines")).slice(0, 0))
+    landing.land(
+        "snapshot_lines", pq.read_table(table_path(data_dir, "snapshot_lines")).slice(0, 0)
+    )
     return landing.folder
