@@ -17,7 +17,7 @@ from marketstar.sources.database import configured_database
 from marketstar.sources.messages import decode_delimited, decode_json
 from marketstar.sources.responses import DETAILS, LISTINGS, read_crawl
 from marketstar.sources.snapshots import read_snapshot
-from marketstar.sources.tables import empty_star, read_star, stream_table
+from marketstar.sources.tables import create_catalog_tables, empty_star, read_star, stream_table
 from marketstar.sources.topics import FileTopics, KafkaTopics, TopicLog
 from marketstar.streaming.archives import CsvArchiveStream, DeadLetterStream, RecordLogStream
 from marketstar.streaming.database import DatabaseLoader
@@ -53,6 +53,7 @@ _OPTIONS = {
     "topic": {"choices": _KINDS, "nargs": "+", "default": list(_KINDS)},
     "payloads": {"choices": _DECODERS, "default": "json"},
     "job": {"choices": _WATCHERS, "required": True},
+    "namespace": {"default": "default", "help": "an existing database of Spark's catalog"},
     "name": {"choices": all_queries(), "required": True, "metavar": "NAME"},
     "save_to": {"help": "new folder for the result as Parquet; by default its start is shown"},
 }
@@ -95,6 +96,11 @@ def export(spark: SparkSession, data, out) -> None:
     snapshots.export_star(read_star(spark, data), out)
 
 
+def create_tables(spark: SparkSession, data, namespace) -> None:
+    """Declare the warehouse's four tables in Spark's catalog."""
+    create_catalog_tables(spark, data, namespace)
+
+
 def load_database(spark: SparkSession, data, out) -> None:
     """Load the warehouse into the database that --conf spark.marketstar.jdbc.url=... names."""
     database.load_database(read_star(spark, data), configured_database(spark), out)
@@ -166,6 +172,7 @@ COMMANDS: Sequence[Callable[..., None]] = (
     replay,
     merge,
     export,
+    create_tables,
     load_database,
     refresh_reports,
     compact,

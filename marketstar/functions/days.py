@@ -17,7 +17,7 @@ def utc_day(timestamp: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_midnight(day: str) -> Column:
+def utc_midnight(day: str | Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
 
 

@@ -24,6 +24,11 @@ def sales_by_brand(
     return Reports(_star(spark, data_dir, BRAND)).sales_by_brand(low, high)
 
 
+def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and units by listing year, with the undated ones under a null year."""
+    return Reports(_star(spark, data_dir, DATE)).yearly_sales().drop("counted")
+
+
 def sales_by_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units by listing year, with a forecast and 95% band for the unfinished last year."""
     return Reports(_star(spark, data_dir, DATE)).sales_by_year().drop("products", "counted")

@@ -18,7 +18,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.session import runs_on_one_machine
-from marketstar.sources.files import hadoop_path
+from marketstar.sources.files import remove_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -68,5 +68,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, path = hadoop_path(spark, folder)
-            file_system.delete(path, True)
+            remove_folder(spark, folder)

@@ -17,6 +17,12 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` as an absolute address, which means the same from any working folder."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = hadoop_path(spark, pattern)
@@ -28,6 +34,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Only for a folder that the caller has itself made in this run."""
+    file_system, path = hadoop_path(spark, folder)
+    file_system.delete(path, True)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that Catalyst knows to be empty and prunes from plans."""
     return spark.range(0).select(F.lit(None).cast(f"STRUCT<{schema}>").alias("row")).select("row.*")

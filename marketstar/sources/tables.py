@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketstar.schema import RECORD_TYPES, RecordType, Star
 from marketstar.session import in_parallel
-from marketstar.sources.files import empty_table, replace_parquet, stream_parquet
+from marketstar.sources.files import empty_table, qualified, replace_parquet, stream_parquet
 
 
 def _responses(request: str) -> str:
@@ -69,3 +70,17 @@ def write_star(star: Star, folder: str) -> Star:
         return replace_parquet(star[kind].select(*kind.columns), table_path(folder, kind.table))
 
     return Star(*in_parallel(star.products.sparkSession, write, RECORD_TYPES))
+
+
+def create_catalog_tables(spark: SparkSession, folder: str, namespace: str) -> None:
+    """Declare the four tables of `folder` in Spark's catalog, for SQL users of other sessions.
+
+    They are external tables: the files stay where they are, also when a table is dropped.
+    """
+    for kind in RECORD_TYPES:
+        name = f"{namespace}.{kind.table}"
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+        else:
+            location = qualified(spark, table_path(folder, kind.table))
+            spark.catalog.createTable(name, location, "parquet", StructType.fromDDL(kind.schema))

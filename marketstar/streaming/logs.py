@@ -14,10 +14,19 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from marketstar.functions.days import utc_day
-from marketstar.sources.files import day_pattern, distinct_days, matching, read_folders
+from marketstar.sources.files import (
+    day_pattern,
+    distinct_days,
+    matching,
+    read_folders,
+    remove_folder,
+)
 from marketstar.sources.messages import POSITION
 from marketstar.sources.tables import SCHEMAS
 
+# A repeated batch needs the version before its own; one more lets slow readers finish.
+KEPT_VERSIONS = 3
+
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -25,7 +34,7 @@ _WRITE_OPTIONS = {
 
 
 class BatchLog:
-    """Folders `batch_id=<n>`. Each holds what its batch added, or a whole version of a table."""
+    """Folders `batch_id=<n>`. Each holds what its batch added."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
@@ -51,6 +60,11 @@ class BatchLog:
     def latest_id(self, through: int | None = None) -> int | None:
         return max(self.batch_ids(through=through), default=None)
 
+    def days_of(self, batch_id: int) -> list[date]:
+        """The days of a batch that was written partitioned by `day`."""
+        folders = matching(self.spark, f"{self.path(batch_id)}/day=*")
+        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+
     def read(self, after: int | None = None, through: int | None = None) -> DataFrame:
         """The rows of all finished batches in the range."""
         return self.read_batches(self.batch_ids(after, through))
@@ -71,6 +85,25 @@ class BatchLog:
         writer.options(**_WRITE_OPTIONS).mode("overwrite").save(self.path(batch_id))
 
 
+class VersionLog(BatchLog):
+    """A table of which each folder holds a whole version.
+
+    Of the versions that this object writes, the newest `KEPT_VERSIONS` stay. It never removes one
+    that an earlier run left.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        super().__init__(spark, folder, schema)
+        self._own_ids: list[int] = []
+
+    def save(self, writer: DataFrameWriter, batch_id: int) -> None:
+        super().save(writer, batch_id)
+        own_ids = sorted({*self._own_ids, batch_id})
+        self._own_ids = own_ids[-KEPT_VERSIONS:]
+        for superseded in own_ids[:-KEPT_VERSIONS]:
+            remove_folder(self.spark, self.path(superseded))
+
+
 class DistinctLog(BatchLog):
     """A log that holds each key once, however often and however late its row is delivered.
 
@@ -94,10 +127,6 @@ class DistinctLog(BatchLog):
             new = new.join(known.select(*self.keys), self.keys, "left_anti")
         return self.write(new.withColumn("day", self.day), batch_id, "day")
 
-    def days_of(self, batch_id: int) -> list[date]:
-        folders = matching(self.spark, f"{self.path(batch_id)}/day=*")
-        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
-
     def read_days(self, days: Sequence[date], through: int) -> DataFrame:
         finished = set(self.batch_ids(through=through))
         folders = matching(self.spark, f"{self.folder}/batch_id=*/{day_pattern(days)}")

@@ -6,9 +6,12 @@ tables are corrected for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketstar.functions.days import utc_midnight
 from marketstar.operators.lookup import lookup
 from marketstar.operators.ordered import in_order, with_previous
 from marketstar.operators.versions import latest_per
@@ -17,7 +20,7 @@ from marketstar.scratch import materialize
 from marketstar.sources.messages import MESSAGE_ORDER, POSITION, valid_records
 from marketstar.sources.topics import TopicSource
 from marketstar.streaming.job import StreamJob, cached
-from marketstar.streaming.logs import BatchLog, message_log
+from marketstar.streaming.logs import VersionLog, message_log
 
 
 class ThroughputStream(StreamJob):
@@ -27,7 +30,7 @@ class ThroughputStream(StreamJob):
         super().__init__(spark, target)
         self.window = window
         self.seen = message_log(spark, f"{target}/seen", "size INT")
-        self.windows = BatchLog(
+        self.windows = VersionLog(
             spark,
             f"{target}/windows",
             "topic STRING, window_start TIMESTAMP, messages BIGINT, empty_messages BIGINT,"
@@ -68,15 +71,29 @@ class PriceDropStream(StreamJob):
     """Keeps a table of the messages whose price fell by `percent` or more from the one before.
 
     A late message can raise an alert for itself, and raise or withdraw one for its successor.
+
+    To find those neighbours without reading all history, a digest is written every so many batches.
+    It holds the messages of the last `late_days`, and each product's last one before them. Only a
+    batch with a message older than that goes back to the full log.
     """
 
-    def __init__(self, spark: SparkSession, target: str, percent: int = 10):
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        percent: int = 10,
+        late_days: int = 3,
+        digest_every: int = 20,
+    ):
         super().__init__(spark, target)
         self.percent = percent
+        self.late_days = late_days
+        self.digest_every = digest_every
         self.prices = message_log(
             spark, f"{target}/prices", "product_id BIGINT, shop_id BIGINT, price BIGINT"
         )
-        self.versions = BatchLog(
+        self.digests = VersionLog(spark, f"{target}/digests", self.prices.schema)
+        self.versions = VersionLog(
             spark,
             f"{target}/alerts",
             "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, product_id BIGINT,"
@@ -89,15 +106,23 @@ class PriceDropStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            new = self.prices.add(batch, batch_id).drop("topic")
-        around = self._neighbourhood(new, batch_id).withColumn("is_new", F.lit(False))
-        placed = in_order(
-            new.withColumn("is_new", F.lit(True)).unionByName(around), "product_id", *MESSAGE_ORDER
-        )
-        steps = with_previous(placed, ["price", "is_new"], "before", ["product_id"])
-        judged = steps.where("is_new OR before.is_new")
-        drops = judged.where(
-            f"CAST(price AS DECIMAL(19,0)) * 100"
+            new = self.prices.add(batch, batch_id)
+        days = self.prices.days_of(batch_id)
+        around = self._neighbours(new, min(days, default=date.max), batch_id)
+        judged = _with_price_before(new, around)
+        position = ["msg_partition", "msg_offset"]
+        overtaken = judged.where("NOT is_new").select(*position)
+        kept = self.versions.read_latest(batch_id - 1).join(overtaken, position, "left_anti")
+        self.versions.write(kept.unionByName(self._drops(judged)), batch_id)
+        if days and (batch_id + 1) % self.digest_every == 0:
+            self._write_digest(new, max(days) - timedelta(days=self.late_days), batch_id)
+
+    def alerts(self) -> DataFrame:
+        return self.versions.read_latest()
+
+    def _drops(self, judged: DataFrame) -> DataFrame:
+        return judged.where(
+            "CAST(price AS DECIMAL(19,0)) * 100"
             f" <= CAST(before.price AS DECIMAL(19,0)) * {100 - self.percent}"
         ).selectExpr(
             "msg_partition",
@@ -109,25 +134,43 @@ class PriceDropStream(StreamJob):
             "price AS new_price",
             "(before.price - price) / before.price AS drop_share",
         )
-        position = ["msg_partition", "msg_offset"]
-        overtaken = judged.where("NOT is_new").select(*position)
-        kept = self.versions.read_latest(batch_id - 1).join(overtaken, position, "left_anti")
-        self.versions.write(kept.unionByName(drops), batch_id)
-
-    def alerts(self) -> DataFrame:
-        return self.versions.read_latest()
-
-    def _neighbourhood(self, new: DataFrame, batch_id: int) -> DataFrame:
-        """The earlier messages that new ones can follow or precede.
 
-        Per product, these are all from its first new message's time on, and the last one before.
-        """
-        earlier = self.prices.read(through=batch_id - 1).drop("topic")
+    def _neighbours(self, new: DataFrame, first_day: date, batch_id: int) -> DataFrame:
+        """The messages of earlier batches that new ones can follow or precede."""
+        earlier = self._earlier(first_day, batch_id)
         if batch_id == 0:
             return earlier
         since = materialize(new.groupBy("product_id").agg(F.min("msg_time").alias("since")))
         touched = lookup(earlier, since, "product_id", "inner")
-        # Old messages of a product share one group; each recent one is a group of its own.
-        recent = F.when(F.col("msg_time") >= F.col("since"), F.struct(*MESSAGE_ORDER))
-        grouped = touched.withColumn("recent", recent)
-        return latest_per(grouped, ["product_id", "recent"], MESSAGE_ORDER).drop("recent", "since")
+        return _thinned(touched, F.col("since")).drop("since")
+
+    def _earlier(self, first_day: date, batch_id: int) -> DataFrame:
+        """Earlier batches' messages: all from `first_day` on, and each product's last before."""
+        digest = self.digests.latest_id(batch_id - 1)
+        if digest is None or any(first_day < day for day in self.digests.days_of(digest)):
+            return self.prices.read(through=batch_id - 1)
+        newer = self.prices.read(after=digest, through=batch_id - 1)
+        return self.digests.read_batches([digest]).unionByName(newer)
+
+    def _write_digest(self, new: DataFrame, first_day: date, batch_id: int) -> None:
+        messages = self._earlier(first_day, batch_id).unionByName(new)
+        digest = _thinned(messages, utc_midnight(F.lit(first_day)))
+        self.digests.write(digest.withColumn("day", F.lit(first_day)), batch_id, "day")
+
+
+def _with_price_before(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new messages and those that follow one, each with the price `before` it."""
+    messages = new.withColumn("is_new", F.lit(True)).unionByName(
+        earlier.withColumn("is_new", F.lit(False))
+    )
+    placed = in_order(messages.drop("topic"), "product_id", *MESSAGE_ORDER)
+    steps = with_previous(placed, ["price", "is_new"], "before", ["product_id"])
+    return steps.where("is_new OR before.is_new")
+
+
+def _thinned(messages: DataFrame, since: Column) -> DataFrame:
+    """Each product's messages from `since` on, and its last one before."""
+    # Old messages of a product share one group; each recent one is a group of its own.
+    recent = F.when(F.col("msg_time") >= since, F.struct(*MESSAGE_ORDER))
+    grouped = messages.withColumn("recent", recent)
+    return latest_per(grouped, ["product_id", "recent"], MESSAGE_ORDER).drop("recent")

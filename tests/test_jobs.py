@@ -20,7 +20,14 @@ from marketstar.sources.database import Database, temporary_database
 from marketstar.sources.messages import decode_json
 from marketstar.sources.responses import FEEDS, Crawl, read_crawl
 from marketstar.sources.snapshots import read_snapshot
-from marketstar.sources.tables import SCHEMAS, empty_star, read_star, read_table
+from marketstar.sources.tables import (
+    SCHEMAS,
+    create_catalog_tables,
+    empty_star,
+    read_star,
+    read_table,
+    write_star,
+)
 from marketstar.sources.topics import FileTopics, PublishError, TopicLog
 from marketstar.streaming.loaders import TopicLoader
 from tests import market
@@ -251,6 +258,14 @@ def test_a_database_load_survives_a_task_that_is_repeated_after_its_commit(
         assert load.loaded.products.count() == 7
 
 
+def test_catalog_tables_show_the_files_as_last_written(spark, tmp_path, odd_dir):
+    for star in (empty_star(spark), read_star(spark, odd_dir)):
+        write_star(star, str(tmp_path))
+        create_catalog_tables(spark, str(tmp_path), "default")
+        for kind in RECORD_TYPES:
+            assert_same_rows(spark.table(f"default.{kind.table}"), star[kind])
+
+
 def test_the_command_line_runs_jobs_and_queries(spark, tmp_path, odd_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     cli.main(f"publish --data {odd_dir} --topics {tmp_path}/topics --run-date {DAY}".split())

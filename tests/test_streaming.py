@@ -18,6 +18,7 @@ from marketstar.streaming.database import DatabaseLoader
 from marketstar.streaming.drill import recovery_drill
 from marketstar.streaming.enrichment import EnrichmentStream
 from marketstar.streaming.loaders import BrandSalesStream, StarLoader, TopicLoader
+from marketstar.streaming.logs import KEPT_VERSIONS, VersionLog
 from marketstar.streaming.monitors import PriceDropStream, ThroughputStream
 from tests.market import message, product_json
 from tests.support import arrow_table, assert_as_stated, assert_same_rows, rows, stated_result
@@ -173,6 +174,29 @@ def test_a_late_message_withdraws_an_alert_and_raises_another(spark, landing):
     assert alerts_after((85, 50)) == [(50, 100, 85)]
 
 
+def test_alerts_are_the_same_from_a_digest_as_from_the_full_log(spark, landing):
+    def run(*prices_at):
+        landing.send(*(message("Product", h, product_json(1, price=p), h) for p, h in prices_at))
+        job = PriceDropStream(spark, landing.target, late_days=1, digest_every=1)
+        return job.run(landing.topics, landing.checkpoint)
+
+    columns = ("msg_offset", "old_price", "new_price")
+    job = run((100, 0), (100, 1), (200, 2), (190, 240), (190, 241))
+    assert rows(job.digests.read_latest(), "msg_offset") == [(2,), (240,), (241,)]
+    assert rows(run((150, 230)).alerts(), *columns) == [(230, 200, 150)]
+    older_than_the_digest = run((50, -5), (400, -6))
+    assert rows(older_than_the_digest.alerts(), *columns) == [(-5, 400, 50), (230, 200, 150)]
+
+
+def test_a_run_removes_only_its_own_superseded_versions(spark, tmp_path):
+    VersionLog(spark, str(tmp_path), "id BIGINT").write(spark.range(1), 0)
+    versions = VersionLog(spark, str(tmp_path), "id BIGINT")
+    for batch_id in (1, 2, 3, 3, 4, 5):
+        versions.write(spark.range(batch_id), batch_id)
+    assert versions.batch_ids() == [0, *range(6 - KEPT_VERSIONS, 6)]
+    assert versions.read_latest().count() == 5
+
+
 def test_throughput(spark, landing, data_dir):
     job = landing.replay(data_dir, lambda: ThroughputStream(spark, landing.target))
     assert_as_stated(job.report(), data_dir, "stream_topic_throughput")
