@@ -23,7 +23,13 @@ from marketstar.streaming.archives import CsvArchiveStream, DeadLetterStream, Re
 from marketstar.streaming.database import DatabaseLoader
 from marketstar.streaming.enrichment import EnrichmentStream
 from marketstar.streaming.job import StreamJob
-from marketstar.streaming.loaders import BrandSalesStream, StarLoader, TopicLoader
+from marketstar.streaming.loaders import (
+    BrandSalesStream,
+    StarLoader,
+    TopicLoader,
+    is_loader_target,
+    read_merged_star,
+)
 from marketstar.streaming.monitors import PriceDropStream, ThroughputStream
 
 _KAFKA = "kafka://"
@@ -45,7 +51,8 @@ _OPTIONS = {
     "publish_to": {"help": "folder of file-backed topics, or kafka://host:port"},
     "source": {"required": True, "help": "as --topics, or a message log ending in .parquet"},
     "snapshot": {"required": True, "help": "folder with the four CSV files, or a table of lines"},
-    "stored": {"help": "folder with the warehouse to start from; by default an empty one"},
+    "star": {"required": True, "help": "folder with the four tables, or the --out of a loader"},
+    "stored": {"help": "the warehouse to start from, as --star; by default an empty one"},
     "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "every": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "run_date": {"type": date.fromisoformat, "nargs": "+", "help": "by default all that landed"},
@@ -91,9 +98,9 @@ def merge(spark: SparkSession, snapshot, stored, out) -> None:
     snapshots.merge_snapshot(read_snapshot(spark, snapshot), _stored(spark, stored), out)
 
 
-def export(spark: SparkSession, data, out) -> None:
+def export(spark: SparkSession, star, out) -> None:
     """Export the warehouse as CSV files ordered by id."""
-    snapshots.export_star(read_star(spark, data), out)
+    snapshots.export_star(_star(spark, star), out)
 
 
 def create_tables(spark: SparkSession, data, namespace) -> None:
@@ -101,14 +108,14 @@ def create_tables(spark: SparkSession, data, namespace) -> None:
     create_catalog_tables(spark, data, namespace)
 
 
-def load_database(spark: SparkSession, data, out) -> None:
+def load_database(spark: SparkSession, star, out) -> None:
     """Load the warehouse into the database that --conf spark.marketstar.jdbc.url=... names."""
-    database.load_database(read_star(spark, data), configured_database(spark), out)
+    database.load_database(_star(spark, star), configured_database(spark), out)
 
 
-def refresh_reports(spark: SparkSession, data, out) -> None:
+def refresh_reports(spark: SparkSession, star, out) -> None:
     """Write the five saved reports."""
-    warehouse.refresh_reports(read_star(spark, data), out)
+    warehouse.refresh_reports(_star(spark, star), out)
 
 
 def compact(spark: SparkSession, source, out) -> None:
@@ -219,8 +226,13 @@ def _topics(spark: SparkSession, location: str) -> KafkaTopics | TopicLog:
     return FileTopics(spark, location)
 
 
+def _star(spark: SparkSession, folder: str) -> Star:
+    read = read_merged_star if is_loader_target(spark, folder) else read_star
+    return read(spark, folder)
+
+
 def _stored(spark: SparkSession, folder: str | None) -> Star:
-    return read_star(spark, folder) if folder else empty_star(spark)
+    return _star(spark, folder) if folder else empty_star(spark)
 
 
 def _stream(job: StreamJob, source, checkpoint: str, every: str | None) -> None:

@@ -21,6 +21,11 @@ from marketstar.sources.files import empty_table
 SETTINGS_PREFIX = "spark.marketstar.jdbc."
 
 _APPEND_ATTEMPTS = 3
+# By default Derby leaves a log file in the working folder, and caches only 1,000 pages.
+_TEMPORARY_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.pageCacheSize": "20000",
+}
 
 _log = logging.getLogger(__name__)
 
@@ -185,10 +190,8 @@ def database_of(spark: SparkSession) -> AbstractContextManager[Database]:
 def temporary_database(spark: SparkSession) -> Iterator[Database]:
     """An empty Derby database in the memory of Spark's JVM, which no other process can see."""
     url = f"jdbc:derby:memory:marketstar-{uuid.uuid4().hex}"
-    # Derby would otherwise leave a log file in the working folder.
-    spark._jvm.java.lang.System.setProperty(
-        "derby.stream.error.method", "java.io.Writer.nullWriter"
-    )
+    for name, value in _TEMPORARY_DERBY_PROPERTIES.items():
+        spark._jvm.java.lang.System.setProperty(name, value)
     with Database(f"{url};create=true").connect(spark):
         pass
     try:

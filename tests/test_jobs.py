@@ -273,6 +273,8 @@ def test_the_command_line_runs_jobs_and_queries(spark, tmp_path, odd_dir, monkey
     cli.main(f"{load} --checkpoint {tmp_path}/checkpoint".split())
     brands = spark.read.parquet(f"{tmp_path}/out/dim_brand/batch_id=0")
     assert rows(brands, *BRAND.columns) == [(1, "Acme"), (2, "Bolt ")]
+    cli.main(f"export --star {tmp_path}/out --out {tmp_path}/csv".split())
+    assert csv_rows(tmp_path / "csv" / "Brand.csv") == [["1", "Acme"], ["2", "Bolt "]]
 
     cli.main(f"query --name shop_share --data {odd_dir} --save-to {tmp_path}/shares".split())
     assert_as_stated(spark.read.parquet(f"{tmp_path}/shares"), odd_dir, "shop_share")

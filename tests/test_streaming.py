@@ -17,7 +17,7 @@ from marketstar.streaming.archives import CsvArchiveStream, DeadLetterStream
 from marketstar.streaming.database import DatabaseLoader
 from marketstar.streaming.drill import recovery_drill
 from marketstar.streaming.enrichment import EnrichmentStream
-from marketstar.streaming.loaders import BrandSalesStream, StarLoader, TopicLoader
+from marketstar.streaming.loaders import BrandSalesStream, StarLoader, TopicLoader, read_merged_star
 from marketstar.streaming.logs import KEPT_VERSIONS, VersionLog
 from marketstar.streaming.monitors import PriceDropStream, ThroughputStream
 from tests.market import message, product_json
@@ -110,9 +110,13 @@ def test_a_held_fact_is_released_when_its_dimension_comes(spark, landing):
     loader = run()
     assert rows(loader.released()) == []
     assert rows(loader.facts("held"), "price", "held_for") == [(2, "shop")]
+    assert rows(read_merged_star(spark, landing.target).products) == []
 
     landing.send(message("Shop", 0, {"Shop_ID": 7, "shopName": "North", "avg_rating_point": 4}))
     assert rows(run().released(), "price") == [(2,)]
+    merged = read_merged_star(spark, landing.target)
+    assert rows(merged.products, "price") == [(2,)]
+    assert rows(merged.brands) == [(1, "Acme")]
 
 
 def test_the_database_ends_with_every_loaded_row_that_it_will_take(spark, landing, small_data_dir):
