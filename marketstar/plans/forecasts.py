@@ -18,10 +18,13 @@ _MONTH_NO = "year(cal_date) * 12 + month(cal_date) - 1"
 
 
 def brand_totals_by(star: Star, period_sql: str, period: str) -> DataFrame:
-    """Sales per brand name and period, of the facts with a known brand and date."""
+    """Sales per brand name and period, of the facts with a known brand and date.
+
+    They are stored, so that finding the last period doesn't read the facts a second time.
+    """
     dated = with_date(star.products, star.dates, f"{period_sql} AS {period}", how="inner")
     named = with_brand(sales_by(dated, "brand_id", period), star.brands)
-    return add_up(named, "brand_name", period)
+    return materialize(add_up(named, "brand_name", period))
 
 
 def yearly_series_by_brand(star: Star) -> DataFrame:
@@ -40,10 +43,10 @@ def forecast_by_brand(star: Star, horizon: int = 1, confidence: float = 0.95) ->
 def forecast_by_shop(star: Star, horizon: int = 1, confidence: float = 0.95) -> DataFrame:
     """Forecast each shop id's units, with the chosen parameters, rounded to six decimals."""
     dated = with_date(star.products, star.dates, "cal_year", how="inner")
-    totals = sales_by(dated.where("shop_id IS NOT NULL"), "shop_id", "cal_year")
+    totals = materialize(sales_by(dated, "shop_id", "cal_year"))
     # Facts without a shop also show which year is the last.
-    last_year = dated.agg(F.max("cal_year")).scalar()
-    series = histories(totals, ["shop_id"], "cal_year", last_year)
+    last_year = totals.agg(F.max("cal_year")).scalar()
+    series = histories(totals.where("shop_id IS NOT NULL"), ["shop_id"], "cal_year", last_year)
     return forecast(series, horizon, confidence).selectExpr(
         "shop_id",
         "period AS forecast_year",
@@ -54,7 +57,7 @@ def forecast_by_shop(star: Star, horizon: int = 1, confidence: float = 0.95) ->
 
 def backtest_by_brand(star: Star, months: int = 12, min_history: int = 12) -> DataFrame:
     """Predict each of a brand's last finished `months` from the months before it alone."""
-    totals = materialize(brand_totals_by(star, _MONTH_NO, "month_no"))
+    totals = brand_totals_by(star, _MONTH_NO, "month_no")
     cuts = (
         histories(totals, ["brand_name"], "month_no")
         .selectExpr("*", f"explode(sequence(size(history) - {months}, size(history) - 1)) AS known")
