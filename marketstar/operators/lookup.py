@@ -25,9 +25,10 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `dimension` that holds each key at most once.
 
-    A dimension under Spark's broadcast threshold is joined as it is. Otherwise the keys with more
-    than `rows_per_piece` rows are cut into pieces of about that size, each of which meets its
-    own copy of the dimension row. The cut decides only where rows meet, never which rows match.
+    A dimension under Spark's broadcast threshold is joined as it is. Otherwise every key with
+    more rows than fit a piece is cut into pieces, each of which meets its own copy of the dimension
+    row. A piece has `rows_per_piece` rows, or one part in `_MOST_HOT_KEYS` of a table so large that
+    this is more. The cut decides only where rows meet, never which rows match.
 
     Finding the hot keys reads `rows` a second time; with `costly_rows` they are stored first.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
@@ -37,8 +38,11 @@ def lookup(
         return rows.join(dimension, keys, how)
     if costly_rows:
         rows = materialize(rows)
+    hot_keys = _hot_keys(rows, keys, rows_per_piece)
+    if hot_keys.isEmpty():
+        return rows.join(dimension, keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys, rows_per_piece))
+    hot = F.broadcast(hot_keys)
     pieces = F.coalesce("_pieces", F.lit(1))
     # A hash and not a random number: a task that is run again must route its rows as before.
     row_hash = F.xxhash64(*rows.columns)
@@ -54,9 +58,13 @@ def lookup(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_piece: int) -> DataFrame:
-    """The heaviest keys with the number of pieces each needs; `_MOST_HOT_KEYS` rows at most."""
-    needed = F.ceil(F.count("*") / (_SAMPLED_SHARE * rows_per_piece)).alias("_pieces")
-    counted = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(needed)
-    return materialize(
-        counted.where("_pieces > 1").orderBy(F.desc("_pieces")).limit(_MOST_HOT_KEYS)
-    )
+    """Every key that needs several pieces, with their number.
+
+    Each has over one part in `_MOST_HOT_KEYS` of the sample, so there are fewer than that many.
+    """
+    sample = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0)
+    sampled_rows = sample.agg(F.count("*")).scalar()
+    piece = F.greatest(F.lit(_SAMPLED_SHARE * rows_per_piece), sampled_rows / _MOST_HOT_KEYS)
+    counted = sample.groupBy(*keys).agg(F.count("*").alias("_pieces"))
+    needed = counted.withColumn("_pieces", F.ceil(F.col("_pieces") / piece))
+    return materialize(needed.where("_pieces > 1"))
