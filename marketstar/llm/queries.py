@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import decontamination, language, licenses, line_dedup, mixing, sharding
+from marketstar.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    scoring,
+    sharding,
+)
 from marketstar.llm.columns import in_fold
+from marketstar.llm.lattice import Pieces
 from marketstar.llm.license_notices import SHORT_NAMES
 
 MIX = mixing.Recipe(mixing.repeating(5, 2, 1), budget=1.5, epochs=2)
@@ -50,6 +61,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability by subword pieces, learned from four fifths of them."""
+    return scoring.score_documents(read(spark, data_dir), ~in_fold(1), Pieces.load())
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licence labels, and apart from them where the three short names stand."""
 
@@ -70,6 +86,16 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and component among those of its label, at a cosine of 0.98."""
+    return embedding_dedup.similar_vectors(read(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's links and class, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join.similar_documents(read(spark, data_dir))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes."""
     documents = read(spark, data_dir)
