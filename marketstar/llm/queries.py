@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def stated_in_sql(name: str) -> str:
+    """A query's result as DuckDB computes it by brute force, for the tests to compare with."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def shard_dimensions() -> list:
     """Language, source and length; the length as its logarithm, since a few are very long."""
     return ["lang", "source", F.log(sharding.stored_size())]
