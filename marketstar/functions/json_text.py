@@ -1,45 +1,60 @@
 """Strict reading of JSON objects with `from_json`.
 
 On its own, `from_json` stops after the first value and so accepts `{"a": 1} junk`. Here the text
-is parsed inside an envelope whose last member is reached only if the text is one whole value.
+is parsed as the first element of an array, and is one whole value only if an end marker comes
+second. The array and the marker have a random name, so no text can supply them itself.
 All functions take and return SQL text.
 """
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Iterable
+
 from marketstar.functions.sql_text import let_sql
 
+MARKER = f"end_{secrets.token_hex(8)}"
+
 _JSON_STRING = r'"([^"\\]++|\\.)*+"'
-_OTHER_VALUE_AS_TEXT = r'(?s)^(-?[0-9][0-9.eE+-]*|true|false|[\[{"].*[\]}"])\z'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
-def parse_sql(text: str, object_type: str, allow_nan: bool = False) -> str:
-    """Parse `text` as `object_type`, giving an envelope for the other functions to look into."""
-    schema = f"docs ARRAY<{object_type}>, closed BOOLEAN, flaw STRING"
+def parse_sql(text: str, fields: str, allow_nan: bool = False) -> str:
+    """Parse `text` as a struct of `fields`, giving an envelope for the other functions."""
+    schema = f"{MARKER} ARRAY<STRUCT<{fields}, {MARKER}: BOOLEAN>>, flaw STRING"
     options = (
         "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'flaw',"
         f" 'allowNonNumericNumbers', '{str(allow_nan).lower()}')"
     )
-    enveloped = f"""concat('{{"docs":[', {text}, '],"closed":true}}')"""
+    enveloped = f"""concat('{{"{MARKER}":[', {text}, ',{{"{MARKER}":true}}]}}')"""
     return f"from_json({enveloped}, '{schema}', {options})"
 
 
+def with_numbers_quoted_sql(text: str, keys: Iterable[str]) -> str:
+    """Put the bare numbers and NaNs under these keys in quotes, so that they are read as written.
+
+    Spark would pass a number with a fraction through a double, even on its way to a string.
+    """
+    member = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER}|NaN)'
+    return f"""regexp_replace({text}, r'{member}', '$1"$2"')"""
+
+
 def object_sql(envelope: str) -> str:
     """The parsed object, with null for each field that didn't have its declared type."""
-    return f"get({envelope}.docs, 0)"
+    return f"get({envelope}.{MARKER}, 0)"
 
 
 def is_flawless_sql(envelope: str) -> str:
     """Whether the text was exactly one JSON object and every field had its declared type."""
     return (
-        f"coalesce({envelope}.flaw IS NULL AND {envelope}.closed AND size({envelope}.docs) = 1"
+        f"coalesce({envelope}.flaw IS NULL AND get({envelope}.{MARKER}, 1).{MARKER}"
         f" AND {object_sql(envelope)} IS NOT NULL, false)"
     )
 
 
 def is_object_sql(text: str) -> str:
     """Whether `text` is exactly one JSON object, whatever its fields hold."""
-    return let_sql("scan", parse_sql(text, "STRUCT<unread: STRING>"), is_flawless_sql("scan"))
+    return let_sql("scan", parse_sql(text, "unread: STRING"), is_flawless_sql("scan"))
 
 
 def has_bare_infinity_sql(text: str) -> str:
@@ -50,11 +65,12 @@ def has_bare_infinity_sql(text: str) -> str:
     )
 
 
-def was_surely_string_sql(text: str) -> str:
-    """Whether a field read as STRING can't have been a number, boolean, array or object."""
-    return f"({text} IS NULL OR {text} NOT RLIKE r'{_OTHER_VALUE_AS_TEXT}')"
-
-
 def string_value_sql(variant: str) -> str:
     """The text of a VARIANT that holds a JSON string; null for any other kind of value."""
     return f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN CAST({variant} AS STRING) END"
+
+
+def number_value_sql(variant: str, spark_type: str) -> str:
+    """The value of a VARIANT that holds a JSON number which fits; null for anything else."""
+    is_number = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    return f"CASE WHEN {is_number} THEN try_cast({variant} AS {spark_type}) END"

@@ -12,9 +12,6 @@ _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 NOT_A_NUMBER = "NaN"
 
-# Below these sizes a double converts to the type as its text would.
-_SAFE_SIZES = {"INT": 2**31 - 1, "BIGINT": 10**15, "DOUBLE": 10**15, "DECIMAL(8,4)": 9_999}
-
 
 def is_number_sql(text: str) -> str:
     return f"({text} RLIKE r'{_NUMBER}')"
@@ -22,11 +19,13 @@ def is_number_sql(text: str) -> str:
 
 def is_whole_sql(text: str) -> str:
     """Whether the text of a number has no fraction: 790, 790.0 and 7.9E2 have none."""
-    # The decimal sees a small fraction of a large number; the double sees one like 1E-30.
-    return (
-        f"(coalesce(try_cast({text} AS DECIMAL(38,18)) % 1 = 0, true)"
-        f" AND try_cast({text} AS DOUBLE) = rint(try_cast({text} AS DOUBLE)))"
-    )
+    mantissa = f"regexp_extract({text}, '[0-9.]+', 0)"
+    decimals = f"length(split_part({mantissa}, '.', 2))"
+    digits = f"replace({mantissa}, '.')"
+    significant = f"trim(TRAILING '0' FROM {digits})"
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)', 1) AS INT), 0)"
+    zeros = f"length({digits}) - length({significant})"
+    return f"({significant} = '' OR {exponent} + {zeros} >= {decimals})"
 
 
 def typed_sql(text: str, spark_type: str) -> str:
@@ -47,15 +46,3 @@ def typed_sql(text: str, spark_type: str) -> str:
     else:
         fits = is_number_sql(text)
     return f"CASE WHEN {fits} THEN try_cast({text} AS {spark_type}) END"
-
-
-def converts_safely_sql(double: str, spark_type: str) -> str:
-    """Whether a double is null, NaN, or a value that `from_double_sql` converts without loss."""
-    fits = f"abs({double}) <= {_SAFE_SIZES[spark_type]}D"
-    if spark_type in ("INT", "BIGINT"):
-        fits += f" AND {double} = rint({double})"
-    return f"({fits} OR {double} IS NULL OR isnan({double}))"
-
-
-def from_double_sql(double: str, spark_type: str) -> str:
-    return f"CAST(nanvl({double}, NULL) AS {spark_type})"

@@ -181,4 +181,5 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.listed_details(_items(spark, data_dir), _details(spark, data_dir))
+    listed = responses.listed_products(read_feed(spark, data_dir, LISTINGS))
+    return extract.listed_details(listed, _details(spark, data_dir))

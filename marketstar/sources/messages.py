@@ -3,19 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.functions import json_text
-from marketstar.functions.sql_text import all_sql, any_sql, let_sql, struct_sql
-from marketstar.functions.values import (
-    NOT_A_NUMBER,
-    converts_safely_sql,
-    from_double_sql,
-    typed_sql,
-)
+from marketstar.functions.sql_text import any_sql, let_sql, struct_sql
 from marketstar.operators.parsing import with_parsed
 from marketstar.operators.records import (
     IS_VALID,
@@ -65,14 +58,36 @@ def decode_json(messages: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES)
 
     The reason is the first that applies of `no_payload`, `bad_encoding`, `bad_json`, `bad_type`,
     `missing_value` and `too_long`. Numbers may be quoted, unknown keys are ignored, and a bare
-    NaN is null, because producers that go through pandas write it so.
+    NaN is null, because producers that go through pandas write it so. Every number is typed from
+    its own text, as in a CSV line, so no digit is lost.
     """
+
+    def member(kind: RecordType, field: Field) -> str:
+        return f"{json_text.object_sql(step_column('envelope', kind))}.{field.wire}"
+
+    def texts(kind: RecordType) -> str:
+        read = {field.name: member(kind, field) for field in kind.fields}
+        names = {f.name: json_text.string_value_sql(read[f.name]) for f in kind.fields if f.is_text}
+        return struct_sql(read | names)
+
+    def decoder(kind: RecordType) -> str:
+        no_string = any_sql(
+            f"schema_of_variant({member(kind, field)}) NOT IN ('STRING', 'VOID')"
+            for field in kind.fields
+            if field.is_text
+        )
+        text, typed = step_column("text", kind), step_column("typed", kind)
+        record = typed_record_sql(kinds, kind, text, typed, no_string)
+        unreadable = record_sql(kinds, {}, f"coalesce({_PAYLOAD_FAULT}, 'bad_json')")
+        return f"if({_is_object_sql(step_column('envelope', kind))}, {record}, {unreadable})"
+
     return with_records(
         of_topics(messages, kinds),
         kinds,
-        partial(_decode_quickly_sql, kinds),
-        quick=lambda kind: _parse_sql(_object_type(kind, "DOUBLE", "STRING")),
-        doc=lambda kind: json_text.object_sql(step_column("quick", kind)),
+        decoder,
+        envelope=_parse_sql,
+        text=texts,
+        typed=lambda kind: typed_fields_sql(kind, step_column("text", kind)),
     )
 
 
@@ -95,73 +110,21 @@ def without_good_payloads(decoded: DataFrame) -> DataFrame:
 
 def with_payload_keys(messages: DataFrame) -> DataFrame:
     """Add the distinct top-level `keys` of each payload; null unless it is a JSON object."""
-    keys = _if_object_sql("MAP<STRING, STRING>", "array_distinct(map_keys(doc))", "NULL")
+    envelope = json_text.parse_sql(_PAYLOAD, "unread: STRING", allow_nan=True)
+    members = f"from_json({_PAYLOAD}, 'MAP<STRING, STRING>')"
+    listed = f"if({_is_object_sql('envelope')}, array_distinct(map_keys({members})), NULL)"
+    keys = let_sql("envelope", envelope, listed)
     return with_parsed(messages, messages.columns, [], struct_sql({"keys": keys}))
 
 
-def _decode_quickly_sql(kinds: Sequence[RecordType], kind: RecordType) -> str:
-    """Decode a payload with its numbers as doubles, which is twice as fast as reading their text.
-
-    Only a payload for which that fails, or might give another result, is decoded exactly.
-    """
-    quick, doc = step_column("quick", kind), step_column("doc", kind)
-
-    def value(field: Field) -> str:
-        convert = from_double_sql if field.is_numeric else typed_sql
-        return convert(f"{doc}.{field.wire}", field.type)
-
-    def is_plain(field: Field) -> str:
-        if field.is_numeric:
-            return converts_safely_sql(f"{doc}.{field.wire}", field.type)
-        if field.is_text:
-            return json_text.was_surely_string_sql(f"{doc}.{field.wire}")
-        return f"{value(field)} IS NOT NULL"
-
-    plain = all_sql([_is_object_sql(quick), *map(is_plain, kind.fields)])
-    record = record_sql(kinds, {field.name: value(field) for field in kind.fields})
-    return f"if({plain}, {record}, {_decode_exactly_sql(kinds, kind)})"
-
-
-def _decode_exactly_sql(kinds: Sequence[RecordType], kind: RecordType) -> str:
-    """Decode a payload from the text of its numbers, with names as VARIANTs to see their type."""
-
-    def text(field: Field) -> str:
-        value = f"doc.{field.wire}"
-        if field.is_text:
-            return json_text.string_value_sql(value)
-        # Read as a string, a bare NaN arrives wrapped in quote marks.
-        return f"""if({value} = '"{NOT_A_NUMBER}"', '{NOT_A_NUMBER}', {value})"""
-
-    no_string = any_sql(
-        f"schema_of_variant(doc.{field.wire}) NOT IN ('STRING', 'VOID')"
-        for field in kind.fields
-        if field.is_text
-    )
-    texts = struct_sql({field.name: text(field) for field in kind.fields})
-    record = typed_record_sql(kinds, kind, "texts", "typed", no_string)
-    record = let_sql("texts", texts, let_sql("typed", typed_fields_sql(kind, "texts"), record))
-    unreadable = record_sql(kinds, {}, f"coalesce({_PAYLOAD_FAULT}, 'bad_json')")
-    return _if_object_sql(_object_type(kind, "STRING", "VARIANT"), record, unreadable)
-
-
-def _if_object_sql(object_type: str, then: str, otherwise: str) -> str:
-    """`then`, with the payload as `doc`, if that is wholly a JSON object; else `otherwise`."""
-    with_doc = let_sql("doc", json_text.object_sql("envelope"), then)
-    either = f"if({_is_object_sql('envelope')}, {with_doc}, {otherwise})"
-    return let_sql("envelope", _parse_sql(object_type), either)
-
-
-def _parse_sql(object_type: str) -> str:
-    return json_text.parse_sql(_PAYLOAD, object_type, allow_nan=True)
+def _parse_sql(kind: RecordType) -> str:
+    """Names are read as VARIANTs, to see whether they were strings."""
+    fields = ", ".join(f"{f.wire}: {'VARIANT' if f.is_text else 'STRING'}" for f in kind.fields)
+    numbers = (field.wire for field in kind.fields if field.is_numeric)
+    quoted = json_text.with_numbers_quoted_sql(_PAYLOAD, numbers)
+    return json_text.parse_sql(quoted, fields, allow_nan=True)
 
 
 def _is_object_sql(envelope: str) -> str:
     infinite = json_text.has_bare_infinity_sql("CAST(msg_value AS STRING)")
     return f"({json_text.is_flawless_sql(envelope)} AND NOT {infinite})"
-
-
-def _object_type(kind: RecordType, number_type: str, text_type: str) -> str:
-    def wire_type(field: Field) -> str:
-        return number_type if field.is_numeric else text_type if field.is_text else "STRING"
-
-    return f"STRUCT<{', '.join(f'{field.wire}: {wire_type(field)}' for field in kind.fields)}>"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.functions import json_text
-from marketstar.functions.json_text import string_value_sql
+from marketstar.functions.json_text import number_value_sql, string_value_sql
 from marketstar.functions.sql_text import let_sql, struct_sql
 from marketstar.operators.parsing import with_parsed
 from marketstar.operators.versions import latest_per
@@ -24,30 +24,31 @@ from marketstar.sources.tables import read_table
 FETCH_ORDER = ("fetched_at", "response_id")
 ITEM_ORDER = ("category", "page_no", "item_position")
 
-# The fields that the marketplace's API sends. Names are VARIANTs, as STRING would accept anything.
+# The fields that the marketplace's API sends. Names and the rating are VARIANTs, as STRING would
+# accept anything, and DECIMAL any text with digits in it.
 _ITEM = (
     "STRUCT<id: BIGINT, name: VARIANT, original_price: BIGINT, discount: BIGINT, price: BIGINT,"
     " discount_rate: DOUBLE, rating_average: DOUBLE, review_count: BIGINT,"
     " quantity_sold: STRUCT<value: BIGINT>, seller_id: BIGINT>"
 )
-_PAGE = "STRUCT<paging: STRUCT<last_page: INT>, data: ARRAY<{}>>"
+_PAGE = "paging: STRUCT<last_page: INT>, data: ARRAY<{}>"
 _DETAIL = (
-    "STRUCT<day_ago_created: INT, brand: STRUCT<id: BIGINT, name: VARIANT>,"
-    " current_seller: STRUCT<id: BIGINT>>"
+    "day_ago_created: INT, brand: STRUCT<id: BIGINT, name: VARIANT>,"
+    " current_seller: STRUCT<id: BIGINT>"
 )
 _PROFILE = (
-    "STRUCT<data: STRUCT<seller: STRUCT<name: VARIANT, avg_rating_point: DECIMAL(8,4),"
-    " days_since_joined: INT, review_count: BIGINT, total_follower: BIGINT>>>"
+    "data: STRUCT<seller: STRUCT<name: VARIANT, avg_rating_point: VARIANT,"
+    " days_since_joined: INT, review_count: BIGINT, total_follower: BIGINT>>"
 )
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A table of responses, the type of its bodies, and the columns that are read from a `doc`."""
+    """A table of responses, the fields of its bodies, and the columns read from a `doc`."""
 
     name: str
     request: tuple[str, ...]
-    body_type: str
+    body_fields: str
     columns: Mapping[str, str]
     reread_flawed: str | None = None
 
@@ -60,23 +61,20 @@ class Feed:
         return ["as_of", *self.request]
 
 
-# One element that is no object makes `from_json` lose the whole array, so a page with a mistyped
-# value is read again, element by element.
-_PAGE_BY_ELEMENT = let_sql(
-    "page",
-    f"from_json(body, '{_PAGE.format('STRING')}')",
-    struct_sql(
-        {"paging": "page.paging", "data": f"transform(page.data, e -> from_json(e, '{_ITEM}'))"}
-    ),
-)
+def _listings(item_type: str) -> Feed:
+    # One element that is no object makes `from_json` lose the whole array, so a page with a
+    # mistyped value is read again, element by element.
+    elements = f"transform(page.data, e -> from_json(e, '{item_type}'))"
+    by_element = let_sql(
+        "page",
+        f"from_json(body, 'STRUCT<{_PAGE.format('STRING')}>')",
+        struct_sql({"paging": "page.paging", "data": elements, json_text.MARKER: "false"}),
+    )
+    columns = {"last_page": "doc.paging.last_page", "elements": "doc.data"}
+    return Feed("listing", ("category", "page_no"), _PAGE.format(item_type), columns, by_element)
 
-LISTINGS = Feed(
-    "listing",
-    ("category", "page_no"),
-    _PAGE.format(_ITEM),
-    {"last_page": "doc.paging.last_page", "elements": "doc.data"},
-    _PAGE_BY_ELEMENT,
-)
+
+LISTINGS = _listings(_ITEM)
 DETAILS = Feed(
     "detail",
     ("product_id",),
@@ -95,7 +93,7 @@ SELLERS = Feed(
     {
         "has_seller": "doc.data.seller IS NOT NULL",
         "shop_name": string_value_sql("doc.data.seller.name"),
-        "avg_rating_point": "doc.data.seller.avg_rating_point",
+        "avg_rating_point": number_value_sql("doc.data.seller.avg_rating_point", "DECIMAL(8,4)"),
         "days_since_joined": "doc.data.seller.days_since_joined",
         "review_count": "doc.data.seller.review_count",
         "total_follower": "doc.data.seller.total_follower",
@@ -132,7 +130,7 @@ def read_crawl(spark: SparkSession, folder: str) -> Crawl:
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Every response, with `usable` and the feed's columns in place of its body."""
-    envelope = json_text.parse_sql("if(http_status = 200, body, NULL)", feed.body_type)
+    envelope = json_text.parse_sql("if(http_status = 200, body, NULL)", feed.body_fields)
     flawless, doc = json_text.is_flawless_sql("envelope"), json_text.object_sql("envelope")
     if feed.reread_flawed:
         doc = f"if({flawless}, {doc}, {feed.reread_flawed})"
@@ -181,6 +179,13 @@ def listing_items(listings: DataFrame) -> DataFrame:
     return page_items(current_responses(listings, LISTINGS))
 
 
+def listed_products(listings: DataFrame) -> DataFrame:
+    """`as_of` and `product_id` of `listing_items`, without parsing or shuffling other fields."""
+    pages = current_responses(listings, _listings("STRUCT<id: BIGINT>"))
+    ids = pages.selectExpr("as_of", "explode(elements.id) AS product_id")
+    return ids.where("product_id IS NOT NULL")
+
+
 def product_details(details: DataFrame) -> DataFrame:
     """The current detail of each product and run date."""
     return current_responses(details, DETAILS)
