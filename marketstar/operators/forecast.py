@@ -64,15 +64,18 @@ def dense_series(
     )
 
 
-def forecast(series: DataFrame, horizon: int = 1, confidence: float = 0.95) -> DataFrame:
+def forecast(
+    series: DataFrame, horizon: int = 1, confidence: float = 0.95, rounded: bool = False
+) -> DataFrame:
     """For each row of `histories`, the next `horizon` periods with a prediction band.
 
     Adds `period`, `periods`, `last_total`, `alpha`, `beta`, `estimate`, `lower_bound` and
     `upper_bound`. A history too short to fit repeats its last value, without parameters or band.
+    `rounded` selects that rule of `best_fit_sql`.
     """
     z = round(NormalDist().inv_cdf((1 + confidence) / 2), 6)
     fitted = series.selectExpr("*", "CAST(history AS ARRAY<DOUBLE>) AS points").selectExpr(
-        "*", unpack_sql(struct_sql({"fit": best_fit_sql("points")}))
+        "*", unpack_sql(struct_sql({"fit": best_fit_sql("points", rounded)}))
     )
     steps = fitted.selectExpr("*", f"explode(sequence(1, {horizon})) AS step")
     estimate = "coalesce(fit.level + step * fit.trend, element_at(points, -1))"

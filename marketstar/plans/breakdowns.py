@@ -65,10 +65,12 @@ def brand_share_by_year(yearly_totals: DataFrame, n: int = 3) -> DataFrame:
 def top_products_per_brand(star: Star, n: int = 10) -> DataFrame:
     """The `n` product names with most units within each brand name, and their share of it."""
     named = with_brand(star.products, star.brands)
-    products = named.groupBy("brand_name", "product_name").agg(
-        F.sum("quantity_sold").alias("total_sold"), F.avg("price").alias("avg_price")
+    products = materialize(
+        named.groupBy("brand_name", "product_name").agg(
+            F.sum("quantity_sold").alias("total_sold"), F.avg("price").alias("avg_price")
+        )
     )
-    brands = named.groupBy("brand_name").agg(F.sum("quantity_sold").alias("brand_sold"))
+    brands = products.groupBy("brand_name").agg(F.sum("total_sold").alias("brand_sold"))
     best = top_ranked(products, "product_name", n, ["brand_name"])
     return best.join(brands, "brand_name").select(
         "brand_name",

@@ -47,7 +47,7 @@ def forecast_by_shop(star: Star, horizon: int = 1, confidence: float = 0.95) ->
     # Facts without a shop also show which year is the last.
     last_year = totals.agg(F.max("cal_year")).scalar()
     series = histories(totals.where("shop_id IS NOT NULL"), ["shop_id"], "cal_year", last_year)
-    return forecast(series, horizon, confidence).selectExpr(
+    return forecast(series, horizon, confidence, rounded=True).selectExpr(
         "shop_id",
         "period AS forecast_year",
         "periods",

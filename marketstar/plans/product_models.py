@@ -1,15 +1,19 @@
 """Telling which listings offer the same product model.
 
 Sellers write `<kind> <brand> <model> (<memory>) - <their own additions>`, and names are sometimes
-cut off. A model is a brand, the words before the bracket, and what stands inside it. Case, accents,
-punctuation, a missing brand word and all additions are ignored. A name that ends before its
-bracket closes joins the one complete variant that it can be the start of, and stays apart if
-there are several. Mistyped letters are not forgiven: `A54` and `A55` are different phones.
+cut off. A model is a brand, the stem before the bracket, and the memory or whatever else stands
+inside it. Case, accents, punctuation, spacing, a missing brand word, sales talk and all additions
+are ignored, as is the order of the letters between two numbers, so swapped ones do no harm. Wrong
+letters are not forgiven: `A54`, `A55` and `M54` are different phones.
+
+A name that ends early joins the one complete model of its brand and model number that it can be
+the start of, and stays apart if there are several. Every match is an equality of keys, so no names
+are compared in pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.functions.names import folded, words
@@ -19,16 +23,22 @@ from marketstar.schema import Star
 from marketstar.scratch import materialize
 
 _LEADING_TAGS = r"^(?:\s*+(?:\[[^\]]*+\]|\([^)]*+\)))++"
+# What sellers put around a name to praise it, in English and, without accents, in Vietnamese.
+_SALES_TALK = (
+    r"\b(?:authentic|brand new|genuine|hot sale|official|original"
+    r"|(?:hang )?chinh hang|gia re|nguyen seal)\b"
+)
+_UNBRACKETED_MEMORY = r"^([^(]*?)\b([0-9]++ ?[mgt]b(?: ?/ ?[0-9]++ ?[mgt]b)?+)\b(?![^(]*+\()"
 _END_OF_STEM = r"\(|\s[-–|\\]\s"
 _REMARK_AFTER_MODEL_NUMBER = r"(?s)^([^0-9]*+[0-9][^,]*+),\s.*"
 _FIRST_BRACKET = r"^[^(]*+\(([^)]*+)(\)?)"
 
-_FAMILY = ["brand", "stem"]
-_MODEL = [*_FAMILY, "variant"]
+_BLOCK = ["brand", "number"]
+_MODEL = ["brand", "model"]
 
 
 def name_models(star: Star) -> DataFrame:
-    """Each brand id and product name with its sales and its model: `brand`, `stem`, `variant`."""
+    """Each brand id and product name with its sales and its `brand` and `model` keys."""
     names = star.products.groupBy("brand_id", "product_name").agg(
         F.count("*").alias("listings"),
         F.sum("quantity_sold").alias("total_sold"),
@@ -37,9 +47,9 @@ def name_models(star: Star) -> DataFrame:
     )
     brands = star.brands.withColumn("brand_words", words(folded("brand_name")))
     parsed = materialize(_parse(lookup(names, brands, "brand_id", costly_rows=True)))
-    completed = lookup(parsed, _completions(parsed), _MODEL)
-    variant = F.when(F.col("is_complete"), F.col("variant")).otherwise(F.col("completion"))
-    return completed.withColumn("variant", F.coalesce(variant, "variant")).drop("completion")
+    completed = lookup(parsed, materialize(_completions(parsed)), [*_BLOCK, "written"])
+    model = F.coalesce(F.when(~F.col("is_complete"), F.col("completion")), "model")
+    return completed.withColumn("model", model).drop("completion")
 
 
 def best_sellers_by_model(star: Star) -> DataFrame:
@@ -69,45 +79,62 @@ def best_sellers_by_model(star: Star) -> DataFrame:
 
 
 def _parse(names: DataFrame) -> DataFrame:
-    name = F.col("name")
-    head = F.split(name, _END_OF_STEM, 2)[0]
-    head = F.regexp_replace(head, _REMARK_AFTER_MODEL_NUMBER, "$1")
-    brand_words = F.coalesce("brand_words", F.array())
-    stem = F.array_join(F.filter(words(head), lambda w: ~F.array_contains(brand_words, w)), " ")
+    """Add the keys, the first model `number`, and the model as `written` without spaces."""
+    name = F.regexp_replace(folded("product_name"), _LEADING_TAGS, "")
+    name = F.regexp_replace(F.regexp_replace(name, _SALES_TALK, ""), _UNBRACKETED_MEMORY, "$1($2)")
+    head = F.regexp_replace(F.split("name", _END_OF_STEM, 2)[0], _REMARK_AFTER_MODEL_NUMBER, "$1")
+    brand = F.coalesce(F.array_join("brand_words", ""), F.lit(""))
+    stem = F.replace(F.array_join(words(head), ""), brand)
+    variant = F.regexp_replace(F.regexp_extract("name", _FIRST_BRACKET, 1), r"\s+", "")
+    runs = F.regexp_extract_all("stem", F.lit(r"\p{L}+|\P{L}+"), 0)
+    unordered = F.transform(runs, _letters_sorted)
     return (
-        names.withColumn("name", F.regexp_replace(folded("product_name"), _LEADING_TAGS, ""))
+        names.withColumn("name", name)
         .withColumns(
             {
                 # Ids whose names fold alike are one brand; one without a name stands alone.
-                "brand": F.coalesce(
-                    F.nullif(F.array_join("brand_words", " "), F.lit("")),
-                    F.concat(F.lit("#"), F.col("brand_id")),
-                ),
+                "brand": F.coalesce(F.nullif(brand, F.lit("")), F.concat(F.lit("#"), "brand_id")),
                 "stem": F.coalesce(F.nullif(stem, F.lit("")), "product_name"),
-                "variant": F.regexp_replace(F.regexp_extract(name, _FIRST_BRACKET, 1), r"\s+", ""),
-                "is_complete": F.regexp_extract(name, _FIRST_BRACKET, 2) == ")",
+                "variant": F.when(F.contains("name", F.lit("(")), variant),
+                "is_complete": F.regexp_extract("name", _FIRST_BRACKET, 2) == ")",
+            }
+        )
+        .withColumns(
+            {
+                "number": F.regexp_extract("stem", r"[0-9][0-9.]*\+?", 0),
+                "written": F.concat_ws("(", "stem", "variant"),
+                "model": F.concat_ws("(", F.array_join(unordered, ""), "variant"),
             }
         )
-        .drop("name", "brand_words")
+        .drop("name", "brand_words", "stem", "variant")
     )
 
 
+def _letters_sorted(run: Column) -> Column:
+    """A run of letters in alphabetical order; a number stays as it is."""
+    return F.when(
+        run.rlike(r"\p{L}"), F.array_join(F.sort_array(F.split(run, "")), "")
+    ).otherwise(run)
+
+
 def _completions(parsed: DataFrame) -> DataFrame:
-    """The cut variants that are the start of exactly one complete variant of their stem.
+    """The cut names that are the start of exactly one complete model of their block.
 
-    Complete variants are cut to the lengths that occur and then matched by equality, so the
-    variants of a stem are never compared in pairs.
+    Complete names are cut to the lengths that occur in the block, which the longest name bounds,
+    and then matched by equality.
     """
     lengths = (
         parsed.where("NOT is_complete")
-        .groupBy(*_FAMILY)
-        .agg(F.collect_set(F.length("variant")).alias("lengths"))
+        .groupBy(*_BLOCK)
+        .agg(F.collect_set(F.length("written")).alias("lengths"))
+    )
+    complete = materialize(
+        parsed.where("is_complete").select(*_BLOCK, "written", "model").distinct()
     )
-    complete = parsed.where("is_complete").select(*_FAMILY, F.col("variant").alias("whole"))
-    starts = lookup(complete, lengths, _FAMILY, "inner").selectExpr(
-        *_FAMILY, "whole", "explode(transform(lengths, n -> left(whole, n))) AS variant"
+    starts = lookup(complete, lengths, _BLOCK, "inner").selectExpr(
+        *_BLOCK, "model", "explode(transform(lengths, n -> left(written, n))) AS written"
     )
-    options = starts.groupBy(*_MODEL).agg(
-        F.min("whole").alias("completion"), F.max("whole").alias("last")
+    options = starts.groupBy(*_BLOCK, "written").agg(
+        F.min("model").alias("completion"), F.max("model").alias("last")
     )
     return options.where("completion = last").drop("last")

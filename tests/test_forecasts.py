@@ -62,7 +62,13 @@ def test_the_fold_found_by_hand(spark):
 def test_forecasts_equal_brute_force_three_periods_ahead(spark):
     many = random_histories(1)
     expected = [pytest.approx(brute_force(ys, step, 1.281552)) for ys in many for step in (1, 2, 3)]
-    assert forecasts_of(spark, many, horizon=3, confidence=0.8) == expected
+    assert forecasts_of(spark, many, horizon=3, confidence=0.8, rounded=True) == expected
+
+
+def test_the_unrounded_rule_finds_an_equally_good_model(spark):
+    many = [ys for ys in random_histories(1) if len(ys) >= 4]
+    margins = [high - estimate for estimate, _, high in forecasts_of(spark, many)]
+    assert margins == pytest.approx([high - mid for mid, _, high in map(brute_force, many)], 1e-5)
 
 
 def test_a_constant_history_gives_its_constant(spark):
@@ -77,6 +83,7 @@ def test_doubling_a_history_doubles_its_forecast(spark):
 
 def test_a_rising_history_gives_more_than_its_mean(spark):
     many = [ys for ys in map(sorted, map(set, random_histories(3, 3000))) if len(ys) > 1]
+    many += [[1, 2, 3, 10**power] for power in (9, 11, 15, 18)]
     assert all(
         estimate > fmean(ys) for ys, (estimate, _, _) in zip(many, forecasts_of(spark, many))
     )

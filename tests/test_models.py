@@ -144,6 +144,21 @@ def test_listings_of_one_model_are_united(spark):
     ]
 
 
+def test_six_forms_of_one_phone_are_one_model(spark):
+    forms = [
+        "Phone Acme Galaxy A54 5G (8GB/128GB)",
+        "Phone Acme Galaxy A54 5",
+        "Phone Acme Galxay A54 5G (8GB/128GB)",
+        "Phone Acme GalaxyA54 5G (8GB/128GB)",
+        "Phone Acme Galaxy A54 5G 8GB/128GB",
+        "Genuine Phone Acme Galaxy A54 5G (8GB/128GB)",
+    ]
+    others = [forms[0].replace("A54", number) for number in ("A55", "A45", "M54")]
+    facts = [fact(n, name) for n, name in enumerate(forms + others)]
+    star = star_of(spark, {PRODUCT: facts, BRAND: [(1, "Acme")]})
+    assert rows(best_sellers_by_model(star), "listings") == [(1,), (1,), (1,), (6,)]
+
+
 def test_models_lose_no_listing(spark, data_dir):
     star = read_star(spark, data_dir)
     models = best_sellers_by_model(star)
