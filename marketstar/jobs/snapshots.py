@@ -1,9 +1,10 @@
-"""Jobs on CSV snapshots: export the warehouse, replay a snapshot, or merge one into it."""
+"""Jobs on CSV files: export the warehouse, import files, replay a snapshot, or merge one."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,11 @@ from marketstar.operators.versions import first_per, upsert
 from marketstar.schema import RECORD_TYPES, RecordType, Star
 from marketstar.scratch import materialize, scratch_scope
 from marketstar.session import in_parallel, run_together
+from marketstar.sources.csv_files import IN_WIRE_ORDER, read_records
 from marketstar.sources.files import replace_parquet
 from marketstar.sources.messages import encode
-from marketstar.sources.snapshots import csv_writer, line_records, read_snapshot
-from marketstar.sources.tables import write_star
+from marketstar.sources.snapshots import csv_writer, line_records, read_snapshot, with_line_records
+from marketstar.sources.tables import table_path, write_star
 from marketstar.sources.topics import TopicSink
 
 _REJECTED_LINE = ("line_id", "snapshot_id", "file_name", "line_no", "line_text", "reason")
@@ -33,19 +35,55 @@ def export_star(star: Star, folder: str) -> None:
     in_parallel(star.products.sparkSession, write, RECORD_TYPES)
 
 
+@dataclass(frozen=True)
+class Import:
+    """The loaded tables with each row's `path`, the refused files, and the records left out."""
+
+    star: Star
+    refused_files: DataFrame
+    rejects: DataFrame
+
+
+def import_csv(
+    spark: SparkSession, files: Mapping[RecordType, Sequence[str]], folder: str
+) -> Import:
+    """Load CSV files of each record type into new tables in `folder`, replacing an earlier import.
+
+    Columns go by each file's own header, and quoted line breaks are content. A file whose header
+    lacks or repeats a wire field loads nothing. Keys are not checked.
+    """
+    with scratch_scope(spark):
+        read = read_records(spark, files)
+        lines = read.records.where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
+        records = with_line_records(lines, RECORD_TYPES, IN_WIRE_ORDER).drop(IN_WIRE_ORDER)
+        records = materialize(
+            records.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))
+        )
+        rejects = records.where(f"NOT {IS_VALID}").select("path", "line_no", "line_text", "reason")
+
+        def write(kind: RecordType) -> DataFrame:
+            rows = records_of(records.where(IS_VALID), kind, "path")
+            return replace_parquet(rows, table_path(folder, kind.table))
+
+        return Import(
+            *run_together(
+                spark,
+                lambda: Star(*in_parallel(spark, write, RECORD_TYPES)),
+                lambda: replace_parquet(read.refused, f"{folder}/refused_files"),
+                lambda: replace_parquet(rejects, f"{folder}/rejected_records"),
+            )
+        )
+
+
 def replay_snapshot(
-    spark: SparkSession,
-    location: str,
-    topics: TopicSink,
-    folder: str,
-    sent_at: datetime | None = None,
+    spark: SparkSession, location: str, topics: TopicSink, folder: str, sent_at: datetime
 ) -> DataFrame:
     """Publish every readable line of a snapshot, and return the others from `folder/unreadable`.
 
     Required fields, lengths and keys are left to the loaders. Messages bear the time `sent_at`,
-    by default now; repeating a replay with the same time sends only what is still missing.
+    which is in UTC unless it names a zone; repeating a replay sends only what is still missing.
     """
-    msg_time = F.lit(sent_at or datetime.now(timezone.utc))
+    msg_time = F.lit(sent_at if sent_at.tzinfo else sent_at.replace(tzinfo=UTC))
     # A loader keeps an id's latest message, which should be the line that a merge would keep.
     send_order = F.struct("snapshot_id", F.bitwise_not("line_id").alias("line"))
     with scratch_scope(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,11 @@ def replay_snapshot_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every readable snapshot line, and list the messages that the topics then hold."""
     folder = new_folder(spark, "replay")
     topics = FileTopics(spark, f"{folder}/topics")
-    snapshots.replay_snapshot(spark, table_path(data_dir, "snapshot_lines"), topics, folder)
+    # Lines bear no date, and no result depends on the time that their messages get.
+    sent_at = datetime.fromtimestamp(0, UTC)
+    snapshots.replay_snapshot(
+        spark, table_path(data_dir, "snapshot_lines"), topics, folder, sent_at
+    )
     return headlines(decode_json(topics.read()), RECORD_TYPES)
 
 

@@ -18,15 +18,17 @@ def replace_run_dates(
 ) -> None:
     """Write `rows` to `folder/as_of=<date>` in one pass. A run date without rows is left empty."""
     spark = rows.sparkSession
-    files = f"{folder}/as_of=*/part-*"
-    before = set(matching(spark, files))
+
+    def files_of(run_date: date) -> set[str]:
+        return set(matching(spark, f"{folder}/as_of={run_date}/part-*"))
+
+    before = {run_date: files_of(run_date) for run_date in run_dates}
     dated = writer(rows).partitionBy("as_of").option("partitionOverwriteMode", "dynamic")
     dated.mode("overwrite").save(folder)
 
     # Dynamic overwrite skips a date without rows, which would keep an earlier run's files.
-    written = {path.split("/")[-2] for path in set(matching(spark, files)) - before}
     for run_date in run_dates:
-        if f"as_of={run_date}" not in written:
+        if files_of(run_date) <= before[run_date]:
             writer(rows.drop("as_of").limit(0)).mode("overwrite").save(f"{folder}/as_of={run_date}")
 
 

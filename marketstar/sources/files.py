@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Sequence
+from contextlib import closing
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators.sizing import tasks_for_parsing
 
+# A stream that finds a backlog takes it in batches of this size, unless told otherwise.
+BYTES_PER_BATCH = 16 << 30
+
 
 def hadoop_path(spark: SparkSession, location: str):
     """The file system and the path object of `location`."""
@@ -40,6 +46,33 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     file_system.delete(path, True)
 
 
+def read_state(spark: SparkSession, location: str) -> Any:
+    """What `write_state` last stored there; None if it never did."""
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def write_state(spark: SparkSession, location: str, state: Any) -> None:
+    """Store a small JSON value. Readers see the old one or the new one, wherever a stop falls."""
+    file_system, path = hadoop_path(spark, location)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(path.getParent(), f".{path.getName()}.draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(json.dumps(state).encode())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, path, options)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = hadoop_path(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that Catalyst knows to be empty and prunes from plans."""
     return spark.range(0).select(F.lit(None).cast(f"STRUCT<{schema}>").alias("row")).select("row.*")
@@ -52,11 +85,6 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
-def day_pattern(days: Iterable[date]) -> str:
-    """The glob for the folders that `partitionBy("day")` gives these days."""
-    return f"day={{{','.join(map(str, days))}}}"
-
-
 def distinct_days(rows: DataFrame, day: Column) -> list[date]:
     """The days that occur in `rows`. The calendar bounds their number, whatever the data."""
     return sorted(row[0] for row in rows.select(day).distinct().collect())
@@ -72,6 +100,8 @@ def stream_parquet(
     spark: SparkSession, location: str, schema: str, **options: str | int
 ) -> DataFrame:
     """Follow a Parquet folder, glob or single file as a stream, from its oldest file on."""
+    if "maxFilesPerTrigger" not in options:
+        options = {"maxBytesPerTrigger": BYTES_PER_BATCH, **options}
     # By default the source ignores files that are a week older than the newest it has seen.
     reader = spark.readStream.schema(schema).options(**{"maxFileAge": "36500d", **options})
     file_system, path = hadoop_path(spark, location)

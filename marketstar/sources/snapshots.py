@@ -1,7 +1,7 @@
-"""CSV snapshots: writing them, reading our own back, and reading foreign ones line by line.
+"""CSV snapshots: writing them, reading our own back, and judging their lines.
 
-Fields go by position, separated by commas. Double quotes enclose a field and are doubled inside
-it; a backslash is an ordinary character. An empty field is null.
+Fields are separated by commas. Double quotes enclose a whole field and are doubled inside it; a
+backslash is an ordinary character. An empty field is null.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.functions.sql_text import let_sql
-from marketstar.operators.ordered import PLACE, SLICE, with_row_number, without_places
 from marketstar.operators.records import (
     record_sql,
     step_column,
@@ -21,7 +20,13 @@ from marketstar.operators.records import (
     with_records,
 )
 from marketstar.schema import RECORD_TYPES, RecordType
-from marketstar.scratch import materialize
+from marketstar.sources.csv_files import (
+    FIELD,
+    IN_WIRE_ORDER,
+    numbered_in_file_order,
+    read_records,
+    without_carriage_return,
+)
 from marketstar.sources.files import matching
 from marketstar.sources.tables import SCHEMAS
 
@@ -38,9 +43,8 @@ CSV_OPTIONS = {
 _READ_ESCAPES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Files whose fields may hold line breaks can't be split, so each is kept to one task's worth.
 _ROWS_PER_FILE = 2_000_000
-# Spark's CSV parser fails the task, in any mode, on a line with more fields than this.
-_MOST_PARSED_FIELDS = 20_480
-_FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_RUN_DATE_FOLDER = r"/as_of=(\d{4}-\d\d-\d\d)/[^/]*$"
+_REPORTED_FILES = 20
 
 
 def csv_writer(records: DataFrame, kind: RecordType) -> DataFrameWriter:
@@ -60,37 +64,39 @@ def read_csv(
 
 def with_export_row_number(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of `read_csv` from 1 as they stand, going through the files in name order."""
-    return without_places(with_row_number(_placed_as_in_files(rows), name))
+    return numbered_in_file_order(rows, name).drop("path", "line_no")
 
 
 def read_snapshot(spark: SparkSession, location: str, snapshot_id: int = 1) -> DataFrame:
-    """A snapshot's lines, shaped like the table `snapshot_lines`.
+    """A snapshot's records, shaped like the table `snapshot_lines`.
 
     `location` is such a table, or a folder with `Product.csv`, `Brand.csv`, `Shop.csv` and
-    `Date.csv`. Each of those is a file, or a folder of files that all start with a header.
+    `Date.csv`. Each of those is a file, or a folder of files that all start with a header; a header
+    that lacks or repeats a field is an error. A file in a folder `as_of=2023-05-22` belongs to the
+    snapshot 20230522, and any other to `snapshot_id`.
     """
-    names = [kind.file_name for kind in RECORD_TYPES]
-    paths = matching(spark, f"{location}/{{{','.join(names)}}}")
-    if not paths:
+    files = {kind: matching(spark, f"{location}/{kind.file_name}") for kind in RECORD_TYPES}
+    if not any(files.values()):
         return spark.read.schema(SCHEMAS["snapshot_lines"]).parquet(location)
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    placed = _placed_as_in_files(lines).withColumn("path", F.col(SLICE).file_path)
-    numbered = with_row_number(with_row_number(placed, "line_id"), "line_no", ["path"])
-    return numbered.select(
+    read = read_records(spark, {kind: paths for kind, paths in files.items() if paths})
+    refused = read.refused.take(_REPORTED_FILES)
+    if refused:
+        raise ValueError(f"These files have a wrong header: {refused}")
+    run_date = F.replace(F.regexp_extract("path", _RUN_DATE_FOLDER, 1), F.lit("-"))
+    return read.records.select(
         "line_id",
-        F.lit(snapshot_id).cast("long").alias("snapshot_id"),
-        F.regexp_extract("path", f".*/({'|'.join(names)})(/|$)", 1).alias("file_name"),
+        F.coalesce(run_date.try_cast("long"), F.lit(snapshot_id)).alias("snapshot_id"),
+        F.concat("topic", F.lit(".csv")).alias("file_name"),
         "line_no",
-        F.col("value").alias("line_text"),
+        "line_text",
+        IN_WIRE_ORDER,
     )
 
 
 def data_lines(lines: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
     """The lines that should hold a record, with their `topic` and without a carriage return."""
     wanted = F.col("file_name").isin([kind.file_name for kind in kinds]) & (F.col("line_no") > 1)
-    content = F.expr(
-        r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    )
+    content = without_carriage_return(F.col("line_text"))
     return (
         lines.where(wanted)
         .withColumns({"line_text": content, "topic": F.substring_index("file_name", ".", 1)})
@@ -125,23 +131,18 @@ def with_line_records(
 
 def line_records(lines: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
     """The data lines with their typed record and the `reason` to refuse it, if any."""
-    return with_line_records(data_lines(lines, kinds), kinds, "line_text")
+    fields = IN_WIRE_ORDER if IN_WIRE_ORDER in lines.columns else "line_text"
+    return with_line_records(data_lines(lines, kinds), kinds, fields).drop(IN_WIRE_ORDER)
 
 
 def _fields_sql(kind: RecordType, line: str) -> str:
     schema = ", ".join(f"{name} STRING" for name in (*kind.columns, "flaw"))
     settings = {**_READ_ESCAPES, "columnNameOfCorruptRecord": "flaw"}
     options = ", ".join(f"'{name}', '{value}'" for name, value in settings.items())
-    has_its_fields = rf"{line} RLIKE r'^(?:{_FIELD},){{{len(kind.fields) - 1}}}{_FIELD}\z'"
-    is_safe = f"octet_length({line}) < {_MOST_PARSED_FIELDS} OR {has_its_fields}"
-    return f"from_csv(if({is_safe}, {line}, NULL), '{schema}', map({options}))"
+    # Spark's parser forgives a missing or stray quote, and fails the task on very many fields.
+    well_formed = rf"{line} RLIKE r'^(?:{FIELD},){{{len(kind.fields) - 1}}}{FIELD}\z'"
+    return f"from_csv(if({well_formed}, {line}, NULL), '{schema}', map({options}))"
 
 
 def _is_malformed_sql(fields: str) -> str:
     return f"({fields} IS NULL OR {fields}.flaw IS NOT NULL)"
-
-
-def _placed_as_in_files(scan: DataFrame) -> DataFrame:
-    """What `in_order` would give for the order of the files, without sorting anything."""
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return materialize(scan.withColumns({SLICE: block, PLACE: F.monotonically_increasing_id()}))

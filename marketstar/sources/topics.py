@@ -5,37 +5,29 @@ Both deliver the columns of the table `topic_messages`, so every loader works on
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.functions.days import utc_day
-from marketstar.operators.lookup import lookup
-from marketstar.operators.ordered import PLACE, in_order, with_row_number
+from marketstar.functions.days import utc_midnight
 from marketstar.schema import RECORD_TYPES
-from marketstar.scratch import scratch_scope
-from marketstar.session import SPARK_ERRORS, in_parallel
+from marketstar.session import SPARK_ERRORS
 from marketstar.sources.files import (
-    day_pattern,
-    distinct_days,
-    exists,
     matching,
     read_folders,
+    read_state,
     stream_parquet,
+    write_state,
 )
+from marketstar.sources.publishing import Publisher, Send, by_unit
 from marketstar.sources.tables import SCHEMAS
 
 TOPICS = tuple(kind.topic for kind in RECORD_TYPES)
 LOG_COLUMNS = ("topic", "msg_partition", "msg_offset", "msg_time", "msg_key", "msg_value")
-
-_log = logging.getLogger(__name__)
-
-
-class PublishError(RuntimeError):
-    """Some topics could not be written. The others were, and publishing again sends the rest."""
+# A Kafka stream that finds a backlog takes it in batches of this size, unless told otherwise.
+MESSAGES_PER_BATCH = 100_000_000
 
 
 class TopicSource(Protocol):
@@ -70,128 +62,114 @@ class TopicLog:
 
 
 class FileTopics(TopicLog):
-    """Topics in a folder, with a receipt for every send. One publisher at a time.
+    """Topics as a plain log in a folder, with a subfolder per topic, day and attempt.
 
     Messages are dealt to the partitions in turn, so partitions stay even whatever the keys, and
-    the order of (offset, partition) is the order of sending. A message that the log already holds
-    with the same time is not sent again, so a stopped publisher can simply be started anew.
+    the order of (offset, partition) is the order of sending. Turns are reserved in a small file
+    before they are used, so no position is given twice; a send that breaks off leaves a gap.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        partitions: int = 4,
-        max_message_bytes: int | None = None,
-        **stream_options: str | int,
+        self, spark: SparkSession, folder: str, partitions: int = 4, **stream_options: str | int
     ):
-        super().__init__(spark, f"{folder}/log/*", recursiveFileLookup="true", **stream_options)
+        super().__init__(spark, f"{folder}/log/to=*", recursiveFileLookup="true", **stream_options)
         self.folder = folder
         self.partitions = partitions
-        self.max_message_bytes = max_message_bytes
+        self.publisher = Publisher(spark, self, f"{folder}/outcomes")
 
     def read(self) -> DataFrame:
-        return self._read(self.location, "topic_messages")
+        return self._read(self.location)
+
+    def publish(self, messages: DataFrame) -> None:
+        self.publisher.publish(messages)
+
+    def send(self, messages: DataFrame, sends: Sequence[Send]) -> None:
+        ends_file = f"{self.folder}/ends.json"
+        before = read_state(self.spark, ends_file) or {}
+        ends, firsts = dict(before), []
+        for send in sends:
+            firsts.append(ends.get(send.topic, 0))
+            ends[send.topic] = firsts[-1] + send.records
+        write_state(self.spark, ends_file, ends)
+        addressed = messages.withColumns(
+            {
+                "turn": by_unit(sends, firsts) + F.col("send_no") - 1,
+                "attempt": by_unit(sends, [send.attempt for send in sends]),
+            }
+        ).withColumns(
+            {
+                "msg_partition": (F.col("turn") % self.partitions).cast("int"),
+                "msg_offset": F.expr(f"turn DIV {self.partitions}"),
+            }
+        )
+        writer = addressed.select(*LOG_COLUMNS, F.col("topic").alias("to"), "day", "attempt").write
+        try:
+            writer.partitionBy("to", "day", "attempt").mode("append").parquet(f"{self.folder}/log")
+        except SPARK_ERRORS:
+            used = {send.topic: ends[send.topic] for send in sends if self.landed(send)}
+            write_state(self.spark, ends_file, before | used)
+            raise
+
+    def landed(self, send: Send) -> int:
+        folder = f"{self.folder}/log/to={send.topic}/day={send.day}/attempt={send.attempt}"
+        return self._read(folder).count()
 
     def receipts(self) -> DataFrame:
-        """Topic, partition and offset of each send, or why it failed."""
-        return self._read(f"{self.folder}/receipts", "send_receipts")
+        """The position of every message, and the error of every unit that failed.
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send what can be sent and log every outcome; then raise if a whole topic failed."""
-        with scratch_scope(self.spark):
-            addressed = self._addressed(self._unsent(messages))
-            outcomes = in_parallel(self.spark, lambda topic: self._send(addressed, topic), TOPICS)
-            failures = {topic: error for topic, error in zip(TOPICS, outcomes) if error}
-            self._write_receipts(addressed, failures)
-        if failures:
-            raise PublishError(f"Could not publish: {failures}")
-
-    def _read(self, pattern: str, table: str) -> DataFrame:
-        return read_folders(self.spark, matching(self.spark, pattern), SCHEMAS[table])
-
-    def _unsent(self, messages: DataFrame) -> DataFrame:
-        if not exists(self.spark, self.location):
-            return messages
-        content = ["topic", "msg_time", "msg_value"]
-        days = day_pattern(distinct_days(messages, utc_day("msg_time")))
-        logged = self._read(f"{self.location}/{days}", "topic_messages").select(*content).distinct()
-        return lookup(messages, logged, content, "left_anti", costly_rows=True)
-
-    def _addressed(self, messages: DataFrame) -> DataFrame:
-        """Add the partition and offset that each message gets, going on from the log's end."""
-        limit = self.max_message_bytes
-        oversized = F.lit(False) if limit is None else F.length("msg_value") > limit
-        placed = in_order(
-            messages.withColumn("oversized", oversized),
-            "oversized",
-            "topic",
-            "msg_time",
-            "send_order",
-            F.xxhash64("msg_value"),
+        The positions are the log's own, so each message has its receipt wherever a stop fell.
+        """
+        arrived = self.read().selectExpr(
+            "topic", "msg_time AS sent_at", "msg_partition", "msg_offset"
         )
-        turn_of_logged = F.col("msg_offset") * self.partitions + F.col("msg_partition")
-        ends = self.read().groupBy("topic").agg(F.max(turn_of_logged).alias("last_turn"))
-        turn = F.coalesce("last_turn", F.lit(-1)) + F.col("row_no")
-        return (
-            with_row_number(placed, "row_no", ["oversized", "topic"])
-            .join(F.broadcast(ends), "topic", "left")
-            .withColumn("turn", turn)
-            .selectExpr(
-                "*",
-                f"CAST(turn % {self.partitions} AS INT) AS msg_partition",
-                f"turn DIV {self.partitions} AS msg_offset",
-            )
+        failed = self.publisher.outcomes().where("outcome = 'failed'")
+        failed = failed.select(
+            "topic", utc_midnight("day").alias("sent_at"), "attempt", "error_text"
         )
+        both = arrived.unionByName(failed, allowMissingColumns=True)
+        return both.select(F.xxhash64(*both.columns).alias("send_id"), "*").drop("attempt")
 
-    def _send(self, addressed: DataFrame, topic: str) -> str | None:
-        """Append one topic's messages. Gives the error's text if that fails."""
-        messages = addressed.where((F.col("topic") == topic) & ~F.col("oversized"))
-        writer = messages.select(*LOG_COLUMNS, utc_day("msg_time").alias("day")).write
-        try:
-            writer.partitionBy("day").mode("append").parquet(f"{self.folder}/log/{topic}")
-        except SPARK_ERRORS as error:
-            _log.exception("Could not publish to %s", topic)
-            return " ".join(str(error).splitlines()[:2])
-        return None
-
-    def _write_receipts(self, addressed: DataFrame, failures: Mapping[str, str]) -> None:
-        error = F.when(F.col("oversized"), f"message exceeds {self.max_message_bytes} bytes")
-        for topic, text in failures.items():
-            error = error.when(F.col("topic") == topic, text)
-        first_id = F.coalesce(self.receipts().agg(F.max("send_id") + 1).scalar(), F.lit(0))
-        receipts = addressed.select(
-            (first_id + F.col(PLACE)).alias("send_id"),
-            "topic",
-            F.col("msg_time").alias("sent_at"),
-            F.when(error.isNull(), F.col("msg_partition")).alias("msg_partition"),
-            F.when(error.isNull(), F.col("msg_offset")).alias("msg_offset"),
-            error.alias("error_text"),
-        )
-        receipts.write.mode("append").parquet(f"{self.folder}/receipts")
+    def _read(self, pattern: str) -> DataFrame:
+        return read_folders(self.spark, matching(self.spark, pattern), SCHEMAS["topic_messages"])
 
 
 class KafkaTopics:
     """Topics on a Kafka cluster. The session needs Spark's `spark-sql-kafka-0-10` package.
 
-    The broker assigns offsets and timestamps, and Spark's sink doesn't report them, so there are
-    no receipts. A message's own time travels in the header `msg_time`. Delivery is at least
-    once, which the loaders tolerate.
+    Publishing needs a `journal` folder for its outcomes. A message's own time and its attempt
+    travel in headers. Delivery is at least once, which the loaders tolerate.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, **options: str):
+    def __init__(
+        self, spark: SparkSession, servers: str, journal: str | None = None, **options: str
+    ):
         self.spark = spark
+        self.journal = journal
         self.options = {"kafka.bootstrap.servers": servers, **options}
 
     def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self._reading(TOPICS)).load())
+        return from_kafka(self._stored(TOPICS))
 
     def subscribe(self, topics: Sequence[str] | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._reading(topics))
+        reader = self.spark.readStream.format("kafka")
+        reader.options(**{"maxOffsetsPerTrigger": MESSAGES_PER_BATCH, **self._reading(topics)})
         return from_kafka(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
-        to_kafka(messages).write.format("kafka").options(**self.options).save()
+        if self.journal is None:
+            raise ValueError("Publishing to Kafka needs a journal folder")
+        Publisher(self.spark, self, self.journal).publish(messages)
+
+    def send(self, messages: DataFrame, sends: Sequence[Send]) -> None:
+        labelled = messages.withColumn("attempt", by_unit(sends, list(map(_attempt_label, sends))))
+        to_kafka(labelled).write.format("kafka").options(**self.options).save()
+
+    def landed(self, send: Send) -> int:
+        of_attempt = F.expr(_header("attempt")) == _attempt_label(send)
+        return self._stored([send.topic]).where(of_attempt).count()
+
+    def _stored(self, topics: Sequence[str]) -> DataFrame:
+        return self.spark.read.format("kafka").options(**self._reading(topics)).load()
 
     def _reading(self, topics: Sequence[str] | None) -> dict[str, str]:
         choice = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
@@ -200,8 +178,7 @@ class KafkaTopics:
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the columns of the log."""
-    header = "get(filter(headers, header -> header.key = 'msg_time'), 0).value"
-    sent = f"timestamp_micros(try_cast(CAST({header} AS STRING) AS BIGINT))"
+    sent = f"timestamp_micros(try_cast({_header('msg_time')} AS BIGINT))"
     return rows.selectExpr(
         "topic",
         "partition AS msg_partition",
@@ -213,22 +190,24 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Outgoing messages as Spark's Kafka sink takes them.
+    """Messages with a `send_no` and an `attempt` as Spark's Kafka sink takes them, repeats too.
 
     Kafka keeps the order of one key only within one producer, so a key's versions go through one
-    task. Each version is sent once, however many copies it has.
+    task. Messages without a key have no order to keep, and are spread.
     """
-    versions = messages.groupBy("topic", "msg_key", "msg_time", "msg_value").agg(
-        F.max("send_order").alias("send_order")
-    )
-    sent = "CAST(CAST(unix_micros(msg_time) AS STRING) AS BINARY)"
+    headers = """array(
+        named_struct('key', 'msg_time', 'value', binary(string(unix_micros(msg_time)))),
+        named_struct('key', 'attempt', 'value', binary(attempt)))"""
     return (
-        versions.repartition("topic", "msg_key")
-        .sortWithinPartitions("msg_time", "send_order")
-        .selectExpr(
-            "topic",
-            "msg_key AS key",
-            "msg_value AS value",
-            f"array(named_struct('key', 'msg_time', 'value', {sent})) AS headers",
-        )
+        messages.repartition("topic", "msg_key", F.when(F.isnull("msg_key"), F.col("send_no")))
+        .sortWithinPartitions("msg_time", "send_no")
+        .selectExpr("topic", "msg_key AS key", "msg_value AS value", f"{headers} AS headers")
     )
+
+
+def _header(name: str) -> str:
+    return f"CAST(get(filter(headers, header -> header.key = '{name}'), 0).value AS STRING)"
+
+
+def _attempt_label(send: Send) -> str:
+    return f"{send.day}/{send.attempt}"

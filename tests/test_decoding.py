@@ -73,6 +73,10 @@ def test_the_first_fault_of_a_payload_is_its_reason(spark):
         ('{"brandID": 1, "brand_name": "a"} x', "bad_json"),
         ('{"brandID": 1, "brand_name": "a"}]}', "bad_json"),
         ('{"brandID": 1, "brand_name": "a"},{}', "bad_json"),
+        ('{"brandID": 1, "brand_name": "a"}],"closed":true} junk', "bad_json"),
+        ('{"brandID": 1, "brand_name": "a"},{}],"more":[{}', "bad_json"),
+        ('{"brandID": 01, "brand_name": "a"}', "bad_json"),
+        ('{"brandID": 1., "brand_name": "a"}', "bad_json"),
         ('{"brandID": 1, "brand_name": "a",}', "bad_json"),
         ("{'brandID': 1, 'brand_name': 'a'}", "bad_json"),
         ('{"brandID": Infinity, "brand_name": "a"}', "bad_json"),
@@ -101,10 +105,16 @@ def test_integers_may_be_written_in_any_decimal_way(spark):
         "-0.0": 0,
         "12345678901.0": 12345678901,
         "9007199254740993": 2**53 + 1,
+        "9007199254740993.0": 2**53 + 1,
+        "9.007199254740993e15": 2**53 + 1,
+        "7900e-1": 790,
         "-9223372036854775808": -(2**63),
     }
     misfits = [
         "790.5",
+        "123456789012345.001",
+        "1.0000000000000000000001",
+        "10000000000000000000001e-22",
         "1e-30",
         "9223372036854775808",
         "1e400",
@@ -118,6 +128,11 @@ def test_integers_may_be_written_in_any_decimal_way(spark):
     assert decoded(spark, "Brand", payloads, "brand_id", "reason") == expected
 
 
+def test_a_name_that_looks_like_a_number_field_is_untouched(spark):
+    name = '"brandID": 1.5'
+    assert decoded(spark, "Brand", [{"brandID": 1, "brand_name": name}], "brand_name") == [(name,)]
+
+
 def test_ratings_round_half_up_and_must_fit(spark):
     ratings = ["4.66785", '"4.66784"', "-0.00005", "9999.99994", "9999.99995"]
     payloads = [f'{{"Shop_ID": 1, "shopName": "a", "avg_rating_point": {r}}}' for r in ratings]
@@ -164,6 +179,13 @@ def test_very_long_lines_are_judged_by_their_fields(spark):
     assert reasons == [("too_long",), ("too_long",), ("malformed",), ("malformed",)]
 
 
+@pytest.mark.parametrize("length", [0, 300, 21_000])
+def test_one_grammar_holds_at_every_length(spark, length):
+    payloads = [line + "x" * length for line in ('1,"ab"cd', '1,"ab', '1,a"b')]
+    reasons = decoded(spark, "Brand", payloads, "reason", decode=decode_delimited)
+    assert reasons == [("malformed",), ("malformed",), ("too_long" if length else None,)]
+
+
 @few_examples
 @given(products)
 @example(awkward_products)
@@ -203,6 +225,8 @@ def test_messages_hold_every_wire_field_even_if_null(spark, kind):
 
 def test_kafka_rows_keep_the_message_time_in_a_header(spark):
     sent = encode(table(spark, BRAND.schema, [(1, "a")]), BRAND, F.lit(at(5)), F.lit(0))
+    sent = sent.withColumns({"send_no": F.lit(1), "attempt": F.lit("first")})
+    assert to_kafka(sent.union(sent)).count() == 2
     broker = {"partition": F.lit(2), "offset": F.lit(7), "timestamp": F.lit(at(9))}
     landed = to_kafka(sent).withColumns(broker)
     received = decode_json(from_kafka(landed))
@@ -222,6 +246,7 @@ def test_only_a_whole_json_object_under_status_200_is_usable(spark):
         '{"a": NaN}',
         '{"brand": {"id": tru}, "a": 1}',
         '{"a": 1',
+        '{"a": 1}],"closed":true} junk',
     ]
     landed = [response(body, product_id=n) for n, body in enumerate(usable + unusable)]
     landed += [response("{}", status=status, product_id=99) for status in (None, 500)]
@@ -256,10 +281,7 @@ def test_the_response_fetched_last_is_current_then_the_one_landed_last(spark):
 
 
 def test_a_profile_with_an_unfit_rating_stays(spark):
-    landed = table(
-        spark, SCHEMAS["seller_responses"], [profile(1, "a", 123456), profile(2, "b", "good")]
-    )
-    assert rows(shop_profiles(landed), "shop_name", "avg_rating_point") == [
-        ("a", None),
-        ("b", None),
-    ]
+    ratings = [123456, "good", "4,5", "4.5", 4.66785, 4]
+    profiles = [profile(n, "a", rating) for n, rating in enumerate(ratings)]
+    read = rows(shop_profiles(table(spark, SCHEMAS["seller_responses"], profiles)))
+    assert [row[3] for row in read] == [None, None, None, None, Decimal("4.6679"), 4]
