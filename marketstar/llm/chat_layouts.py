@@ -65,7 +65,10 @@ LAYOUTS = (
     Layout("content_parts", (_SYSTEM, Messages("messages", "role", "content[].text")), ("system",)),
     Layout(
         "speakers",
-        (_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
+        (
+            _SYSTEM,
+            Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
+        ),
         ("system",),
     ),
     Layout(
@@ -101,7 +104,9 @@ def with_turns(
     def chosen(value_of) -> Column:
         cases = (
             F.when(
-                F.col("fingerprint").isin([_fingerprint(F.lit(list(p))) for p in layout.variants()]),
+                F.col("fingerprint").isin(
+                    [_fingerprint(F.lit(list(p))) for p in layout.variants()]
+                ),
                 value_of(layout),
             )
             for layout in layouts

@@ -53,7 +53,9 @@ def format_chats(
         role = F.replace(escaped(turn.role), F.lit("\n"), F.lit("\\\n"))
         head = F.concat(F.lit(TURN_START), role, F.lit("\n"))
         learned = turn.role == LEARNED_ROLE
-        return F.struct(head.alias("head"), escaped(turn.text).alias("body"), learned.alias("learned"))
+        return F.struct(
+            head.alias("head"), escaped(turn.text).alias("body"), learned.alias("learned")
+        )
 
     def advance(state: Column, turn: Column) -> Column:
         start, length = state.offset + F.length(turn.head), F.length(turn.body)
@@ -61,7 +63,9 @@ def format_chats(
         spans = F.when(turn.learned, F.array_append(state.spans, span)).otherwise(state.spans)
         return F.struct((start + length + len(TURN_END)).alias("offset"), spans.alias("spans"))
 
-    no_spans = F.expr("(0 AS offset, CAST(array() AS array<struct<start: int, length: int>>) spans)")
+    no_spans = F.expr(
+        "(0 AS offset, CAST(array() AS array<struct<start: int, length: int>>) spans)"
+    )
     texts = F.transform("formatted", lambda turn: F.concat(turn.head, turn.body, F.lit(TURN_END)))
     return (
         with_turns(records, column, layouts)
@@ -103,7 +107,9 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     )
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.select(columns).to_pydict().values()))
+        rows = (
+            row for batch in batches for row in zip(*batch.select(columns).to_pydict().values())
+        )
         digests = (_digest(conv_id, own) for conv_id, own in groupby(rows, itemgetter(0)))
         for some in batched(digests, _DIGESTS_PER_BATCH):
             types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]

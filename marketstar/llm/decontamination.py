@@ -113,7 +113,9 @@ def leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """One row per document `key` and leaked `item_id`, with `matched_words` and `verbatim`."""
     lengths = range(matching.shortest_item, matching.window + 1)
     items = benchmark.select(row_key("item_id").alias("key"), whole_text().alias("text")).distinct()
-    asked = _windows(items, lengths, lambda _, size, tokens: np.minimum(tokens, lengths[-1]) == size)
+    asked = _windows(
+        items, lengths, lambda _, size, tokens: np.minimum(tokens, lengths[-1]) == size
+    )
     posting = F.struct("key", "tokens", "position", "names", "amounts")
     index = materialize(
         asked.groupBy("window").agg(

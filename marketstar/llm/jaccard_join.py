@@ -165,7 +165,7 @@ def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _leaves_with_neighbours(items: DataFrame, shortest: int) -> DataFrame:
-    """Sort the forest, and keep the leaves that have `shortest` digits or more `shared` with another.
+    """Sort the forest, and keep the leaves with `shortest` or more digits `shared` with another.
 
     Slices of the sort order are even, wherever a crowded node begins. A leaf at the edge of a
     batch can't see its neighbour, so it is taken to share its whole path.

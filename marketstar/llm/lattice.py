@@ -27,7 +27,7 @@ _RANK_SHIFT = 10
 
 @dataclass(frozen=True)
 class Pieces:
-    """A trie of byte strings: `edges` holds `256 * parent + byte`, and edge `i` leads to node `i + 1`.
+    """A trie of byte strings: `edges[i]` is `256 * parent + byte`, and leads to node `i + 1`.
 
     `prior` is each node's probability as a piece, 0 where it is only a prefix. Node 0, the empty
     string, stands for the end of a text.

@@ -131,7 +131,9 @@ def _draw(recipe: Recipe) -> Column:
 def _placed(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows with their source's plan, and where each of their epochs `starts` in its stream."""
     sized = materialize(
-        documents.select("doc_id", "source", word_count().alias("size"), _draw(recipe).alias("draw"))
+        documents.select(
+            "doc_id", "source", word_count().alias("size"), _draw(recipe).alias("draw")
+        )
     )
     totals = bounded_rows(sized.groupBy("source").sum("size"), MOST_SOURCES, "sources")
     plan = literal_table(

@@ -108,5 +108,5 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir)
     tree = sharding.fit_shards(documents, shard_dimensions(), min_shards=SHARDS)
     return sharding.shard_manifest(documents, tree).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) grown_shard"
     )

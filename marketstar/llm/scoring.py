@@ -119,7 +119,9 @@ def _token_counts(texts: DataFrame) -> DataFrame:
         for chunk in chunks(batches, limit=_CHUNK_BYTES):
             distinct, codes, owners = _tokens(chunk["text"])
             learned = ~chunk["held_out"].to_numpy(zero_copy_only=False)[owners]
-            counts = [np.bincount(some, minlength=len(distinct)) for some in (codes, codes[learned])]
+            counts = [
+                np.bincount(some, minlength=len(distinct)) for some in (codes, codes[learned])
+            ]
             yield pa.record_batch([distinct, *counts], ["word", "seen", "trained"])
 
     counted = texts.drop("doc_id").mapInArrow(count, "word string, seen bigint, trained bigint")

@@ -88,7 +88,7 @@ def with_shard(documents: DataFrame, tree: ShardTree) -> DataFrame:
 
 
 def shard_manifest(documents: DataFrame, tree: ShardTree) -> DataFrame:
-    """Each row's `doc_id`, `size`, `text_crc32`, `shard` and `slot`, its place there by id from 0."""
+    """Each row's `doc_id`, `size`, `text_crc32`, `shard` and `slot`, its place there from 0."""
     checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
     entries = with_shard(documents, tree).select(
         "doc_id", stored_size().alias("size"), checksum, "shard"

@@ -27,7 +27,9 @@ def records(spark, values, ids=None):
     written = [v if v is None or isinstance(v, str) else json.dumps(v) for v in values]
     given = zip(ids or range(len(values)), range(len(values)), written)
     rows = table(spark, "conv_id BIGINT, part BIGINT, record STRING", given)
-    return with_clashing_columns(rows.selectExpr("*", "0 AS turns", "0 AS formatted", "0 AS layout"))
+    return with_clashing_columns(
+        rows.selectExpr("*", "0 AS turns", "0 AS formatted", "0 AS layout")
+    )
 
 
 def messages(turns):
@@ -52,7 +54,9 @@ def test_each_layout_is_chosen_by_its_fields(spark):
         (messages([(None, None), ("tool", "x")]), "messages", [("", ""), ("tool", "x")]),
         *((odd, None, None) for odd in (None, "", "[1]", '{"prompt": "cut', {"prompt": "alone"})),
     ]
-    converted = with_turns(records(spark, [record for record, *_ in cases])).orderBy("part").collect()
+    converted = with_turns(
+        records(spark, [record for record, *_ in cases])
+    ).orderBy("part").collect()
     found = [(row.layout, row.turns and list(map(tuple, row.turns))) for row in converted]
     assert found == [case[1:] for case in cases]
 

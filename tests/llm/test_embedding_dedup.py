@@ -61,8 +61,12 @@ def test_clouds_chains_and_odd_rows_link_as_by_brute_force(spark, as_if_large, m
     points += [math.cos(a) * other + math.sin(a) * np.eye(32)[2] for a in np.arange(0, 3, 0.15)]
     given = [(n, point.tolist(), n % 7 // 6) for n, point in enumerate(points)]
     plain = centre.tolist()
-    given += [(200, plain, 0), (200, plain, 0), (201, plain, 0), (None, plain, 0), (202, plain, None)]
-    given += [(203, [1e200 * x for x in plain], 0), (204, plain[:5], 0), (205, [2.0, 0, 0, 0, 0], 0)]
+    given += [
+        (200, plain, 0), (200, plain, 0), (201, plain, 0), (None, plain, 0), (202, plain, None)
+    ]
+    given += [
+        (203, [1e200 * x for x in plain], 0), (204, plain[:5], 0), (205, [2.0, 0, 0, 0, 0], 0)
+    ]
     unusable = [None, [], [0.0] * 32, [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     given += [(300 + n, vector, 0) for n, vector in enumerate(unusable)]
 

@@ -29,7 +29,9 @@ def edited(text, seed, edits):
 def test_overlaps_count_common_values(left, right):
     arrays = [[np.array(sorted(values), np.int64) for values in side] for side in (left, right)]
     assert linking.overlaps(*arrays).tolist() == [[len(a & b) for b in right] for a in left]
-    assert linking.overlaps(arrays[0], arrays[0]).tolist() == [[len(a & b) for b in left] for a in left]
+    assert linking.overlaps(arrays[0], arrays[0]).tolist() == [
+        [len(a & b) for b in left] for a in left
+    ]
 
 
 def test_the_sample_links_as_by_brute_force(spark, data_dir):
@@ -58,7 +60,9 @@ def test_crowds_chains_and_odd_rows_link_as_by_brute_force(spark, as_if_large, m
 
 
 @pytest.mark.parametrize(("kept_words", "searches"), [(103, 1), (84, 2)])
-def test_prefixes_are_shortened_only_while_links_are_missed(spark, monkeypatch, kept_words, searches):
+def test_prefixes_are_shortened_only_while_links_are_missed(
+    spark, monkeypatch, kept_words, searches
+):
     recalls = []
 
     def observed(stars):
@@ -66,7 +70,9 @@ def test_prefixes_are_shortened_only_while_links_are_missed(spark, monkeypatch,
         return recalls[-1]
 
     monkeypatch.setattr(jaccard_join, "estimated_recall", observed)
-    pairs = [(2 * n + cut, prose(n, kept_words if cut else 104)) for n in range(50) for cut in (0, 1)]
+    pairs = [
+        (2 * n + cut, prose(n, kept_words if cut else 104)) for n in range(50) for cut in (0, 1)
+    ]
     found = similar_documents(documents(spark, pairs))
     assert rows(found) == [(n, 1, n - n % 2, n % 2 == 0) for n in range(100)]
     assert len(recalls) == searches and recalls[-1] >= Forest().recall

@@ -33,7 +33,9 @@ def test_held_out_documents_are_identified(spark, data_dir):
 
 
 def test_relatives_are_told_apart_within_their_family(model):
-    assert [family.languages for family in model.families] == [("da", "nb", "sv"), ("own",), ("ru",)]
+    assert [family.languages for family in model.families] == [
+        ("da", "nb", "sv"), ("own",), ("ru",)
+    ]
     for lang, syllables in SYLLABLES.items():
         assert {model.predict(prose(n, 20, syllables))[0] for n in range(50, 70)} == {lang}
 

@@ -28,7 +28,9 @@ def searched(doc_id, text):
         if words[start : start + len(phrase.split())] == phrase.encode().split()
     ]
     starts, labels = [start for start, _ in places], ",".join(sorted({n for _, n in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    return doc_id, len(words), len(places), min(starts, default=None), max(
+        starts, default=None
+    ), labels
 
 
 def test_short_names_stand_where_a_plain_search_finds_them(spark, tmp_path, data_dir, as_if_large):

@@ -61,7 +61,9 @@ def test_the_recursions_sum_over_all_segmentations():
 
 def test_a_very_long_word_does_not_underflow():
     (score,) = lattice_of([b"z" * 20_000]).log_probabilities()
-    assert score == pytest.approx(math.log(PROBABILITY[b" "]) + 20_000 * math.log(PROBABILITY[b"z"]))
+    assert score == pytest.approx(
+        math.log(PROBABILITY[b" "]) + 20_000 * math.log(PROBABILITY[b"z"])
+    )
 
 
 @pytest.mark.parametrize("common_words", [0, 50])

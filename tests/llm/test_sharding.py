@@ -43,7 +43,9 @@ def test_the_widest_dimension_is_split_and_shards_are_written(spark, tmp_path):
     write_shards(grid, fit_shards(grid, [x, y], min_shards=4), f"{tmp_path}/out")
     written = spark.read.parquet(f"{tmp_path}/out")
     quadrants = written.select("shard", x >= 10, y >= 10).distinct()
-    assert rows(quadrants) == [(0, False, False), (1, False, True), (2, True, False), (3, True, True)]
+    assert rows(quadrants) == [
+        (0, False, False), (1, False, True), (2, True, False), (3, True, True)
+    ]
     assert sorted(written.columns) == sorted(grid.columns)
 
 
