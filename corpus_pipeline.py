@@ -47,7 +47,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row a `shard`, in place of any column of that name, and sort the rows by it."""
-    return sharding.sharded(docs, sharding.fit_shards(docs, shard_dimensions(), SHARD_BYTES, SHARDS))
+    return sharding.sharded(
+        docs, sharding.fit_shards(docs, shard_dimensions(), SHARD_BYTES, SHARDS)
+    )
 
 
 STAGES = [
