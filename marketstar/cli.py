@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from marketstar.jobs import daily, database, snapshots, warehouse
+from marketstar.jobs import daily, database, snapshots, upkeep, warehouse
 from marketstar.queries.catalog import all_queries
 from marketstar.schema import RECORD_TYPES, Star
 from marketstar.session import build_session
@@ -23,14 +23,9 @@ from marketstar.streaming.archives import CsvArchiveStream, DeadLetterStream, Re
 from marketstar.streaming.database import DatabaseLoader
 from marketstar.streaming.enrichment import EnrichmentStream
 from marketstar.streaming.job import StreamJob
-from marketstar.streaming.loaders import (
-    BrandSalesStream,
-    StarLoader,
-    TopicLoader,
-    is_loader_target,
-    read_merged_star,
-)
+from marketstar.streaming.loaders import BrandSalesStream, StarLoader, TopicLoader
 from marketstar.streaming.monitors import PriceDropStream, ThroughputStream
+from marketstar.streaming.warehouse import LoadedWarehouse
 
 _KAFKA = "kafka://"
 _KINDS = {kind.topic: kind for kind in RECORD_TYPES}
@@ -56,7 +51,11 @@ _OPTIONS = {
     "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "every": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "run_date": {"type": date.fromisoformat, "nargs": "+", "help": "by default all that landed"},
-    "sent_at": {"type": datetime.fromisoformat, "help": "time of the messages; by default now"},
+    "sent_at": {"type": datetime.fromisoformat, "required": True, "help": "time of the messages"},
+    "journal": {"help": "folder for the outcomes of sends; needed to publish to Kafka"},
+    "files": {"required": True, "nargs": "+", "metavar": "TOPIC=PATH", "help": "CSV files"},
+    "loaded": {"required": True, "help": "the --out of a loader"},
+    "after_days": {"type": int, "default": 3, "help": "load days that a product may miss"},
     "topic": {"choices": _KINDS, "nargs": "+", "default": list(_KINDS)},
     "payloads": {"choices": _DECODERS, "default": "json"},
     "job": {"choices": _WATCHERS, "required": True},
@@ -66,14 +65,14 @@ _OPTIONS = {
 }
 
 
-def publish(spark: SparkSession, data, topics, run_date) -> None:
+def publish(spark: SparkSession, data, topics, journal, run_date) -> None:
     """Extract run dates from the landed responses and publish their records."""
-    daily.publish_crawl(read_crawl(spark, data), _topics(spark, topics), run_date)
+    daily.publish_crawl(read_crawl(spark, data), _topics(spark, topics, journal), run_date)
 
 
-def snapshot(spark: SparkSession, data, out, publish_to, run_date) -> None:
+def snapshot(spark: SparkSession, data, out, publish_to, journal, run_date) -> None:
     """Extract run dates to sorted CSV files, and optionally publish them too."""
-    topics = _topics(spark, publish_to) if publish_to else None
+    topics = _topics(spark, publish_to, journal) if publish_to else None
     daily.snapshot_crawl(read_crawl(spark, data), out, topics, run_date)
 
 
@@ -82,15 +81,15 @@ def build_stars(spark: SparkSession, data, out, run_date) -> None:
     daily.build_daily_stars(read_crawl(spark, data), out, run_date)
 
 
-def chain(spark: SparkSession, data, stored, topics, out, run_date) -> None:
+def chain(spark: SparkSession, data, stored, topics, journal, out, run_date) -> None:
     """Extract, publish, load and report by brand in one go."""
     crawl, start = read_crawl(spark, data), _stored(spark, stored)
-    warehouse.crawl_to_brand_report(crawl, start, _topics(spark, topics), out, run_date)
+    warehouse.crawl_to_brand_report(crawl, start, _topics(spark, topics, journal), out, run_date)
 
 
-def replay(spark: SparkSession, snapshot, topics, out, sent_at) -> None:
+def replay(spark: SparkSession, snapshot, topics, journal, out, sent_at) -> None:
     """Publish the lines of a CSV snapshot."""
-    snapshots.replay_snapshot(spark, snapshot, _topics(spark, topics), out, sent_at)
+    snapshots.replay_snapshot(spark, snapshot, _topics(spark, topics, journal), out, sent_at)
 
 
 def merge(spark: SparkSession, snapshot, stored, out) -> None:
@@ -98,6 +97,28 @@ def merge(spark: SparkSession, snapshot, stored, out) -> None:
     snapshots.merge_snapshot(read_snapshot(spark, snapshot), _stored(spark, stored), out)
 
 
+def import_csv(spark: SparkSession, files, out) -> None:
+    """Import CSV files by their headers into new tables."""
+    paths = {}
+    for topic, path in (entry.split("=", 1) for entry in files):
+        paths.setdefault(_KINDS[topic], []).append(path)
+    snapshots.import_csv(spark, paths, out).refused_files.show(truncate=False)
+
+
+def recover(spark: SparkSession, loaded, out) -> None:
+    """Load the dead letters that are CSV lines into a copy of a loader's tables."""
+    state = LoadedWarehouse.open(spark, loaded)
+    if state is None:
+        raise ValueError(f"No loader has finished a batch in {loaded}")
+    upkeep.recover_dead_letters(state, out)
+
+
+def retire(spark: SparkSession, source, stored, out, after_days) -> None:
+    """Move the products that are no longer sent from the facts to an archive."""
+    messages, facts = _topics(spark, source).read(), _stored(spark, stored).products
+    upkeep.retire_products(messages, facts, out, after_days)
+
+
 def export(spark: SparkSession, star, out) -> None:
     """Export the warehouse as CSV files ordered by id."""
     snapshots.export_star(_star(spark, star), out)
@@ -178,6 +199,9 @@ COMMANDS: Sequence[Callable[..., None]] = (
     chain,
     replay,
     merge,
+    import_csv,
+    recover,
+    retire,
     export,
     create_tables,
     load_database,
@@ -218,17 +242,19 @@ def _dashed(name: str) -> str:
     return name.replace("_", "-")
 
 
-def _topics(spark: SparkSession, location: str) -> KafkaTopics | TopicLog:
+def _topics(
+    spark: SparkSession, location: str, journal: str | None = None
+) -> KafkaTopics | TopicLog:
     if location.startswith(_KAFKA):
-        return KafkaTopics(spark, location.removeprefix(_KAFKA))
+        return KafkaTopics(spark, location.removeprefix(_KAFKA), journal)
     if location.endswith(".parquet"):
         return TopicLog(spark, location)
     return FileTopics(spark, location)
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
-    read = read_merged_star if is_loader_target(spark, folder) else read_star
-    return read(spark, folder)
+    loaded = LoadedWarehouse.open(spark, folder)
+    return loaded.star() if loaded else read_star(spark, folder)
 
 
 def _stored(spark: SparkSession, folder: str | None) -> Star:

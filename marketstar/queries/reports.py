@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.jobs import warehouse
@@ -72,24 +70,7 @@ def top_shops_and_others(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all five saved reports from one state of the warehouse, and list their totals."""
     folder = new_folder(spark, "reports")
-    written = dict(warehouse.refresh_reports(read_star(spark, data_dir), folder))
-    # The year report shows 0 where there is nothing to sum; the totals say what the facts say.
-    years = written["year"].where("products > 0")
-    written["year"] = years.selectExpr(
-        "cal_year", "if(counted > 0, total_sold, NULL) AS total_sold"
-    )
-    labels = {
-        "brand": "brand_name",
-        "year": "CAST(cal_year AS STRING)",
-        "shop": "shop_name",
-        "top_shops": "if(in_set, 'In', 'Out')",
-        "product": "product_name",
-    }
-    totals = (
-        written[name].selectExpr(f"'{name}' AS report", f"{label} AS label", "total_sold")
-        for name, label in labels.items()
-    )
-    return reduce(DataFrame.union, totals)
+    return warehouse.report_totals(warehouse.refresh_reports(read_star(spark, data_dir), folder))
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

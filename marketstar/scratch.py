@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,16 +28,19 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a one-machine session may go without naming it."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    own_folder = tempfile.mkdtemp(prefix="marketstar-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(f"file:{own_folder}")
-    return context.getCheckpointDir()
+    return _own_folder()
+
+
+@cache
+def _own_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="marketstar-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,11 +48,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/marketstar-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them as a stored table."""
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """Compute `rows` now and return them as a stored table, if asked in files of bounded size."""
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)

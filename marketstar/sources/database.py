@@ -11,7 +11,6 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from marketstar.schema import DIMENSIONS, PRODUCT, Field, RecordType, Star
 from marketstar.scratch import materialize
@@ -32,11 +31,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Database:
-    """Where the database is, how to log in, and how many connections a read or write may open."""
+    """Where the database is, and how to log in.
+
+    A read or write opens at most `connections`, and a transaction inserts about `rows_per_commit`.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    rows_per_commit: int = 1_000_000
 
     @property
     def is_derby(self) -> bool:
@@ -52,15 +55,19 @@ class Database:
             parts += [f"FOREIGN KEY ({d.key}) REFERENCES {d.table} ({d.key})" for d in DIMENSIONS]
         return f"CREATE TABLE {kind.table} ({', '.join(parts)})"
 
-    def create_tables(self, spark: SparkSession) -> None:
-        """Create those of the four tables that don't exist yet."""
+    def create_tables(self, spark: SparkSession, with_staging: bool = False) -> None:
+        """Create those of the four tables that don't exist yet; `upsert` needs them `with_staging`.
+
+        They are created one after another, since databases lock their catalog for it.
+        """
         present = set()
         with self.connect(spark) as connection:
             listing = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
             with closing(listing):
                 while listing.next():
                     present.add(listing.getString("TABLE_NAME").lower())
-        for kind in (*DIMENSIONS, PRODUCT):
+        kinds = (*DIMENSIONS, PRODUCT)
+        for kind in (*kinds, *map(_staging, kinds if with_staging else ())):
             if kind.table not in present:
                 self._execute(spark, self.create_table_sql(kind))
 
@@ -97,11 +104,16 @@ class Database:
         return Star.build(lambda kind: self.read(spark, kind))
 
     def append(self, rows: DataFrame, kind: RecordType) -> None:
-        """Insert rows. Each task inserts its share in one transaction."""
-        for part in self._derby_parts(rows, kind) if self.is_derby else [rows]:
-            writer = part.write.format("jdbc").options(url=self.url, **self.properties)
-            writer.options(dbtable=kind.table, numPartitions=self.connections, batchsize=10_000)
-            writer.mode("append").save()
+        """Insert rows, a bounded number at a time. Each task's share is one transaction.
+
+        They should come from a stored table: they are counted first, and the limit on connections
+        also limits the tasks that compute them.
+        """
+        for chunk in self._chunks(rows):
+            for part in self._derby_parts(chunk, kind) if self.is_derby else [chunk]:
+                writer = part.write.format("jdbc").options(url=self.url, **self.properties)
+                writer.options(dbtable=kind.table, numPartitions=self.connections, batchsize=10_000)
+                writer.mode("append").save()
 
     def append_missing(self, rows: DataFrame, kind: RecordType) -> None:
         """Insert the rows whose key isn't stored.
@@ -127,18 +139,25 @@ class Database:
         """Insert rows, or replace the stored ones with their key; each key must come once.
 
         Spark's writer can only insert, so the tasks fill a staging table, and a single `MERGE`
-        then shows all of the rows to readers at once.
+        then shows all of the rows to readers at once. The staging table stays and is only emptied.
         """
-        spark = rows.sparkSession
+        spark, staging = rows.sparkSession, _staging(kind)
         if rows.isEmpty():
             return
-        staging = replace(kind, table=f"{kind.table}_{uuid.uuid4().hex[:12]}")
-        self._execute(spark, self.create_table_sql(staging))
-        try:
+        self._execute(spark, f"DELETE FROM {staging.table}")
+        if self.read(spark, kind).isEmpty():
+            self.append_missing(rows, kind)
+        else:
             self.append_missing(rows, staging)
             self._execute(spark, _merge_sql(kind, staging.table))
-        finally:
-            self._execute(spark, f"DROP TABLE {staging.table}")
+
+    def _chunks(self, rows: DataFrame) -> Iterator[DataFrame]:
+        if rows.count() <= self.connections * self.rows_per_commit:
+            yield rows
+            return
+        files = materialize(rows, self.rows_per_commit).inputFiles()
+        for start in range(0, len(files), self.connections):
+            yield rows.sparkSession.read.parquet(*files[start : start + self.connections])
 
     def _execute(self, spark: SparkSession, sql: str) -> None:
         with self.connect(spark) as connection, closing(connection.createStatement()) as statement:
@@ -155,9 +174,7 @@ class Database:
 
     @staticmethod
     def _derby_parts(rows: DataFrame, kind: RecordType) -> list[DataFrame]:
-        """Derby has no NaN, and refuses the null that Spark sends for text; omit those columns."""
-        doubles = [column.name for column in kind.fields if column.type == "DOUBLE"]
-        rows = rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
+        """Derby refuses the null that Spark sends for text, so rows with one omit that column."""
 
         def split(parts: list[DataFrame], name: str) -> list[DataFrame]:
             filled = [part.where(f"{name} IS NOT NULL") for part in parts]
@@ -168,7 +185,7 @@ class Database:
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database that the settings `spark.marketstar.jdbc.url`, `.user` and so on describe."""
+    """The database of `spark.marketstar.jdbc.url`, `.user`, `.connections` and so on."""
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
@@ -176,7 +193,8 @@ def configured_database(spark: SparkSession) -> Database:
     }
     if "url" not in settings:
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
-    return Database(settings.pop("url"), settings)
+    limits = {n: int(settings.pop(n)) for n in ("connections", "rows_per_commit") if n in settings}
+    return Database(settings.pop("url"), settings, **limits)
 
 
 def database_of(spark: SparkSession) -> AbstractContextManager[Database]:
@@ -202,6 +220,10 @@ def temporary_database(spark: SparkSession) -> Iterator[Database]:
             pass
 
 
+def _staging(kind: RecordType) -> RecordType:
+    return replace(kind, table=f"{kind.table}_staging")
+
+
 def _merge_sql(kind: RecordType, staging: str) -> str:
     changes = ", ".join(f"{name} = sent.{name}" for name in kind.columns[1:])
     values = ", ".join(f"sent.{name}" for name in kind.columns)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketstar.operators.time_join import join_within
 from marketstar.session import run_together
 from marketstar.sources.responses import DETAILS, LISTINGS, page_items, usable_responses
 from marketstar.streaming.job import StreamJob, cached
@@ -30,6 +33,7 @@ class EnrichmentStream(StreamJob):
             f"{_RESPONSE}, item_position INT, price BIGINT",
             ["response_id", "item_position"],
             F.col("as_of"),
+            "response_id",
         )
         self.details = DistinctLog(
             spark,
@@ -37,6 +41,7 @@ class EnrichmentStream(StreamJob):
             f"{_RESPONSE}, brand_id BIGINT, current_seller_id BIGINT",
             ["response_id"],
             F.col("as_of"),
+            "response_id",
         )
         self.matches = BatchLog(
             spark,
@@ -60,20 +65,21 @@ class EnrichmentStream(StreamJob):
             )
         all_details = self.details.read_days(self.items.days_of(batch_id), through=batch_id)
         old_items = self.items.read_days(self.details.days_of(batch_id), through=batch_id - 1)
-        found = self._match(new_items, all_details).union(self._match(old_items, new_details))
+        found = self._match(new_items, all_details)
+        if batch_id > 0:
+            found = found.union(self._match(old_items, new_details))
         self.matches.write(found, batch_id)
 
     def _match(self, items: DataFrame, details: DataFrame) -> DataFrame:
-        # Both sides are stored tables, so adaptive execution can split a hot product on either.
-        pairs = items.alias("item").join(details.alias("detail"), ["as_of", "product_id"])
-        apart = "abs(unix_micros(item.fetched_at) - unix_micros(detail.fetched_at))"
-        return pairs.where(f"{apart} <= {self.max_hours * 3_600_000_000}").selectExpr(
-            "item.response_id AS listing_response_id",
-            "item_position",
-            "detail.response_id AS detail_response_id",
-            "as_of",
-            "product_id",
-            "price",
-            "brand_id",
-            "current_seller_id",
+        distance = timedelta(hours=self.max_hours)
+        pairs = join_within(items, details, ["as_of", "product_id"], "fetched_at", distance)
+        return pairs.selectExpr(
+            "left.response_id AS listing_response_id",
+            "left.item_position",
+            "right.response_id AS detail_response_id",
+            "left.as_of",
+            "left.product_id",
+            "left.price",
+            "right.brand_id",
+            "right.current_seller_id",
         )

@@ -32,9 +32,6 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch. Doing so twice must have the same result as doing so once."""
 
-    def finish(self) -> None:
-        """Called when `run` has drained the source."""
-
     def start(self, source: Any, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start or resume. With `every`, such as "1 minute", the query runs until it is stopped."""
         self._check_belongs_to(checkpoint)
@@ -45,8 +42,6 @@ class StreamJob(ABC):
     def run(self, source: Any, checkpoint: str) -> Self:
         """Process all that the source holds and the checkpoint hasn't seen, then stop."""
         self.start(source, checkpoint).awaitTermination()
-        with scratch_scope(self.spark):
-            self.finish()
         return self
 
     def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:

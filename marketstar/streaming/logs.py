@@ -2,25 +2,23 @@
 
 Spark runs a batch again if the job stopped before its progress was saved. The repeat overwrites
 the same folder, and readers see only finished folders, so every row is stored exactly once.
+A batch finds what it needs of earlier ones by their ids or in a small index, and lists no history.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketstar.functions.days import utc_day
-from marketstar.sources.files import (
-    day_pattern,
-    distinct_days,
-    matching,
-    read_folders,
-    remove_folder,
-)
+from marketstar.session import in_parallel
+from marketstar.sources.files import matching, read_folders, read_state, remove_folder, write_state
 from marketstar.sources.messages import POSITION
 from marketstar.sources.tables import SCHEMAS
 
@@ -48,30 +46,29 @@ class BatchLog:
     def path(self, batch_id: int) -> str:
         return f"{self.folder}/batch_id={batch_id}"
 
-    def batch_ids(self, after: int | None = None, through: int | None = None) -> list[int]:
-        """The finished batches, in order. Both ends of the range are optional."""
-        markers = matching(self.spark, f"{self.folder}/batch_id=*/_SUCCESS")
-        return sorted(
-            batch_id
-            for batch_id in map(_batch_id_in, markers)
-            if (after is None or batch_id > after) and (through is None or batch_id <= through)
-        )
+    def batch_ids(self) -> list[int]:
+        """The finished batches, in order."""
+        return sorted(map(_batch_id_in, matching(self.spark, f"{self.folder}/batch_id=*/_SUCCESS")))
 
     def latest_id(self, through: int | None = None) -> int | None:
-        return max(self.batch_ids(through=through), default=None)
+        return max((n for n in self.batch_ids() if through is None or n <= through), default=None)
 
     def days_of(self, batch_id: int) -> list[date]:
         """The days of a batch that was written partitioned by `day`."""
         folders = matching(self.spark, f"{self.path(batch_id)}/day=*")
         return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
-    def read(self, after: int | None = None, through: int | None = None) -> DataFrame:
-        """The rows of all finished batches in the range."""
-        return self.read_batches(self.batch_ids(after, through))
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.read_batches(self.batch_ids())
 
-    def read_latest(self, through: int | None = None) -> DataFrame:
+    def read_latest(self) -> DataFrame:
         """The rows of the last finished batch; none if there is no such batch."""
-        return self.read_batches(self.batch_ids(through=through)[-1:])
+        return self.read_batches(self.batch_ids()[-1:])
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows of the batch just before this one; none before the first."""
+        return self.read_batches([batch_id - 1] if batch_id else [])
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         return read_folders(self.spark, [self.path(n) for n in batch_ids], self.schema)
@@ -104,46 +101,140 @@ class VersionLog(BatchLog):
             remove_folder(self.spark, self.path(superseded))
 
 
+class DailyVersionLog(BatchLog):
+    """A table in parts by day, of which a batch writes anew only those that it touches.
+
+    Beside its parts, each batch stores which batch last wrote each day. As in `VersionLog`, only
+    superseded parts that this object wrote are removed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, day: Column):
+        super().__init__(spark, folder, schema)
+        self.day = day
+        self._own_ids: dict[str, list[int]] = defaultdict(list)
+
+    def read_days(self, days: Sequence[date], before: int) -> DataFrame:
+        """The parts of these days as they stood before a batch."""
+        writers = self._writers(before - 1)
+        return self._read_parts({day: writers[day] for day in map(str, days) if day in writers})
+
+    def replace_days(self, rows: DataFrame, days: Sequence[date], batch_id: int) -> None:
+        """`rows` are all that these days now hold."""
+        self.write(rows.withColumn("day", self.day), batch_id, "day")
+        touched, filled = set(map(str, days)), list(map(str, self.days_of(batch_id)))
+        kept = {day: n for day, n in self._writers(batch_id - 1).items() if day not in touched}
+        write_state(self.spark, self._index(batch_id), kept | dict.fromkeys(filled, batch_id))
+        write_state(self.spark, f"{self.folder}/_latest.json", batch_id)
+        for day in filled:
+            own_ids = sorted({*self._own_ids[day], batch_id})
+            self._own_ids[day] = own_ids[-KEPT_VERSIONS:]
+            for superseded in own_ids[:-KEPT_VERSIONS]:
+                remove_folder(self.spark, f"{self.path(superseded)}/day={day}")
+
+    def read_latest(self) -> DataFrame:
+        latest = read_state(self.spark, f"{self.folder}/_latest.json")
+        return self._read_parts({} if latest is None else self._writers(latest))
+
+    def _index(self, batch_id: int) -> str:
+        return f"{self.folder}/_days/{batch_id}.json"
+
+    def _writers(self, batch_id: int) -> dict[str, int]:
+        return read_state(self.spark, self._index(batch_id)) or {}
+
+    def _read_parts(self, writers: dict[str, int]) -> DataFrame:
+        folders = [f"{self.path(batch_id)}/day={day}" for day, batch_id in writers.items()]
+        return read_folders(self.spark, folders, self.schema)
+
+
 class DistinctLog(BatchLog):
     """A log that holds each key once, however often and however late its row is delivered.
 
     Streaming deduplication would need a watermark, which loses late rows, or state that grows for
-    ever. But copies of a row share their `day`, so it is enough to compare a batch with the
-    stored keys of the days that it touches.
+    ever. But copies of a row share their `day` and their `serial`, a number that mostly rises
+    within each value of `lane`. An index per day has each batch's range of serials in each lane,
+    so a batch is compared only with the stored parts that can hold one of its rows.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], day: Column
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        day: Column,
+        serial: str,
+        lane: Sequence[str] = (),
     ):
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
         self.day = day
+        self.serial = serial
+        self.lane = F.concat_ws("/", *lane)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows that no earlier batch had, and return them. `rows` are read twice."""
         new = rows.select(*self.columns).dropDuplicates(self.keys)
-        if self.batch_ids(through=batch_id - 1):
-            known = self.read_days(distinct_days(rows, self.day), through=batch_id - 1)
+        if batch_id > 0:
+            rivals = [
+                self._part(day, earlier)
+                for day, lanes in self._ranges(rows).items()
+                for earlier, stored in self._parts(day, batch_id - 1).items()
+                if any(_overlap(lanes[lane], stored[lane]) for lane in lanes.keys() & stored.keys())
+            ]
+            known = read_folders(self.spark, rivals, self.schema)
             new = new.join(known.select(*self.keys), self.keys, "left_anti")
-        return self.write(new.withColumn("day", self.day), batch_id, "day")
+        added = self.write(new.withColumn("day", self.day), batch_id, "day")
+        ranges = self._ranges(added)
+
+        def index(day: str) -> None:
+            parts = self._parts(day, batch_id - 1) | {batch_id: ranges[day]}
+            write_state(self.spark, self._index(day), parts)
+
+        in_parallel(self.spark, index, ranges)
+        return added
 
     def read_days(self, days: Sequence[date], through: int) -> DataFrame:
-        finished = set(self.batch_ids(through=through))
-        folders = matching(self.spark, f"{self.folder}/batch_id=*/{day_pattern(days)}")
-        wanted = [folder for folder in folders if _batch_id_in(folder) in finished]
-        return read_folders(self.spark, wanted, self.schema)
+        folders = [self._part(day, n) for day in days for n in self._parts(day, through)]
+        return read_folders(self.spark, folders, self.schema)
+
+    def _ranges(self, rows: DataFrame) -> dict[str, dict[str, list[int]]]:
+        """The lowest and highest serial per day and lane, of which there are few."""
+        ranges = defaultdict(dict)
+        grouped = rows.groupBy(self.day.cast("string"), self.lane)
+        for day, lane, *ends in grouped.agg(F.min(self.serial), F.max(self.serial)).collect():
+            ranges[day][lane] = ends
+        return ranges
+
+    def _index(self, day: date | str) -> str:
+        return f"{self.folder}/_days/{day}.json"
+
+    def _part(self, day: date | str, batch_id: int) -> str:
+        return f"{self.path(batch_id)}/day={day}"
+
+    def _parts(self, day: date | str, through: int) -> dict[int, dict[str, list[int]]]:
+        stored = read_state(self.spark, self._index(day)) if through >= 0 else None
+        return {int(n): lanes for n, lanes in (stored or {}).items() if int(n) <= through}
 
 
 def message_log(spark: SparkSession, folder: str, columns: str) -> DistinctLog:
     """A log with a row per message: its position, its time, and these further `columns`."""
     schema = f"topic STRING, msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, {columns}"
-    return DistinctLog(spark, folder, schema, POSITION, utc_day("msg_time"))
+    return _log_by_position(spark, folder, schema)
 
 
 def quarantine_log(spark: SparkSession, target: str) -> DistinctLog:
     """Refused messages with their original bytes and the reason."""
     schema = f"{SCHEMAS['topic_messages']}, reason STRING"
-    return DistinctLog(spark, f"{target}/quarantine", schema, POSITION, utc_day("msg_time"))
+    return _log_by_position(spark, f"{target}/quarantine", schema)
+
+
+def _log_by_position(spark: SparkSession, folder: str, schema: str) -> DistinctLog:
+    *lane, offset = POSITION
+    return DistinctLog(spark, folder, schema, POSITION, utc_day("msg_time"), offset, lane)
+
+
+def _overlap(first: Sequence[int], second: Sequence[int]) -> bool:
+    return first[0] <= second[1] and second[0] <= first[1]
 
 
 def _batch_id_in(path: str) -> int:

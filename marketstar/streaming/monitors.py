@@ -11,16 +11,17 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.functions.days import utc_midnight
+from marketstar.functions.days import utc_day, utc_midnight
 from marketstar.operators.lookup import lookup
 from marketstar.operators.ordered import in_order, with_previous
 from marketstar.operators.versions import latest_per
 from marketstar.schema import PRODUCT
 from marketstar.scratch import materialize
+from marketstar.sources.files import distinct_days
 from marketstar.sources.messages import MESSAGE_ORDER, POSITION, valid_records
 from marketstar.sources.topics import TopicSource
 from marketstar.streaming.job import StreamJob, cached
-from marketstar.streaming.logs import VersionLog, message_log
+from marketstar.streaming.logs import DailyVersionLog, VersionLog, message_log
 
 
 class ThroughputStream(StreamJob):
@@ -30,11 +31,12 @@ class ThroughputStream(StreamJob):
         super().__init__(spark, target)
         self.window = window
         self.seen = message_log(spark, f"{target}/seen", "size INT")
-        self.windows = VersionLog(
+        self.windows = DailyVersionLog(
             spark,
             f"{target}/windows",
             "topic STRING, window_start TIMESTAMP, messages BIGINT, empty_messages BIGINT,"
             " payload_bytes BIGINT, max_bytes INT",
+            utc_day("window_start"),
         )
 
     def read(self, source: TopicSource) -> DataFrame:
@@ -52,8 +54,9 @@ class ThroughputStream(StreamJob):
             F.col("size").alias("payload_bytes"),
             F.col("size").alias("max_bytes"),
         )
+        days = distinct_days(new, self.windows.day)
         totals = (
-            self.windows.read_latest(batch_id - 1)
+            self.windows.read_days(days, before=batch_id)
             .unionByName(new)
             .groupBy("topic", "window_start")
             .agg(
@@ -61,7 +64,7 @@ class ThroughputStream(StreamJob):
                 F.max("max_bytes").alias("max_bytes"),
             )
         )
-        self.windows.write(totals, batch_id)
+        self.windows.replace_days(totals, days, batch_id)
 
     def report(self) -> DataFrame:
         return self.windows.read_latest()
@@ -93,11 +96,12 @@ class PriceDropStream(StreamJob):
             spark, f"{target}/prices", "product_id BIGINT, shop_id BIGINT, price BIGINT"
         )
         self.digests = VersionLog(spark, f"{target}/digests", self.prices.schema)
-        self.versions = VersionLog(
+        self.versions = DailyVersionLog(
             spark,
             f"{target}/alerts",
             "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, product_id BIGINT,"
             " shop_id BIGINT, old_price BIGINT, new_price BIGINT, drop_share DOUBLE",
+            utc_day("msg_time"),
         )
 
     def read(self, source: TopicSource) -> DataFrame:
@@ -109,11 +113,12 @@ class PriceDropStream(StreamJob):
             new = self.prices.add(batch, batch_id)
         days = self.prices.days_of(batch_id)
         around = self._neighbours(new, min(days, default=date.max), batch_id)
-        judged = _with_price_before(new, around)
+        judged = materialize(_with_price_before(new, around))
+        touched = distinct_days(judged, self.versions.day)
         position = ["msg_partition", "msg_offset"]
         overtaken = judged.where("NOT is_new").select(*position)
-        kept = self.versions.read_latest(batch_id - 1).join(overtaken, position, "left_anti")
-        self.versions.write(kept.unionByName(self._drops(judged)), batch_id)
+        kept = self.versions.read_days(touched, batch_id).join(overtaken, position, "left_anti")
+        self.versions.replace_days(kept.unionByName(self._drops(judged)), touched, batch_id)
         if days and (batch_id + 1) % self.digest_every == 0:
             self._write_digest(new, max(days) - timedelta(days=self.late_days), batch_id)
 
@@ -148,8 +153,8 @@ class PriceDropStream(StreamJob):
         """Earlier batches' messages: all from `first_day` on, and each product's last before."""
         digest = self.digests.latest_id(batch_id - 1)
         if digest is None or any(first_day < day for day in self.digests.days_of(digest)):
-            return self.prices.read(through=batch_id - 1)
-        newer = self.prices.read(after=digest, through=batch_id - 1)
+            return self.prices.read_batches(range(batch_id))
+        newer = self.prices.read_batches(range(digest + 1, batch_id))
         return self.digests.read_batches([digest]).unionByName(newer)
 
     def _write_digest(self, new: DataFrame, first_day: date, batch_id: int) -> None:

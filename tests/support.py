@@ -70,10 +70,20 @@ def stated_result(data_dir: str, query: str) -> pa.Table:
     return run_sql(data_dir, statement(SQL_FOLDER / f"{query}.sql"))
 
 
+def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+    """The same column names, types and rows."""
+    result = actual.toArrow()
+    assert _typed_columns(result) == _typed_columns(expected)
+    assert_same_rows(result, expected)
+
+
 def assert_as_stated(actual: DataFrame, data_dir: str, query: str) -> None:
-    expected = stated_result(data_dir, query)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
+    assert_same_table(actual, stated_result(data_dir, query))
+
+
+def plan_of(result: DataFrame) -> str:
+    modes = result.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode
+    return result._jdf.queryExecution().explainString(modes.fromString("formatted"))
 
 
 @contextmanager
@@ -91,6 +101,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def _typed_columns(result: pa.Table) -> list[tuple[str, str]]:
+    """Timestamps are instants, so the zone that they are shown in is left out."""
+    return [(field.name, str(field.type).partition("[")[0]) for field in result.schema]
+
+
 def _sort_key(row: tuple) -> list:
     """Exact values decide first, so that the last digits of a float can't change the order."""
     exact = [(v is not None, v) for v in (None if isinstance(v, float) else v for v in row)]

@@ -11,13 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketstar import cli
-from marketstar.jobs import daily, snapshots, warehouse
+from marketstar.jobs import daily, snapshots, upkeep, warehouse
 from marketstar.jobs.database import load_database
 from marketstar.plans import crawl_health, delivery
 from marketstar.plans.reports import Reports
 from marketstar.schema import BRAND, PRODUCT, RECORD_TYPES, SHOP, Star
-from marketstar.sources.database import Database, temporary_database
+from marketstar.sources.database import Database, configured_database, temporary_database
 from marketstar.sources.messages import decode_json
+from marketstar.sources.publishing import PublishError
 from marketstar.sources.responses import FEEDS, Crawl, read_crawl
 from marketstar.sources.snapshots import read_snapshot
 from marketstar.sources.tables import (
@@ -28,11 +29,11 @@ from marketstar.sources.tables import (
     read_table,
     write_star,
 )
-from marketstar.sources.topics import FileTopics, PublishError, TopicLog
+from marketstar.sources.topics import FileTopics, TopicLog
 from marketstar.streaming.loaders import TopicLoader
 from tests import market
 from tests.market import DAY, at
-from tests.support import assert_as_stated, assert_same_rows, rows, stated_result, table
+from tests.support import assert_as_stated, assert_same_rows, rows, settings, stated_result, table
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -134,23 +135,63 @@ def test_publishing_goes_on_from_the_end_of_the_log_and_never_doubles(spark, tmp
 
 
 def test_failed_sends_are_logged_and_the_rest_goes_on(spark, tmp_path, odd_dir):
-    crawl = read_crawl(spark, odd_dir)
-    topics = FileTopics(spark, str(tmp_path), max_message_bytes=400)
-    # A file in the place of the topic's folder makes every write to it fail.
-    blocker = tmp_path / "log" / "Shop"
-    blocker.parent.mkdir()
-    blocker.touch()
+    class Refusing(FileTopics):
+        def send(self, messages, sends):
+            value = F.expr("if(topic = 'Shop', raise_error('made-up outage'), msg_value)")
+            super().send(messages.withColumn("msg_value", value), sends)
+
+    crawl, topics = read_crawl(spark, odd_dir), FileTopics(spark, str(tmp_path))
     with pytest.raises(PublishError, match="Shop"):
-        daily.publish_crawl(crawl, topics, [NEXT_DAY])
+        daily.publish_crawl(crawl, Refusing(spark, str(tmp_path)), [NEXT_DAY])
     failures = topics.receipts().where("msg_offset IS NULL AND error_text IS NOT NULL")
-    assert rows(failures.groupBy("topic").count()) == [("Product", 1), ("Shop", 3)]
+    assert rows(failures.groupBy("topic").count()) == [("Shop", 1)]
 
-    blocker.unlink()
     daily.publish_crawl(crawl, topics, [NEXT_DAY])
     landed = topics.read().where("topic <> 'Date'").groupBy("topic").count()
     run_dates = stated_result(odd_dir, "extract_products")["as_of"].to_pylist()
-    all_but_the_oversized = run_dates.count(NEXT_DAY) - 1
-    assert rows(landed) == [("Brand", 4), ("Product", all_but_the_oversized), ("Shop", 3)]
+    assert rows(landed) == [("Brand", 4), ("Product", run_dates.count(NEXT_DAY)), ("Shop", 3)]
+    assert delivery.offset_gaps(topics.receipts(), topics.read()).isEmpty()
+    outcomes = rows(topics.publisher.outcomes(), "attempt", "topic", "outcome")
+    assert [row for row in outcomes if row[1] in ("Brand", "Shop")] == [
+        (1, "Brand", "sent"),
+        (1, "Shop", "failed"),
+        (2, "Brand", "skipped"),
+        (2, "Shop", "sent"),
+    ]
+
+
+@pytest.mark.parametrize("after_sending", [False, True])
+def test_every_message_has_one_receipt_wherever_a_stop_falls(spark, tmp_path, after_sending):
+    class Stopping(FileTopics):
+        def send(self, messages, sends):
+            if after_sending:
+                super().send(messages, sends)
+            raise KeyboardInterrupt
+
+    crawl, topics = crawl_of(spark, market.worked_crawl()), FileTopics(spark, str(tmp_path))
+    with pytest.raises(KeyboardInterrupt):
+        daily.publish_crawl(crawl, Stopping(spark, str(tmp_path)))
+    daily.publish_crawl(crawl, topics)
+    position = ("topic", "msg_partition", "msg_offset")
+    assert rows(topics.receipts().where("error_text IS NULL"), *position) == rows(
+        topics.read(), *position
+    )
+    assert topics.read().where("topic = 'Date'").count() == 1961
+    outcomes = rows(topics.publisher.outcomes().select("attempt", "outcome").distinct())
+    assert outcomes == (
+        [(1, "sent"), (2, "skipped")] if after_sending else [(1, "failed"), (2, "sent")]
+    )
+
+
+def test_a_rerun_after_a_late_page_equals_a_fresh_run(spark, tmp_path):
+    pages = [market.page(n, [market.item(1, sold=sold)]) for n, sold in ((1, 100), (2, 7))]
+    topics = FileTopics(spark, f"{tmp_path}/topics")
+    for landed in (pages[:1], pages):
+        crawl = crawl_of(
+            spark, {"listing_responses": landed, "detail_responses": [market.detail(1)]}
+        )
+        report = warehouse.crawl_to_brand_report(crawl, empty_star(spark), topics, str(tmp_path))
+    assert rows(report, "brand_name", "total_sold") == [("Acme", 100)]
 
 
 def test_the_chain_can_go_day_by_day_in_any_order_and_be_repeated(spark, tmp_path, odd_dir):
@@ -170,7 +211,9 @@ def test_an_export_replayed_and_loaded_gives_the_warehouse_back(
     ids = [int(row[0]) for row in csv_rows(tmp_path / "csv" / "Product.csv")]
     assert ids == [product_id for (product_id,) in rows(stored.products, "product_id")]
 
-    assert snapshots.replay_snapshot(spark, f"{tmp_path}/csv", topics, str(tmp_path)).isEmpty()
+    assert snapshots.replay_snapshot(
+        spark, f"{tmp_path}/csv", topics, str(tmp_path), at(0)
+    ).isEmpty()
     loader = TopicLoader(spark, f"{tmp_path}/target", empty_star(spark))
     loaded = loader.run(topics, f"{tmp_path}/checkpoint").star()
     for kind in RECORD_TYPES:
@@ -191,6 +234,101 @@ def test_plain_csv_files_are_read_as_lines_and_bad_ones_set_aside(spark, tmp_pat
     assert rows(sent, "msg_partition", "brand_name") == [(0, "Twice"), (1, "Acme ")]
 
 
+def test_the_newest_daily_snapshot_wins_a_merge_with_its_line_breaks(spark, tmp_path):
+    name = 'Two\nlines,\r\n\n"quoted"\n'
+    days = {DAY: 100, NEXT_DAY: 200}
+    tables = {
+        "listing_responses": [
+            market.page(1, [market.item(1, name, p)], day=d) for d, p in days.items()
+        ],
+        "detail_responses": [market.detail(1, day=day) for day in days],
+    }
+    daily.snapshot_crawl(crawl_of(spark, tables), f"{tmp_path}/csv")
+    lines = read_snapshot(spark, f"{tmp_path}/csv")
+    merge = snapshots.merge_snapshot(lines, empty_star(spark), f"{tmp_path}/merged")
+    assert rows(merge.star.products, "product_name", "price") == [(name, 200)]
+    assert rows(merge.rejects.select("reason").distinct()) == [("superseded",)]
+
+
+def test_files_are_imported_by_record_and_header(spark, tmp_path, as_if_large):
+    # Made-up files, some of them corrupted.
+    files = {
+        "reordered": b'\xef\xbb\xbfnote,"brand_name",brandID\r\nx,"a\r\n",1\r\n,"\n",2\r\n\r\n'
+        b',",\n,",3\r\nshort,4\r\n',
+        "cut": b'brandID,brand_name\n5,"cut\n6,5" screen\n7,"b\nc"\nx,y\n8,"end',
+        "wrong": b"brandID,brandID,name\n9,9,z\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    paths = {BRAND: [f"{tmp_path}/{name}" for name in files]}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        imported = snapshots.import_csv(spark, paths, f"{tmp_path}/out")
+    assert rows(imported.star.brands, *BRAND.columns) == [
+        (1, "a\r\n"),
+        (2, "\n"),
+        (3, ",\n,"),
+        (6, '5" screen'),
+        (7, "b\nc"),
+    ]
+    assert rows(imported.refused_files, "missing", "repeated") == [(["brand_name"], ["brandID"])]
+    assert rows(imported.rejects, "line_no", "line_text", "reason") == [
+        (2, '5,"cut', "malformed"),
+        (6, "x,y", "bad_type"),
+        (7, '8,"end', "malformed"),
+        (9, "short,4\r", "malformed"),
+    ]
+
+
+def test_a_snapshot_with_a_wrong_header_is_reported(spark, tmp_path):
+    (tmp_path / "Brand.csv").write_text("brandID,name\n1,Acme\n")
+    with pytest.raises(ValueError, match="brand_name"):
+        read_snapshot(spark, str(tmp_path))
+
+
+def test_dead_letters_in_csv_are_recovered_unless_a_newer_message_exists(spark, tmp_path):
+    def brand(offset, payload):
+        return market.message("Brand", offset, payload, hours=offset)
+
+    payloads = [
+        "1,Early", {"brandID": 1, "brand_name": "Json"}, '2,"a,b"\r', "3,Old", "3,New", "4", None
+    ]
+    log = table(spark, SCHEMAS["topic_messages"], [brand(*entry) for entry in enumerate(payloads)])
+    log.union(log).write.parquet(f"{tmp_path}/log")
+    loader = TopicLoader(spark, f"{tmp_path}/target", empty_star(spark))
+    loader.run(TopicLog(spark, f"{tmp_path}/log"), f"{tmp_path}/checkpoint")
+    for _ in range(2):
+        recovery = upkeep.recover_dead_letters(loader.loaded(), f"{tmp_path}/recovered")
+    assert rows(recovery.star.brands) == [(1, "Json"), (2, "a,b"), (3, "New")]
+    assert rows(recovery.outcomes, "msg_offset", "outcome", "record_id", "label") == [
+        (0, "superseded", 1, "Json"),
+        (2, "applied", 2, "a,b"),
+        (3, "superseded", 3, "New"),
+        (4, "applied", 3, "New"),
+        (5, "still_bad", None, None),
+        (6, "still_bad", None, None),
+    ]
+    assert rows(recovery.still_bad, "msg_value", "reason") == [
+        (None, "no_payload"), (b"4", "bad_json")
+    ]
+
+
+def test_a_product_that_is_sent_again_leaves_the_archive(spark, tmp_path):
+    def retired(*sends):
+        log = [
+            market.message("Product", n, market.product_json(i), 24 * day)
+            for n, (i, day) in enumerate(sends)
+        ]
+        stored = table(spark, PRODUCT.schema, [market.fact(9)])
+        return upkeep.retire_products(
+            table(spark, SCHEMAS["topic_messages"], log), stored, str(tmp_path), 2
+        )
+
+    sends = [(1, 0), (2, 0), (2, 5), (2, 6)]
+    assert rows(retired(*sends).archive, "product_id", "missed_days") == [(1, 2)]
+    current = retired(*sends, (1, 5)).current
+    assert rows(current, "product_id", "status") == [(1, "listed"), (2, "listed"), (9, "unseen")]
+
+
 def test_merging_again_changes_nothing(spark, tmp_path, odd_dir):
     lines = read_table(spark, odd_dir, "snapshot_lines")
     first = snapshots.merge_snapshot(lines, read_star(spark, odd_dir), f"{tmp_path}/first")
@@ -237,6 +375,7 @@ def test_the_database_takes_each_row_once_and_enforces_its_keys(spark, tmp_path,
         assert rows(load.rejects.products, "product_id", "reason") == [
             (24, "unknown_brand"),
             (25, "out_of_range"),
+            (26, "out_of_range"),
             (10**15, "out_of_range"),
         ]
         for refused in (market.fact(1), market.fact(77, brand_id=404), market.fact(77, None)):
@@ -255,7 +394,19 @@ def test_a_database_load_survives_a_task_that_is_repeated_after_its_commit(
 
     with temporary_database(spark) as database:
         load = load_database(read_star(spark, odd_dir), Stuttering(database.url), str(tmp_path))
-        assert load.loaded.products.count() == 7
+        assert load.loaded.products.count() == 6
+
+
+def test_connections_and_the_size_of_a_commit_are_settings(spark):
+    with temporary_database(spark) as empty:
+        given = {"url": empty.url, "connections": "2", "rows_per_commit": "3"}
+        with settings(spark, {f"spark.marketstar.jdbc.{name}": v for name, v in given.items()}):
+            database = configured_database(spark)
+        assert database == Database(empty.url, {}, 2, 3)
+        database.create_tables(spark)
+        brands = table(spark, BRAND.schema, [(n, "a") for n in range(10)]).coalesce(1)
+        database.append(brands, BRAND)
+        assert_same_rows(database.read(spark, BRAND), brands)
 
 
 def test_catalog_tables_show_the_files_as_last_written(spark, tmp_path, odd_dir):

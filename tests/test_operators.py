@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 from itertools import accumulate, groupby
 from pathlib import Path
 from urllib.parse import urlparse
@@ -20,8 +21,10 @@ from marketstar.operators.ordered import (
     with_row_number,
     with_running_sum,
 )
+from marketstar.operators.time_join import join_within
 from marketstar.operators.versions import first_per, latest_per, upsert
 from marketstar.session import in_parallel
+from tests.market import at
 from tests.support import rows, table
 
 
@@ -130,3 +133,22 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="all executors"):
         scratch.shared_folder(spark)
+
+
+@pytest.mark.parametrize("hours_apart", [5, 13])
+def test_a_hot_key_is_joined_by_time_as_by_brute_force(spark, as_if_large, hours_apart):
+    def timed(minutes: list[int]):
+        given = [(n, n % 10 // 9, at(m / 60)) for n, m in enumerate(minutes)]
+        return table(spark, "n INT, product INT, fetched_at TIMESTAMP", given)
+
+    left = [n % 50 for n in range(60)] + [-720]
+    right = [60 * hours_apart + 7 * n for n in range(80)] + [720, 0]
+    pairs = join_within(
+        timed(left), timed(right), ["product"], "fetched_at", timedelta(hours=12), 16
+    )
+    assert rows(pairs.select("left.n", F.col("right.n").alias("m"))) == [
+        (i, j)
+        for i, a in enumerate(left)
+        for j, b in enumerate(right)
+        if i % 10 // 9 == j % 10 // 9 and abs(a - b) <= 720
+    ]

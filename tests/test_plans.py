@@ -10,35 +10,11 @@ from marketstar.sources.messages import valid_records
 from marketstar.sources.responses import listing_items, read_crawl
 from marketstar.sources.tables import read_table
 from tests.market import DAY
+from tests.support import plan_of
 
 QUERIES = all_queries()
 
 
-def plan_of(result) -> str:
-    mode = result.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString(
-        "formatted"
-    )
-    return result._jdf.queryExecution().explainString(mode)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "shop_share",
-        "top_shops_and_others",
-        "product_abc_classes",
-        "forecast_by_shop",
-        "approx_best_sellers",
-        "extract_products",
-        "partition_offset_gaps",
-        "brand_totals_by_load_day",
-    ],
-)
-def test_no_python_and_no_join_without_a_key(spark, small_data_dir, name):
-    plan = plan_of(QUERIES[name](spark, small_data_dir))
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
-
-
 def test_the_brand_report_reads_two_fact_columns(spark, small_data_dir):
     plan = plan_of(QUERIES["sales_by_brand"](spark, small_data_dir))
     assert "ReadSchema: struct<brand_id:bigint,quantity_sold:bigint>" in plan
@@ -61,3 +37,9 @@ def test_a_filter_on_decoded_fields_does_not_parse_again(spark, small_data_dir):
     assert not any(
         "from_json" in line for line in plan.splitlines() if line.startswith("Condition")
     )
+
+
+@pytest.mark.parametrize("name", ["approx_best_sellers", "best_sellers_by_model"])
+def test_open_results_need_no_python_and_no_join_without_a_key(spark, small_data_dir, name):
+    plan = plan_of(QUERIES[name](spark, small_data_dir))
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)

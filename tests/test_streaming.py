@@ -10,18 +10,27 @@ from pyspark.errors import StreamingQueryException
 
 from marketstar.schema import BRAND, PRODUCT, RECORD_TYPES
 from marketstar.sources.database import temporary_database
-from marketstar.sources.messages import POSITION
+from marketstar.sources.messages import POSITION, decode_delimited
 from marketstar.sources.tables import SCHEMAS, empty_star, read_star, stream_table, table_path
 from marketstar.sources.topics import TopicLog
+from marketstar.streaming import logs
 from marketstar.streaming.archives import CsvArchiveStream, DeadLetterStream
 from marketstar.streaming.database import DatabaseLoader
 from marketstar.streaming.drill import recovery_drill
 from marketstar.streaming.enrichment import EnrichmentStream
-from marketstar.streaming.loaders import BrandSalesStream, StarLoader, TopicLoader, read_merged_star
-from marketstar.streaming.logs import KEPT_VERSIONS, VersionLog
+from marketstar.streaming.loaders import BrandSalesStream, Compaction, StarLoader, TopicLoader
+from marketstar.streaming.logs import KEPT_VERSIONS, VersionLog, message_log
 from marketstar.streaming.monitors import PriceDropStream, ThroughputStream
+from marketstar.streaming.warehouse import LoadedWarehouse
 from tests.market import message, product_json
-from tests.support import arrow_table, assert_as_stated, assert_same_rows, rows, stated_result
+from tests.support import (
+    arrow_table,
+    assert_as_stated,
+    assert_same_rows,
+    rows,
+    stated_result,
+    table,
+)
 
 
 class Landing:
@@ -83,7 +92,7 @@ def landing(spark, tmp_path):
 def test_star_loader(spark, landing, data_dir):
     stored = read_star(spark, data_dir)
     loader = landing.replay(
-        data_dir, lambda: StarLoader(spark, landing.target, stored, merge_every=2)
+        data_dir, lambda: StarLoader(spark, landing.target, stored, Compaction(100, 2))
     )
     for kind in RECORD_TYPES:
         assert_as_stated(loader.table(kind), data_dir, f"load_{kind.topic.lower()}_stream")
@@ -110,11 +119,11 @@ def test_a_held_fact_is_released_when_its_dimension_comes(spark, landing):
     loader = run()
     assert rows(loader.released()) == []
     assert rows(loader.facts("held"), "price", "held_for") == [(2, "shop")]
-    assert rows(read_merged_star(spark, landing.target).products) == []
+    assert rows(LoadedWarehouse.open(spark, landing.target).star().products) == []
 
     landing.send(message("Shop", 0, {"Shop_ID": 7, "shopName": "North", "avg_rating_point": 4}))
     assert rows(run().released(), "price") == [(2,)]
-    merged = read_merged_star(spark, landing.target)
+    merged = LoadedWarehouse.open(spark, landing.target).star()
     assert rows(merged.products, "price") == [(2,)]
     assert rows(merged.brands) == [(1, "Acme")]
 
@@ -131,6 +140,10 @@ def test_the_database_ends_with_every_loaded_row_that_it_will_take(spark, landin
             query = f"load_{kind.topic.lower()}_stream"
             assert_as_stated(taken.union(refused), small_data_dir, query)
             assert refused.count() < taken.count() / 10
+        expected = stated_result(
+            small_data_dir, "stream_topics_to_database"
+        ).select(PRODUCT.columns)
+        assert_same_rows(database.read(spark, PRODUCT), expected)
 
 
 def test_the_database_gets_neither_late_nor_unfit_versions(spark, landing):
@@ -152,6 +165,8 @@ def test_the_database_gets_neither_late_nor_unfit_versions(spark, landing):
         late, unfit = product(4, 1, price=40), product(7, 2, price=2**31)
         assert prices_after(late, unfit) == ([(1, 50), (2, 60)], [(2, "out_of_range")])
         assert prices_after(product(8, 2)) == ([(1, 50), (2, None)], [])
+        fit, waiting = product(9, 3, price=90), product(10, 3, price=99, shop_id=7)
+        assert prices_after(fit, waiting) == ([(1, 50), (2, None), (3, 90)], [(3, "unknown_shop")])
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
@@ -240,18 +255,72 @@ def test_the_drill_ends_the_same_wherever_it_stops(spark, tmp_path, odd_dir, sto
     assert_as_stated(job.summary(), odd_dir, "resume_load_after_stop")
 
 
-def test_a_running_loader_shows_batches_before_they_are_merged(spark, landing):
-    landing.send(message("Brand", 0, {"brandID": 1, "brand_name": "First"}))
-    loader = TopicLoader(spark, landing.target, empty_star(spark), [BRAND])
+def test_another_reader_sees_every_batch_of_a_running_loader(spark, landing):
+    def seen_after(*messages: tuple) -> tuple[list, list]:
+        landing.send(*messages)
+        query.processAllAvailable()
+        star = LoadedWarehouse.open(spark, landing.target).star()
+        return rows(star.products, "product_id"), rows(star.brands)
+
+    Path(landing.topics.location).mkdir(parents=True)
+    loader = StarLoader(spark, landing.target, empty_star(spark), Compaction(share=100))
     query = loader.start(landing.topics, landing.checkpoint, every="100 milliseconds")
     try:
-        query.processAllAvailable()
-        landing.send(message("Brand", 1, {"brandID": 1, "brand_name": "Second"}))
-        query.processAllAvailable()
+        products = [message("Product", n, product_json(n, brand_id=n)) for n in (1, 2)]
+        first, second = (message("Brand", n, {"brandID": n, "brand_name": "B"}) for n in (1, 2))
+        assert seen_after(first, *products) == ([(1,)], [(1, "B")])
+        assert seen_after(second) == ([(1,), (2,)], [(1, "B"), (2, "B")])
     finally:
         query.stop()
-    assert loader.versions[BRAND].batch_ids() == []
-    assert rows(loader.table(BRAND)) == [(1, "Second")]
+    assert loader.versions[PRODUCT].batch_ids() == [0]
+
+
+def test_a_table_is_rewritten_once_the_batches_since_outweigh_it():
+    assert not Compaction().is_due(backlog=10, batches=199, table_bytes=1000)
+    assert Compaction().is_due(backlog=500, batches=1, table_bytes=1000)
+    assert Compaction().is_due(backlog=10, batches=200, table_bytes=1000)
+
+
+def test_a_delimited_stream_resumes_after_a_crash(spark, landing):
+    def loader():
+        return TopicLoader(spark, landing.target, empty_star(spark), [BRAND], decode_delimited)
+
+    landing.send(message("Brand", 0, "1,Old"), message("Brand", 1, '2,"a,b"'))
+    loader().run(landing.topics, landing.checkpoint)
+    landing.send(message("Brand", 2, "1,New"), message("Brand", 3, '3,"cut'))
+    failing = loader()
+    failing.quarantine.add = None
+    for crashing in (failing, _crashing(loader())):
+        with pytest.raises(StreamingQueryException):
+            crashing.run(landing.topics, landing.checkpoint)
+    resumed = loader().run(landing.topics, landing.checkpoint)
+    assert rows(resumed.table(BRAND)) == [(1, "New"), (2, "a,b")]
+    assert rows(resumed.quarantine.read(), "msg_offset", "reason") == [(3, "malformed")]
+
+
+def test_a_batch_is_compared_only_with_the_parts_that_can_hold_its_rows(
+    spark, tmp_path, monkeypatch
+):
+    log, read, read_folders = message_log(
+        spark, str(tmp_path), "msg_key BINARY"
+    ), [], logs.read_folders
+
+    def recording(spark, folders, schema):
+        read.extend(folder for folder in folders if "/day=" in folder)
+        return read_folders(spark, folders, schema)
+
+    def add(batch_id: int, *offsets: int) -> list[tuple]:
+        batch = table(
+            spark, SCHEMAS["topic_messages"], [message("Brand", n, None) for n in offsets]
+        )
+        return rows(log.add(batch, batch_id), "msg_offset")
+
+    monkeypatch.setattr(logs, "read_folders", recording)
+    for batch_id in range(4):
+        add(batch_id, 10 * batch_id, 10 * batch_id + 5)
+    assert read == []
+    assert add(4, 10, 12) == [(12,)]
+    assert read == [f"{log.path(1)}/day=2023-05-15"]
 
 
 def test_an_unfinished_batch_is_invisible(spark, landing):
