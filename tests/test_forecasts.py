@@ -25,7 +25,7 @@ def forecasts_of(spark, many, **options) -> list[tuple]:
     return [row[2:] for row in rows(result, "series", "period", *forecasts.BAND)]
 
 
-def brute_force(ys, step=1, z=1.959964):
+def brute_force(ys, step=1, z=1.959964, rounded=False):
     if len(ys) < 4:
         return ys[-1], None, None
     fits = []
@@ -37,7 +37,9 @@ def brute_force(ys, step=1, z=1.959964):
             squares += error**2
         variance, k = squares / (len(ys) - 2), 2 if beta else 1
         criterion = round((len(ys) - 2) * math.log(max(variance, 1e-12)) + 2 * k, 9)
-        fits.append((criterion, k, alpha, beta, level + step * trend, variance))
+        penalized = variance * math.exp(2 * k / (len(ys) - 2))
+        order = (criterion, k, alpha) if rounded else (penalized, k, -alpha)
+        fits.append((*order, alpha, beta, level + step * trend, variance))
     *_, alpha, beta, estimate, variance = min(fits)
     margin = z * math.sqrt(variance * (1 + sum((alpha + j * beta) ** 2 for j in range(1, step))))
     return estimate, estimate - margin, estimate + margin
@@ -59,16 +61,12 @@ def test_the_fold_found_by_hand(spark):
     assert end.level + end.trend == 71.875
 
 
-def test_forecasts_equal_brute_force_three_periods_ahead(spark):
+@pytest.mark.parametrize("rounded", [False, True])
+def test_forecasts_equal_brute_force_three_periods_ahead(spark, rounded):
     many = random_histories(1)
-    expected = [pytest.approx(brute_force(ys, step, 1.281552)) for ys in many for step in (1, 2, 3)]
-    assert forecasts_of(spark, many, horizon=3, confidence=0.8, rounded=True) == expected
-
-
-def test_the_unrounded_rule_finds_an_equally_good_model(spark):
-    many = [ys for ys in random_histories(1) if len(ys) >= 4]
-    margins = [high - estimate for estimate, _, high in forecasts_of(spark, many)]
-    assert margins == pytest.approx([high - mid for mid, _, high in map(brute_force, many)], 1e-5)
+    expected = [brute_force(ys, step, 1.281552, rounded) for ys in many for step in (1, 2, 3)]
+    found = forecasts_of(spark, many, horizon=3, confidence=0.8, rounded=rounded)
+    assert found == list(map(pytest.approx, expected))
 
 
 def test_a_constant_history_gives_its_constant(spark):
