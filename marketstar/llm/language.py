@@ -7,10 +7,11 @@ those two languages, so it spends its weights on what tells close relatives apar
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, combinations
+from itertools import chain, combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -92,30 +93,26 @@ def fit_languages(
     Rows with a null `lang` or without a letter teach nothing. With no other rows the model knows
     no language.
     """
-    letters = _letter_table()
-    sample = _sample(labelled, letters, sample_rows, seed)
-    labels = np.array(sample["lang"].to_pylist(), dtype=object)
-    examples = [
-        (indices.values.to_numpy(), values.values.to_numpy())
-        for indices, values in zip(sample["indices"], sample["values"])
-    ]
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = dict(bounded_rows(usable.groupBy("lang").count(), _MOST_LANGUAGES, "languages"))
     family_of = {code: name for name, codes in families.items() for code in codes}
     relatives: dict[str, list[str]] = {}
-    for language in sorted(set(labels)):
+    for language in sorted(sizes):
         relatives.setdefault(family_of.get(language, f"only {language}"), []).append(language)
 
-    def machines(sides: list[np.ndarray]) -> np.ndarray:
-        fitted = [_fit_machine(examples, signs, seed) for signs in sides]
-        return np.array(fitted, np.float32).reshape(len(sides), 1 << _FEATURE_BITS).T.copy()
+    letters, groups = _letter_table(), list(relatives.values())
+    contests = [(group, list(sizes.keys() - group)) for group in groups]
+    contests += [([a], [b]) for group in groups for a, b in combinations(group, 2)]
+    sample = _sample(usable, sizes, letters, sample_rows, seed)
+    machines = iter(_fit_machines(sample, contests, seed) if contests else ())
 
-    def duels(languages: list[str]) -> np.ndarray:
-        return machines([1 * (labels == a) - (labels == b) for a, b in combinations(languages, 2)])
+    def next_weights(count: int) -> np.ndarray:
+        weights = np.array(list(islice(machines, count)), np.float32)
+        return weights.reshape(count, 1 << _FEATURE_BITS).T.copy()
 
-    return LanguageModel(
-        letters,
-        tuple(Family(tuple(group), duels(group)) for group in relatives.values()),
-        machines([np.where(np.isin(labels, group), 1, -1) for group in relatives.values()]),
-    )
+    of_families = next_weights(len(groups))
+    duels = [Family(tuple(group), next_weights(math.comb(len(group), 2))) for group in groups]
+    return LanguageModel(letters, tuple(duels), of_families)
 
 
 def predicted_language(model: LanguageModel, text: str = "text") -> Column:
@@ -174,11 +171,11 @@ def _features(text: str, letters: np.ndarray) -> Features:
     return indices.astype(np.int32), np.sqrt(present / present.sum()).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, letters: np.ndarray, most: int, seed: int) -> pa.Table:
+def _sample(
+    usable: DataFrame, sizes: Mapping[str, int], letters: np.ndarray, most: int, seed: int
+) -> DataFrame:
     """Features of the drawn texts, and of an excerpt of each so that short texts are learned."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = bounded_rows(usable.groupBy("lang").count(), _MOST_LANGUAGES, "languages")
-    size = F.create_map(*map(F.lit, chain.from_iterable(sizes)))[F.col("lang")] if sizes else 0
+    size = F.create_map(*map(F.lit, chain(*sizes.items())))[F.col("lang")] if sizes else 0
     # About the row's rank in a shuffle of its language.
     rank = (F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5) * size
     drawn = usable.select("lang", rank.alias("rank"), whole_text().alias("text"))
@@ -197,7 +194,24 @@ def _sample(labelled: DataFrame, letters: np.ndarray, most: int, seed: int) -> p
 
     schema = "lang string, rank double, whole boolean, indices array<int>, values array<float>"
     examples = drawn.mapInArrow(featurize, schema)
-    return examples.orderBy("rank", "lang", "whole", "indices").limit(2 * most).toArrow()
+    return examples.orderBy("rank", "lang", "whole", "indices").limit(2 * most)
+
+
+def _fit_machines(sample: DataFrame, contests: list[tuple], seed: int) -> np.ndarray:
+    """A machine for each pair of lists of languages, fitted in the task that holds the sample."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels, examples = [], []
+        for batch in batches:
+            labels += batch["lang"].to_pylist()
+            vectors = (batch[name].to_numpy(zero_copy_only=False) for name in ("indices", "values"))
+            examples += zip(*vectors)
+        for ours, theirs in contests:
+            signs = np.array([(label in ours) - (label in theirs) for label in labels])
+            yield pa.record_batch({"weights": [_fit_machine(examples, signs, seed)]})
+
+    fitted = sample.coalesce(1).mapInArrow(fit, "weights array<float>")
+    return fitted.toArrow()["weights"].to_numpy()
 
 
 def _fit_machine(examples: list[Features], signs: np.ndarray, seed: int) -> np.ndarray:
