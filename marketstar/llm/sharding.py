@@ -132,14 +132,10 @@ def _points(documents: DataFrame, dimensions: Sequence[str | Column], *more: Col
     )
 
 
-def _tie(level: int) -> Column:
+def _tie(level: int | Column) -> Column:
     return F.pmod(F.xxhash64("draw", F.lit(level)), F.lit(_TIES))
 
 
-def _with_split(rows: DataFrame, splits: Sequence[dict]) -> DataFrame:
-    return rows.withColumn("split", literal_array(_SPLIT_FIELDS, splits)[F.col("node")])
-
-
 def _with_node(points: DataFrame, tree: ShardTree) -> DataFrame:
     """Add each point's grid `cells`, and the `node` that it reaches on the tree's last level."""
 
@@ -149,12 +145,18 @@ def _with_node(points: DataFrame, tree: ShardTree) -> DataFrame:
         return F.when(scaled.isNull(), -1).otherwise((inside * _CELLS).cast("int"))
 
     cells = F.array(*(cell(i, *extremes) for i, extremes in enumerate(tree.ranges)))
-    rows = points.withColumns({"cells": cells, "node": F.lit(0)})
-    for level, splits in enumerate(tree.levels):
-        own, median = F.expr("cells[split.dimension]"), F.col("split.cell")
-        right = (own > median) | ((own == median) & (_tie(level) > F.col("split.tie")))
-        rows = _with_split(rows, splits).withColumn("node", 2 * F.col("node") + right.cast("int"))
-    return rows
+    levels = ({"number": number, "splits": splits} for number, splits in enumerate(tree.levels))
+
+    def descend(node: Column, level: Column) -> Column:
+        split = level.splits[node]
+        own = F.col("cells")[split.dimension]
+        right = (own > split.cell) | ((own == split.cell) & (_tie(level.number) > split.tie))
+        return 2 * node + right.cast("int")
+
+    # One fold for all levels: a column per level would be copied into filters once per use.
+    tree_levels = literal_array(f"number: int, splits: array<struct<{_SPLIT_FIELDS}>>", levels)
+    node = F.aggregate(tree_levels, F.lit(0), descend)
+    return points.withColumn("cells", cells).withColumn("node", node)
 
 
 def _split_level(rows: DataFrame, tree: ShardTree) -> tuple[dict, ...]:
@@ -179,15 +181,18 @@ def _split_level(rows: DataFrame, tree: ShardTree) -> tuple[dict, ...]:
     found = {node: median.asDict() for node, median in medians.collect()}
     splits = [found.get(node, _ALL_LEFT) for node in range(len(tree.leaves))]
 
-    tied = _with_split(rows, splits).where("cells[split.dimension] = split.cell")
-    ties = tied.groupBy("node", "split.missing", _tie(len(tree.levels)).alias("tie"))
-    middle = F.sum("bytes").over(Window.partitionBy("node").orderBy("tie")) - F.col("bytes") / 2
+    # Rows outside the median's cell share the null tie, so that no filter repeats their descent.
+    tie = F.when(F.expr("cells[split.dimension] = split.cell"), _tie(len(tree.levels)))
+    tied = rows.withColumn("split", literal_array(_SPLIT_FIELDS, splits)[F.col("node")])
+    ties = tied.groupBy("node", "split.missing", tie.alias("tie"))
+    in_order_of_ties = Window.partitionBy("node").orderBy(F.asc_nulls_last("tie"))
+    middle = F.sum("bytes").over(in_order_of_ties) - F.col("bytes") / 2
     cuts = (
         ties.agg(F.sum("size").alias("bytes"))
         .withColumn("middle", middle)
         .where("middle <= missing")
         .groupBy("node")
-        .agg(F.max("tie"))
+        .agg(F.coalesce(F.max("tie"), F.lit(-1)))
     )
     last_left = dict(cuts.collect())
     return tuple({**split, "tie": last_left.get(node, -1)} for node, split in enumerate(splits))

@@ -65,3 +65,10 @@ def test_odd_rows_are_all_placed(spark):
 def test_no_rows_give_no_rows(spark):
     nothing = documents(spark, [])
     assert shard_manifest(nothing, fit_shards(nothing, ["source"], 100, 2)).collect() == []
+
+
+def test_a_deep_tree_is_planned_and_stays_even(spark):
+    given = documents(spark, [(n, "x" * 9, "en", f"s{n % 7}") for n in range(2560)])
+    tree = fit_shards(given, ["source", "doc_id"], min_shards=256)
+    counts = [count for _, count in rows(with_shard(given, tree).groupBy("shard").count())]
+    assert len(counts) == 256 and max(counts) - min(counts) <= 2
