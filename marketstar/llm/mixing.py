@@ -5,8 +5,8 @@ repeated, and cut into blocks. The mix's blocks are apportioned among the source
 parties, by the highest Sainte-Laguë quotients. Every shard thus has a whole number of blocks from
 each source, in nearly the target proportions, and fills its quota with the source's next blocks.
 
-Only one row per source reaches the driver. The running word count is summed over even slices of
-the seeded order, so a large source is shared by many tasks, and texts are never shuffled.
+Only one row per source is collected. The running word count is summed over even slices of the
+seeded order, so a large source is shared by many tasks, and texts are never shuffled.
 """
 
 from __future__ import annotations
