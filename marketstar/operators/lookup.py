@@ -27,8 +27,8 @@ def lookup(
 
     A dimension under Spark's broadcast threshold is joined as it is. Otherwise every key with
     more rows than fit a piece is cut into pieces, each of which meets its own copy of the dimension
-    row. A piece has `rows_per_piece` rows, or one part in `_MOST_HOT_KEYS` of a table so large that
-    this is more. The cut decides only where rows meet, never which rows match.
+    row. A piece has `rows_per_piece` rows, or one part in `_MOST_HOT_KEYS` of all hot rows if
+    that is more. The cut decides only where rows meet, never which rows match.
 
     Finding the hot keys reads `rows` a second time; with `costly_rows` they are stored first.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
@@ -38,11 +38,11 @@ def lookup(
         return rows.join(dimension, keys, how)
     if costly_rows:
         rows = materialize(rows)
-    hot_keys = _hot_keys(rows, keys, rows_per_piece)
-    if hot_keys.isEmpty():
+    crowded = _crowded_keys(rows, keys, rows_per_piece)
+    if crowded.isEmpty():
         return rows.join(dimension, keys, how)
 
-    hot = F.broadcast(hot_keys)
+    hot = F.broadcast(_with_pieces(crowded, rows_per_piece))
     pieces = F.coalesce("_pieces", F.lit(1))
     # A hash and not a random number: a task that is run again must route its rows as before.
     row_hash = F.xxhash64(*rows.columns)
@@ -57,14 +57,15 @@ def lookup(
     return cut_rows.join(copies, [*keys, "_piece"], how).drop("_piece")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_piece: int) -> DataFrame:
-    """Every key that needs several pieces, with their number.
-
-    Each has over one part in `_MOST_HOT_KEYS` of the sample, so there are fewer than that many.
-    """
+def _crowded_keys(rows: DataFrame, keys: list[str], rows_per_piece: int) -> DataFrame:
+    """The keys that a sample shows to have more than `rows_per_piece` `_rows`."""
     sample = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0)
-    sampled_rows = sample.agg(F.count("*")).scalar()
-    piece = F.greatest(F.lit(_SAMPLED_SHARE * rows_per_piece), sampled_rows / _MOST_HOT_KEYS)
-    counted = sample.groupBy(*keys).agg(F.count("*").alias("_pieces"))
-    needed = counted.withColumn("_pieces", F.ceil(F.col("_pieces") / piece))
-    return materialize(needed.where("_pieces > 1"))
+    counted = sample.groupBy(*keys).agg((F.count("*") / _SAMPLED_SHARE).alias("_rows"))
+    return materialize(counted.where(F.col("_rows") > rows_per_piece))
+
+
+def _with_pieces(crowded: DataFrame, rows_per_piece: int) -> DataFrame:
+    """Each key that needs several `_pieces`. Their size keeps such keys under `_MOST_HOT_KEYS`."""
+    piece = max(rows_per_piece, crowded.agg(F.sum("_rows")).first()[0] / _MOST_HOT_KEYS)
+    needed = crowded.withColumn("_pieces", F.ceil(F.col("_rows") / piece))
+    return needed.where("_pieces > 1").drop("_rows")
