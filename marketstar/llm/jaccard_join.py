@@ -86,8 +86,9 @@ def similar_documents(documents: DataFrame, forest: Forest = Forest()) -> DataFr
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The rows, unchanged, that `similar_documents` keeps; of rows equal in id and text, one."""
     kept = _classes(documents, forest).where("key = root").select("key")
-    rows = keyed_rows(documents).join(materialize(kept), "key", "left_semi")
-    return rows.dropDuplicates(["key"]).select("row.*")
+    # With the stored keys' exact type, the join's partitioning also serves to drop repeats.
+    rows = keyed_rows(documents).withColumn("key", F.col("key").cast(KEY_TYPE))
+    return rows.join(materialize(kept), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
