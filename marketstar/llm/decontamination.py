@@ -7,7 +7,8 @@ alignment, which counts only if its slots are filled consistently: one of the it
 becomes the same value, and different names stay different.
 
 A Bloom filter of bounded size drops nearly all windows before they leave their task. It only saves
-work, as the join decides, so a benchmark may have any size.
+work, as the join decides, so a benchmark may have any size. The items that share a window, as
+those of one template do, are listed in parts of bounded size, which are joined one by one.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ FUNCTION_WORDS = """a after all an and are as at be but by each for from he her
     it of on she so that the then there they this to was we what when where which who why with
     you""".split()
 
+POSTINGS_PER_PART = 256
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _FILTER_WORDS = 1 << 22
 _FILTER_SHIFTS = (40, 46, 52, 58)
@@ -113,23 +115,28 @@ def leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """One row per document `key` and leaked `item_id`, with `matched_words` and `verbatim`."""
     lengths = range(matching.shortest_item, matching.window + 1)
     items = benchmark.select(row_key("item_id").alias("key"), whole_text().alias("text")).distinct()
-    asked = _windows(
-        items, lengths, lambda _, size, tokens: np.minimum(tokens, lengths[-1]) == size
+    asked = materialize(
+        _windows(items, lengths, lambda _, size, tokens: np.minimum(tokens, lengths[-1]) == size)
     )
-    posting = F.struct("key", "tokens", "position", "names", "amounts")
+    count_of_parts = F.ceil(F.count("*") / POSTINGS_PER_PART).alias("parts")
+    known = materialize(asked.groupBy("window").agg(F.first("length").alias("n"), count_of_parts))
+    by_length = dict(known.groupBy("n").count().collect())
+    might_match = _bloom_filter(known, sum(by_length.values()))
+    parts = known.select("window", "parts")
     index = materialize(
-        asked.groupBy("window").agg(
-            F.first("length").alias("item_length"), F.collect_list(posting).alias("items")
-        )
+        lookup(asked, parts, "window", "inner")
+        .groupBy("window", F.expr("pmod(xxhash64(key, position), parts) AS part"))
+        .agg(F.expr("collect_list((key, tokens, position, names, amounts)) AS items"))
     )
-    by_length = dict(index.groupBy("item_length").count().collect())
-    might_match = _bloom_filter(index, sum(by_length.values()))
+
     texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
     seen = _windows(texts, sorted(by_length), lambda hashes, *_: might_match(hashes))
-    hits = lookup(seen, index, "window", "inner", costly_rows=True)
+    seen = lookup(seen, parts, "window", "inner", costly_rows=True)
+    seen = seen.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).drop("parts")
+    hits = lookup(seen, index, ["window", "part"], "inner", costly_rows=True)
     hits = hits.withColumn("item", F.explode("items")).drop("items")
 
-    # A document's hits are bounded by its length, so one shuffle serves all the aggregates.
+    # A document's hits don't grow with the corpus, so one shuffle serves all the aggregates.
     of_item = ["key", F.col("item.key").alias("item_key"), "is_template", "item.tokens"]
     alignments = (
         hits.repartition("key")

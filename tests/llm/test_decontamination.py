@@ -2,7 +2,7 @@
 
 import re
 
-from marketstar.llm import queries
+from marketstar.llm import decontamination, queries
 from marketstar.llm.decontamination import contamination, decontaminate, leaks
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows, table
@@ -47,6 +47,17 @@ def test_other_values_are_caught_if_they_are_consistent(spark, as_if_large):
     assert rows(found) == [(0, 0, True), (1, 0, True), (2, 0, False), (3, 1, True)]
 
 
+def test_items_of_one_template_are_all_found_when_listed_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "POSTINGS_PER_PART", 4)
+    variants = [QUESTION.replace("12", str(distance)) for distance in range(10, 50)]
+    other_values = TEMPLATE.format("Li", 900, "miles", "Omar", 8, "Li", "Li")
+    given = documents(spark, [(1, other_values), (2, prose(2, 50))])
+    assert rows(contamination(given, benchmark(spark, *variants, SHORT))) == [
+        (1, True, len(variants), len(QUESTION.split())),
+        (2, False, 0, 0),
+    ]
+
+
 def test_odd_rows_are_judged_each_by_its_own_text(spark):
     leaked = [(905, QUESTION), (None, QUESTION), (1, prose(1, 200_000) + " " + QUESTION)] * 2
     given, items = documents(spark, odd_rows() + leaked), benchmark(spark, QUESTION)
