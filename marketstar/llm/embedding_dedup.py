@@ -6,18 +6,24 @@ cosine with it exceeds a height. The directions are the words of a random produc
 word per block of coordinates, concatenated. So the few of millions of filters that a vector passes
 can be listed from its products with the short words alone. Vectors that share a filter are
 verified exactly.
+
+The caps are so high that most vectors pass no filter of a given code. Many such codes need fewer
+buckets for one recall than a few generous ones, and far fewer strangers meet in them. They are
+cheap to hold, as they share their words and differ in how they deal the coordinates to the blocks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from marketstar.llm.columns import row_key
 from marketstar.llm.linking import Measure, classes, distinct_items, verified_stars
@@ -25,58 +31,78 @@ from marketstar.scratch import materialize
 
 _BLOCKS = 3
 _WORDS_PER_BLOCK = (256, 64, 16, 4, 2)
-_LEAST_RECALL_PER_CODE = 0.3
-_TRIAL_PAIRS = 2000
+_PASSING_SHARE = 0.1
+_LEAST_RECALL_PER_CODE = 0.03
+_TRIAL_BATCHES = 40
 _VECTORS_AT_ONCE = 512
+# Dealing few coordinates anew mixes them poorly, so short vectors get more rotations.
+_ROTATION_VALUES = 1 << 16
 
 
 @dataclass(frozen=True)
-class ProductCode:
-    """`words[block]` holds that block's short words as columns, rotated into the full space."""
+class ProductCodes:
+    """Codes whose filters join one row of `words[block]` from each block.
+
+    The codes take turns at the `rotations`. Each deals the rotated coordinates to the blocks in
+    its own row of `orders`, and multiplies them by its row of `signs`.
+    """
 
     words: np.ndarray
+    rotations: np.ndarray
+    orders: np.ndarray
+    signs: np.ndarray
     height: float
 
+    def products(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """For each code, the products of short words and vectors, by block, word and vector."""
+        blocks, _, width = self.words.shape
+        rotated = self.rotations @ vectors.T.astype(np.float32)
+        for order, signs, coordinates in zip(self.orders, self.signs, cycle(rotated)):
+            yield self.words @ (coordinates[order] * signs[:, None]).reshape(blocks, width, -1)
+
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a unit vector's row and the number of a filter that it passes.
+        """Every pair of a unit vector's row and the number of a filter that it passes."""
+        listed = (self._decode(*code) for code in enumerate(self.products(vectors)))
+        return tuple(map(np.concatenate, zip(*listed)))
 
-        A partial word is extended only if the best of the remaining blocks can complete it.
-        """
-        products = vectors @ self.words
-        best = products.max(axis=2)
+    def _decode(self, code: int, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A partial word is extended only if the best of the remaining blocks can complete it."""
+        best = products.max(axis=1)
         remaining = best.sum(axis=0) - best.cumsum(axis=0)
-        rows = np.arange(len(vectors))
-        filters, sums = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        rows = np.flatnonzero(best.sum(axis=0) >= self.height)
+        filters, missing = np.full(len(rows), code), np.full(len(rows), self.height, np.float32)
         for block, rest in zip(products, remaining):
-            extended = sums[:, None] + block[rows]
-            partial, word = np.nonzero(extended >= (self.height - rest[rows])[:, None])
-            rows, sums = rows[partial], extended[partial, word]
-            filters = filters[partial] * block.shape[1] + word
+            enough = block[:, rows].T >= (missing - rest[rows])[:, None]
+            partial, word = np.divmod(np.flatnonzero(enough), len(block))
+            rows = rows[partial]
+            missing = missing[partial] - block[word, rows]
+            filters = filters[partial] * len(block) + word
         return rows, filters
 
 
-def product_codes(dimensions: int, threshold: float, recall: float, seed: int) -> list[ProductCode]:
+def product_codes(dimensions: int, threshold: float, recall: float, seed: int) -> ProductCodes:
     """The largest codes that still catch close pairs, and as many as `recall` needs.
 
-    Every code has its own random rotation, so pairs made up at exactly the threshold measure its
-    recall for any data. Where no code is of use, a single filter passes everything.
+    The rotations are random, so pairs made up at exactly the threshold measure a code's recall for
+    any data. A code that gives more buckets than vectors is too dense for its space. Where no code
+    is of use, a single filter passes everything.
     """
     random = np.random.default_rng(seed)
-    if dimensions >= 2 * _BLOCKS:
-        first, aside = random.normal(size=(2, _TRIAL_PAIRS, dimensions))
-        first = _unit(first)
-        aside = _unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
-        second = threshold * first + math.sqrt(1 - threshold**2) * aside
-        for count in _WORDS_PER_BLOCK:
-            words = _random_words(random, dimensions, count)
-            code = ProductCode(words, float(np.median((first @ words).max(axis=2).sum(axis=0))))
-            listed = [set(zip(*code.passed(vectors))) for vectors in (first, second)]
-            caught = len({row for row, _ in listed[0] & listed[1]}) / _TRIAL_PAIRS
-            if caught >= _LEAST_RECALL_PER_CODE:
-                needed = math.ceil(math.log(1 - recall) / math.log(1 - caught))
-                more = (_random_words(random, dimensions, count) for _ in range(needed))
-                return [ProductCode(words, code.height) for words in more]
-    return [ProductCode(np.zeros((1, dimensions, 1), np.float32), -1.0)]
+    width = math.ceil(dimensions / _BLOCKS)
+    for count in _WORDS_PER_BLOCK if dimensions >= 2 * _BLOCKS else ():
+        words = _unit(random.normal(size=(_BLOCKS, count, width))) / math.sqrt(_BLOCKS)
+        trial = _random_codes(random, words, dimensions, 1)
+        points = (_close_pairs(random, dimensions, threshold)[0] for _ in range(_TRIAL_BATCHES))
+        best = [next(trial.products(some)).max(axis=1).sum(axis=0) for some in points]
+        trial = replace(trial, height=float(np.quantile(best, 1 - _PASSING_SHARE)))
+        some = _close_pairs(random, dimensions, threshold)[0]
+        if len(trial.passed(some)[0]) > len(some):
+            continue
+        caught = _least_recall(random, trial, threshold)
+        if caught >= _LEAST_RECALL_PER_CODE:
+            needed = math.ceil(math.log(1 - recall) / math.log(1 - caught))
+            return replace(_random_codes(random, words, dimensions, needed), height=trial.height)
+    return _random_codes(random, np.zeros((_BLOCKS, 1, width)), dimensions, 1)
 
 
 def similar_vectors(
@@ -92,10 +118,12 @@ def similar_vectors(
     non-finite component. Repeated rows link with each other and get equal results. Null ids rank
     last, and different vectors that share an id stay apart. No rows give no rows.
     """
+    # Floats travel as floats, and are widened where they are compared.
+    single = vectors.schema["embedding"].dataType.elementType == FloatType()
     keyed = vectors.select(
         row_key("vec_id", "label", "embedding").alias("key"),
         "label",
-        F.col("embedding").cast("array<double>").alias("payload"),
+        F.col("embedding").cast("array<float>" if single else "array<double>").alias("payload"),
     )
     usable = F.expr(
         """label IS NOT NULL AND exists(payload, x -> x != 0)
@@ -121,36 +149,64 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
 
 
-def _random_words(random: np.random.Generator, dimensions: int, count: int) -> np.ndarray:
-    rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions))).Q
-    blocks = np.array_split(rotation, _BLOCKS, axis=1)
-    words = [axes @ _unit(random.normal(size=(count, axes.shape[1]))).T for axes in blocks]
-    return (np.array(words) / math.sqrt(_BLOCKS)).astype(np.float32)
+def _random_codes(
+    random: np.random.Generator, words: np.ndarray, dimensions: int, count: int
+) -> ProductCodes:
+    """Codes whose every filter passes everything, until they are given a height."""
+    space = _BLOCKS * words.shape[2]
+    turns = min(count, math.ceil(_ROTATION_VALUES / space**2))
+    return ProductCodes(
+        words.astype(np.float32),
+        np.linalg.qr(random.normal(size=(turns, space, dimensions))).Q.astype(np.float32),
+        random.permuted(np.tile(np.arange(space), (count, 1)), axis=1),
+        random.choice(np.float32([-1, 1]), (count, space)),
+        height=-2.0,
+    )
+
+
+def _close_pairs(random: np.random.Generator, dimensions: int, cosine: float) -> tuple:
+    first, aside = _unit(random.normal(size=(2, _VECTORS_AT_ONCE, dimensions)))
+    aside = _unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
+    return first, cosine * first + math.sqrt(1 - cosine**2) * aside
+
+
+def _least_recall(random: np.random.Generator, codes: ProductCodes, cosine: float) -> float:
+    """The share of made-up pairs that meet in a filter, less two standard errors."""
+    caught = 0
+    for _ in range(_TRIAL_BATCHES):
+        pairs = _close_pairs(random, codes.rotations.shape[2], cosine)
+        first, second = (set(zip(*codes.passed(vectors))) for vectors in pairs)
+        caught += len({row for row, _ in first & second})
+    return (caught - 2 * math.sqrt(caught)) / (_TRIAL_BATCHES * _VECTORS_AT_ONCE)
 
 
 def _unit_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_AT_ONCE):
             some = batch.slice(start, _VECTORS_AT_ONCE)
-            yield some, list(map(_unit, some["payload"].to_numpy(zero_copy_only=False)))
+            lengths = some["payload"].value_lengths().to_numpy()
+            values = some["payload"].flatten().to_numpy().astype(np.float64)
+            if (lengths == lengths[0]).all():
+                yield some, list(_unit(values.reshape(len(some), -1)))
+            else:
+                yield some, list(map(_unit, np.split(values, np.cumsum(lengths)[:-1])))
 
 
 def _cosines(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     return np.array(left) @ np.array(right).T
 
 
-def _filters(items: DataFrame, codes: list[ProductCode]) -> DataFrame:
+def _filters(items: DataFrame, codes: ProductCodes) -> DataFrame:
     """A bucket for each filter that an item passes, of its own label and length only."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, vectors in _unit_vectors(batches):
-            padded = np.zeros((len(vectors), codes[0].words.shape[1]), np.float32)
+            padded = np.zeros((len(vectors), codes.rotations.shape[2]), np.float32)
             for row, vector in zip(padded, vectors):
                 row[: len(vector)] = vector
-            owners = batch.select(["node", "group", "size"])
-            for number, code in enumerate(codes):
-                rows, filters = code.passed(padded)
-                yield owners.take(rows).append_column("filter", pa.array(filters << 16 | number))
+            rows, filters = codes.passed(padded)
+            owners = batch.select(["node", "group", "size"]).take(rows)
+            yield owners.append_column("filter", pa.array(filters))
 
     schema = "node bigint, group bigint, size int, filter bigint"
     passed = items.select("node", "group", "size", "payload").mapInArrow(decode, schema)

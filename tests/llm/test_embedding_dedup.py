@@ -1,8 +1,10 @@
 import math
-from itertools import product
+from dataclasses import replace
+from itertools import cycle, product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from marketstar.llm import linking, queries
 from marketstar.llm.embedding_dedup import product_codes, similar_vectors
@@ -22,30 +24,45 @@ def units(random, count, dimensions):
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def close_pairs(count, dimensions, cosine):
+    random = np.random.default_rng(2)
+    first, aside = units(random, count, dimensions), units(random, count, dimensions)
+    aside -= first * (aside * first).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return first, cosine * first + math.sqrt(1 - cosine**2) * aside
+
+
+def sharing(codes, first, second):
+    own, theirs = (set(zip(*codes.passed(side))) for side in (first, second))
+    return len({row for row, _ in own & theirs})
+
+
 def test_decoding_lists_exactly_the_filters_that_a_vector_exceeds():
-    code = product_codes(12, 0.98, 0.9, seed=0)[0]
-    blocks = code.words[:, :, :12]
-    small = type(code)(blocks, 0.55)
-    directions = np.array([sum(words) for words in product(*blocks.transpose(0, 2, 1))])
+    codes = product_codes(12, 0.98, 0.9, seed=0)
+    small = replace(codes, words=codes.words[:, :12], height=0.55)
+    joined = np.array([np.concatenate(words) for words in product(*small.words)])
+    dealings = zip(small.orders, small.signs, cycle(small.rotations))
+    directions = np.vstack([joined * signs @ turn[order] for order, signs, turn in dealings])
     assert np.allclose(np.linalg.norm(directions, axis=1), 1, atol=1e-5)
     points = units(np.random.default_rng(1), 50, 12)
-    exceeded = set(zip(*np.nonzero(points @ directions.T >= small.height)))
-    assert exceeded and set(zip(*small.passed(points))) == exceeded
+    products = points @ directions.T
+    # Filters are decoded in single precision, which may decide either way right on the height.
+    surely, perhaps = (set(zip(*np.nonzero(products >= 0.55 + off))) for off in (1e-6, -1e-6))
+    assert surely and surely <= set(zip(*small.passed(points))) <= perhaps
 
 
 def test_pairs_on_the_threshold_share_a_filter_and_strangers_do_not():
-    random = np.random.default_rng(2)
-    first, aside = units(random, 1000, 64), units(random, 1000, 64)
-    aside -= first * (aside * first).sum(axis=1, keepdims=True)
-    second = 0.98 * first + math.sqrt(1 - 0.98**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    first, second = close_pairs(1000, 64, 0.98)
     codes = product_codes(64, 0.98, 0.999, seed=0)
+    assert sharing(codes, first, second) >= 990
+    assert sharing(codes, first, np.roll(first, 1, axis=0)) <= 5
+    assert len(codes.passed(first)[0]) < 60 * len(first)
 
-    def sharing(others):
-        listed = [[set(zip(*code.passed(side))) for side in (first, others)] for code in codes]
-        return len({row for own, theirs in listed for row, _ in own & theirs})
 
-    assert sharing(second) >= 990
-    assert sharing(np.roll(first, 1, axis=0)) <= 5
+@pytest.mark.parametrize("dimensions, cosine", [(6, 0.98), (7, 0.9), (20, 0.98), (300, 0.95)])
+def test_the_recall_holds_at_any_length_and_threshold(dimensions, cosine):
+    codes = product_codes(dimensions, cosine, 0.99, seed=0)
+    assert sharing(codes, *close_pairs(1000, dimensions, cosine)) >= 985
 
 
 def test_the_sample_links_as_by_brute_force(spark, data_dir):
