@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import struct
 from collections import Counter
 
 import numpy as np
@@ -46,6 +47,26 @@ def lattice_of(words):
         return Lattice(words, pd.Index(PIECES.edges), np.log(PIECES.prior))
 
 
+def model_entry(piece: str, score: float, is_unknown: bool = False) -> bytes:
+    """A short piece as a SentencePiece model file holds it, in protobuf's wire format."""
+    spelled = piece.replace(" ", "\N{LOWER ONE EIGHTH BLOCK}").encode()
+    fields = bytes([0x0A, len(spelled), *spelled])
+    fields += struct.pack("<BfBB", 0x15, score, 0x18, 2 if is_unknown else 1)
+    return bytes([0x0A, len(fields), *fields])
+
+
+def test_a_unigram_model_s_scores_are_taken_as_log_probabilities(tmp_path):
+    # A made-up vocabulary.
+    shares = {" ba": 0.4, "ke": 0.3, "é": 0.2, " ": 0.1}
+    entries = [model_entry(piece, math.log(share)) for piece, share in shares.items()]
+    path = tmp_path / "unigram.model"
+    path.write_bytes(b"".join([model_entry("<unk>", 0, is_unknown=True), *entries]))
+    loaded = Pieces.load(str(path))
+    expected = Pieces.of({piece.encode(): share for piece, share in shares.items()})
+    assert loaded.edges.tolist() == expected.edges.tolist()
+    assert loaded.prior == pytest.approx(expected.prior)
+
+
 def test_the_recursions_sum_over_all_segmentations():
     words = [b"bake", b"b", b"bakebaake", "aéz".encode(), b"\0a"]
     lattice, counts = lattice_of(words), np.arange(1, 6)
