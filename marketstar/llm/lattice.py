@@ -7,7 +7,6 @@ many words at once.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ import pyarrow as pa
 import sentencepiece
 
 from marketstar.llm.batches import running_total, spans
+from marketstar.llm.vocabularies import tokenizer_file
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 _BYTES_AT_ONCE = 1 << 17
@@ -54,8 +54,8 @@ class Pieces:
         A unigram model's scores are log probabilities. A BPE model's are negated merge ranks,
         which Zipf's law turns into probabilities.
         """
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        file = tokenizer_file(path, DEFAULT_VOCABULARY)
+        model = sentencepiece.SentencePieceProcessor(model_file=str(file))
         kinds = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ids = [i for i in range(len(model)) if not any(is_kind(i) for is_kind in kinds)]
         scores = np.array([model.get_score(i) for i in ids])
