@@ -17,10 +17,15 @@ from marketstar.llm import (
     mixing,
     scoring,
     sharding,
+    token_alignment,
+    warc,
+    whitening,
 )
 from marketstar.llm.columns import in_fold
 from marketstar.llm.lattice import Pieces
 from marketstar.llm.license_notices import SHORT_NAMES
+from marketstar.llm.token_groups import TokenizerPair
+from marketstar.scratch import materialize, new_folder
 
 MIX = mixing.Recipe(mixing.repeating(5, 2, 1), budget=1.5, epochs=2)
 SHARDS = 16
@@ -110,3 +115,40 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_manifest(documents, tree).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) grown_shard"
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece model line up on every document."""
+    digest = F.expr("if(n_groups = 0, '', sha2(groups, 256))")
+    index = token_alignment.index_links(read(spark, data_dir), TokenizerPair.load(), digest)
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return index.scores().selectExpr("doc_id", *counts, "groups AS groups_sha256")
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC files, and give each one's record as it is read back from them."""
+    folder = new_folder(spark, "warc")
+    warc.archive_pages(read(spark, data_dir, "pages"), folder)
+    return warc.archived_pages(warc.read_archives(spark, folder)).drop("url", "fault")
+
+
+def whitening_report(embeddings: DataFrame, components: int = 32) -> DataFrame:
+    """A row per usable integer vector and component, with the figures by which to judge the fit."""
+    model = whitening.fit_whitening(embeddings, components)
+    fitted = embeddings.where(whitening.is_usable(model))
+    vectors = materialize(
+        fitted.select(
+            "vec_id",
+            whitening.exact_deviation(fitted).alias("deviation"),
+            whitening.whitened(model).alias("whitened"),
+        )
+    )
+    return vectors.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+    )
