@@ -32,13 +32,31 @@ def upsert(
     """
     if order is None:
         return stored.join(changes.select(key), key, "left_anti").unionByName(changes)
+    kept = unless_beaten(stored, changes, key, order, ">")
+    return kept.unionByName(unless_beaten(changes, stored, key, order, ">="))
 
-    def unless_beaten(rows: DataFrame, rivals: DataFrame, beats: str) -> DataFrame:
-        versions = rivals.select(F.col(key).alias("_key"), F.struct(*order).alias("_version"))
-        beaten = F.expr(f"{key} = _key AND _version {beats} struct({', '.join(order)})")
-        return rows.join(versions, beaten, "left_anti")
 
-    return unless_beaten(stored, changes, ">").unionByName(unless_beaten(changes, stored, ">="))
+def unless_beaten(
+    rows: DataFrame, rivals: DataFrame, key: str, order: Sequence[str], beats: str
+) -> DataFrame:
+    """The rows without a rival of their key whose `order` is `>`, or `>=`, their own."""
+    versions = rivals.select(F.col(key).alias("_key"), F.struct(*order).alias("_version"))
+    beaten = F.expr(f"{key} = _key AND _version {beats} struct({', '.join(order)})")
+    return rows.join(versions, beaten, "left_anti")
+
+
+def merge_later(stored: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """`upsert` in one pass over both sides, and without a shuffle if they are bucketed alike.
+
+    The order of a change must not be null. Stored columns that nobody asks for are not read.
+    """
+    old, new = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("old", "new"))
+    chosen = (
+        F.when(new > old, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        for name in stored.columns
+    )
+    same_key = F.col(f"old.{key}") == F.col(f"new.{key}")
+    return stored.alias("old").join(changes.alias("new"), same_key, "full").select(*chosen)
 
 
 def _pick(
