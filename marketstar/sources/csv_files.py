@@ -1,8 +1,10 @@
 """Reading CSV files of unknown origin by record and by header.
 
-Files are read as lines, so that large ones are split among tasks. Only the few lines with an odd
-number of quotes are then looked at in order, to put the records that hold line breaks together
-again. A quote that is never closed spoils just its own line.
+Files are read as lines, so that large ones are split among tasks. Whether a block of a file begins
+inside quotes depends on all blocks before it. So each block works out where it would end for either
+beginning, and a parallel prefix scan of those steps tells every block how it really begins. Then
+the records that hold line breaks are put together. A quote that is never closed spoils just its
+own line.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketstar.operators.lookup import lookup
-from marketstar.operators.ordered import PLACE, SLICE
+from marketstar.operators.ordered import in_order, with_running_sum
+from marketstar.operators.scan import prefix_scan
 from marketstar.schema import RecordType
 from marketstar.scratch import materialize
 
@@ -42,21 +45,26 @@ class CsvFiles:
 
 def read_records(spark: SparkSession, files: Mapping[RecordType, Sequence[str]]) -> CsvFiles:
     """Read files and folders of each record type. Columns of other names are ignored."""
-
-    def lines_of(kind: RecordType) -> DataFrame:
-        lines = spark.read.text(list(files[kind]), lineSep="\n", recursiveFileLookup=True)
-        return lines.select(F.lit(kind.topic).alias("topic"), "value", "_metadata")
-
-    lines = numbered_in_file_order(reduce(DataFrame.union, map(lines_of, files)), "line_id")
-    records = _with_broken_records_joined(lines.withColumnRenamed("value", "line_text"))
+    scans = {
+        kind: spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+        for kind, paths in files.items()
+    }
+    named = (
+        scan.select(F.lit(kind.topic).alias("topic"), "value", "_metadata")
+        for kind, scan in scans.items()
+    )
+    lines, last_block = _numbered_by_block(reduce(DataFrame.union, named), "line_id")
+    records = _with_broken_records_joined(lines.withColumnRenamed("value", "line_text"), last_block)
     content = without_carriage_return(F.col("line_text"))
 
     wanted = F.coalesce(
         *(F.when(F.col("topic") == k.topic, F.lit([f.wire for f in k.fields])) for k in files)
     )
     names = F.transform(_fields(content), lambda name: F.regexp_replace(name, '^"|"$', ""))
+    # A file without a byte has no first line, and so lacks every field.
+    listed = reduce(DataFrame.union, (_listed(scan, kind) for kind, scan in scans.items()))
     headers = materialize(
-        records.where("line_no = 1")
+        listed.join(records.where("line_no = 1"), ["topic", "path"], "full")
         .select(
             "topic", "path", wanted.alias("wanted"), F.coalesce(names, F.array()).alias("names")
         )
@@ -86,22 +94,9 @@ def read_records(spark: SparkSession, files: Mapping[RecordType, Sequence[str]])
 def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Add each scanned row's `path`, its `line_no` there, and as `name` its number in all files.
 
-    Nothing is sorted. Only one row per block of a file is summed up in a single task.
+    The rows are not sorted. Only one count per block of a file is summed up, by a prefix scan.
     """
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    placed = scan.withColumns({SLICE: block, PLACE: F.monotonically_increasing_id()})
-    placed = materialize(placed.drop("_metadata"))
-    blocks = placed.groupBy(SLICE).agg(F.min(PLACE).alias("first"), F.count("*").alias("size"))
-
-    def shift(*within: str) -> Column:
-        so_far = F.sum("size").over(Window.partitionBy(*within).orderBy(SLICE))
-        return so_far - F.col("size") + 1 - F.col("first")
-
-    shifts = blocks.withColumn("path", F.col(SLICE).file_path)
-    shifts = shifts.select(SLICE, "path", shift().alias(name), shift("path").alias("line_no"))
-    numbered = lookup(placed, materialize(shifts), SLICE, "inner")
-    numbers = {column: F.col(column) + F.col(PLACE) for column in (name, "line_no")}
-    return numbered.withColumns(numbers).drop(SLICE, PLACE)
+    return _numbered_by_block(scan, name)[0].drop("block")
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -114,27 +109,62 @@ def _fields(record: Column) -> Column:
     return F.when(record.rlike(rf"^{FIELD}(?:,{FIELD})*+\z"), written)
 
 
-def _with_broken_records_joined(lines: DataFrame) -> DataFrame:
-    """A record runs from a line that ends inside quotes to the next odd one, if it closes them."""
-    text, in_file = F.col("line_text"), Window.partitionBy("path").orderBy("line_id")
-    odd = lines.where((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1)
-    steps = odd.select(
+def _address(path: str) -> Column:
+    """Spark writes an address without a host now with one slash, now with three."""
+    return F.regexp_replace(path, "^([^:/]+):///", "$1:/").alias("path")
+
+
+def _listed(scan: DataFrame, kind: RecordType) -> DataFrame:
+    paths = F.explode(F.split(F.lit("\n".join(scan.inputFiles())), "\n")).alias("listed")
+    listing = scan.sparkSession.range(0, 1, 1, 1).select(paths).where("listed <> ''")
+    return listing.select(F.lit(kind.topic).alias("topic"), _address("listed")).distinct()
+
+
+def _numbered_by_block(scan: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """`numbered_in_file_order` with each row's `block` of its file; and the highest of those."""
+    placed = materialize(
+        scan.withColumns(
+            {
+                "path": _address("_metadata.file_path"),
+                "_start": F.col("_metadata.file_block_start"),
+                "_length": F.col("_metadata.file_block_length"),
+                "_size": F.col("_metadata.file_size"),
+                "_row": F.monotonically_increasing_id(),
+            }
+        ).drop("_metadata")
+    )
+    counted = placed.groupBy("path", "_start", "_length", "_size")
+    blocks = materialize(counted.agg(F.min("_row").alias("first"), F.count("*").alias("value")))
+    shortest_step = F.expr("coalesce(min(_length) FILTER (WHERE _start + _length < _size), 1)")
+    step, last_start = blocks.agg(shortest_step, F.coalesce(F.max("_start"), F.lit(0))).first()
+    blocks = blocks.withColumn("block", F.expr(f"_start DIV {step}"))
+    last_block = last_start // step
+
+    in_file = prefix_scan(blocks, "path", "block", lambda a, b: a + b, F.expr("0L"), last_block)
+    sizes = in_order(blocks.groupBy("path").agg(F.sum("value").alias("lines")), "path")
+    shifts = in_file.join(with_running_sum(sizes, "lines", "through"), "path").selectExpr(
         "path",
-        "line_id",
-        text.rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
-        text.rlike(_CLOSES_QUOTES).alias("closes"),
-    ).withColumns(
-        {
-            "last": F.lead("line_id").over(in_file),
-            "opens": F.col("opens") & F.lead("closes").over(in_file),
-        }
+        "_start",
+        "block",
+        "before + 1 - first AS line_no",
+        f"before + 1 - first + through - lines AS {name}",
     )
-    # A closing line can look like an opening one, so in a run of those only every other opens.
-    run = F.count_if(~F.col("opens")).over(in_file)
-    nth = F.row_number().over(Window.partitionBy("path", "run").orderBy("line_id"))
-    starts = steps.withColumn("run", run).where("opens").withColumn("nth", nth).where("nth % 2 = 1")
+    numbered = lookup(placed, materialize(shifts), ["path", "_start"], "inner")
+    numbers = {column: F.col(column) + F.col("_row") for column in (name, "line_no")}
+    return numbered.withColumns(numbers).drop("_start", "_length", "_size", "_row"), last_block
+
+
+def _with_broken_records_joined(lines: DataFrame, last_block: int) -> DataFrame:
+    """A record runs from a line that ends inside quotes to the next odd one, if it closes them."""
+    odd = materialize(_odd_lines(lines))
+    blocks = odd.groupBy("path", "block").agg(F.max_by("through", "line_id").alias("value"))
+    beginnings = prefix_scan(blocks, "path", "block", _then, _no_step(), last_block)
+    so_far = _then(F.col("before"), F.col("before_in_block"))
+    closing = lookup(odd.where("closes"), materialize(beginnings.drop("value")), ["path", "block"])
     parts = materialize(
-        starts.selectExpr("line_id AS start", "explode(sequence(line_id, last)) AS line_id")
+        closing.where(so_far.if_outside)
+        .withColumn("start", so_far.last_line)
+        .selectExpr("start", "explode(sequence(start, line_id)) AS line_id")
     )
     ordered = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
     joined = (
@@ -145,4 +175,45 @@ def _with_broken_records_joined(lines: DataFrame) -> DataFrame:
             F.array_join(ordered.line_text, "\n").alias("line_text"),
         )
     )
-    return lines.join(parts, "line_id", "left_anti").unionByName(joined)
+    return lines.drop("block").join(parts, "line_id", "left_anti").unionByName(joined)
+
+
+def _odd_lines(lines: DataFrame) -> DataFrame:
+    """The lines with an odd number of quotes, with their block's step before and `through` each.
+
+    A line that could both open and close a field flips the state. Any other one settles it,
+    whatever came before: inside if it opens a field, otherwise outside.
+    """
+    text, in_block = F.col("line_text"), Window.partitionBy("path", "block").orderBy("line_id")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    opens, closes, flipped = F.col("opens"), F.col("closes"), F.col("flipped")
+    settled = F.last(F.when(~(opens & closes), opens != flipped), ignorenulls=True).over(in_block)
+    ends = (F.coalesce("settled", F.lit(inside)) != flipped for inside in (False, True))
+    return (
+        lines.where(quotes % 2 == 1)
+        .withColumn("opens", text.rlike(_ENDS_INSIDE_QUOTES))
+        .withColumn("closes", text.rlike(_CLOSES_QUOTES))
+        .withColumn("flipped", F.count_if(opens & closes).over(in_block) % 2 == 1)
+        .withColumn("settled", settled)
+        .withColumn("through", _step(*ends, F.col("line_id")))
+        .withColumn("before_in_block", F.coalesce(F.lag("through").over(in_block), _no_step()))
+        .select("path", "block", "line_id", "closes", "before_in_block", "through")
+    )
+
+
+def _step(if_outside: Column, if_inside: Column, last_line: Column) -> Column:
+    """Whether some lines end inside quotes, for either beginning; and the last odd one of them."""
+    parts = {"if_outside": if_outside, "if_inside": if_inside, "last_line": last_line}
+    return F.struct(*(value.alias(name) for name, value in parts.items()))
+
+
+def _no_step() -> Column:
+    return _step(F.lit(False), F.lit(True), F.lit(None).cast("long"))
+
+
+def _then(first: Column, second: Column) -> Column:
+    ends = (
+        F.when(inside, second.if_inside).otherwise(second.if_outside)
+        for inside in (first.if_outside, first.if_inside)
+    )
+    return _step(*ends, F.coalesce(second.last_line, first.last_line))
