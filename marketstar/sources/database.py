@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import batched, pairwise
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.schema import DIMENSIONS, PRODUCT, Field, RecordType, Star
 from marketstar.scratch import materialize
 from marketstar.session import SPARK_ERRORS, runs_in_one_process
-from marketstar.sources.files import empty_table
 
 SETTINGS_PREFIX = "spark.marketstar.jdbc."
 
 _APPEND_ATTEMPTS = 3
+_ROWS_WORTH_A_CONNECTION = 1000
+_FIRST_ROW = "FETCH FIRST 1 ROWS ONLY"
 # By default Derby leaves a log file in the working folder, and caches only 1,000 pages.
 _TEMPORARY_DERBY_PROPERTIES = {
     "derby.stream.error.method": "java.io.Writer.nullWriter",
@@ -85,20 +89,18 @@ class Database:
             yield connection
 
     def read(self, spark: SparkSession, kind: RecordType) -> DataFrame:
-        """A table under its warehouse types, read in parallel by ranges of its key."""
-        ends = f"SELECT MIN({kind.key}) AS low, MAX({kind.key}) AS high FROM {kind.table}"
-        low, high = self._reader(spark).option("query", ends).load().first()
-        if low is None:
-            return empty_table(spark, kind.schema)
-        reader = self._reader(spark).options(
-            dbtable=kind.table,
-            partitionColumn=kind.key,
-            lowerBound=int(low),
-            upperBound=int(high),
-            numPartitions=self.connections,
-        )
-        casts = (f"CAST({column.name} AS {column.type}) AS {column.name}" for column in kind.fields)
-        return reader.load().selectExpr(*casts)
+        """A table under its warehouse types, read in parallel and as committed at that time.
+
+        Each connection gets equally many rows, however the ids cluster.
+        """
+        bounds = [None, *self._key_quantiles(spark, kind), None]
+        ranges = [_key_range_sql(kind.key, low, high) for low, high in pairwise(bounds)]
+        options = {"fetchsize": "10000", **self.properties}
+        rows = spark.read.jdbc(self.url, kind.table, predicates=ranges, properties=options)
+        return rows.selectExpr(*(f"CAST({c.name} AS {c.type}) AS {c.name}" for c in kind.fields))
+
+    def is_empty(self, spark: SparkSession, kind: RecordType) -> bool:
+        return self._number(spark, f"SELECT 1 FROM {kind.table} {_FIRST_ROW}") is None
 
     def read_star(self, spark: SparkSession) -> Star:
         return Star.build(lambda kind: self.read(spark, kind))
@@ -109,7 +111,7 @@ class Database:
         They should come from a stored table: they are counted first, and the limit on connections
         also limits the tasks that compute them.
         """
-        for chunk in self._chunks(rows):
+        for chunk in self._chunks(rows, kind):
             for part in self._derby_parts(chunk, kind) if self.is_derby else [chunk]:
                 writer = part.write.format("jdbc").options(url=self.url, **self.properties)
                 writer.options(dbtable=kind.table, numPartitions=self.connections, batchsize=10_000)
@@ -122,9 +124,9 @@ class Database:
         breaks the primary key and fails the write. A new attempt leaves out what has arrived.
         """
         for attempt in range(1, _APPEND_ATTEMPTS + 1):
-            stored = self.read(rows.sparkSession, kind).select(kind.key)
             missing = rows
-            if not stored.isEmpty():
+            if not self.is_empty(rows.sparkSession, kind):
+                stored = self.read(rows.sparkSession, kind).select(kind.key)
                 # Stored first, so that no task reads the table while another one writes to it.
                 missing = materialize(rows.join(stored, kind.key, "left_anti"))
             try:
@@ -138,34 +140,47 @@ class Database:
     def upsert(self, rows: DataFrame, kind: RecordType) -> None:
         """Insert rows, or replace the stored ones with their key; each key must come once.
 
-        Spark's writer can only insert, so the tasks fill a staging table, and a single `MERGE`
-        then shows all of the rows to readers at once. The staging table stays and is only emptied.
+        Spark's writer can only insert, so the tasks fill a staging table, and a `MERGE` then shows
+        its rows to readers at once. More rows than one turn of commits holds go in ranges of keys,
+        each with a `MERGE` of its own. The staging table stays and is only emptied.
         """
         spark, staging = rows.sparkSession, _staging(kind)
-        if rows.isEmpty():
-            return
-        self._execute(spark, f"DELETE FROM {staging.table}")
-        if self.read(spark, kind).isEmpty():
-            self.append_missing(rows, kind)
-        else:
-            self.append_missing(rows, staging)
-            self._execute(spark, _merge_sql(kind, staging.table))
-
-    def _chunks(self, rows: DataFrame) -> Iterator[DataFrame]:
-        if rows.count() <= self.connections * self.rows_per_commit:
+        for chunk in self._chunks(rows, kind):
+            if self.is_empty(spark, kind):
+                self.append_missing(chunk, kind)
+            else:
+                self._execute(spark, f"DELETE FROM {staging.table}")
+                self.append_missing(chunk, staging)
+                self._execute(spark, _merge_sql(kind, staging.table))
+
+    def _chunks(self, rows: DataFrame, kind: RecordType) -> Iterator[DataFrame]:
+        count = rows.count()
+        if count > self.connections * self.rows_per_commit:
+            files = sorted(materialize(rows.orderBy(kind.key), self.rows_per_commit).inputFiles())
+            for some in batched(files, self.connections):
+                yield rows.sparkSession.read.parquet(*map(unquote, some))
+        elif count:
             yield rows
-            return
-        files = materialize(rows, self.rows_per_commit).inputFiles()
-        for start in range(0, len(files), self.connections):
-            yield rows.sparkSession.read.parquet(*files[start : start + self.connections])
+
+    def _key_quantiles(self, spark: SparkSession, kind: RecordType) -> list[int]:
+        """Each step walks on along the primary key's index, so together they read it once."""
+        count = self._number(spark, f"SELECT COUNT(*) FROM {kind.table}")
+        step, bounds = max(math.ceil(count / self.connections), _ROWS_WORTH_A_CONNECTION), [None]
+        for _ in range(step, count, step):
+            rest = f"FROM {kind.table} WHERE {_key_range_sql(kind.key, bounds[-1], None)}"
+            skip = f"ORDER BY {kind.key} OFFSET {step} ROWS {_FIRST_ROW}"
+            bounds.append(self._number(spark, f"SELECT {kind.key} {rest} {skip}"))
+        return sorted(set(bounds) - {None})
+
+    def _number(self, spark: SparkSession, sql: str) -> int | None:
+        with self.connect(spark) as connection, closing(connection.createStatement()) as statement:
+            result = statement.executeQuery(sql)
+            return result.getLong(1) if result.next() else None
 
     def _execute(self, spark: SparkSession, sql: str) -> None:
         with self.connect(spark) as connection, closing(connection.createStatement()) as statement:
             statement.executeUpdate(sql)
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
-
     def _column_type(self, column: Field) -> str:
         if not column.is_text:
             return column.database_type
@@ -224,6 +239,11 @@ def _staging(kind: RecordType) -> RecordType:
     return replace(kind, table=f"{kind.table}_staging")
 
 
+def _key_range_sql(key: str, low: int | None, high: int | None) -> str:
+    limits = [f"{key} {test} {end}" for test, end in ((">=", low), ("<", high)) if end is not None]
+    return " AND ".join(limits) or "1 = 1"
+
+
 def _merge_sql(kind: RecordType, staging: str) -> str:
     changes = ", ".join(f"{name} = sent.{name}" for name in kind.columns[1:])
     values = ", ".join(f"sent.{name}" for name in kind.columns)
