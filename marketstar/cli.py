@@ -5,27 +5,31 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from marketstar.jobs import daily, database, snapshots, upkeep, warehouse
+from marketstar.jobs import daily, database, reconcile, snapshots, upkeep, warehouse
 from marketstar.queries.catalog import all_queries
 from marketstar.schema import RECORD_TYPES, Star
 from marketstar.session import build_session
 from marketstar.sources.database import configured_database
+from marketstar.sources.files import exists
+from marketstar.sources.kafka import KafkaTopics
 from marketstar.sources.messages import decode_delimited, decode_json
 from marketstar.sources.responses import DETAILS, LISTINGS, read_crawl
 from marketstar.sources.snapshots import read_snapshot
-from marketstar.sources.tables import create_catalog_tables, empty_star, read_star, stream_table
-from marketstar.sources.topics import FileTopics, KafkaTopics, TopicLog
+from marketstar.sources.tables import create_catalog_tables, empty_star, stream_table
+from marketstar.sources.topics import DailyTopicLog, FileTopics, TopicLog
 from marketstar.streaming.archives import CsvArchiveStream, DeadLetterStream, RecordLogStream
+from marketstar.streaming.brand_sales import BrandSalesStream
 from marketstar.streaming.database import DatabaseLoader
 from marketstar.streaming.enrichment import EnrichmentStream
 from marketstar.streaming.job import StreamJob
-from marketstar.streaming.loaders import BrandSalesStream, StarLoader, TopicLoader
+from marketstar.streaming.loaders import StarLoader, TopicLoader
 from marketstar.streaming.monitors import PriceDropStream, ThroughputStream
-from marketstar.streaming.warehouse import LoadedWarehouse
+from marketstar.streaming.retention import Retention
+from marketstar.streaming.warehouse import LoadedWarehouse, expired_folders, open_star
 
 _KAFKA = "kafka://"
 _KINDS = {kind.topic: kind for kind in RECORD_TYPES}
@@ -44,7 +48,7 @@ _OPTIONS = {
     "out": {"required": True, "help": "folder to write below"},
     "topics": {"required": True, "help": "folder of file-backed topics, or kafka://host:port"},
     "publish_to": {"help": "folder of file-backed topics, or kafka://host:port"},
-    "source": {"required": True, "help": "as --topics, or a message log ending in .parquet"},
+    "source": {"required": True, "help": "as --topics, or a log: <name>.parquet or day= folders"},
     "snapshot": {"required": True, "help": "folder with the four CSV files, or a table of lines"},
     "star": {"required": True, "help": "folder with the four tables, or the --out of a loader"},
     "stored": {"help": "the warehouse to start from, as --star; by default an empty one"},
@@ -56,6 +60,8 @@ _OPTIONS = {
     "files": {"required": True, "nargs": "+", "metavar": "TOPIC=PATH", "help": "CSV files"},
     "loaded": {"required": True, "help": "the --out of a loader"},
     "after_days": {"type": int, "default": 3, "help": "load days that a product may miss"},
+    "keep_hours": {"type": float, "default": 12, "help": "how long a superseded version stays"},
+    "in_line_order": {"action": "store_true", "help": "so an id's last line wins, not its first"},
     "topic": {"choices": _KINDS, "nargs": "+", "default": list(_KINDS)},
     "payloads": {"choices": _DECODERS, "default": "json"},
     "job": {"choices": _WATCHERS, "required": True},
@@ -70,6 +76,11 @@ def publish(spark: SparkSession, data, topics, journal, run_date) -> None:
     daily.publish_crawl(read_crawl(spark, data), _topics(spark, topics, journal), run_date)
 
 
+def correct(spark: SparkSession, data, topics, journal, out, run_date) -> None:
+    """Send what late responses have changed in published run dates; write the withdrawn ids."""
+    daily.correct_crawl(read_crawl(spark, data), _topics(spark, topics, journal), out, run_date)
+
+
 def snapshot(spark: SparkSession, data, out, publish_to, journal, run_date) -> None:
     """Extract run dates to sorted CSV files, and optionally publish them too."""
     topics = _topics(spark, publish_to, journal) if publish_to else None
@@ -87,9 +98,10 @@ def chain(spark: SparkSession, data, stored, topics, journal, out, run_date) ->
     warehouse.crawl_to_brand_report(crawl, start, _topics(spark, topics, journal), out, run_date)
 
 
-def replay(spark: SparkSession, snapshot, topics, journal, out, sent_at) -> None:
-    """Publish the lines of a CSV snapshot."""
-    snapshots.replay_snapshot(spark, snapshot, _topics(spark, topics, journal), out, sent_at)
+def replay(spark: SparkSession, snapshot, topics, journal, out, sent_at, in_line_order) -> None:
+    """Publish the lines of a CSV snapshot, with a receipt for each."""
+    target = _topics(spark, topics, journal)
+    snapshots.replay_snapshot(spark, snapshot, target, out, sent_at, in_line_order)
 
 
 def merge(spark: SparkSession, snapshot, stored, out) -> None:
@@ -121,7 +133,7 @@ def retire(spark: SparkSession, source, stored, out, after_days) -> None:
 
 def export(spark: SparkSession, star, out) -> None:
     """Export the warehouse as CSV files ordered by id."""
-    snapshots.export_star(_star(spark, star), out)
+    snapshots.export_star(open_star(spark, star), out)
 
 
 def create_tables(spark: SparkSession, data, namespace) -> None:
@@ -131,12 +143,27 @@ def create_tables(spark: SparkSession, data, namespace) -> None:
 
 def load_database(spark: SparkSession, star, out) -> None:
     """Load the warehouse into the database that --conf spark.marketstar.jdbc.url=... names."""
-    database.load_database(_star(spark, star), configured_database(spark), out)
+    database.load_database(open_star(spark, star), configured_database(spark), out)
 
 
 def refresh_reports(spark: SparkSession, star, out) -> None:
     """Write the five saved reports."""
-    warehouse.refresh_reports(_star(spark, star), out)
+    warehouse.refresh_reports(open_star(spark, star), out)
+
+
+def database_reports(spark: SparkSession, out) -> None:
+    """Write the five saved reports from the database that --conf names."""
+    warehouse.refresh_reports_from(spark, configured_database(spark), out)
+
+
+def reconcile_database(spark: SparkSession, star, out) -> None:
+    """Compare the warehouse with the database that --conf names."""
+    reconcile.reconcile(spark, star, configured_database(spark), out).summary.show()
+
+
+def expired(spark: SparkSession, loaded, keep_hours) -> None:
+    """List the versions that earlier runs of a loader left and that no reader needs any more."""
+    print(*expired_folders(spark, loaded, _retention(keep_hours)), sep="\n")
 
 
 def compact(spark: SparkSession, source, out) -> None:
@@ -144,16 +171,18 @@ def compact(spark: SparkSession, source, out) -> None:
     warehouse.compact_log(_topics(spark, source).read(), out)
 
 
-def load(spark: SparkSession, source, topic, payloads, stored, out, checkpoint, every) -> None:
+def load(
+    spark: SparkSession, source, topic, payloads, stored, out, checkpoint, every, keep_hours
+) -> None:
     """Stream topics into warehouse tables, each on its own."""
-    kinds = [_KINDS[name] for name in topic]
-    job = TopicLoader(spark, out, _stored(spark, stored), kinds, _DECODERS[payloads])
+    start, kinds, decode = _stored(spark, stored), [_KINDS[t] for t in topic], _DECODERS[payloads]
+    job = TopicLoader(spark, out, start, kinds, decode, retention=_retention(keep_hours))
     _stream(job, _topics(spark, source), checkpoint, every)
 
 
-def load_star(spark: SparkSession, source, stored, out, checkpoint, every) -> None:
+def load_star(spark: SparkSession, source, stored, out, checkpoint, every, keep_hours) -> None:
     """Stream all topics into a star, holding facts back until their dimensions have come."""
-    job = StarLoader(spark, out, _stored(spark, stored))
+    job = StarLoader(spark, out, _stored(spark, stored), retention=_retention(keep_hours))
     _stream(job, _topics(spark, source), checkpoint, every)
 
 
@@ -194,6 +223,7 @@ def query(spark: SparkSession, name, data, save_to) -> None:
 
 COMMANDS: Sequence[Callable[..., None]] = (
     publish,
+    correct,
     snapshot,
     build_stars,
     chain,
@@ -206,6 +236,9 @@ COMMANDS: Sequence[Callable[..., None]] = (
     create_tables,
     load_database,
     refresh_reports,
+    database_reports,
+    reconcile_database,
+    expired,
     compact,
     load,
     load_star,
@@ -249,20 +282,21 @@ def _topics(
         return KafkaTopics(spark, location.removeprefix(_KAFKA), journal)
     if location.endswith(".parquet"):
         return TopicLog(spark, location)
+    if exists(spark, f"{location}/day=*"):
+        return DailyTopicLog(spark, location)
     return FileTopics(spark, location)
 
 
-def _star(spark: SparkSession, folder: str) -> Star:
-    loaded = LoadedWarehouse.open(spark, folder)
-    return loaded.star() if loaded else read_star(spark, folder)
+def _retention(hours: float) -> Retention:
+    return Retention(timedelta(hours=hours))
 
 
 def _stored(spark: SparkSession, folder: str | None) -> Star:
-    return _star(spark, folder) if folder else empty_star(spark)
+    return open_star(spark, folder) if folder else empty_star(spark)
 
 
 def _stream(job: StreamJob, source, checkpoint: str, every: str | None) -> None:
     if every:
-        job.start(source, checkpoint, every).awaitTermination()
+        job.follow(source, checkpoint, every)
     else:
         job.run(source, checkpoint)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.functions.days import utc_midnight
+from marketstar.operators.versions import latest_per
 from marketstar.plans.calendar import calendars
 from marketstar.plans.extract import Extract, accepted, judge, rejected
 from marketstar.schema import PRODUCT, RECORD_TYPES, RecordType, Star
@@ -21,6 +22,7 @@ from marketstar.scratch import materialize, scratch_scope
 from marketstar.session import run_together
 from marketstar.sources.dated import read_run_dates, replace_run_dates
 from marketstar.sources.files import distinct_days, empty_table, matching
+from marketstar.sources.journal import Send
 from marketstar.sources.messages import encode
 from marketstar.sources.responses import ITEM_ORDER, Crawl
 from marketstar.sources.snapshots import csv_writer, read_csv
@@ -32,12 +34,45 @@ RunDates = Sequence[date] | None
 def publish_crawl(crawl: Crawl, topics: TopicSink, run_dates: RunDates = None) -> None:
     """Publish each run date's Product, Brand, Shop and Date records, unvalidated.
 
-    A message's time is the UTC midnight of its run date.
+    A message's time is the UTC midnight of its run date. A rerun sends only the ids that differ.
     """
     with scratch_scope(crawl.listings.sparkSession):
         _publish(Extract.of(crawl.on(run_dates)).records(), topics)
 
 
+@dataclass(frozen=True)
+class Correction:
+    """A correction's attempts and the `changes` that it found; and all ids `withdrawn` so far."""
+
+    sends: Sequence[Send]
+    changes: DataFrame
+    withdrawn: DataFrame
+
+
+def correct_crawl(
+    crawl: Crawl, topics: TopicSink, folder: str, run_dates: RunDates = None
+) -> Correction:
+    """Publish run dates again after late responses: all records of the ids whose set has changed.
+
+    It goes by what was published, so a repeat sends nothing. A correction bears its run date's
+    time, and so never displaces a later date's record. Topics carry no deletes, so the ids that
+    have fallen away are written to `folder/withdrawn`. Unlike `publish_crawl`, this leaves an id
+    alone whose records have only changed places.
+    """
+    spark, publisher = crawl.listings.sparkSession, topics.publisher
+    with scratch_scope(spark):
+        extract = Extract.of(crawl.on(run_dates))
+        dates = _dates_to_replace(extract, run_dates)
+        sends = publisher.publish(_messages(extract.records()), dates, order_counts=False)
+    so_far = publisher.changes(publisher.journal.read(map(str, dates)))
+    latest = latest_per(so_far.where("attempt > 1"), ["as_of", "topic", "record_id"], ["attempt"])
+    gone = latest.where("change_kind = 'withdrawn'").drop("change_kind")
+    replace_run_dates(gone, f"{folder}/withdrawn", dates)
+    schema = "topic STRING, record_id BIGINT, attempt INT"
+    withdrawn = read_run_dates(spark, f"{folder}/withdrawn", schema)
+    return Correction(sends, publisher.changes(sends), withdrawn)
+
+
 def snapshot_crawl(
     crawl: Crawl, folder: str, topics: TopicSink | None = None, run_dates: RunDates = None
 ) -> None:
@@ -114,6 +149,10 @@ def build_daily_stars(crawl: Crawl, folder: str, run_dates: RunDates = None) ->
 
 
 def _publish(records: Star, topics: TopicSink) -> None:
+    topics.publisher.publish(_messages(records))
+
+
+def _messages(records: Star) -> DataFrame:
     # Loaders keep an id's latest message, so the record of its first item is sent last.
     backwards = [F.bitwise_not(f"first_item.{name}").alias(name) for name in ITEM_ORDER]
 
@@ -121,7 +160,7 @@ def _publish(records: Star, topics: TopicSink) -> None:
         send_order = F.struct(*backwards, F.col(kind.key).alias("id"))
         return encode(records[kind], kind, utc_midnight("as_of"), send_order)
 
-    topics.publish(reduce(DataFrame.union, map(encoded, RECORD_TYPES)))
+    return reduce(DataFrame.union, map(encoded, RECORD_TYPES))
 
 
 def _dates_to_replace(extract: Extract, run_dates: RunDates) -> Sequence[date]:

@@ -76,28 +76,37 @@ def import_csv(
 
 
 def replay_snapshot(
-    spark: SparkSession, location: str, topics: TopicSink, folder: str, sent_at: datetime
+    spark: SparkSession,
+    location: str,
+    topics: TopicSink,
+    folder: str,
+    sent_at: datetime,
+    in_line_order: bool = False,
 ) -> DataFrame:
     """Publish every readable line of a snapshot, and return the others from `folder/unreadable`.
 
     Required fields, lengths and keys are left to the loaders. Messages bear the time `sent_at`,
     which is in UTC unless it names a zone; repeating a replay sends only what is still missing.
+    Each one's receipt has its `line_id` as `origin`.
+
+    A loader keeps an id's latest message, which should be the first line, as in a merge. So a
+    snapshot is sent from its last line to its first, unless it is wanted `in_line_order`.
     """
     msg_time = F.lit(sent_at if sent_at.tzinfo else sent_at.replace(tzinfo=UTC))
-    # A loader keeps an id's latest message, which should be the line that a merge would keep.
-    send_order = F.struct("snapshot_id", F.bitwise_not("line_id").alias("line"))
+    line = F.col("line_id") if in_line_order else F.bitwise_not("line_id")
+    send_order = F.struct("snapshot_id", line.alias("line"))
     with scratch_scope(spark):
         records = _stored_records(read_snapshot(spark, location), keep_text=f"NOT {IS_TYPED}")
         unreadable = records.where(f"NOT {IS_TYPED}").select(*_REJECTED_LINE)
-        typed = records.where(IS_TYPED)
-        messages = (
-            encode(records_of(typed, kind, "snapshot_id", "line_id"), kind, msg_time, send_order)
-            for kind in RECORD_TYPES
-        )
+
+        def encoded(kind: RecordType) -> DataFrame:
+            typed = records_of(records.where(IS_TYPED), kind, "snapshot_id", "line_id")
+            return encode(typed, kind, msg_time, send_order, origin="line_id")
+
         set_aside, _ = run_together(
             spark,
             lambda: replace_parquet(unreadable, f"{folder}/unreadable"),
-            lambda: topics.publish(reduce(DataFrame.union, messages)),
+            lambda: topics.publisher.publish(reduce(DataFrame.union, map(encoded, RECORD_TYPES))),
         )
     return set_aside
 

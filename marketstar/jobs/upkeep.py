@@ -61,9 +61,8 @@ def recover_dead_letters(loaded: LoadedWarehouse, folder: str) -> Recovery:
         judged = lookup(
             recovered.select(*POSITION, "msg_time", "record_id"), current, ["topic", "record_id"]
         )
-        outcome = F.when(
-            F.struct(*MESSAGE_ORDER) == F.col("final_order"), "applied"
-        ).otherwise("superseded")
+        is_final = F.struct(*MESSAGE_ORDER) == F.col("final_order")
+        outcome = F.when(is_final, "applied").otherwise("superseded")
         still_bad = letters.join(recovered.select(*POSITION), list(POSITION), "left_anti")
         outcomes = judged.select(
             *POSITION, outcome.alias("outcome"), "record_id", "label", "amount"
@@ -107,9 +106,8 @@ def retire_products(
         )
         never_sent = stored.withColumn("last_sent", F.lit(None).cast("date"))
         missed = F.size(load_days) - F.array_position(load_days, F.col("last_sent"))
-        status = F.when(
-            missed >= after_days, "delisted"
-        ).when(missed >= 0, "listed").otherwise("unseen")
+        status = F.when(missed >= after_days, "delisted").when(missed >= 0, "listed")
+        status = status.otherwise("unseen")
         facts = upsert(never_sent, materialize(latest.drop(*MESSAGE_ORDER)), PRODUCT.key)
         facts = facts.withColumns({"missed_days": missed.cast("int"), "status": status})
         return Retirement(

@@ -11,11 +11,14 @@ from marketstar.jobs import snapshots
 from marketstar.operators.records import headlines
 from marketstar.plans import quality
 from marketstar.schema import PRODUCT, RECORD_TYPES
-from marketstar.scratch import new_folder
-from marketstar.sources.messages import decode_json
+from marketstar.scratch import materialize, new_folder
+from marketstar.sources.messages import POSITION, decode_json
 from marketstar.sources.snapshots import line_records, read_csv, with_export_row_number
 from marketstar.sources.tables import read_star, read_table, table_path
-from marketstar.sources.topics import FileTopics
+from marketstar.sources.topics import FileTopics, TopicLog
+
+# Lines bear no date, and no result depends on the time that their messages get.
+_SENT_AT = datetime.fromtimestamp(0, UTC)
 
 
 def read_product_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +47,28 @@ def replay_snapshot_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every readable snapshot line, and list the messages that the topics then hold."""
     folder = new_folder(spark, "replay")
     topics = FileTopics(spark, f"{folder}/topics")
-    # Lines bear no date, and no result depends on the time that their messages get.
-    sent_at = datetime.fromtimestamp(0, UTC)
-    snapshots.replay_snapshot(
-        spark, table_path(data_dir, "snapshot_lines"), topics, folder, sent_at
-    )
+    lines = table_path(data_dir, "snapshot_lines")
+    snapshots.replay_snapshot(spark, lines, topics, folder, _SENT_AT)
     return headlines(decode_json(topics.read()), RECORD_TYPES)
 
 
+def publish_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the snapshot lines to topics in use, and follow each line's receipt to its message."""
+    folder, lines = new_folder(spark, "receipts"), table_path(data_dir, "snapshot_lines")
+    in_use = TopicLog(spark, table_path(data_dir, "topic_messages"))
+    topics = FileTopics(spark, f"{folder}/topics", earlier=in_use)
+    unreadable = snapshots.replay_snapshot(
+        spark, lines, topics, folder, _SENT_AT, in_line_order=True
+    )
+    receipts = topics.receipts().selectExpr("origin AS line_id", "'sent' AS outcome", *POSITION)
+    landed = decode_json(materialize(topics.read().join(receipts, list(POSITION))))
+    sent = headlines(landed, RECORD_TYPES, "line_id", "outcome", "msg_partition", "msg_offset")
+    unsent = unreadable.selectExpr(
+        "line_id", "substring_index(file_name, '.', 1) AS topic", "'unreadable' AS outcome"
+    )
+    return unsent.unionByName(sent, allowMissingColumns=True)
+
+
 def merge_snapshot_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the snapshots into a copy of the warehouse, and say what happened to each fact."""
     stored, folder = read_star(spark, data_dir), new_folder(spark, "merge")

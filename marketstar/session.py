@@ -19,7 +19,7 @@ Result = TypeVar("Result")
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 # No result depends on these. They make plans quicker to build, let all queries and micro-batches
-# share their compiled code, and keep hot join keys split.
+# share their compiled code, keep hot join keys split, and keep a stream's state off the heap.
 DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -27,6 +27,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

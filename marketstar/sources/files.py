@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from contextlib import closing
 from datetime import date
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +12,11 @@ from marketstar.operators.sizing import tasks_for_parsing
 
 # A stream that finds a backlog takes it in batches of this size, unless told otherwise.
 BYTES_PER_BATCH = 16 << 30
+# Whatever the session's settings, a write replaces its whole folder and marks it when it is done.
+FINISHED_FOLDER_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -35,42 +37,35 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
+def count_matching(spark: SparkSession, pattern: str) -> int:
     file_system, path = hadoop_path(spark, pattern)
-    return bool(file_system.globStatus(path))
+    return len(file_system.globStatus(path) or [])
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Only for a folder that the caller has itself made in this run."""
-    file_system, path = hadoop_path(spark, folder)
-    file_system.delete(path, True)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    return count_matching(spark, pattern) > 0
 
 
-def read_state(spark: SparkSession, location: str) -> Any:
-    """What `write_state` last stored there; None if it never did."""
-    file_system, path = hadoop_path(spark, location)
-    if not file_system.exists(path):
-        return None
-    with closing(file_system.open(path)) as stream:
-        return json.loads(stream.readAllBytes())
+def any_of(parent: str, names: Sequence[str]) -> str:
+    """A glob for these paths below `parent`. Hadoop looks each up, and doesn't list `parent`."""
+    above, _, last = parent.rstrip("/").rpartition("/")
+    return f"{above}/{{{','.join(f'{last}/{name}' for name in names)}}}"
 
 
-def write_state(spark: SparkSession, location: str, state: Any) -> None:
-    """Store a small JSON value. Readers see the old one or the new one, wherever a stop falls."""
-    file_system, path = hadoop_path(spark, location)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(path.getParent(), f".{path.getName()}.draft")
-    with closing(file_system.create(draft, True)) as stream:
-        stream.write(json.dumps(state).encode())
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, path, options)
+def folder_stamps(spark: SparkSession, root: str, pattern: str) -> dict[str, int]:
+    """The modification time of each folder that matches below `root`, by its path from there."""
+    file_system, path = hadoop_path(spark, f"{root}/{pattern}")
+    depth = pattern.count("/") + 1
+    return {
+        "/".join(status.getPath().toString().split("/")[-depth:]): status.getModificationTime()
+        for status in file_system.globStatus(path) or []
+    }
 
 
-def stored_bytes(spark: SparkSession, folder: str) -> int:
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Only for a folder that the caller has itself made in this run."""
     file_system, path = hadoop_path(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+    file_system.delete(path, True)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

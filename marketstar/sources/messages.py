@@ -32,11 +32,12 @@ _PAYLOAD_FAULT = f"""CASE
 
 
 def encode(
-    records: DataFrame, kind: RecordType, msg_time: Column, send_order: Column
+    records: DataFrame, kind: RecordType, msg_time: Column, send_order: Column, origin: str = "NULL"
 ) -> DataFrame:
     """Outgoing messages: UTF-8 JSON with every wire field, nulls included, keyed by the id.
 
-    Among messages with one `msg_time`, a topic receives the higher `send_order` later.
+    Among messages with one `msg_time`, a topic receives the higher `send_order` later. The column
+    `origin`, such as the id of a source line, comes back in each message's receipt.
     """
     record = struct_sql({field.wire: field.name for field in kind.fields})
     payload = f"to_json({record}, map('ignoreNullFields', 'false'))"
@@ -46,6 +47,7 @@ def encode(
         F.expr(f"CAST(CAST({kind.key} AS STRING) AS BINARY) AS msg_key"),
         F.expr(f"CAST({payload} AS BINARY) AS msg_value"),
         send_order.alias("send_order"),
+        F.expr(f"CAST({origin} AS BIGINT) AS origin"),
     )
 
 

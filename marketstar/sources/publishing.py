@@ -1,31 +1,42 @@
 """Publishing that is safe to stop, to repeat and to correct, whatever the target.
 
-The unit of sending is one topic's messages of one UTC day. A journal holds a small file per day
-with every attempt to send a unit, and the digest of what was sent. A unit whose digest is unchanged
-is skipped. A changed one, as after a late page, is sent again whole and in order, so loaders end
-with what a fresh run would have given them. An attempt is noted before it starts; if it has no
-outcome after a stop, the target is asked what has landed. One publisher at a time.
+The unit of sending is one topic's messages of one UTC day. The ledger tells which of a unit's ids
+differ from what was delivered, as after a late page. Only those are sent, each with all its records
+in order, so loaders end with what a fresh run would have given them. An attempt is journalled
+before it starts, with the offsets at which its topic then ended. If it has no outcome after a stop,
+the target is read from those offsets on to see what has landed. One publisher at a time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
+from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.functions.days import utc_day
+from marketstar.functions.days import utc_day, utc_midnight
+from marketstar.operators.lookup import lookup
 from marketstar.operators.ordered import in_order, with_row_number
-from marketstar.scratch import scratch_scope
-from marketstar.session import SPARK_ERRORS, in_parallel
-from marketstar.sources.files import empty_table, matching, read_state, write_state
-
-OUTCOME_SCHEMA = (
-    "topic STRING, day DATE, attempt INT, records BIGINT, outcome STRING, error_text STRING"
+from marketstar.scratch import materialize, scratch_scope
+from marketstar.session import SPARK_ERRORS, run_together
+from marketstar.sources import ledger
+from marketstar.sources.files import empty_table, exists
+from marketstar.sources.journal import Journal, Send, attempt_of, by_unit
+from marketstar.sources.ledger import Ledger, Published
+
+_ATTEMPT = ["topic", "day", "attempt"]
+_MESSAGE = [*_ATTEMPT, "send_no"]
+_RECEIPT_SCHEMA = (
+    "send_no BIGINT, origin BIGINT, sent_at TIMESTAMP, msg_partition INT, msg_offset BIGINT,"
+    " error_text STRING, topic STRING, day DATE, attempt INT"
 )
+_TARGET_ERRORS = (*SPARK_ERRORS, OSError)
 
 _log = logging.getLogger(__name__)
 
@@ -34,74 +45,135 @@ class PublishError(RuntimeError):
     """Some messages could not be sent. The others were, and publishing again sends the rest."""
 
 
-@dataclass(frozen=True)
-class Send:
-    """An attempt at one unit. Its `outcome` is `started`, then `sent`, `failed` or `skipped`."""
-
-    topic: str
-    day: str
-    attempt: int
-    records: int
-    digest: int
-    outcome: str = "started"
-    error_text: str | None = None
-
-    def sent(self) -> Send:
-        return replace(self, outcome="sent")
-
-    def failed(self, error_text: str) -> Send:
-        return replace(self, outcome="failed", error_text=error_text)
-
-
 class Target(Protocol):
+    def ends(self, topics: Sequence[str]) -> Mapping[str, Mapping[str, int]]:
+        """The next offset of each partition of these topics. A new topic may be missing."""
+
     def send(self, messages: DataFrame, sends: Sequence[Send]) -> None:
-        """Deliver the messages of these units, each with its `day`, in the order of `send_no`."""
+        """Deliver these units' messages in the order of `send_no`."""
 
-    def landed(self, send: Send) -> int:
-        """How many messages of this attempt have arrived."""
+    def landed(self, sends: Sequence[Send]) -> DataFrame:
+        """What has arrived of these attempts, with `day`, `attempt`, `send_no` and `origin`."""
 
 
 class Publisher:
-    """Sends the output of `messages.encode` to a target, with its journal in `folder`."""
+    """Sends the output of `messages.encode` to a target.
+
+    Below `folder` it keeps the `journal`, the `ledger` and a table of `receipts`.
+    """
 
     def __init__(self, spark: SparkSession, target: Target, folder: str):
         self.spark = spark
         self.target = target
         self.folder = folder
-
-    def publish(self, messages: DataFrame) -> None:
-        """Send what is due and log every outcome; then raise if any unit failed."""
+        self.journal = Journal(spark, f"{folder}/journal")
+        self.ledger = Ledger(spark, f"{folder}/ledger")
+
+    def publish(
+        self, messages: DataFrame, days: Iterable[date] = (), order_counts: bool = True
+    ) -> list[Send]:
+        """Send what is due, log every outcome and return the attempts; raise if any has failed.
+
+        `messages` are all that their days should hold; further `days` should hold none. Without
+        `order_counts`, an id whose records have only changed places is not sent again.
+        """
+        dated = ledger.with_bucket(messages.withColumn("day", utc_day("msg_time").cast("string")))
+        content = ledger.bucket_digests(dated)
+        earlier = self._settled({*map(str, days), *(day for _, day in content)})
+        published = defaultdict(Published)
+        for send in earlier:
+            published[send.unit].add(send)
+        sends = _next_attempts(content, earlier, published)
         with scratch_scope(self.spark):
-            numbered = _numbered(messages)
-            digest = F.bit_xor(F.xxhash64("send_no", "msg_time", "msg_value"))
-            units = numbered.groupBy("topic", "day").agg(F.count("*"), digest).collect()
-            journal = {day: self._settled(day) for day in sorted({unit.day for unit in units})}
-            for topic, day, *content in sorted(units):
-                journal[day].append(_next_attempt(journal[day], Send(topic, day, 1, *content)))
-            self._store(journal)
-            due = [
-                send for sends in journal.values() for send in sends if send.outcome == "started"
-            ]
-            ended = dict(zip(due, self._send(numbered, due)))
-        self._store({day: [ended.get(s, s) for s in sends] for day, sends in journal.items()})
-        failures = [send for send in ended.values() if send.outcome == "failed"]
-        if failures:
+            changed = [send for send in sends if send.digests]
+            numbered, due = self._due(dated, changed, published, order_counts)
+            sends = self._started(sends, due)
+            self.journal.write([*earlier, *sends])
+            if ended := self._send(numbered, [send for send in sends if send.due]):
+                self._write_receipts(ended, numbered)
+                sends = [*(send for send in sends if not send.due), *ended]
+                self.journal.write([*earlier, *sends])
+        if failures := [send for send in sends if send.outcome == "failed"]:
             raise PublishError(f"Could not publish: {failures}")
+        return sends
 
     def outcomes(self) -> DataFrame:
         """Every attempt, with its outcome and the error of a failure."""
-        files = matching(self.spark, f"{self.folder}/*.json")
-        if not files:
-            return empty_table(self.spark, OUTCOME_SCHEMA)
-        return self.spark.read.schema(OUTCOME_SCHEMA).json(files)
+        return self.journal.outcomes()
+
+    def changes(self, sends: Sequence[Send]) -> DataFrame:
+        """The ids that those of these attempts which were delivered found to differ."""
+        delivered = [send for send in sends if send.is_delivered]
+        labels = [f"{send.topic} {send.day} {send.attempt}" for send in delivered]
+        entries = self.ledger.read(delivered).where(F.concat_ws(" ", *_ATTEMPT).isin(labels))
+        return entries.where("change_kind IS NOT NULL").selectExpr(
+            "date(day) AS as_of",
+            "topic",
+            "try_cast(string(id_key) AS BIGINT) AS record_id",
+            "attempt",
+            "change_kind",
+        )
+
+    def receipts(self) -> DataFrame:
+        """Each sent message's `origin` and position, or its error; like the table `send_receipts`.
+
+        An attempt that a stop has cut short also has one receipt for all that didn't land.
+        """
+        folder, stored = f"{self.folder}/receipts", empty_table(self.spark, _RECEIPT_SCHEMA)
+        if exists(self.spark, f"{folder}/topic=*"):
+            stored = self.spark.read.schema(_RECEIPT_SCHEMA).parquet(folder)
+        stopped = self.outcomes().where("error_text = 'stopped'")
+        stopped = stopped.select(*_ATTEMPT, utc_midnight("day").alias("sent_at"), "error_text")
+        both = stored.unionByName(stopped, allowMissingColumns=True)
+        return both.select(F.xxhash64(*both.columns).alias("send_id"), "*")
+
+    def _due(
+        self,
+        dated: DataFrame,
+        changed: Sequence[Send],
+        published: Mapping[tuple[str, str], Published],
+        order_counts: bool,
+    ) -> tuple[DataFrame | None, dict[tuple[str, str], int]]:
+        """Write the ledger. Give the messages to send, numbered, and how many each unit has."""
+        if not changed:
+            return None, {}
+        known = [published[send.unit] for send in changed]
+        candidates = materialize(dated.where(ledger.in_buckets_of(changed)))
+
+        def compare() -> None:
+            self.ledger.compare(candidates, changed, known, order_counts)
+
+        if not any(unit.holds for unit in known):
+            _, numbered = run_together(self.spark, compare, lambda: _numbered(candidates, changed))
+            return numbered, {send.unit: send.records for send in changed}
+        compare()
+        ids = self.ledger.read(changed).where("change_kind IS NOT NULL AND records > 0")
+        counts = ids.groupBy("topic", "day").sum("records").collect()
+        if not counts:
+            return None, {}
+        due = lookup(candidates, ids.select(*ledger.ID), ledger.ID, "left_semi")
+        return _numbered(due, changed), {(topic, day): count for topic, day, count in counts}
+
+    def _started(self, sends: Sequence[Send], due: Mapping[tuple[str, str], int]) -> list[Send]:
+        try:
+            ends = self.target.ends(sorted({topic for topic, _ in due})) if due else {}
+        except _TARGET_ERRORS:
+            _log.warning("Could not ask where the topics end", exc_info=True)
+            ends = {}
+        return [
+            replace(send, due=due[send.unit], starts=ends.get(send.topic, {}))
+            if due.get(send.unit)
+            else replace(send, outcome="skipped")
+            for send in sends
+        ]
 
     def _send(self, numbered: DataFrame, sends: Sequence[Send]) -> list[Send]:
         """All units in one pass; if that fails, each on its own, so that none stops the rest."""
         if not sends:
             return []
         try:
-            self.target.send(numbered.where(by_unit(sends, [True] * len(sends))), sends)
-        except (*SPARK_ERRORS, OSError) as error:
+            self.target.send(numbered.where(attempt_of(sends).isNotNull()), sends)
+        except _TARGET_ERRORS as error:
             if len(sends) == 1:
                 _log.warning("Could not publish %s", sends[0], exc_info=True)
                 return [sends[0].failed(" ".join(str(error).splitlines()[:2]))]
@@ -111,46 +183,66 @@ class Publisher:
     def _arrived(self, send: Send) -> bool:
         """A target that can't be asked counts as not having it; loaders tolerate a repeat."""
         try:
-            return self.target.landed(send) >= send.records
-        except (*SPARK_ERRORS, OSError):
+            return self.target.landed([send]).select("send_no").distinct().count() == send.due
+        except _TARGET_ERRORS:
             _log.warning("Could not look for %s", send, exc_info=True)
             return False
 
-    def _settled(self, day: str) -> list[Send]:
-        """The day's attempts, with an outcome also for those that a stop left without one."""
+    def _settled(self, days: Iterable[str]) -> list[Send]:
+        """The days' attempts. Those that a stop left open get their outcome and receipts now."""
 
         def settle(send: Send) -> Send:
-            if send.outcome != "started":
-                return send
-            return send.sent() if self._arrived(send) else send.failed("stopped")
-
-        stored = read_state(self.spark, f"{self.folder}/{day}.json") or []
-        return [settle(Send(**entry)) for entry in stored]
-
-    def _store(self, journal: dict[str, list[Send]]) -> None:
-        def write(day: str) -> None:
-            write_state(self.spark, f"{self.folder}/{day}.json", list(map(asdict, journal[day])))
+            ended = send.sent() if self._arrived(send) else send.failed("stopped")
+            self._write_receipts([ended])
+            return ended
 
-        in_parallel(self.spark, write, journal)
+        return [settle(s) if s.outcome == "started" else s for s in self.journal.read(days)]
 
+    def _write_receipts(self, ended: Sequence[Send], numbered: DataFrame | None = None) -> None:
+        """Positions are read back from the target. If it can't be read, the receipts say so."""
+        described = [*_MESSAGE, "origin", F.col("msg_time").alias("sent_at")]
 
-def by_unit(sends: Sequence[Send], values: Sequence) -> Column:
-    """For a message with its `day`, the value that goes with its unit; null for other units."""
-    units = [f"{send.topic} {send.day}" for send in sends]
-    table = F.map_from_arrays(F.lit(units), F.lit(list(values)))
-    return F.try_element_at(table, F.concat_ws(" ", "topic", "day"))
+        def unconfirmed(errors: Iterable[str | None]) -> DataFrame:
+            error = by_unit(ended, errors, "STRING").alias("error_text")
+            return numbered.select(*described, error).where("error_text IS NOT NULL")
 
+        def write(receipts: DataFrame) -> None:
+            writer = receipts.write.partitionBy(*_ATTEMPT).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/receipts")
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """Add the `day`, and as `send_no` each message's place in its unit. A hot id spans tasks."""
-    dated = messages.withColumn("day", utc_day("msg_time").cast("string"))
-    placed = in_order(dated, "topic", "msg_time", "send_order", F.xxhash64("msg_value"))
-    return with_row_number(placed.drop("send_order"), "send_no", ["topic", "day"])
-
-
-def _next_attempt(of_day: Sequence[Send], first: Send) -> Send:
-    earlier = [send for send in of_day if send.topic == first.topic]
-    attempt = replace(first, attempt=len(earlier) + 1)
-    delivered = [(last.records, last.digest) for last in earlier[-1:] if last.outcome != "failed"]
-    is_unchanged = (first.records, first.digest) in delivered
-    return replace(attempt, outcome="skipped") if is_unchanged else attempt
+        try:
+            receipts = self.target.landed(ended).select(*described, "msg_partition", "msg_offset")
+            if numbered is not None and any(send.outcome == "failed" for send in ended):
+                refused = unconfirmed(send.error_text for send in ended)
+                missing = refused.join(receipts, _MESSAGE, "left_anti")
+                receipts = receipts.unionByName(missing, allowMissingColumns=True)
+            write(receipts)
+        except _TARGET_ERRORS:
+            _log.warning("Could not read back %s", ended, exc_info=True)
+            if numbered is not None:
+                write(unconfirmed(send.error_text or "position unknown" for send in ended))
+
+
+def _next_attempts(
+    content: Mapping[tuple[str, str], tuple[int, Mapping[str, int]]],
+    earlier: Sequence[Send],
+    published: Mapping[tuple[str, str], Published],
+) -> list[Send]:
+    """One for each unit that has messages or once had some. Those of a day share their number."""
+    run, last = uuid.uuid4().hex, {send.day: send.attempt for send in earlier}
+
+    def attempt(topic: str, day: str) -> Send:
+        records, digests = content.get((topic, day), (0, {}))
+        differing = published[topic, day].differing(digests)
+        send = Send(topic, day, last.get(day, 0) + 1, records, digests=differing)
+        return replace(send, ledger=run) if differing else send
+
+    return [attempt(*unit) for unit in sorted({*content, *published})]
+
+
+def _numbered(messages: DataFrame, sends: Sequence[Send]) -> DataFrame:
+    """Add the `attempt`, and as `send_no` each message's place in it. A hot id spans tasks."""
+    order = ("topic", "msg_time", "send_order", F.xxhash64("msg_value"))
+    placed = in_order(messages.drop("id_key", "bucket"), *order).drop("send_order")
+    numbered = with_row_number(placed, "send_no", ["topic", "day"])
+    return numbered.withColumn("attempt", attempt_of(sends))

@@ -1,33 +1,33 @@
-"""Topics to subscribe and publish to: a message log in Parquet files, or a Kafka cluster.
+"""Topics to subscribe and publish to, as a message log in Parquet files.
 
-Both deliver the columns of the table `topic_messages`, so every loader works on either.
+They deliver the columns of the table `topic_messages`, as `kafka` does, so every loader works on
+either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from copy import copy
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.functions.days import utc_midnight
+from marketstar.functions.days import utc_day
 from marketstar.schema import RECORD_TYPES
 from marketstar.session import SPARK_ERRORS
-from marketstar.sources.files import (
-    matching,
-    read_folders,
-    read_state,
-    stream_parquet,
-    write_state,
-)
-from marketstar.sources.publishing import Publisher, Send, by_unit
+from marketstar.sources import offsets
+from marketstar.sources.commits import CommitLog
+from marketstar.sources.files import any_of, folder_stamps, matching, read_folders, stream_parquet
+from marketstar.sources.journal import Send, attempt_of, by_unit
+from marketstar.sources.publishing import Publisher
 from marketstar.sources.tables import SCHEMAS
 
 TOPICS = tuple(kind.topic for kind in RECORD_TYPES)
 LOG_COLUMNS = ("topic", "msg_partition", "msg_offset", "msg_time", "msg_key", "msg_value")
-# A Kafka stream that finds a backlog takes it in batches of this size, unless told otherwise.
-MESSAGES_PER_BATCH = 100_000_000
+
+_SENT_SCHEMA = f"{SCHEMAS['topic_messages']}, attempt INT, send_no BIGINT, origin BIGINT"
 
 
 class TopicSource(Protocol):
@@ -36,8 +36,7 @@ class TopicSource(Protocol):
 
 
 class TopicSink(Protocol):
-    def publish(self, messages: DataFrame) -> None:
-        """Send the output of `messages.encode`."""
+    publisher: Publisher
 
 
 class TopicLog:
@@ -61,153 +60,116 @@ class TopicLog:
         return stream if topics is None else stream.where(F.col("topic").isin(list(topics)))
 
 
-class FileTopics(TopicLog):
-    """Topics as a plain log in a folder, with a subfolder per topic, day and attempt.
+class DailyTopicLog(TopicLog):
+    """A log whose files lie directly in the folders `days` of `root`, such as `day=2023-05-22`.
 
-    Messages are dealt to the partitions in turn, so partitions stay even whatever the keys, and
-    the order of (offset, partition) is the order of sending. Turns are reserved in a small file
-    before they are used, so no position is given twice; a send that breaks off leaves a gap.
+    Spark's file source lists all that it follows, every time. So a job is only shown the folders
+    whose modification time has changed since it last drained them. A file that lands late changes
+    that time, however old its day. Where a store keeps no time for folders, all are shown.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, partitions: int = 4, **stream_options: str | int
-    ):
-        super().__init__(spark, f"{folder}/log/to=*", recursiveFileLookup="true", **stream_options)
-        self.folder = folder
-        self.partitions = partitions
-        self.publisher = Publisher(spark, self, f"{folder}/outcomes")
+    def __init__(self, spark: SparkSession, root: str, days: str = "day=*", **options: str | int):
+        super().__init__(spark, f"{root}/{days}", recursiveFileLookup="true", **options)
+        self.root = root
+        self.days = days
 
     def read(self) -> DataFrame:
-        return self._read(self.location)
+        folders = matching(self.spark, self.location)
+        return read_folders(self.spark, folders, SCHEMAS["topic_messages"])
 
-    def publish(self, messages: DataFrame) -> None:
-        self.publisher.publish(messages)
+    def arrivals(self, checkpoint: str) -> Arrivals:
+        """The part of the log in which the job with this checkpoint may find new files."""
+        drained = CommitLog(self.spark, f"{checkpoint}/drained_folders")
+        before, stamps = drained.latest() or {}, folder_stamps(self.spark, self.root, self.days)
+        changed = [name for name, stamp in stamps.items() if not stamp or stamp != before.get(name)]
+        narrowed = copy(self)
+        narrowed.location = any_of(self.root, changed or ["_none_"])
+        return Arrivals(narrowed, changed, stamps, drained)
 
-    def send(self, messages: DataFrame, sends: Sequence[Send]) -> None:
-        ends_file = f"{self.folder}/ends.json"
-        before = read_state(self.spark, ends_file) or {}
-        ends, firsts = dict(before), []
-        for send in sends:
-            firsts.append(ends.get(send.topic, 0))
-            ends[send.topic] = firsts[-1] + send.records
-        write_state(self.spark, ends_file, ends)
-        addressed = messages.withColumns(
-            {
-                "turn": by_unit(sends, firsts) + F.col("send_no") - 1,
-                "attempt": by_unit(sends, [send.attempt for send in sends]),
-            }
-        ).withColumns(
-            {
-                "msg_partition": (F.col("turn") % self.partitions).cast("int"),
-                "msg_offset": F.expr(f"turn DIV {self.partitions}"),
-            }
-        )
-        writer = addressed.select(*LOG_COLUMNS, F.col("topic").alias("to"), "day", "attempt").write
-        try:
-            writer.partitionBy("to", "day", "attempt").mode("append").parquet(f"{self.folder}/log")
-        except SPARK_ERRORS:
-            used = {send.topic: ends[send.topic] for send in sends if self.landed(send)}
-            write_state(self.spark, ends_file, before | used)
-            raise
-
-    def landed(self, send: Send) -> int:
-        folder = f"{self.folder}/log/to={send.topic}/day={send.day}/attempt={send.attempt}"
-        return self._read(folder).count()
 
-    def receipts(self) -> DataFrame:
-        """The position of every message, and the error of every unit that failed.
+@dataclass(frozen=True)
+class Arrivals:
+    """The `log` narrowed to its changed `folders`, and the `stamps` of all before it is read."""
 
-        The positions are the log's own, so each message has its receipt wherever a stop fell.
-        """
-        arrived = self.read().selectExpr(
-            "topic", "msg_time AS sent_at", "msg_partition", "msg_offset"
-        )
-        failed = self.publisher.outcomes().where("outcome = 'failed'")
-        failed = failed.select(
-            "topic", utc_midnight("day").alias("sent_at"), "attempt", "error_text"
-        )
-        both = arrived.unionByName(failed, allowMissingColumns=True)
-        return both.select(F.xxhash64(*both.columns).alias("send_id"), "*").drop("attempt")
+    log: TopicLog
+    folders: Sequence[str]
+    stamps: Mapping[str, int]
+    drained: CommitLog
 
-    def _read(self, pattern: str) -> DataFrame:
-        return read_folders(self.spark, matching(self.spark, pattern), SCHEMAS["topic_messages"])
+    def mark_drained(self) -> None:
+        self.drained.append(self.stamps)
 
 
-class KafkaTopics:
-    """Topics on a Kafka cluster. The session needs Spark's `spark-sql-kafka-0-10` package.
+class FileTopics(DailyTopicLog):
+    """Topics as a plain log in a folder, with a subfolder per topic and day.
 
-    Publishing needs a `journal` folder for its outcomes. A message's own time and its attempt
-    travel in headers. Delivery is at least once, which the loaders tolerate.
+    They may go on from an `earlier` log, which is only read. Messages are dealt to the partitions
+    by `offsets`, so partitions stay even whatever the keys. Positions are reserved by a commit
+    before they are used, so none is given twice; a send that a stop breaks off leaves a gap.
     """
 
     def __init__(
-        self, spark: SparkSession, servers: str, journal: str | None = None, **options: str
+        self,
+        spark: SparkSession,
+        folder: str,
+        partitions: int = 4,
+        earlier: TopicLog | None = None,
+        **stream_options: str | int,
     ):
-        self.spark = spark
-        self.journal = journal
-        self.options = {"kafka.bootstrap.servers": servers, **options}
+        super().__init__(spark, f"{folder}/log", "to=*/day=*", **stream_options)
+        self.partitions = partitions
+        self.earlier = earlier
+        self.reserved = CommitLog(spark, f"{folder}/ends")
+        self.publisher = Publisher(spark, self, folder)
 
     def read(self) -> DataFrame:
-        return from_kafka(self._stored(TOPICS))
+        return self.earlier.read().union(super().read()) if self.earlier else super().read()
 
     def subscribe(self, topics: Sequence[str] | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka")
-        reader.options(**{"maxOffsetsPerTrigger": MESSAGES_PER_BATCH, **self._reading(topics)})
-        return from_kafka(reader.load())
-
-    def publish(self, messages: DataFrame) -> None:
-        if self.journal is None:
-            raise ValueError("Publishing to Kafka needs a journal folder")
-        Publisher(self.spark, self, self.journal).publish(messages)
-
-    def send(self, messages: DataFrame, sends: Sequence[Send]) -> None:
-        labelled = messages.withColumn("attempt", by_unit(sends, list(map(_attempt_label, sends))))
-        to_kafka(labelled).write.format("kafka").options(**self.options).save()
-
-    def landed(self, send: Send) -> int:
-        of_attempt = F.expr(_header("attempt")) == _attempt_label(send)
-        return self._stored([send.topic]).where(of_attempt).count()
-
-    def _stored(self, topics: Sequence[str]) -> DataFrame:
-        return self.spark.read.format("kafka").options(**self._reading(topics)).load()
-
-    def _reading(self, topics: Sequence[str] | None) -> dict[str, str]:
-        choice = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
-        return {"startingOffsets": "earliest", "includeHeaders": "true", **choice, **self.options}
-
-
-def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source under the columns of the log."""
-    sent = f"timestamp_micros(try_cast({_header('msg_time')} AS BIGINT))"
-    return rows.selectExpr(
-        "topic",
-        "partition AS msg_partition",
-        "offset AS msg_offset",
-        f"coalesce({sent}, timestamp) AS msg_time",
-        "key AS msg_key",
-        "value AS msg_value",
-    )
-
-
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages with a `send_no` and an `attempt` as Spark's Kafka sink takes them, repeats too.
-
-    Kafka keeps the order of one key only within one producer, so a key's versions go through one
-    task. Messages without a key have no order to keep, and are spread.
-    """
-    headers = """array(
-        named_struct('key', 'msg_time', 'value', binary(string(unix_micros(msg_time)))),
-        named_struct('key', 'attempt', 'value', binary(attempt)))"""
-    return (
-        messages.repartition("topic", "msg_key", F.when(F.isnull("msg_key"), F.col("send_no")))
-        .sortWithinPartitions("msg_time", "send_no")
-        .selectExpr("topic", "msg_key AS key", "msg_value AS value", f"{headers} AS headers")
-    )
+        own = super().subscribe(topics)
+        return self.earlier.subscribe(topics).union(own) if self.earlier else own
 
+    def receipts(self) -> DataFrame:
+        return self.publisher.receipts()
 
-def _header(name: str) -> str:
-    return f"CAST(get(filter(headers, header -> header.key = '{name}'), 0).value AS STRING)"
+    def ends(self, topics: Sequence[str]) -> dict[str, dict[str, int]]:
+        known = self._all_ends()
+        names = [str(partition) for partition in range(self.partitions)]
+        return {topic: {p: known.get(topic, {}).get(p, 0) for p in names} for topic in topics}
 
+    def send(self, messages: DataFrame, sends: Sequence[Send]) -> None:
+        before, ends, plans = self._all_ends(), self.ends([send.topic for send in sends]), []
+        for send in sends:
+            plans.append([stretch._asdict() for stretch in offsets.stretches(ends[send.topic])])
+            ends[send.topic] = offsets.ends_after(ends[send.topic], send.due)
+        ends = {topic: before.get(topic, {}) | own for topic, own in ends.items()}
+        self.reserved.append(before | ends)
+
+        of_unit = by_unit(sends, plans, offsets.STRETCHES_TYPE)
+        stretch = offsets.stretch_of(F.col("send_no") - 1, of_unit, self.partitions)
+        placed = messages.withColumn("stretch", stretch)
+        placed = placed.withColumns(offsets.position("send_no - 1", "stretch"))
+        files = placed.selectExpr(*LOG_COLUMNS, "attempt", "send_no", "origin", "topic `to`", "day")
+        try:
+            files.write.partitionBy("to", "day").mode("append").parquet(self.root)
+        except SPARK_ERRORS:
+            used = {s.topic: ends[s.topic] for s in sends if not self.landed([s]).isEmpty()}
+            self.reserved.append(before | used)
+            raise
 
-def _attempt_label(send: Send) -> str:
-    return f"{send.day}/{send.attempt}"
+    def landed(self, sends: Sequence[Send]) -> DataFrame:
+        names = [f"to={send.topic}/day={send.day}" for send in sends]
+        folders = matching(self.spark, any_of(self.root, names)) if names else []
+        messages = read_folders(self.spark, folders, _SENT_SCHEMA)
+        dated = messages.withColumn("day", utc_day("msg_time").cast("string"))
+        return dated.where(F.col("attempt") == attempt_of(sends))
+
+    def _all_ends(self) -> dict[str, dict[str, int]]:
+        """The earlier log is scanned for its ends only once."""
+        ends = self.reserved.latest()
+        if ends is None and self.earlier:
+            ends, partitions = {}, self.earlier.read().groupBy("topic", "msg_partition")
+            for topic, partition, highest in partitions.max("msg_offset").collect():
+                ends.setdefault(topic, {})[str(partition)] = highest + 1
+            self.reserved.append(ends)
+        return ends or {}

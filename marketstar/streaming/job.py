@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketstar.scratch import scratch_scope
-from marketstar.sources.files import exists
+from marketstar.sources.files import exists, matching
+from marketstar.sources.topics import DailyTopicLog
 
 
 class StreamJob(ABC):
@@ -41,9 +43,37 @@ class StreamJob(ABC):
 
     def run(self, source: Any, checkpoint: str) -> Self:
         """Process all that the source holds and the checkpoint hasn't seen, then stop."""
-        self.start(source, checkpoint).awaitTermination()
+        if not isinstance(source, DailyTopicLog):
+            self._drain(source, checkpoint)
+            return self
+        arrivals = source.arrivals(checkpoint)
+        # A query that is stopped between two batches looks finished, so a second pass makes sure.
+        if self._drain(arrivals.log, checkpoint) and arrivals.folders:
+            if self._drain(arrivals.log, checkpoint):
+                arrivals.mark_drained()
         return self
 
+    def follow(self, source: Any, checkpoint: str, every: str) -> None:
+        """Look at the source `every` so often, until an error or a signal ends the job."""
+        if not isinstance(source, DailyTopicLog):
+            self.start(source, checkpoint, every).awaitTermination()
+            return
+        # A running query can't change the folders that it follows, so each look is a run.
+        (pause,) = self.spark.sql(f"SELECT INTERVAL '{every}'").first()
+        while True:
+            next_look = time.monotonic() + pause.total_seconds()
+            self.run(source, checkpoint)
+            time.sleep(max(next_look - time.monotonic(), 0))
+
+    def _drain(self, source: Any, checkpoint: str) -> bool:
+        """Whether every batch that was begun is finished."""
+        self.start(source, checkpoint).awaitTermination()
+        begun, finished = (
+            max((int(path.rpartition("/")[2]) for path in matching(self.spark, log)), default=-1)
+            for log in (f"{checkpoint}/offsets/[0-9]*", f"{checkpoint}/commits/[0-9]*")
+        )
+        return begun == finished
+
     def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.process(batch, batch_id)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,17 +18,11 @@ from pyspark.sql.types import StructType
 
 from marketstar.functions.days import utc_day
 from marketstar.session import in_parallel
-from marketstar.sources.files import matching, read_folders, read_state, remove_folder, write_state
+from marketstar.sources.commits import CommitLog
+from marketstar.sources.files import FINISHED_FOLDER_OPTIONS, exists, matching, read_folders
 from marketstar.sources.messages import POSITION
 from marketstar.sources.tables import SCHEMAS
-
-# A repeated batch needs the version before its own; one more lets slow readers finish.
-KEPT_VERSIONS = 3
-
-_WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+from marketstar.streaming.retention import Retention, Sweeper
 
 
 class BatchLog:
@@ -50,6 +44,9 @@ class BatchLog:
         """The finished batches, in order."""
         return sorted(map(_batch_id_in, matching(self.spark, f"{self.folder}/batch_id=*/_SUCCESS")))
 
+    def is_finished(self, batch_id: int) -> bool:
+        return exists(self.spark, f"{self.path(batch_id)}/_SUCCESS")
+
     def latest_id(self, through: int | None = None) -> int | None:
         return max((n for n in self.batch_ids() if through is None or n <= through), default=None)
 
@@ -58,9 +55,9 @@ class BatchLog:
         folders = matching(self.spark, f"{self.path(batch_id)}/day=*")
         return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self.read_batches(self.batch_ids())
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those up to one."""
+        return self.read_batches([n for n in self.batch_ids() if through is None or n <= through])
 
     def read_latest(self) -> DataFrame:
         """The rows of the last finished batch; none if there is no such batch."""
@@ -79,71 +76,82 @@ class BatchLog:
         return self.read_batches([batch_id])
 
     def save(self, writer: DataFrameWriter, batch_id: int) -> None:
-        writer.options(**_WRITE_OPTIONS).mode("overwrite").save(self.path(batch_id))
+        writer.options(**FINISHED_FOLDER_OPTIONS).mode("overwrite").save(self.path(batch_id))
 
 
 class VersionLog(BatchLog):
     """A table of which each folder holds a whole version.
 
-    Of the versions that this object writes, the newest `KEPT_VERSIONS` stay. It never removes one
-    that an earlier run left.
+    The superseded versions that this object wrote go when their `retention` is over. It never
+    removes one that an earlier run left.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, retention: Retention = Retention()
+    ):
         super().__init__(spark, folder, schema)
-        self._own_ids: list[int] = []
+        self.sweeper = Sweeper(spark, retention)
+        self._last_written: set[str] = set()
 
     def save(self, writer: DataFrameWriter, batch_id: int) -> None:
         super().save(writer, batch_id)
-        own_ids = sorted({*self._own_ids, batch_id})
-        self._own_ids = own_ids[-KEPT_VERSIONS:]
-        for superseded in own_ids[:-KEPT_VERSIONS]:
-            remove_folder(self.spark, self.path(superseded))
+        written = {self.path(batch_id)}
+        self.sweeper.advance(batch_id, written, self._last_written - written)
+        self._last_written = written
 
 
 class DailyVersionLog(BatchLog):
     """A table in parts by day, of which a batch writes anew only those that it touches.
 
-    Beside its parts, each batch stores which batch last wrote each day. As in `VersionLog`, only
-    superseded parts that this object wrote are removed.
+    After its parts, each batch commits which batch last wrote each day. As in `VersionLog`, only
+    expired parts that this object wrote are removed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, day: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        day: Column,
+        retention: Retention = Retention(),
+    ):
         super().__init__(spark, folder, schema)
         self.day = day
-        self._own_ids: dict[str, list[int]] = defaultdict(list)
+        self.sweeper = Sweeper(spark, retention)
 
     def read_days(self, days: Sequence[date], before: int) -> DataFrame:
         """The parts of these days as they stood before a batch."""
-        writers = self._writers(before - 1)
-        return self._read_parts({day: writers[day] for day in map(str, days) if day in writers})
+        return read_folders(self.spark, self._parts(self._writers(before - 1), days), self.schema)
 
     def replace_days(self, rows: DataFrame, days: Sequence[date], batch_id: int) -> None:
-        """`rows` are all that these days now hold."""
+        """`rows` are all that these days now hold. A committed batch is left as it is."""
+        index = self._index()
+        if (index.latest() or {}).get("batch_id") == batch_id:
+            return
         self.write(rows.withColumn("day", self.day), batch_id, "day")
-        touched, filled = set(map(str, days)), list(map(str, self.days_of(batch_id)))
-        kept = {day: n for day, n in self._writers(batch_id - 1).items() if day not in touched}
-        write_state(self.spark, self._index(batch_id), kept | dict.fromkeys(filled, batch_id))
-        write_state(self.spark, f"{self.folder}/_latest.json", batch_id)
-        for day in filled:
-            own_ids = sorted({*self._own_ids[day], batch_id})
-            self._own_ids[day] = own_ids[-KEPT_VERSIONS:]
-            for superseded in own_ids[:-KEPT_VERSIONS]:
-                remove_folder(self.spark, f"{self.path(superseded)}/day={day}")
+        old, filled, touched = self._writers(batch_id - 1), self.days_of(batch_id), map(str, days)
+        kept = {day: old[day] for day in old.keys() - touched}
+        new = kept | dict.fromkeys(map(str, filled), batch_id)
+        index.append({"batch_id": batch_id, "writers": new})
+        self.sweeper.advance(batch_id, self._parts(new, filled), self._parts(old, days))
 
     def read_latest(self) -> DataFrame:
-        latest = read_state(self.spark, f"{self.folder}/_latest.json")
-        return self._read_parts({} if latest is None else self._writers(latest))
+        writers = (self._index().latest() or {}).get("writers", {})
+        return read_folders(self.spark, self._parts(writers, writers), self.schema)
 
-    def _index(self, batch_id: int) -> str:
-        return f"{self.folder}/_days/{batch_id}.json"
+    def _index(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.folder}/_days")
 
     def _writers(self, batch_id: int) -> dict[str, int]:
-        return read_state(self.spark, self._index(batch_id)) or {}
+        if batch_id < 0:
+            return {}
+        for state in self._index().history():
+            if state["batch_id"] == batch_id:
+                return state["writers"]
+        raise FileNotFoundError(f"{self.folder} has no commit of batch {batch_id}")
 
-    def _read_parts(self, writers: dict[str, int]) -> DataFrame:
-        folders = [f"{self.path(batch_id)}/day={day}" for day, batch_id in writers.items()]
-        return read_folders(self.spark, folders, self.schema)
+    def _parts(self, writers: dict[str, int], days: Iterable[date | str]) -> list[str]:
+        return [f"{self.path(writers[day])}/day={day}" for day in map(str, days) if day in writers]
 
 
 class DistinctLog(BatchLog):
@@ -187,8 +195,7 @@ class DistinctLog(BatchLog):
         ranges = self._ranges(added)
 
         def index(day: str) -> None:
-            parts = self._parts(day, batch_id - 1) | {batch_id: ranges[day]}
-            write_state(self.spark, self._index(day), parts)
+            self._index(day).append(self._parts(day, batch_id - 1) | {batch_id: ranges[day]})
 
         in_parallel(self.spark, index, ranges)
         return added
@@ -205,14 +212,14 @@ class DistinctLog(BatchLog):
             ranges[day][lane] = ends
         return ranges
 
-    def _index(self, day: date | str) -> str:
-        return f"{self.folder}/_days/{day}.json"
+    def _index(self, day: date | str) -> CommitLog:
+        return CommitLog(self.spark, f"{self.folder}/_days/{day}")
 
     def _part(self, day: date | str, batch_id: int) -> str:
         return f"{self.path(batch_id)}/day={day}"
 
     def _parts(self, day: date | str, through: int) -> dict[int, dict[str, list[int]]]:
-        stored = read_state(self.spark, self._index(day)) if through >= 0 else None
+        stored = self._index(day).latest() if through >= 0 else None
         return {int(n): lanes for n, lanes in (stored or {}).items() if int(n) <= through}
 
 
