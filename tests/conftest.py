@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketstar.session import build_session
 from tests import market
-from tests.support import settings
+from tests.landing import Landing
+from tests.support import plan_of, settings
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +69,25 @@ def as_if_large(spark):
     }
     with settings(spark, large):
         yield
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    return Landing(spark, tmp_path)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written during the test, intermediate ones included."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for name in ("parquet", "save", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans

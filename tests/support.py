@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.queries.plain_sql import SQL_FOLDER, statement
 from marketstar.schema import RecordType, Star
+from marketstar.sources.responses import FEEDS, Crawl
+from marketstar.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -42,6 +44,10 @@ def star_of(spark: SparkSession, tables: Mapping[RecordType, Iterable]) -> Star:
     return Star.build(lambda kind: table(spark, kind.schema, tables.get(kind, [])))
 
 
+def crawl_of(spark: SparkSession, tables: Mapping[str, Iterable]) -> Crawl:
+    return Crawl(*(table(spark, SCHEMAS[feed.table], tables.get(feed.table, [])) for feed in FEEDS))
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     if columns:

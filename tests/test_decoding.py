@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketstar.operators.records import records_of
 from marketstar.schema import BRAND, DATE, PRODUCT, SHOP
+from marketstar.sources.kafka import from_kafka, to_kafka
 from marketstar.sources.messages import decode_delimited, decode_json, encode
 from marketstar.sources.responses import (
     DETAILS,
@@ -23,7 +24,6 @@ from marketstar.sources.responses import (
 )
 from marketstar.sources.snapshots import csv_writer, read_csv
 from marketstar.sources.tables import SCHEMAS
-from marketstar.sources.topics import from_kafka, to_kafka
 from tests.market import at, item, message, page, profile, response
 from tests.support import rows, table
 
@@ -225,7 +225,7 @@ def test_messages_hold_every_wire_field_even_if_null(spark, kind):
 
 def test_kafka_rows_keep_the_message_time_in_a_header(spark):
     sent = encode(table(spark, BRAND.schema, [(1, "a")]), BRAND, F.lit(at(5)), F.lit(0))
-    sent = sent.withColumns({"send_no": F.lit(1), "attempt": F.lit("first")})
+    sent = sent.withColumns({"day": F.lit("2023-05-15"), "attempt": F.lit(1), "send_no": F.lit(1)})
     assert to_kafka(sent.union(sent)).count() == 2
     broker = {"partition": F.lit(2), "offset": F.lit(7), "timestamp": F.lit(at(9))}
     landed = to_kafka(sent).withColumns(broker)

@@ -19,7 +19,7 @@ from marketstar.schema import BRAND, PRODUCT, RECORD_TYPES, SHOP, Star
 from marketstar.sources.database import Database, configured_database, temporary_database
 from marketstar.sources.messages import decode_json
 from marketstar.sources.publishing import PublishError
-from marketstar.sources.responses import FEEDS, Crawl, read_crawl
+from marketstar.sources.responses import read_crawl
 from marketstar.sources.snapshots import read_snapshot
 from marketstar.sources.tables import (
     SCHEMAS,
@@ -33,15 +33,19 @@ from marketstar.sources.topics import FileTopics, TopicLog
 from marketstar.streaming.loaders import TopicLoader
 from tests import market
 from tests.market import DAY, at
-from tests.support import assert_as_stated, assert_same_rows, rows, settings, stated_result, table
+from tests.support import (
+    assert_as_stated,
+    assert_same_rows,
+    crawl_of,
+    rows,
+    settings,
+    stated_result,
+    table,
+)
 
 NEXT_DAY = DAY + timedelta(days=1)
 
 
-def crawl_of(spark, tables) -> Crawl:
-    return Crawl(*(table(spark, SCHEMAS[feed.table], tables.get(feed.table, [])) for feed in FEEDS))
-
-
 def csv_rows(folder) -> list[list[str]]:
     """The rows of a folder's files in name order, without their headers."""
     files = sorted(Path(folder).glob("*.csv"))
@@ -144,7 +148,7 @@ def test_failed_sends_are_logged_and_the_rest_goes_on(spark, tmp_path, odd_dir):
     with pytest.raises(PublishError, match="Shop"):
         daily.publish_crawl(crawl, Refusing(spark, str(tmp_path)), [NEXT_DAY])
     failures = topics.receipts().where("msg_offset IS NULL AND error_text IS NOT NULL")
-    assert rows(failures.groupBy("topic").count()) == [("Shop", 1)]
+    assert rows(failures.groupBy("topic").count()) == [("Shop", 3)]
 
     daily.publish_crawl(crawl, topics, [NEXT_DAY])
     landed = topics.read().where("topic <> 'Date'").groupBy("topic").count()

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from marketstar.queries.catalog import all_queries
 from marketstar.queries.plain_sql import SQL_FOLDER
@@ -13,23 +12,6 @@ QUERIES = all_queries()
 STATED = sorted(file.stem for file in SQL_FOLDER.glob("*.sql"))
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plans of all tables that are written during the test, intermediate ones included."""
-    plans = []
-
-    def recording(write):
-        def record(writer, *arguments, **options):
-            plans.append(plan_of(writer._df))
-            return write(writer, *arguments, **options)
-
-        return record
-
-    for name in ("parquet", "save"):
-        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
-    return plans
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables_without_python_or_a_join_that_lacks_a_key(
     spark, data_dir, written_plans, name

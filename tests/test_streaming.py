@@ -1,9 +1,7 @@
 """Streaming jobs give the batch result whatever the batches, their order, and the restarts."""
 
-import random
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,16 +10,17 @@ from marketstar.schema import BRAND, PRODUCT, RECORD_TYPES
 from marketstar.sources.database import temporary_database
 from marketstar.sources.messages import POSITION, decode_delimited
 from marketstar.sources.tables import SCHEMAS, empty_star, read_star, stream_table, table_path
-from marketstar.sources.topics import TopicLog
 from marketstar.streaming import logs
 from marketstar.streaming.archives import CsvArchiveStream, DeadLetterStream
+from marketstar.streaming.brand_sales import BrandSalesStream
 from marketstar.streaming.database import DatabaseLoader
 from marketstar.streaming.drill import recovery_drill
 from marketstar.streaming.enrichment import EnrichmentStream
-from marketstar.streaming.loaders import BrandSalesStream, Compaction, StarLoader, TopicLoader
-from marketstar.streaming.logs import KEPT_VERSIONS, VersionLog, message_log
+from marketstar.streaming.loaders import Compaction, StarLoader, TopicLoader
+from marketstar.streaming.logs import message_log
 from marketstar.streaming.monitors import PriceDropStream, ThroughputStream
 from marketstar.streaming.warehouse import LoadedWarehouse
+from tests.landing import Landing, crashing
 from tests.market import message, product_json
 from tests.support import (
     arrow_table,
@@ -33,62 +32,6 @@ from tests.support import (
 )
 
 
-class Landing:
-    """A folder in which the rows of tables arrive piece by piece."""
-
-    def __init__(self, spark, folder: Path):
-        self.spark = spark
-        self.folder = str(folder / "landing")
-        self.target = str(folder / "target")
-        self.checkpoint = str(folder / "checkpoint")
-        self.topics = TopicLog(spark, table_path(self.folder, "topic_messages"))
-
-    def land(self, name: str, piece: pa.Table) -> None:
-        folder = Path(table_path(self.folder, name))
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(piece, folder / f"{len(list(folder.iterdir()))}.parquet")
-
-    def send(self, *messages: tuple) -> None:
-        self.land("topic_messages", arrow_table(SCHEMAS["topic_messages"], messages))
-
-    def replay(self, data_dir: str, new_job, tables=("topic_messages",), source=None):
-        """Land the tables in three random, overlapping pieces; crash in the second batch."""
-        chance = random.Random(3)
-        pieces = {
-            name: _pieces(pq.read_table(table_path(data_dir, name)), chance) for name in tables
-        }
-        for batch in range(3):
-            for name in tables:
-                self.land(name, pieces[name][batch])
-            stream = source() if source else self.topics
-            if batch == 1:
-                with pytest.raises(StreamingQueryException, match="made-up crash"):
-                    _crashing(new_job()).run(stream, self.checkpoint)
-            job = new_job().run(stream, self.checkpoint)
-        return job
-
-
-def _pieces(whole: pa.Table, chance: random.Random) -> list[pa.Table]:
-    order = chance.sample(range(len(whole)), len(whole))
-    return [whole.take(order[n::3] + order[:2]) for n in range(3)]
-
-
-def _crashing(job):
-    process = job.process
-
-    def process_and_crash(batch, batch_id):
-        process(batch, batch_id)
-        raise RuntimeError("made-up crash")
-
-    job.process = process_and_crash
-    return job
-
-
-@pytest.fixture
-def landing(spark, tmp_path):
-    return Landing(spark, tmp_path)
-
-
 def test_star_loader(spark, landing, data_dir):
     stored = read_star(spark, data_dir)
     loader = landing.replay(
@@ -140,10 +83,8 @@ def test_the_database_ends_with_every_loaded_row_that_it_will_take(spark, landin
             query = f"load_{kind.topic.lower()}_stream"
             assert_as_stated(taken.union(refused), small_data_dir, query)
             assert refused.count() < taken.count() / 10
-        expected = stated_result(
-            small_data_dir, "stream_topics_to_database"
-        ).select(PRODUCT.columns)
-        assert_same_rows(database.read(spark, PRODUCT), expected)
+        expected = stated_result(small_data_dir, "stream_topics_to_database")
+        assert_same_rows(database.read(spark, PRODUCT), expected.select(PRODUCT.columns))
 
 
 def test_the_database_gets_neither_late_nor_unfit_versions(spark, landing):
@@ -207,15 +148,6 @@ def test_alerts_are_the_same_from_a_digest_as_from_the_full_log(spark, landing):
     assert rows(older_than_the_digest.alerts(), *columns) == [(-5, 400, 50), (230, 200, 150)]
 
 
-def test_a_run_removes_only_its_own_superseded_versions(spark, tmp_path):
-    VersionLog(spark, str(tmp_path), "id BIGINT").write(spark.range(1), 0)
-    versions = VersionLog(spark, str(tmp_path), "id BIGINT")
-    for batch_id in (1, 2, 3, 3, 4, 5):
-        versions.write(spark.range(batch_id), batch_id)
-    assert versions.batch_ids() == [0, *range(6 - KEPT_VERSIONS, 6)]
-    assert versions.read_latest().count() == 5
-
-
 def test_throughput(spark, landing, data_dir):
     job = landing.replay(data_dir, lambda: ThroughputStream(spark, landing.target))
     assert_as_stated(job.report(), data_dir, "stream_topic_throughput")
@@ -272,13 +204,13 @@ def test_another_reader_sees_every_batch_of_a_running_loader(spark, landing):
         assert seen_after(second) == ([(1,), (2,)], [(1, "B"), (2, "B")])
     finally:
         query.stop()
-    assert loader.versions[PRODUCT].batch_ids() == [0]
+    assert loader.loaded().manifest.tables[PRODUCT.topic].base.batch_id == 0
 
 
 def test_a_table_is_rewritten_once_the_batches_since_outweigh_it():
-    assert not Compaction().is_due(backlog=10, batches=199, table_bytes=1000)
-    assert Compaction().is_due(backlog=500, batches=1, table_bytes=1000)
-    assert Compaction().is_due(backlog=10, batches=200, table_bytes=1000)
+    assert not Compaction().is_due(backlog=10, batches=199, table_rows=1000)
+    assert Compaction().is_due(backlog=500, batches=1, table_rows=1000)
+    assert Compaction().is_due(backlog=10, batches=200, table_rows=1000)
 
 
 def test_a_delimited_stream_resumes_after_a_crash(spark, landing):
@@ -290,9 +222,9 @@ def test_a_delimited_stream_resumes_after_a_crash(spark, landing):
     landing.send(message("Brand", 2, "1,New"), message("Brand", 3, '3,"cut'))
     failing = loader()
     failing.quarantine.add = None
-    for crashing in (failing, _crashing(loader())):
+    for stopping in (failing, crashing(loader())):
         with pytest.raises(StreamingQueryException):
-            crashing.run(landing.topics, landing.checkpoint)
+            stopping.run(landing.topics, landing.checkpoint)
     resumed = loader().run(landing.topics, landing.checkpoint)
     assert rows(resumed.table(BRAND)) == [(1, "New"), (2, "a,b")]
     assert rows(resumed.quarantine.read(), "msg_offset", "reason") == [(3, "malformed")]
@@ -301,9 +233,8 @@ def test_a_delimited_stream_resumes_after_a_crash(spark, landing):
 def test_a_batch_is_compared_only_with_the_parts_that_can_hold_its_rows(
     spark, tmp_path, monkeypatch
 ):
-    log, read, read_folders = message_log(
-        spark, str(tmp_path), "msg_key BINARY"
-    ), [], logs.read_folders
+    log = message_log(spark, str(tmp_path), "msg_key BINARY")
+    read, read_folders = [], logs.read_folders
 
     def recording(spark, folders, schema):
         read.extend(folder for folder in folders if "/day=" in folder)
@@ -327,7 +258,7 @@ def test_an_unfinished_batch_is_invisible(spark, landing):
     landing.send(message("Brand", 0, {"brandID": 1, "brand_name": "First"}))
     loader = TopicLoader(spark, landing.target, empty_star(spark), [BRAND])
     loader.run(landing.topics, landing.checkpoint)
-    half_written = Path(loader.versions[BRAND].path(1))
+    half_written = Path(landing.target, BRAND.table, "batch_id=1")
     half_written.mkdir()
     pq.write_table(arrow_table(BRAND.schema, [(2, "Half")]), half_written / "part-0.parquet")
     assert rows(loader.table(BRAND)) == [(1, "First")]
