@@ -1,8 +1,9 @@
 """Turning chat records of many JSON layouts into one list of turns.
 
 A layout is a declaration of where roles and texts stand. A record's fingerprint is the hash of its
-nested field paths, leaving out those that no layout reads, and selects its layout. The conversion
-itself is compiled from the declaration into column expressions.
+nested field paths, and selects its layout: the one that reads most of those paths, among all that
+find what they need there. That choice is made once per fingerprint. The conversion itself is
+compiled from the declaration into column expressions.
 """
 
 from __future__ import annotations
@@ -11,13 +12,16 @@ import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import combinations
 from operator import getitem
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# By default Spark's JSON parser gives up on a string of more than 20 million characters.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -29,16 +33,21 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """A list of turns at `path`. `text` may lead through a list of parts, which are joined."""
+    """A list of turns at `path`. `text` may lead through a list of parts, which are joined.
+
+    A message that has nothing at `text` is read at `or_text`.
+    """
 
     path: str
     role: str
     text: str
     aliases: dict[str, str] = field(default_factory=dict)
+    or_text: str | None = None
 
     @property
     def paths(self) -> tuple[str, ...]:
-        return f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"
+        inner = filter(None, (self.role, self.text, self.or_text))
+        return tuple(f"{self.path}[].{path}" for path in inner)
 
 
 @dataclass(frozen=True)
@@ -52,17 +61,29 @@ class Layout:
     def paths(self) -> set[str]:
         return {path for step in self.steps for path in step.paths}
 
-    def variants(self) -> Iterator[tuple[str, ...]]:
-        """Every set of paths that a record of this layout can have."""
-        for count in range(len(self.optional) + 1):
-            for absent in combinations(self.optional, count):
-                yield tuple(sorted(self.paths() - set(absent)))
+    def fit(self, present: set[str]) -> int:
+        """How many of a record's paths this layout reads; 0 if one that it needs is missing.
+
+        An empty list stands for all that could be in it.
+        """
+        empty_lists = {path for path in present if path.endswith("[]")}
+        found = {
+            path: present & {path} | set(filter(path.startswith, empty_lists))
+            for path in self.paths()
+        }
+        is_complete = all(found[path] for path in self.paths() - set(self.optional))
+        return len(set().union(*found.values())) if is_complete else 0
 
 
 _SYSTEM = Turn("system", ("system",))
 LAYOUTS = (
     Layout("messages", (_SYSTEM, Messages("messages", "role", "content")), ("system",)),
     Layout("content_parts", (_SYSTEM, Messages("messages", "role", "content[].text")), ("system",)),
+    Layout(
+        "mixed_content",
+        (_SYSTEM, Messages("messages", "role", "content[].text", or_text="content")),
+        ("system",),
+    ),
     Layout(
         "speakers",
         (
@@ -92,37 +113,39 @@ def with_turns(
 
     Columns of those names are replaced. Turns keep their order, and roles that the layout doesn't
     know stay as they are. A null role or text is empty, but a turn of only null optional fields is
-    left out. A record that is null, no JSON object or of no known layout stays, with null `layout`
-    and `turns`. Rows are independent, so repeats and nulls elsewhere don't matter.
+    left out. Texts may have any length, and an empty list of messages gives no turns. Of layouts
+    that fit equally well the first is taken. A record that is null, no JSON object or of no known
+    layout stays, with null `layout` and `turns`. Rows are independent, so repeats and nulls
+    elsewhere don't matter.
     """
-    variants = [paths for layout in layouts for paths in layout.variants()]
-    if len(set(variants)) < len(variants):
+    if len({frozenset(layout.paths()) for layout in layouts}) < len(layouts):
         raise ValueError("Two layouts have the same fields")
-    known = F.array(*map(F.lit, sorted(set().union(*variants))))
-    fingerprint = _fingerprint(F.array_intersect(field_paths(column), known))
-
-    def chosen(value_of) -> Column:
-        cases = (
-            F.when(
-                F.col("fingerprint").isin(
-                    [_fingerprint(F.lit(list(p))) for p in layout.variants()]
-                ),
-                value_of(layout),
-            )
-            for layout in layouts
-        )
-        return F.coalesce(*cases)
-
-    return records.withColumn("fingerprint", fingerprint).withColumns(
-        {
-            "layout": chosen(lambda layout: F.lit(layout.name)),
-            "turns": chosen(lambda layout: _turns(F.col(column), layout)),
-        }
+
+    @F.arrow_udf("fingerprint bigint, name string")
+    def select_layouts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        selected: dict[int, str | None] = {}
+
+        def select(record: str | None) -> tuple[int, str | None]:
+            paths = _paths(record)
+            fingerprint = xxhash.xxh3_64_intdigest("\n".join(paths).encode()) >> 1
+            if fingerprint not in selected:
+                fits = [layout.fit(set(paths)) for layout in layouts]
+                selected[fingerprint] = layouts[fits.index(max(fits))].name if any(fits) else None
+            return fingerprint, selected[fingerprint]
+
+        result = pa.struct({"fingerprint": pa.int64(), "name": pa.string()})
+        for batch in batches:
+            yield pa.array([select(record.as_py()) for record in batch], result)
+
+    name = F.col("layout.name")
+    turns = (F.when(name == layout.name, _turns(F.col(column), layout)) for layout in layouts)
+    return records.withColumn("layout", select_layouts(F.make_valid_utf8(column))).withColumns(
+        {"fingerprint": F.col("layout.fingerprint"), "turns": F.coalesce(*turns), "layout": name}
     )
 
 
 def field_paths(column: str) -> Column:
-    """The sorted paths of all plain values of a JSON object; group by it to find new layouts."""
+    """The sorted paths of a JSON object's plain values and empty lists, to find new layouts."""
 
     @F.arrow_udf("array<string>")
     def paths(records: pa.Array) -> pa.Array:
@@ -137,7 +160,7 @@ def _paths(record: str | None) -> list[str]:
             for name, inner in value.items():
                 yield from walk(inner, f"{path}.{name}")
         elif isinstance(value, list):
-            for inner in value:
+            for inner in value or [None]:
                 yield from walk(inner, f"{path}[]")
         else:
             yield path[1:].encode(errors="replace").decode()
@@ -175,14 +198,24 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, empty).alias("role"), F.coalesce(text, empty).alias("text"))
 
 
+def _parsed(record: Column, paths: set[str]) -> Column:
+    return F.from_json(record, _json_type([p.split(".") for p in sorted(paths)]), _ANY_LENGTH)
+
+
 def _turns(record: Column, layout: Layout) -> Column:
     def listed(parsed: Column, step: Messages) -> Column:
-        def convert(message: Column) -> Column:
+        def convert(message: Column, *or_text: Column) -> Column:
             role = _value(message, step.role)
             renamed = (F.when(role == alias, name) for alias, name in step.aliases.items())
-            return _turn(F.coalesce(*renamed, role), _value(message, step.text))
+            text = F.coalesce(_value(message, step.text), *or_text)
+            return _turn(F.coalesce(*renamed, role), text)
 
-        return F.transform(_value(parsed, step.path), convert)
+        messages = _value(parsed, step.path)
+        if step.or_text is None:
+            return F.transform(messages, lambda message: convert(message))
+        # A field has one type per parse, so its other shape takes a second one.
+        again = _value(_parsed(record, {step.paths[-1]}), step.path)
+        return F.zip_with(messages, again, lambda a, b: convert(a, _value(b, step.or_text)))
 
     def single(parsed: Column, step: Turn) -> Column:
         values = [_value(parsed, path) for path in step.paths]
@@ -195,6 +228,6 @@ def _turns(record: Column, layout: Layout) -> Column:
         parts = ((single if isinstance(s, Turn) else listed)(parsed, s) for s in layout.steps)
         return F.concat(*parts)
 
-    schema = _json_type([path.split(".") for path in sorted(layout.paths())])
+    others = {s.paths[-1] for s in layout.steps if isinstance(s, Messages) and s.or_text}
     # As the only element of a list, the record is parsed once however often it is read.
-    return F.transform(F.array(F.from_json(record, schema)), convert)[0]
+    return F.transform(F.array(_parsed(record, layout.paths() - others)), convert)[0]

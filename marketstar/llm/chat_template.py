@@ -21,6 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.llm.chat_layouts import LAYOUTS, Layout, with_turns
+from marketstar.llm.columns import whole_text
+from marketstar.operators.lookup import lookup
+from marketstar.operators.ordered import PLACE, in_order, without_places
+from marketstar.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # The markers of this template, and those of other widely used ones.
@@ -36,17 +40,50 @@ CONTROL_STRINGS = (
     "<</SYS>>",
 )
 LEARNED_ROLE = "assistant"
+TURNS_PER_PART = 64
 _DIGESTS_PER_BATCH = 4096
 
 
 def format_chats(
     records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """Add `with_turns`' columns, the `formatted` text and its `loss_spans` to rows of JSON.
+    """Add the columns of `with_turns` and of `format_turns` to rows of JSON."""
+    return format_turns(with_turns(records, column, layouts))
+
+
+def turns_in_parts(turns: DataFrame) -> DataFrame:
+    """Gather rows of `conv_id`, `turn`, `role` and `text` into ordered lists of `turns`.
+
+    A conversation's lists follow each other in the order of `part`, and none has more than
+    `TURNS_PER_PART`. Null turn numbers come last, equal ones are ordered by role and text, and
+    repeated rows all count. A null role or text is empty, and a null id is a conversation like any
+    other. Other columns are not read.
+    """
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    span = F.shiftright(number, TURNS_PER_PART.bit_length() - 1).alias("span")
+    said = F.struct(whole_text("role").alias("role"), whole_text().alias("text")).alias("said")
+    rows = turns.select(
+        F.struct("conv_id", span).alias("stretch"),
+        F.struct(number.alias("number"), said).alias("turn"),
+        F.lit(0).cast("long").alias("piece"),
+    )
+    sizes = rows.groupBy("stretch").count()
+    crowded = materialize(sizes.where(F.col("count") > TURNS_PER_PART).drop("count"))
+    if not crowded.isEmpty():
+        ordered = in_order(lookup(rows, crowded, "stretch", "left_semi"), "stretch", "turn")
+        cut = without_places(ordered.withColumn("piece", F.expr(f"{PLACE} DIV {TURNS_PER_PART}")))
+        rows = lookup(rows, crowded, "stretch", "left_anti").unionByName(cut)
+    in_turn = F.sort_array(F.collect_list("turn")).said.alias("turns")
+    parts = rows.groupBy("stretch", "piece").agg(in_turn)
+    return parts.select("stretch.conv_id", F.struct("stretch.span", "piece").alias("part"), "turns")
+
+
+def format_turns(rows: DataFrame) -> DataFrame:
+    """Add the `formatted` text and its `loss_spans` to rows with a list of `turns`.
 
     Columns of those names are replaced. A span has the `start`, from 0, and the `length` in code
     points of one assistant text. Empty texts keep their turns, and long ones are never cut. Both
-    columns are null for a record of no known layout. No rows give no rows.
+    columns are null where `turns` is. No rows give no rows.
     """
 
     def written(turn: Column) -> Column:
@@ -68,8 +105,7 @@ def format_chats(
     )
     texts = F.transform("formatted", lambda turn: F.concat(turn.head, turn.body, F.lit(TURN_END)))
     return (
-        with_turns(records, column, layouts)
-        .withColumn("formatted", F.transform("turns", written))
+        rows.withColumn("formatted", F.transform("turns", written))
         .withColumn("loss_spans", F.aggregate("formatted", no_spans, advance).spans)
         .withColumn("formatted", F.array_join(texts, ""))
     )
@@ -95,15 +131,16 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     r"""Read the parts of each `conv_id` back in the order of `part`, to audit them at the source.
 
     Gives `n_turns`, `turns_sha256` over `role\ntext\n` of each turn, `loss_chars` and
-    `loss_sha256` of the unescaped text under the mask, and `formatted_chars`. A hash can only be
-    taken in order, so one task streams a conversation; it holds one part at a time.
+    `loss_sha256` of the unescaped text under the mask, `formatted_chars`, and the number of
+    `unread_parts`, which have no formatted text and add nothing else. A hash can only be taken in
+    order, so one task streams a conversation; it holds one part at a time.
     """
     columns = ["conv_id", "formatted", "loss_spans"]
-    parts = formatted.where("formatted IS NOT NULL").select("part", *columns)
+    parts = formatted.select("part", *columns)
     ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "formatted")
     schema = (
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,"
-        " loss_sha256 string, formatted_chars bigint"
+        " loss_sha256 string, formatted_chars bigint, unread_parts bigint"
     )
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +149,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         )
         digests = (_digest(conv_id, own) for conv_id, own in groupby(rows, itemgetter(0)))
         for some in batched(digests, _DIGESTS_PER_BATCH):
-            types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-            arrays = [pa.array(values, kind) for values, kind in zip(zip(*some), types)]
+            ids, *figures = zip(*some)
+            arrays = [pa.array(ids, pa.int64()), *map(pa.array, figures)]
             yield pa.record_batch(arrays, [field.split()[0] for field in schema.split(",")])
 
     return ordered.mapInArrow(digest, schema)
@@ -121,8 +158,11 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
 def _digest(conv_id: int | None, parts: Iterator[tuple]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
+    n_turns = loss_chars = formatted_chars = unread = 0
     for _, formatted, spans in parts:
+        if formatted is None:
+            unread += 1
+            continue
         formatted_chars += len(formatted)
         for role, text in read_turns(formatted):
             n_turns += 1
@@ -131,4 +171,5 @@ def _digest(conv_id: int | None, parts: Iterator[tuple]) -> tuple:
             learned = unescaped(formatted[span["start"] : span["start"] + span["length"]])
             loss_chars += len(learned)
             loss.update(learned.encode())
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    hashed = (n_turns, turns.hexdigest(), loss_chars, loss.hexdigest())
+    return conv_id, *hashed, formatted_chars, unread

@@ -10,9 +10,12 @@ from hypothesis import strategies as st
 from marketstar.llm.chat_layouts import LAYOUTS, Layout, Turn, field_paths, with_turns
 from marketstar.llm.chat_template import (
     CONTROL_STRINGS,
+    TURNS_PER_PART,
     conversation_digests,
     format_chats,
+    format_turns,
     read_turns,
+    turns_in_parts,
     unescaped,
 )
 from tests.llm.corpus import with_clashing_columns
@@ -32,6 +35,10 @@ def records(spark, values, ids=None):
     )
 
 
+def sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def messages(turns):
     return {"messages": [{"role": role, "content": text} for role, text in turns]}
 
@@ -42,6 +49,15 @@ def test_each_layout_is_chosen_by_its_fields(spark):
     cases = [
         ({**messages(PAIR), "meta": {"id": 7}}, "messages", PAIR),
         (messages([("user", [{"text": "Hi"}]), ("assistant", parts)]), "content_parts", PAIR),
+        (messages([("user", "Hi"), ("assistant", parts)]), "mixed_content", PAIR),
+        (
+            messages([("user", '[{"text": "x"}]'), ("tool", None), ("user", []), ("a", parts)]),
+            "mixed_content",
+            [("user", '[{"text": "x"}]'), ("tool", ""), ("user", ""), ("a", "Hello")],
+        ),
+        ({**messages(PAIR), "prompt": "Hi"}, "messages", PAIR),
+        (messages([]), "messages", []),
+        ({**messages([]), "prompt": "Hi", "completion": "Hello"}, "prompt", PAIR),
         ({"conversations": speakers}, "speakers", PAIR),
         ({"completion": "Hello", "prompt": "Hi", "system": None}, "prompt", PAIR),
         ({"question": {"text": "Hi"}, "answer": {"text": "Hello"}}, "question", PAIR),
@@ -54,9 +70,8 @@ def test_each_layout_is_chosen_by_its_fields(spark):
         (messages([(None, None), ("tool", "x")]), "messages", [("", ""), ("tool", "x")]),
         *((odd, None, None) for odd in (None, "", "[1]", '{"prompt": "cut', {"prompt": "alone"})),
     ]
-    converted = with_turns(
-        records(spark, [record for record, *_ in cases])
-    ).orderBy("part").collect()
+    given = records(spark, [record for record, *_ in cases])
+    converted = with_turns(given).orderBy("part").collect()
     found = [(row.layout, row.turns and list(map(tuple, row.turns))) for row in converted]
     assert found == [case[1:] for case in cases]
 
@@ -85,16 +100,41 @@ def test_formatting_is_reversible_and_no_text_holds_a_control_string(spark, chat
 
 
 def test_a_conversation_in_parts_has_the_digest_of_the_whole(spark):
-    def sha(text):
-        return hashlib.sha256(text.encode()).hexdigest()
-
-    given = records(spark, [messages(PAIR)] * 3 + ["unreadable"], [None, 1, 1, 1]).repartition(3)
+    given = records(spark, [messages(PAIR)] * 3 + ["junk"] * 2, [None, 1, 1, 1, 2]).repartition(3)
     written = "user\nHi\nassistant\nHello\n"
     assert rows(conversation_digests(format_chats(given))) == [
-        (None, 2, sha(written), 5, sha("Hello"), 68),
-        (1, 4, sha(written * 2), 10, sha("HelloHello"), 136),
+        (None, 2, sha(written), 5, sha("Hello"), 68, 0),
+        (1, 4, sha(written * 2), 10, sha("HelloHello"), 136, 1),
+        (2, 0, sha(""), 0, sha(""), 0, 1),
     ]
 
 
+def test_a_turn_of_21_million_characters_comes_back_whole(spark):
+    text = "long " * 4_200_000
+    given = records(spark, [messages([("assistant", text)]), {"prompt": "", "completion": text}])
+    digests = conversation_digests(format_chats(given))
+    assert rows(digests, "loss_chars", "loss_sha256") == [(len(text), sha(text))] * 2
+
+
+def test_a_table_of_turns_is_formatted_in_order_and_in_bounded_parts(spark, as_if_large):
+    said = [(1, n - 70, ("user", "assistant")[n % 2], f"<s>{n}") for n in range(200)]
+    said += [(2, turn, "assistant", str(n)) for n in range(150) for turn in (None, 3)]
+    said += [(2, 4, None, None), (None, 0, "user", "a"), (None, 0, "user", "a")]
+    given = table(spark, "conv_id BIGINT, turn INT, role STRING, text STRING", said)
+    parts = turns_in_parts(with_clashing_columns(given))
+    assert parts.where(f"size(turns) > {TURNS_PER_PART}").isEmpty()
+
+    def one_by_one(conv_id):
+        own = ((n is None, n, role or "", text or "") for c, n, role, text in said if c == conv_id)
+        turns = [turn[2:] for turn in sorted(own)]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        return conv_id, len(turns), sha(whole), len(loss), sha(loss), 0
+
+    digests = conversation_digests(format_turns(parts)).drop("formatted_chars")
+    assert rows(digests) == list(map(one_by_one, (None, 1, 2)))
+    assert format_turns(turns_in_parts(given.limit(0))).collect() == []
+
+
 def test_no_rows_give_no_rows(spark):
     assert conversation_digests(format_chats(records(spark, []))).collect() == []
