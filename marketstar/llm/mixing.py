@@ -5,37 +5,35 @@ repeated, and cut into blocks. The mix's blocks are apportioned among the source
 parties, by the highest Sainte-Laguë quotients. Every shard thus has a whole number of blocks from
 each source, in nearly the target proportions, and fills its quota with the source's next blocks.
 
-Only one row per source is collected. The running word count is summed over even slices of the
-seeded order, so a large source is shared by many tasks, and texts are never shuffled.
+The sources are a table too, so there may be millions. The running word count is summed over even
+slices of the seeded order, so a large source is shared by many tasks. Texts are shuffled only if
+the sources are too many to broadcast.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.llm.columns import bounded_rows, literal_table, word_count
-from marketstar.operators.ordered import in_order, with_running_sum
+from marketstar.llm.columns import word_count
+from marketstar.operators.lookup import lookup
+from marketstar.operators.ordered import in_order, with_row_number, with_running_sum
 from marketstar.scratch import materialize
 
-MOST_SOURCES = 20_000
-
-Weights = Callable[[Sequence[str | None]], Sequence[float]]
+Weights = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
 class Recipe:
     """What to mix.
 
-    `weights` gets the sources in code point order, null last, and gives their weights. The mix
-    has `budget` times the words of the corpus, and takes no source more than `epochs` times.
+    `weights` gets a source's name and its place from 0 in code point order, null last, and gives
+    its weight. The mix has `budget` times the words of the corpus, and takes no source more than
+    `epochs` times.
     """
 
     weights: Weights
@@ -47,40 +45,56 @@ class Recipe:
 
 
 def repeating(*weights: float) -> Weights:
-    return lambda sources: list(islice(cycle(weights), len(sources)))
-
+    return lambda _, place: F.lit(list(map(float, weights)))[(place % len(weights)).cast("int")]
 
-def capped_targets(
-    weights: Sequence[float], capacities: Sequence[int], total: Fraction
-) -> list[Fraction]:
-    """Share `total` by weight; what a source can't hold is shared again among the others."""
-    targets = [Fraction(0)] * len(weights)
-    open_weight = sum(map(Fraction, weights))
-    weighted = (i for i, weight in enumerate(weights) if weight > 0)
-    for i in sorted(weighted, key=lambda i: capacities[i] / Fraction(weights[i])):
-        targets[i] = min(total * Fraction(weights[i]) / open_weight, Fraction(capacities[i]))
-        total -= targets[i]
-        open_weight -= Fraction(weights[i])
-    return targets
 
+def with_targets(sources: DataFrame, total: float) -> DataFrame:
+    """Share `total` by `weight`; what is above a source's `capacity` goes to the others.
 
-def sainte_lague(votes: Sequence[Fraction], house: int) -> list[int]:
-    """Give `house` seats to the highest quotients votes / (2 * seats + 1); ties to the first.
-
-    The seats that are certain are given at once, so the time doesn't grow with `house`.
+    Each pass raises the share per weight to what the sources that aren't yet full must take.
+    """
+    weight, capacity, level, was_full = F.col("weight"), F.col("capacity"), 0.0, None
+    while True:
+        is_full = capacity <= level * weight
+        held, open_weight = F.sum(F.when(is_full, capacity)), F.sum(F.when(~is_full, weight))
+        found = sources.where(weight > 0).agg(F.count_if(is_full), held, open_weight).first()
+        if found[0] == was_full or not found[2]:
+            target = F.least(level * F.greatest(weight, F.lit(0.0)), capacity.cast("double"))
+            return sources.withColumn("target", target)
+        was_full, level = found[0], max(level, (total - (found[1] or 0)) / found[2])
+
+
+def sainte_lague(parties: DataFrame, houses: list[int]) -> DataFrame:
+    """Each `party`'s list of `seats` in houses of these sizes, by its `votes`.
+
+    Seats go to the highest quotients votes / (2 * seats + 1), and ties to the lower party. Rounding
+    moves a house by at most half a seat per party, so only that many quotients need to be ranked.
     """
-    total = sum(votes)
-    if not total:
-        return [0] * len(votes)
-    certain = max(house - len(votes), 0)
-    seats = [math.floor(Fraction(vote * certain, total) + Fraction(1, 2)) for vote in votes]
-    queue = [(-Fraction(vote, 2 * seats[i] + 1), i) for i, vote in enumerate(votes)]
-    heapq.heapify(queue)
-    for _ in range(house - sum(seats)):
-        i = queue[0][1]
-        seats[i] += 1
-        heapq.heapreplace(queue, (-Fraction(votes[i], 2 * seats[i] + 1), i))
-    return seats
+    count, total = parties.agg(F.count("*"), F.sum("votes")).first()
+
+    def rounded(shift: float) -> Column:
+        house = F.greatest(F.col("size") + shift, F.lit(0))
+        return F.floor(F.col("votes") / (total or 1) * house + 0.5)
+
+    sized = parties.select("party", "votes", F.posexplode(F.lit(houses)).alias("house", "size"))
+    sized = sized.withColumns({"seats": rounded(-count / 2 - 1), "most": rounded(count / 2 + 1)})
+    certain = dict(sized.groupBy("house").sum("seats").collect())
+    vacant = F.lit([size - certain.get(house, 0) for house, size in enumerate(houses)])
+    contested = (
+        sized.where("most > seats")
+        .withColumn("held", F.expr("explode(sequence(seats, most - 1))"))
+        .selectExpr("party", "house", "votes / (2 * held + 1) AS quotient")
+    )
+    ranked = in_order(contested, "house", F.desc("quotient"), "party")
+    won = with_row_number(ranked, "rank", ["house"]).where(F.col("rank") <= vacant[F.col("house")])
+    return (
+        sized.select("party", "house", "seats")
+        .union(won.select("party", "house", F.lit(1)))
+        .groupBy("party", "house")
+        .agg(F.sum("seats").alias("seats"))
+        .groupBy("party")
+        .agg(F.expr("sort_array(collect_list((house, seats))).seats AS seats"))
+    )
 
 
 def mix_spans(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -90,8 +104,8 @@ def mix_spans(documents: DataFrame, recipe: Recipe) -> DataFrame:
     `first_word` on, and `taken` is their sum. Reruns agree, however the input is partitioned.
 
     A null or empty text has size 0 and no span. Null is a source like any other. Every row counts,
-    also a repeated one or one with a null id. No rows give no rows, and more than `MOST_SOURCES`
-    sources are refused.
+    also a repeated one or one with a null id. A very long text is counted whole and may span
+    shards. Other columns are not read, and no rows give no rows.
     """
     shares = f"""transform(sequence(0, {recipe.shards - 1}), shard -> named_struct(
         'shard', shard,
@@ -115,13 +129,22 @@ def mixed_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     # The taken documents are the first of the seeded order, so one number per epoch names them.
     last_draws = (
         copies.where("start + size DIV 2 < array_max(bounds)")
-        .groupBy("source", "epoch")
+        .groupBy("origin", "epoch")
         .agg(F.max("draw").alias("last_draw"))
-        .select(F.col("source").alias("of_source"), "last_draw")
+        .groupBy("origin")
+        .agg(F.collect_list("last_draw").alias("last_draws"))
     )
-    rows = documents.select("source", _draw(recipe).alias("draw"), F.struct("*").alias("row"))
-    taken = F.expr("source <=> of_source AND draw <= last_draw")
-    return rows.join(F.broadcast(materialize(last_draws)), taken).select("row.*")
+    rows = documents.select(_origin(), _draw(recipe).alias("draw"), F.struct("*").alias("row"))
+    return (
+        lookup(rows, materialize(last_draws), "origin", "inner")
+        .selectExpr("row", "explode(filter(last_draws, last -> draw <= last))")
+        .select("row.*")
+    )
+
+
+def _origin() -> Column:
+    """The source as a key that also joins where it is null."""
+    return F.struct("source").alias("origin")
 
 
 def _draw(recipe: Recipe) -> Column:
@@ -130,42 +153,33 @@ def _draw(recipe: Recipe) -> Column:
 
 def _placed(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows with their source's plan, and where each of their epochs `starts` in its stream."""
-    sized = materialize(
-        documents.select(
-            "doc_id", "source", word_count().alias("size"), _draw(recipe).alias("draw")
-        )
-    )
-    totals = bounded_rows(sized.groupBy("source").sum("size"), MOST_SOURCES, "sources")
-    plan = literal_table(
-        documents.sparkSession,
-        "number: int, name: string, source_size: bigint, target: double, bounds: array<bigint>",
-        _plan(dict(totals), recipe),
-    )
-    numbers = F.broadcast(plan.select("number", "name"))
-    numbered = sized.join(numbers, F.expr("source <=> name")).drop("name")
-    summed = with_running_sum(in_order(numbered, "number", "draw"), "size", "end", ["number"])
+    size, draw = word_count().alias("size"), _draw(recipe).alias("draw")
+    sized = materialize(documents.select("doc_id", _origin(), size, draw))
+    summed = with_running_sum(in_order(sized, "origin", "draw"), "size", "end", ["origin"])
     starts = f"transform(sequence(0, {recipe.epochs - 1}), e -> e * source_size + `end` - size)"
-    return summed.join(F.broadcast(plan), "number").withColumn("starts", F.expr(starts))
+    planned = lookup(summed, _plan(sized, recipe), "origin", "inner", costly_rows=True)
+    return planned.withColumns({"source": F.col("origin.source"), "starts": F.expr(starts)})
 
 
-def _plan(sizes: dict[str | None, int], recipe: Recipe) -> list[dict]:
+def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source, the `bounds` of each shard's quota in the source's stream of words.
 
     A larger house never takes a seat away, so a shard's quota is what the house gains with it.
     """
-    sources = sorted(sizes, key=lambda name: (name is None, name))
-    capacities = [recipe.epochs * sizes[name] for name in sources]
-    budget = Fraction(recipe.budget) * sum(sizes.values())
-    targets = capped_targets(recipe.weights(sources), capacities, budget)
-    blocks = math.ceil(Fraction(sum(targets), recipe.block_words))
-    houses = [sainte_lague(targets, blocks * n // recipe.shards) for n in range(recipe.shards + 1)]
-    return [
-        {
-            "number": i,
-            "name": name,
-            "source_size": sizes[name],
-            "target": float(targets[i]),
-            "bounds": [min(seats[i] * recipe.block_words, capacities[i]) for seats in houses],
-        }
-        for i, name in enumerate(sources)
-    ]
+    sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    numbered = with_row_number(in_order(sizes, F.asc_nulls_last("origin.source")), "party")
+    weight = recipe.weights(F.col("origin.source"), F.col("party") - 1).cast("double")
+    sources = materialize(
+        numbered.select("origin", "party", "source_size", weight.alias("weight"))
+        .withColumn("capacity", recipe.epochs * F.col("source_size"))
+        .hint("rebalance")
+    )
+    (words,) = sources.agg(F.sum("source_size")).first()
+    sources = with_targets(sources, recipe.budget * (words or 0))
+    (wanted,) = sources.agg(F.sum(F.col("target").cast("decimal(28, 6)"))).first()
+    blocks = math.ceil(round(wanted or 0) / recipe.block_words)
+    houses = [blocks * shard // recipe.shards for shard in range(recipe.shards + 1)]
+    seats = sainte_lague(sources.selectExpr("party", "target AS votes"), houses)
+    bounds = f"transform(seats, n -> least(n * {recipe.block_words}, capacity)) AS bounds"
+    plan = sources.join(seats, "party").selectExpr("origin", "source_size", "target", bounds)
+    return materialize(plan)

@@ -1,38 +1,90 @@
+import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketstar.llm import queries
 from marketstar.llm.mixing import (
     Recipe,
-    capped_targets,
     mix_spans,
     mixed_documents,
     repeating,
     sainte_lague,
+    with_targets,
 )
-from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_same_rows, rows
+from tests.llm.corpus import as_table, documents, odd_rows, prose
+from tests.support import assert_same_rows, rows, table
 
 RECIPE = Recipe(repeating(5, 2, 1), budget=1.5, epochs=2, block_words=8, shards=4)
 SOURCES = ["B", "a", "a", "é", None, None]
 CORPUS = [(n, prose(n, 5 + n % 40), "en", SOURCES[n % 6]) for n in range(240)]
 
 
-@given(st.lists(st.integers(0, 50), min_size=1, max_size=6).filter(any), st.integers(0, 60))
-def test_seats_go_to_the_highest_quotients(votes, house):
+def seat_by_seat(votes, house):
     seats = [0] * len(votes)
     for _ in range(house):
-        seats[max(range(len(votes)), key=lambda i: Fraction(votes[i], 2 * seats[i] + 1))] += 1
-    assert sainte_lague(votes, house) == seats
-
-
-def test_what_a_source_cannot_hold_is_shared_again():
-    assert capped_targets([5, 2, 1, 0], [10, 50, 1000, 9], Fraction(100)) == [10, 50, 40, 0]
-    assert capped_targets([1, 1], [3, 4], Fraction(100)) == [3, 4]
+        seats[max(range(len(votes)), key=lambda i: votes[i] / (2 * seats[i] + 1))] += 1
+    return seats
+
+
+def reshared(weights, capacities, total):
+    full = set()
+    while True:
+        open_weight = sum(w for i, w in enumerate(weights) if i not in full)
+        level = Fraction(total - sum(capacities[i] for i in full)) / open_weight
+        above = {i for i, w in enumerate(weights) if level * w > capacities[i]}
+        if above <= full:
+            return [float(min(level * w, most)) for w, most in zip(weights, capacities)]
+        full |= above
+
+
+@pytest.mark.parametrize("parties", [1, 6, 40])
+def test_seats_go_to_the_highest_quotients(spark, parties):
+    votes = [45, *random.Random(parties).choices([0, 1, 3, 5, 9, 15, 50], k=parties - 1)]
+    given = table(spark, "party BIGINT, votes BIGINT", enumerate(votes))
+    by_party = [seats for _, seats in rows(sainte_lague(given, list(range(120))))]
+    assert list(map(list, zip(*by_party))) == [seat_by_seat(votes, n) for n in range(120)]
+
+
+def test_what_a_source_cannot_hold_is_shared_again(spark):
+    def targets(weights, capacities):
+        given = table(spark, "weight DOUBLE, capacity BIGINT", zip(weights, capacities))
+        return [row.target for row in with_targets(given, 100).collect()]
+
+    assert targets([5, 2, 1, 0], [10, 50, 1000, 9]) == [10, 50, 40, 0]
+    assert targets([1, 1], [3, 4]) == [3, 4]
+
+
+def test_the_sample_is_mixed_as_by_brute_force(spark, small_data_dir):
+    drawn = queries.read(spark, small_data_dir).withColumn(
+        "draw", F.xxhash64(F.lit(0), "doc_id", "text")
+    )
+    by_source = {}
+    for source, _, doc_id, text in rows(drawn, "source", "draw", "doc_id", "text"):
+        by_source.setdefault(source, {})[doc_id] = len(text.encode().split())
+    sizes = [sum(own.values()) for own in by_source.values()]
+    weights = [(5, 2, 1)[n % 3] for n in range(len(sizes))]
+    targets = reshared(weights, [2 * size for size in sizes], 1.5 * sum(sizes))
+    seats, expected = seat_by_seat(targets, math.ceil(1.5 * sum(sizes) / 64)), []
+    for own, size, target, blocks in zip(by_source.values(), sizes, targets, seats):
+        words = [doc_id for doc_id, length in own.items() for _ in range(length)] * 2
+        taken = Counter(words[: 64 * blocks])
+        expected += [(doc_id, own[doc_id], size, target, taken[doc_id]) for doc_id in own]
+    assert_same_rows(queries.source_mix(spark, small_data_dir).drop("source"), as_table(expected))
+
+
+def test_a_hundred_thousand_sources_beside_a_hot_one_are_mixed(spark, as_if_large):
+    corpus = spark.range(150_000).selectExpr(
+        "id AS doc_id", "repeat('a ', 1 + id % 40) AS text", "if(id % 3 = 0, '', id || '') source"
+    )
+    by_source = mix_spans(corpus, RECIPE).groupBy("source", "target").sum("taken", "size")
+    found = by_source.toDF("source", "target", "taken", "words").toPandas()
+    assert len(found) == 100_001 and (found.taken <= 2 * found.words).all()
+    assert found.target.sum() == pytest.approx(1.5 * found.words.sum())
+    assert ((found.taken - found.target).abs() <= RECIPE.block_words + found.target / 20).all()
 
 
 def test_the_sample_meets_its_targets(spark, data_dir):
@@ -42,7 +94,7 @@ def test_the_sample_meets_its_targets(spark, data_dir):
     assert ((sources.taken - sources.target).abs() <= queries.MIX.block_words).all()
     assert (mix.taken <= 2 * mix["size"]).all()
     uncapped = sources.target < 2 * sources["size"]
-    weights = queries.MIX.weights(sources.index)
+    weights = [(5, 2, 1)[n % 3] for n in range(len(sources))]
     assert (sources.target / weights)[uncapped].round(6).nunique() == 1
 
 
