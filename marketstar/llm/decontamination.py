@@ -7,20 +7,21 @@ alignment, which counts only if its slots are filled consistently: one of the it
 becomes the same value, and different names stay different.
 
 A Bloom filter of bounded size drops nearly all windows before they leave their task. It only saves
-work, as the join decides, so a benchmark may have any size. The items that share a window, as
-those of one template do, are listed in parts of bounded size, which are joined one by one.
+work, as the join decides, so a benchmark may have any size. Items with one template and the same
+pattern of equal slots are matched once and counted. The patterns that share a window are listed in
+parts of bounded size, which are joined one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.llm.batches import (
@@ -52,28 +53,45 @@ POSTINGS_PER_PART = 256
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _FILTER_WORDS = 1 << 22
 _FILTER_SHIFTS = (40, 46, 52, 58)
+# The scripts that are written without spaces. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _WINDOW_FIELDS = (
-    "is_template boolean, tokens int, position int, length int, window bigint,"
-    " names array<bigint>, amounts array<bigint>"
+    "is_template boolean, tokens int, fixed int, position int, length int, window bigint,"
+    " slots array<struct<offset: int, is_name: boolean, whole: bigint, head: bigint, tail: bigint>>"
 )
+# What an item's slot and the one that it meets say: by each `rule`, `old` must always give `new`.
+# An item's first and last slot may run on into the document, so only their inner words count.
+_RULES = """flatten(zip_with(item.slots, slots, (own, met) -> filter(array(
+    named_struct('rule', 'head', 'old', own.whole, 'new', met.head),
+    named_struct('rule', 'tail', 'old', own.whole, 'new', met.tail),
+    named_struct('rule', 'whole', 'old', own.whole, 'new', met.whole),
+    named_struct('rule', 'name', 'old', met.whole, 'new', own.whole)), said ->
+    if(said.rule = 'name', own.is_name,
+       (said.rule = 'tail' OR item.position + own.offset > 0)
+       AND (said.rule = 'head' OR item.position + own.offset < item.tokens - 1)))))"""
 
 
 @dataclass(frozen=True)
 class Matching:
     """An item has leaked if windows cover `enough_words` of it, or `enough_share` of a short one.
 
-    An item shorter than a `window` must be found whole. One below `shortest_item` words can't be
-    told from ordinary prose and is ignored.
+    An item shorter than a `window` must be found whole, however short. A template must also be
+    found with `enough_fixed` words that are no slots, or with all that it has. With fewer than
+    `fewest_fixed` of them an item is only sought verbatim, as any list of values would match it.
     """
 
     window: int = 8
     enough_words: int = 13
     enough_share: float = 0.8
-    shortest_item: int = 5
+    enough_fixed: int = 5
+    fewest_fixed: int = 3
 
 
 class _Form(NamedTuple):
-    """The tokens of some texts: what is compared, what stood there, its kind, and whose it is."""
+    """The tokens of some texts: what is compared, its kind, and whose it is.
+
+    `values` has a column each for what stood there, for its first word and for its last.
+    """
 
     is_template: bool
     symbols: np.ndarray
@@ -81,6 +99,16 @@ class _Form(NamedTuple):
     kinds: np.ndarray
     owners: np.ndarray
 
+    def sizes(self) -> np.ndarray:
+        return np.bincount(self.owners)
+
+    def fixed_words(self) -> np.ndarray:
+        return np.bincount(self.owners, self.kinds == _WORD).astype(np.int32)
+
+
+# Given a form, its windows to keep: their length, where they start, and their hashes.
+Selection = Callable[[_Form], Iterable[tuple[int, np.ndarray, np.ndarray]]]
+
 
 def contamination(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -88,12 +116,21 @@ def contamination(
     """Give each row's `doc_id`, `contaminated`, `n_items` and `matched_words`.
 
     The benchmark has `item_id` and `text`. `matched_words` is the most that is covered of one
-    leaked item. Null and empty texts match nothing, on either side. Repeated items count once.
-    Every document row gets a result, also a repeated one or one with a null id. Against an empty
-    benchmark all are clean, and no documents give no rows.
+    leaked item. Null and empty texts match nothing, on either side, and very long ones are read
+    whole. Repeated items count once. Every document row gets a result, also a repeated one or one
+    with a null id. Other columns are not read. Against an empty benchmark all are clean, and no
+    documents give no rows.
     """
-    leaked = leaks(documents, benchmark, matching).groupBy("key")
-    found = leaked.agg(F.count("*").alias("n_items"), F.max("matched_words").alias("words"))
+    # A template stands for all items of its family, also for those that are found verbatim.
+    items = "greatest(sum(if(is_template, items, 0)), sum(if(is_template, 0, items)))"
+    found = (
+        _Benchmark.of(benchmark, matching)
+        .patterns_in(documents)
+        .groupBy("key", "family")
+        .agg(F.expr(f"{items} AS items"), F.max("matched_words").alias("words"))
+        .groupBy("key")
+        .agg(F.sum("items").alias("n_items"), F.max("words").alias("words"))
+    )
     rows = documents.select("doc_id", row_key().alias("key"))
     return rows.join(materialize(found), "key", "left").selectExpr(
         "doc_id",
@@ -107,62 +144,107 @@ def decontaminate(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows, unchanged, that `contamination` finds clean."""
-    leaked = materialize(leaks(documents, benchmark, matching).select("key").distinct())
-    return keyed_rows(documents).join(leaked, "key", "left_anti").select("row.*")
+    leaked = _Benchmark.of(benchmark, matching).patterns_in(documents).select("key").distinct()
+    return keyed_rows(documents).join(materialize(leaked), "key", "left_anti").select("row.*")
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document `key` and leaked `item_id`, with `matched_words` and `verbatim`."""
-    lengths = range(matching.shortest_item, matching.window + 1)
-    items = benchmark.select(row_key("item_id").alias("key"), whole_text().alias("text")).distinct()
-    asked = materialize(
-        _windows(items, lengths, lambda _, size, tokens: np.minimum(tokens, lengths[-1]) == size)
-    )
-    count_of_parts = F.ceil(F.count("*") / POSTINGS_PER_PART).alias("parts")
-    known = materialize(asked.groupBy("window").agg(F.first("length").alias("n"), count_of_parts))
-    by_length = dict(known.groupBy("n").count().collect())
-    might_match = _bloom_filter(known, sum(by_length.values()))
-    parts = known.select("window", "parts")
-    index = materialize(
-        lookup(asked, parts, "window", "inner")
-        .groupBy("window", F.expr("pmod(xxhash64(key, position), parts) AS part"))
-        .agg(F.expr("collect_list((key, tokens, position, names, amounts)) AS items"))
-    )
-
-    texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
-    seen = _windows(texts, sorted(by_length), lambda hashes, *_: might_match(hashes))
-    seen = lookup(seen, parts, "window", "inner", costly_rows=True)
-    seen = seen.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).drop("parts")
-    hits = lookup(seen, index, ["window", "part"], "inner", costly_rows=True)
-    hits = hits.withColumn("item", F.explode("items")).drop("items")
-
-    # A document's hits don't grow with the corpus, so one shuffle serves all the aggregates.
-    of_item = ["key", F.col("item.key").alias("item_key"), "is_template", "item.tokens"]
-    alignments = (
-        hits.repartition("key")
-        .groupBy(*of_item, F.expr("position - item.position AS shift"))
-        .agg(
-            _united("sequence(item.position, item.position + length - 1)", "covered"),
-            _united("zip_with(item.names, names, (old, new) -> (old, new))", "names"),
-            _united("zip_with(item.amounts, amounts, (old, new) -> (old, new))", "amounts"),
-        )
-        .where(
-            """size(names) = size(array_distinct(names.old))
-            AND size(names) = size(array_distinct(names.new))
-            AND size(amounts) = size(array_distinct(amounts.old))"""
-        )
-    )
-    covered = alignments.groupBy("key", "item_key", "is_template", "tokens")
-    enough = F.least(F.lit(matching.enough_words), F.col("tokens") * matching.enough_share)
+    indexed = _Benchmark.of(benchmark, matching)
     return (
-        covered.agg(_united("covered", "covered"))
-        .where(F.size("covered") >= enough)
-        .groupBy("key", F.col("item_key.id").alias("item_id"))
-        .agg(F.expr("max(size(covered)) AS matched_words"), F.expr("any(!is_template) AS verbatim"))
+        indexed.patterns_in(documents)
+        .join(indexed.members.selectExpr("pattern", "key.id AS item_id"), "pattern")
+        .groupBy("key", "item_id")
+        .agg(F.max("matched_words").alias("matched_words"), F.expr("any(!is_template) AS verbatim"))
     )
 
 
-def _united(arrays: str, name: str):
+@dataclass(frozen=True)
+class _Benchmark:
+    """The `members` of each pattern, the patterns' distinct `windows`, and where they stand."""
+
+    matching: Matching
+    members: DataFrame
+    windows: DataFrame
+    postings: DataFrame
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, matching: Matching) -> _Benchmark:
+        def all_windows(form: _Form) -> Iterator[tuple]:
+            sought = form.fixed_words() >= (matching.fewest_fixed if form.is_template else 1)
+            lengths = (np.minimum(form.sizes(), matching.window) * sought)[form.owners]
+            for length in np.unique(lengths[lengths > 0]):
+                hashes = window_hashes(form.symbols, length).view(np.int64)
+                yield length, np.flatnonzero(lengths[: len(hashes)] == length), hashes
+
+        items = benchmark.select(row_key("item_id").alias("key"), whole_text().alias("text"))
+        asked = materialize(_windows(items.distinct(), all_windows, _with_numbered_slots))
+        digest = F.xxhash64("position", "window", "slots.whole")
+        shapes = asked.groupBy("key").agg(
+            F.bit_xor(F.when(F.col("is_template"), digest)).alias("template"),
+            F.bit_xor(digest).alias("exact"),
+        )
+        members = shapes.selectExpr(
+            "key",
+            "coalesce(template, exact) AS family",
+            "stack(2, true, template, false, exact) AS (is_template, pattern)",
+        ).where("pattern IS NOT NULL")
+        patterns = members.groupBy("pattern", "family", "is_template").agg(
+            F.min("key").alias("key"), F.count("*").alias("items")
+        )
+        places = materialize(asked.join(patterns, ["key", "is_template"]).drop("key"))
+        parts = F.ceil(F.count("*") / POSTINGS_PER_PART).alias("parts")
+        windows = materialize(places.groupBy("window").agg(F.first("length").alias("n"), parts))
+        posting = "(pattern, family, items, tokens, fixed, position, slots)"
+        postings = (
+            lookup(places, windows.drop("n"), "window", "inner")
+            .groupBy("window", F.expr("pmod(xxhash64(pattern, position), parts) AS part"))
+            .agg(F.expr(f"collect_list({posting}) AS postings"))
+        )
+        return cls(matching, members, windows, materialize(postings))
+
+    def patterns_in(self, documents: DataFrame) -> DataFrame:
+        """A row per document `key` and leaked `pattern`, with its `items` and `matched_words`."""
+        described = ["pattern", "family", "items", "tokens", "fixed"]
+        shift = F.expr("position - item.position AS shift")
+        # A document's hits don't grow with the corpus, so one shuffle serves all the aggregates.
+        covered = (
+            self._hits(documents)
+            .repartition("key")
+            .groupBy("key", "is_template", *(f"item.{name}" for name in described), shift)
+            .agg(
+                _united("sequence(item.position, item.position + length - 1)", "covered"),
+                _united("transform(slots, slot -> item.position + slot.offset)", "filled"),
+                _united(_RULES, "rules"),
+            )
+            .where("size(rules) = size(array_distinct(transform(rules, r -> (r.rule, r.old))))")
+            .groupBy("key", "is_template", *described)
+            .agg(_united("covered", "covered"), _united("filled", "filled"))
+        )
+        words, wanted = F.size("covered"), self.matching
+        enough = F.least(F.lit(wanted.enough_words), F.col("tokens") * wanted.enough_share)
+        enough_fixed = F.least(F.lit(wanted.enough_fixed), "fixed")
+        leaked = covered.where((words >= enough) & (words - F.size("filled") >= enough_fixed))
+        return leaked.select("key", "is_template", *described, words.alias("matched_words"))
+
+    def _hits(self, documents: DataFrame) -> DataFrame:
+        by_length = dict(self.windows.groupBy("n").count().collect())
+        might_match = _bloom_filter(self.windows, sum(by_length.values()))
+
+        def likely_windows(form: _Form) -> Iterator[tuple]:
+            for length in by_length:
+                hashes = window_hashes(form.symbols, length).view(np.int64)
+                yield length, np.flatnonzero(might_match(hashes)), hashes
+
+        texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
+        seen = _windows(texts, likely_windows).drop("tokens", "fixed")
+        seen = lookup(seen, self.windows.drop("n"), "window", "inner", costly_rows=True)
+        seen = seen.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).drop("parts")
+        hits = lookup(seen, self.postings, ["window", "part"], "inner", costly_rows=True)
+        return hits.withColumn("item", F.explode("postings")).drop("postings")
+
+
+def _united(arrays: str, name: str) -> Column:
     return F.expr(f"array_distinct(flatten(collect_set({arrays}))) AS {name}")
 
 
@@ -185,52 +267,60 @@ def _bloom_filter(index: DataFrame, windows: int) -> Callable[[np.ndarray], np.n
     return might_match
 
 
-def _windows(texts: DataFrame, lengths: Sequence[int], wanted: Callable) -> DataFrame:
-    """The windows of both forms that `wanted(hashes, length, tokens of their text)` selects.
-
-    A template window must be at least half words, or every table of numbers would match.
-    """
+def _windows(
+    texts: DataFrame, select: Selection, prepare: Callable[[_Form], _Form] = lambda form: form
+) -> DataFrame:
+    """The selected windows of both forms, except those that run from one text into the next."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            for form in _forms(chunk["text"]):
-                sizes = np.bincount(form.owners, minlength=len(chunk))
-                slots = running_total(form.kinds != _WORD)
-                for length in lengths:
-                    hashes = window_hashes(form.symbols, length).view(np.int64)
-                    at = np.flatnonzero(wanted(hashes, length, sizes[form.owners[: len(hashes)]]))
+            for form in map(prepare, _forms(chunk["text"])):
+                for length, at, hashes in select(form):
                     at = at[form.owners[at] == form.owners[at + length - 1]]
-                    at = at[2 * (slots[at + length] - slots[at]) <= length]
-                    yield _window_rows(chunk["key"], form, sizes, at, length, hashes[at])
+                    yield _window_rows(chunk["key"], form, at, length, hashes[at])
 
     return texts.mapInArrow(cut, f"key {KEY_TYPE}, {_WINDOW_FIELDS}")
 
 
 def _window_rows(
-    keys: pa.Array, form: _Form, sizes: np.ndarray, at: np.ndarray, length: int, hashes: np.ndarray
+    keys: pa.Array, form: _Form, at: np.ndarray, length: int, hashes: np.ndarray
 ) -> pa.RecordBatch:
-    """The outermost slots are left out: at a passage's edge they merge with what surrounds it."""
-    owners = form.owners[at]
-    inner = at[:, None] + np.arange(1, length - 1)
-    kinds, values = form.kinds[inner], form.values[inner].view(np.int64)
-    names, amounts = kinds == _NAME, (kinds == _NUMBER) | (kinds == _UNIT)
+    owners, sizes = form.owners[at], form.sizes()
+    is_slot = form.kinds[at[:, None] + np.arange(length)] != _WORD
+    window, offsets = np.nonzero(is_slot)
+    places = at[window] + offsets
+    slots = pa.StructArray.from_arrays(
+        [offsets.astype(np.int32), form.kinds[places] == _NAME, *form.values[places].T.copy()],
+        ["offset", "is_name", "whole", "head", "tail"],
+    )
     return pa.record_batch(
         {
             "key": keys.take(owners),
             "is_template": np.full(len(at), form.is_template),
             "tokens": sizes[owners].astype(np.int32),
+            "fixed": form.fixed_words()[owners],
             "position": (at - running_total(sizes)[owners]).astype(np.int32),
             "length": np.full(len(at), length, np.int32),
             "window": hashes,
-            "names": list_column(values[names], names.sum(axis=1)),
-            "amounts": list_column(values[amounts], amounts.sum(axis=1)),
+            "slots": list_column(slots, is_slot.sum(axis=1)),
         }
     )
 
 
+def _with_numbered_slots(form: _Form) -> _Form:
+    """Replace each value by the place in its text where it first stands."""
+    own_values = np.column_stack([form.owners, form.kinds, form.values[:, 0]])
+    _, first, which = np.unique(own_values, axis=0, return_index=True, return_inverse=True)
+    places = first[which] - running_total(form.sizes())[form.owners]
+    return form._replace(values=np.broadcast_to(places[:, None], form.values.shape))
+
+
 def _forms(texts: pa.Array) -> tuple[_Form, _Form]:
     """The verbatim form and the template, in which `1,250` or `Mary Ann` is a single slot."""
-    words = split_words(pc.replace_substring_regex(texts, r"[^\pL\pM\pN ]+", " "))
+    plain = pc.replace_substring_regex(texts, r"[^\pL\pM\pN ]+", " ")
+    words = split_words(plain)
+    if pc.any(pc.match_substring_regex(words.distinct, _UNSPACED)).as_py():
+        words = split_words(pc.replace_substring_regex(plain, rf"{_UNSPACED}\pM*", r" \0 "))
     folded = pc.utf8_lower(words.distinct)
 
     def among(listed: list[str]) -> np.ndarray:
@@ -250,9 +340,11 @@ def _forms(texts: pa.Array) -> tuple[_Form, _Form]:
     first = np.flatnonzero(begins)
     filled = np.add.reduceat(values, first)
     symbols = np.where(kinds[first] == _WORD, ~filled, kinds[first])
+    heads, tails = values[first], values[np.append(first[1:], len(values))[: len(first)] - 1]
+    stood = np.column_stack([filled, heads, tails]).view(np.int64)
     return (
-        _Form(False, values, values, np.zeros_like(kinds), owners),
-        _Form(True, symbols, filled, kinds[first], owners[first]),
+        _Form(False, values, np.broadcast_to(0, (len(values), 3)), np.zeros_like(kinds), owners),
+        _Form(True, symbols, stood, kinds[first], owners[first]),
     )
 
 

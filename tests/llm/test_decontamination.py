@@ -1,9 +1,10 @@
 """All questions and documents here are made up."""
 
+import random
 import re
 
 from marketstar.llm import decontamination, queries
-from marketstar.llm.decontamination import contamination, decontaminate, leaks
+from marketstar.llm.decontamination import Matching, contamination, decontaminate, leaks
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows, table
 
@@ -44,18 +45,81 @@ def test_other_values_are_caught_if_they_are_consistent(spark, as_if_large):
     given = [(i, f"{prose(i, 30)} {text} {prose(i + 50, 30)}") for i, text in enumerate(passages)]
     items = benchmark(spark, QUESTION, SHORT, "too short", "1 2 3 4 5 6 7 8 9 x"[::-1], None, "")
     found = leaks(documents(spark, given), items).selectExpr("key.id", "item_id", "verbatim")
-    assert rows(found) == [(0, 0, True), (1, 0, True), (2, 0, False), (3, 1, True)]
+    assert rows(found) == [(0, 0, True), (1, 0, True), (2, 0, False), (3, 1, True), (7, 2, True)]
 
 
-def test_items_of_one_template_are_all_found_when_listed_in_parts(spark, monkeypatch):
+def test_short_unspaced_and_slot_heavy_items_are_caught(spark):
+    race = "{} ran {} {} in {} {} and {} ran {} {} in {} {}. Who ran faster?"
+    items = [
+        "Who wrote Paradise Lost?",
+        "小明有5个苹果，吃了2个，还剩下几个苹果？",
+        race.format("Tom", 5, "km", 20, "minutes", "Ann", 8, "km", 30, "minutes"),
+    ]
+    passages = [
+        items[0],
+        f"请回答{items[1]}谢谢",
+        items[1].replace("5", "18").replace("2", "7"),
+        race.format("Li", 3, "miles", 1, "hours", "Omar", 7, "miles", 2, "hours"),
+        "Who wrote Other Poems?",
+        "小明有很多朋友。",
+    ]
+    given = [(i, f"{prose(i, 9)} {text} {prose(i + 50, 9)}") for i, text in enumerate(passages)]
+    found = leaks(documents(spark, given), benchmark(spark, *items))
+    assert rows(found.selectExpr("key.id", "item_id", "verbatim")) == [
+        (0, 0, True),
+        (1, 1, True),
+        (2, 1, False),
+        (3, 2, False),
+    ]
+
+
+def test_generated_fillings_are_judged_as_by_brute_force(spark):
+    template, chance = "{} gave {} pears to {} and then {} took {} back from {}", random.Random(0)
+    names, numbers = ["Ann", "Ann Lee", "Bo Lee", "Cy"], ["7", "1,250", "nine"]
+
+    def filling():
+        return [chance.choice(numbers if slot in (1, 4) else names) for slot in range(6)]
+
+    def is_consistent(old, new):
+        said = set()
+        for slot, (own, met) in enumerate(zip(old, new)):
+            words = re.findall(r"\w+", met)
+            views = {"head": words[0], "tail": words[-1], "whole": met}
+            trusted = {0: ["tail"], 5: ["head"]}.get(slot, views)
+            said |= {(view, own, views[view]) for view in trusted}
+            said |= {("name", met, own)} if own in names else set()
+        return len(said) == len({rule[:2] for rule in said})
+
+    items, passages = [filling() for _ in range(12)], [filling() for _ in range(150)]
+    given = [(i, f"so {template.format(*own)} again") for i, own in enumerate(passages)]
+    renamed = dict(zip(names + numbers, ["Di", "Ed Fox", "Gus", "Hal", "2", "3", "4"]))
+    asked = benchmark(spark, *(template.format(*map(renamed.get, own)) for own in items))
+    counts = [sum(is_consistent(old, new) for old in items) for new in passages]
+    assert 0 in counts and max(counts) > 1
+    found = contamination(documents(spark, given), asked)
+    assert rows(found, "doc_id", "n_items") == list(enumerate(counts))
+
+
+def test_the_first_slot_is_checked_even_where_it_runs_on_from_a_heading(spark):
+    fillings = [("Ann", 5, "km", "Bob", 9, later, later) for later in ("Ann", "Cy")]
+    given = [(i, f"Next Question: {TEMPLATE.format(*own)}") for i, own in enumerate(fillings)]
+    found = contamination(documents(spark, given), benchmark(spark, QUESTION))
+    assert rows(found, "doc_id", "contaminated") == [(0, True), (1, False)]
+
+
+def test_items_of_one_template_are_matched_once_and_all_counted(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "POSTINGS_PER_PART", 4)
     variants = [QUESTION.replace("12", str(distance)) for distance in range(10, 50)]
     other_values = TEMPLATE.format("Li", 900, "miles", "Omar", 8, "Li", "Li")
-    given = documents(spark, [(1, other_values), (2, prose(2, 50))])
-    assert rows(contamination(given, benchmark(spark, *variants, SHORT))) == [
+    given = documents(spark, [(1, other_values), (2, prose(2, 50)), (3, QUESTION)])
+    items = benchmark(spark, *variants, SHORT)
+    assert rows(contamination(given, items)) == [
         (1, True, len(variants), len(QUESTION.split())),
         (2, False, 0, 0),
+        (3, True, len(variants), len(QUESTION.split())),
     ]
+    hits = decontamination._Benchmark.of(items, Matching())._hits(given.where("doc_id = 1"))
+    assert hits.count() == len(QUESTION.split()) - Matching().window + 1
 
 
 def test_odd_rows_are_judged_each_by_its_own_text(spark):
