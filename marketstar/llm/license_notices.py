@@ -23,12 +23,37 @@ SHORT_NAMES = (
     Notice("cc-by-nc", "CC BY-NC"),
 )
 
+# How the SPDX identifiers of each label's licences begin.
+SPDX_IDENTIFIERS = {
+    "agpl": ("AGPL",),
+    "apache-2": ("Apache-2.0",),
+    "boost": ("BSL-1.0",),
+    "bsd": ("0BSD", "BSD"),
+    "cc-by": ("CC-BY-3.0",),
+    "cc0": ("CC0-1.0",),
+    "epl": ("EPL",),
+    "gpl-2": ("GPL-2.0",),
+    "gpl-3": ("GPL-3.0",),
+    "isc": ("ISC",),
+    "lgpl": ("LGPL",),
+    "mit": ("MIT",),
+    "mpl-2": ("MPL-2.0",),
+    "unlicense": ("Unlicense",),
+    "zlib": ("Zlib",),
+}
+
 # Passages of the public licence texts and of their standard headers.
 STANDARD_NOTICES = (
     Notice("agpl", "GNU Affero General Public License"),
     Notice("all-rights-reserved", "All rights reserved"),
-    Notice("apache-2", "SPDX-License-Identifier: Apache-2.0"),
     Notice("apache-2", "www.apache.org/licenses/LICENSE-2.0"),
+    Notice("boost", "Boost Software License, Version 1.0", ("Boost Software License",)),
+    Notice(
+        "bsd",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of"
+        " conditions and the following disclaimer",
+        ("binary form must reproduce", "list of conditions"),
+    ),
     Notice(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are"
@@ -42,6 +67,7 @@ STANDARD_NOTICES = (
     Notice("cc-by-sa", "CC BY-SA"),
     Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Notice("cc0", "CC0 1.0 Universal", ("CC0",)),
+    Notice("epl", "under the terms of the Eclipse Public License", ("Eclipse Public License",)),
     Notice("gpl-2", "GNU General Public License, version 2"),
     Notice(
         "gpl-2",
@@ -63,13 +89,18 @@ STANDARD_NOTICES = (
         ("with or without fee", "is hereby granted"),
     ),
     Notice("lgpl", "GNU Lesser General Public License"),
-    Notice("mit", "SPDX-License-Identifier: MIT"),
     Notice(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files",
         ("is hereby granted", "free of charge"),
     ),
+    Notice(
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or"
+        " substantial portions of the Software",
+        ("permission notice", "substantial portions"),
+    ),
     Notice(
         "mpl-2",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -80,4 +111,15 @@ STANDARD_NOTICES = (
         "This is free and unencumbered software released into the public domain",
         ("unencumbered", "public domain"),
     ),
+    Notice(
+        "zlib",
+        "The origin of this software must not be misrepresented; you must not claim that you wrote"
+        " the original software",
+        ("must not be misrepresented", "you wrote"),
+    ),
+    *(
+        Notice(label, f"SPDX-License-Identifier: {identifier}")
+        for label, identifiers in SPDX_IDENTIFIERS.items()
+        for identifier in identifiers
+    ),
 )

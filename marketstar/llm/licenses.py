@@ -3,7 +3,8 @@
 One pass keeps, of each file, only the positions of words that some notice uses. Their document
 frequencies over the whole corpus give each word its IDF. A file's high-IDF words are looked up in
 the notices' postings, and each hit proposes where a notice would start. The proposal's postings are
-then intersected with the file's by relative position, and its key phrases verified.
+then intersected with the file's by relative position, within a band that allows for a few added or
+missing words, and its key phrases verified.
 
 A notice is looked up by so many of its rarest words that a match can't lack them all, so the index
 loses nothing. Only the notices are broadcast, and everything runs inside Spark's own operators.
@@ -27,8 +28,8 @@ from marketstar.scratch import materialize
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _POSTING_FIELDS = (
-    "notice: int, label: string, needed: int, n_mandatory: int, offset: int, word: string,"
-    " weight: double, mandatory: boolean, rare: boolean"
+    "notice: int, label: string, needed: int, n_phrases: int, offset: int, word: string,"
+    " weight: double, phrase: int, phrase_words: int, band: int, rare: boolean"
 )
 
 
@@ -36,44 +37,59 @@ def scan_licenses(
     files: DataFrame,
     notices: Sequence[Notice] = (*SHORT_NAMES, *STANDARD_NOTICES),
     min_share: float = 0.75,
+    band: int = 3,
 ) -> DataFrame:
     """Give each row's `doc_id`, `n_words` and `matches`, in the order in which they start.
 
     A match has its `start` (words count from 0), the number of its `notice`, the `label`, and as
-    `score` the notice's share of IDF that was found. It needs all key phrases and `min_share` of
-    the notice's words in their places; the others may be replaced. A-Z are read as a-z, and ASCII
-    punctuation only separates words. Overlapping matches are all reported.
-
-    A null or empty text has no words and no match. Every row gets its own result, also a repeated
-    one or one with a null id. No rows give no rows.
+    `score` the notice's share of IDF that was found. Its first key phrase sets where it starts.
+    The other key phrases, whole, and `min_share` of all its words must stand within `band` words
+    of their places. A-Z are read as a-z, and ASCII punctuation only separates words. Overlapping
+    matches are all reported.
+
+    A null or empty text has no words and no match, and a very long one is read whole. Every row
+    gets its own result, also a repeated one or one with a null id. Other columns are not read, and
+    no rows give no rows.
     """
     scanned = materialize(_licence_words(files, {w for n in notices for w in _words(n.wording)}))
     frequencies = scanned.select(F.explode(F.array_distinct("found.word"))).groupBy("col").count()
-    index = list(_postings(notices, dict(frequencies.collect()), scanned.count(), min_share))
+    index = list(_postings(notices, dict(frequencies.collect()), scanned.count(), min_share, band))
     postings = literal_table(files.sparkSession, _POSTING_FIELDS, index)
 
     rare_words = sorted({posting["word"] for posting in index if posting["rare"]})
     promising = scanned.where(F.exists("found.word", lambda word: word.isin(rare_words)))
     occurrences = promising.select("file", F.inline("found"))
+    drift = F.expr("explode(sequence(-band, band))")
+
+    def intersected(proposals: DataFrame, sought: DataFrame) -> DataFrame:
+        expected = proposals.join(F.broadcast(sought), "notice").withColumn("drift", drift)
+        expected = expected.withColumn("position", F.expr("start + offset + drift"))
+        return expected.join(occurrences, ["file", "position", "word"], "left_semi")
+
+    proposal = ["file", "start", "notice"]
     proposals = (
         occurrences.join(F.broadcast(postings.where("rare")), "word")
-        .selectExpr("file", "notice", "position - offset AS start")
-        .where("start >= 0")
+        .withColumn("drift", drift)
+        .selectExpr("file", "position - offset - drift AS start", "notice")
         .distinct()
     )
-    expected = proposals.join(F.broadcast(postings), "notice")
-    expected = expected.withColumn("position", F.col("start") + F.col("offset"))
+    anchors = intersected(proposals, postings.where("phrase = 0"))
+    anchored = anchors.groupBy(*proposal, "phrase_words").count().where("count = phrase_words")
+    whole_phrases = """array_distinct(filter(words, own -> own.phrase_words = size(
+        filter(words, other -> other.phrase = own.phrase AND other.drift = own.drift))).phrase)"""
+    score = "round(aggregate(met, 0D, (total, word) -> total + word.weight), 6) AS score"
+    match = f"(bigint(greatest(start, 0)) AS start, notice, label, {score})"
     matches = (
-        expected.join(occurrences, ["file", "position", "word"], "left_semi")
+        intersected(anchored.select(*proposal), postings)
         .repartition("file")
-        .groupBy("file", "start", "notice", "label", "needed", "n_mandatory")
+        .groupBy(*proposal, "label", "needed", "n_phrases")
         .agg(
-            F.expr("count(*) >= needed AND count_if(mandatory) = n_mandatory AS verified"),
-            F.expr("round(sum(weight), 6) AS score"),
+            F.expr("collect_list((phrase, phrase_words, drift)) AS words"),
+            F.expr("sort_array(collect_set((offset, weight))) AS met"),
         )
-        .where("verified")
+        .where(f"size(met) >= needed AND size({whole_phrases}) = n_phrases")
         .groupBy("file")
-        .agg(F.expr("sort_array(collect_list((bigint(start) AS start, notice, label, score))) m"))
+        .agg(F.expr(f"sort_array(collect_list({match})) AS m"))
     )
     return scanned.drop("found").join(matches, "file", "left").selectExpr(
         "doc_id", "n_words", "coalesce(m, array()) AS matches"
@@ -101,36 +117,41 @@ def _licence_words(files: DataFrame, vocabulary: set[str]) -> DataFrame:
 
 
 def _postings(
-    notices: Sequence[Notice], frequencies: dict[str, int], files: int, min_share: float
+    notices: Sequence[Notice], frequencies: dict[str, int], files: int, min_share: float, band: int
 ) -> Iterator[dict]:
     for number, notice in enumerate(notices):
-        words = _words(notice.wording)
+        words, phrases = _words(notice.wording), _key_phrase_offsets(notice)
         idf = [1 + math.log((1 + files) / (1 + frequencies.get(word, 0))) for word in words]
-        mandatory = _mandatory_offsets(notice)
-        needed = max(math.ceil(min_share * len(words)), len(mandatory))
+        phrase_at = {offset: n for n, offsets in enumerate(phrases) for offset in offsets}
+        needed = max(math.ceil(min_share * len(words)), len(phrase_at))
         rarest_first = sorted(range(len(words)), key=lambda offset: -idf[offset])
         # No match lacks a mandatory word, or more words than it may leave out.
-        first_mandatory = min(map(rarest_first.index, mandatory))
+        first_mandatory = min(map(rarest_first.index, phrase_at))
         rare = rarest_first[: min(first_mandatory, len(words) - needed) + 1]
         for offset, word in enumerate(words):
+            phrase = phrase_at.get(offset)
             yield {
                 "notice": number,
                 "label": notice.label,
                 "needed": needed,
-                "n_mandatory": len(mandatory),
+                "n_phrases": len(phrases),
                 "offset": offset,
                 "word": word,
                 "weight": idf[offset] / sum(idf),
-                "mandatory": offset in mandatory,
+                "phrase": phrase,
+                "phrase_words": None if phrase is None else len(phrases[phrase]),
+                "band": 0 if phrase == 0 else band,
                 "rare": offset in rare,
             }
 
 
-def _mandatory_offsets(notice: Notice) -> set[int]:
-    words, offsets = _words(notice.wording), set()
+def _key_phrase_offsets(notice: Notice) -> list[range]:
+    words, found = _words(notice.wording), []
     for phrase in map(_words, notice.key_phrases or [notice.wording]):
-        starts = [i for i in range(len(words)) if words[i : i + len(phrase)] == phrase]
-        if not phrase or not starts:
-            raise ValueError(f"A key phrase of {notice.label} is not part of its wording")
-        offsets.update(range(starts[0], starts[0] + len(phrase)))
-    return offsets
+        places = (range(i, i + len(phrase)) for i in range(len(words)))
+        free = (p for p in places if not any(set(p).intersection(taken) for taken in found))
+        place = next((p for p in free if words[p.start : p.stop] == phrase), None)
+        if not place:
+            raise ValueError(f"A key phrase of {notice.label} has no place in its wording")
+        found.append(place)
+    return found

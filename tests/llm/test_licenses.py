@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -19,8 +20,30 @@ GRANT = (
 )
 
 
+def words_of(text):
+    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+
+def holds(text, notice):
+    """By trying every start, with three words of play."""
+    words, own = words_of(text), words_of(notice.wording)
+    phrases = list(map(words_of, notice.key_phrases or [notice.wording]))
+    places = [next(i for i in range(len(own)) if own[i : i + len(p)] == p) for p in phrases]
+
+    def near(phrase, place, play=3):
+        starts = range(max(place - play, 0), place + play + 1)
+        return any(words[i : i + len(phrase)] == phrase for i in starts)
+
+    return any(
+        near(phrases[0], start + places[0], play=0)
+        and all(near(phrase, start + place) for phrase, place in zip(phrases, places))
+        and sum(near([word], start + i) for i, word in enumerate(own)) >= 0.75 * len(own)
+        for start in range(-len(own), len(words))
+    )
+
+
 def searched(doc_id, text):
-    words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+    words = words_of(text)
     places = [
         (start, label)
         for phrase, label in SHORT_NAMES.items()
@@ -28,9 +51,8 @@ def searched(doc_id, text):
         if words[start : start + len(phrase.split())] == phrase.encode().split()
     ]
     starts, labels = [start for start, _ in places], ",".join(sorted({n for _, n in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(
-        starts, default=None
-    ), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), first, last, labels
 
 
 def test_short_names_stand_where_a_plain_search_finds_them(spark, tmp_path, data_dir, as_if_large):
@@ -68,6 +90,34 @@ def test_a_notice_may_lose_words_but_no_key_phrase(spark):
         assert (7, 1.0) in [(match.start, match.score) for match in found[number]]
 
 
+def test_headers_with_added_or_missing_words_and_spdx_lines_get_their_label(spark):
+    gpl = "under the terms of the GNU General Public License as published by the Free Software {}"
+    cases = {
+        gpl.format("Foundation, Inc.; either version 2 of the License"): "gpl-2",
+        gpl.format("Foundation; version 2 of the License"): "gpl-2",
+        GRANT.replace("any person", "any natural person"): "mit",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+        "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+    }
+    found = rows(scan_licenses(documents(spark, enumerate(cases))), "doc_id", "matches.label")
+    assert [labels for _, labels in found] == [[label] for label in cases.values()]
+
+
+def test_generated_edits_are_matched_as_by_brute_force(spark):
+    chance, texts = random.Random(0), []
+    for _ in range(300):
+        words = chance.choice(STANDARD_NOTICES).wording.split()
+        for _ in range(chance.randrange(6)):
+            at = chance.randint(0, len(words))
+            words[at : at + chance.randrange(2)] = chance.choice([[], ["odd"], ["of", "the"]])
+        texts.append(" ".join(words))
+    scanned = scan_licenses(documents(spark, enumerate(texts)), STANDARD_NOTICES)
+    found = [set(notices) for _, notices in rows(scanned, "doc_id", "matches.notice")]
+    numbered = list(enumerate(STANDARD_NOTICES))
+    assert found == [{n for n, notice in numbered if holds(text, notice)} for text in texts]
+    assert 50 < sum(map(bool, found)) < 250
+
+
 def test_a_key_phrase_must_be_part_of_its_notice(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(documents(spark, []), [Notice("x", "some words", ("others",))])
