@@ -11,7 +11,7 @@ import math
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, combinations, islice
+from itertools import chain, combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,6 @@ _SLICE_CHARS = 1 << 18
 _EXCERPT_CHARS = 32
 _EPOCHS = 8
 _COST = 4.0
-_MOST_LANGUAGES = 500
 _SPACE = ord(" ")
 
 Features = tuple[np.ndarray, np.ndarray]
@@ -91,18 +90,20 @@ def fit_languages(
     """Fit on at most `sample_rows` documents, drawn by id and evenly over the values of `lang`.
 
     Rows with a null `lang` or without a letter teach nothing. With no other rows the model knows
-    no language.
+    no language. There may be any number of languages, if `sample_rows` allows a row for each.
+    Other columns are not read.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(bounded_rows(usable.groupBy("lang").count(), _MOST_LANGUAGES, "languages"))
+    counts = usable.groupBy("lang").count()
+    sizes = dict(bounded_rows(counts, sample_rows, "languages; raise sample_rows"))
     family_of = {code: name for name, codes in families.items() for code in codes}
     relatives: dict[str, list[str]] = {}
     for language in sorted(sizes):
         relatives.setdefault(family_of.get(language, f"only {language}"), []).append(language)
 
     letters, groups = _letter_table(), list(relatives.values())
-    contests = [(group, list(sizes.keys() - group)) for group in groups]
-    contests += [([a], [b]) for group in groups for a, b in combinations(group, 2)]
+    contests = [(set(group), sizes.keys() - group) for group in groups]
+    contests += [({a}, {b}) for group in groups for a, b in combinations(group, 2)]
     sample = _sample(usable, sizes, letters, sample_rows, seed)
     machines = iter(_fit_machines(sample, contests, seed) if contests else ())
 
@@ -198,7 +199,7 @@ def _sample(
 
 
 def _fit_machines(sample: DataFrame, contests: list[tuple], seed: int) -> np.ndarray:
-    """A machine for each pair of lists of languages, fitted in the task that holds the sample."""
+    """A machine for each pair of sets of languages, fitted in the task that holds the sample."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, examples = [], []
@@ -206,28 +207,30 @@ def _fit_machines(sample: DataFrame, contests: list[tuple], seed: int) -> np.nda
             labels += batch["lang"].to_pylist()
             vectors = (batch[name].to_numpy(zero_copy_only=False) for name in ("indices", "values"))
             examples += zip(*vectors)
-        for ours, theirs in contests:
-            signs = np.array([(label in ours) - (label in theirs) for label in labels])
-            yield pa.record_batch({"weights": [_fit_machine(examples, signs, seed)]})
+        for _, alike in groupby(contests, lambda sides: sides[0] | sides[1]):
+            signs = np.array([[(lang in a) - (lang in b) for lang in labels] for a, b in alike])
+            for weights in _fit_side_by_side(examples, signs.T, seed).T:
+                yield pa.record_batch({"weights": [weights.copy()]})
 
     fitted = sample.coalesce(1).mapInArrow(fit, "weights array<float>")
     return fitted.toArrow()["weights"].to_numpy()
 
 
-def _fit_machine(examples: list[Features], signs: np.ndarray, seed: int) -> np.ndarray:
-    """Separate the examples of sign 1 from those of sign -1, ignoring those of sign 0.
+def _fit_side_by_side(examples: list[Features], signs: np.ndarray, seed: int) -> np.ndarray:
+    """For each column of signs, separate the examples of sign 1 from those of sign -1.
 
-    Dual coordinate descent on the squared hinge loss, after Hsieh, Chang, Lin, Keerthi and
-    Sundararajan, "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008).
+    An example has the sign 0 in all columns or in none. Dual coordinate descent on the squared
+    hinge loss, after Hsieh, Chang, Lin, Keerthi and Sundararajan, "A Dual Coordinate Descent Method
+    for Large-scale Linear SVM" (2008).
     """
-    weights, duals = np.zeros(1 << _FEATURE_BITS, np.float32), np.zeros(len(examples))
-    slack, random = 1 / (2 * _COST), np.random.default_rng(seed)
+    weights = np.zeros((1 << _FEATURE_BITS, signs.shape[1]), np.float32)
+    duals, slack, random = np.zeros(signs.shape), 1 / (2 * _COST), np.random.default_rng(seed)
     for _ in range(_EPOCHS):
-        for i in random.permutation(np.flatnonzero(signs)):
+        for i in random.permutation(np.flatnonzero(signs[:, 0])):
             indices, values = examples[i]
-            gradient = signs[i] * (weights.take(indices) @ values) - 1 + slack * duals[i]
-            step = max(-gradient / (1 + slack), -duals[i])
-            if step:
-                duals[i] += step
-                weights[indices] += np.float32(step * signs[i]) * values
+            gradients = signs[i] * (values @ weights.take(indices, 0)) - 1 + slack * duals[i]
+            steps = np.maximum(-gradients / (1 + slack), -duals[i])
+            if steps.any():
+                duals[i] += steps
+                weights[indices] += np.outer(values, np.float32(steps * signs[i]))
     return weights

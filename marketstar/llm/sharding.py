@@ -23,7 +23,6 @@ from marketstar.llm.columns import literal_array
 from marketstar.operators.ordered import in_order, with_row_number
 from marketstar.scratch import materialize
 
-MOST_SHARDS = 1 << 17
 _CELLS = 4096
 _TIES = 16384
 _SPLIT_FIELDS = "dimension: int, cell: int, tie: int, missing: double"
@@ -55,14 +54,12 @@ def fit_shards(
 
     Numbers keep their order and are scaled to their range. Other values are placed by a hash,
     which keeps equal ones together. Null and non-finite numbers come first. Of equally wide
-    dimensions the first is split.
+    dimensions the first is split. There may be any number of leaves; each adds one small split.
     """
     points = materialize(_points(documents, dimensions))
     extremes = [f(f"point[{i}]") for i in range(len(dimensions)) for f in (_lowest, _highest)]
     total, *bounds = points.agg(F.coalesce(F.sum("size"), F.lit(0)), *extremes).first()
     shards = max(min_shards, math.ceil(total / target_bytes) if target_bytes else 1)
-    if shards > MOST_SHARDS:
-        raise ValueError(f"{shards} shards are more than {MOST_SHARDS}; raise target_bytes")
     tree = ShardTree(tuple(dimensions), tuple(zip(bounds[::2], bounds[1::2])), (shards,))
     while max(tree.leaves) > 1:
         splits = _split_level(_with_node(points, tree), tree)
@@ -76,7 +73,8 @@ def with_shard(documents: DataFrame, tree: ShardTree) -> DataFrame:
 
     Shards differ from their mean by about the largest document. Null ids, texts and metadata are
     placed like other values. Rows equal in id, size and metadata share a shard. With fewer rows
-    than leaves some shards stay empty, and no rows give no rows.
+    than leaves some shards stay empty, and no rows give no rows. A very long text is never cut, so
+    its shard may outweigh the others. Equal texts under different ids may lie in different shards.
     """
     rows = _points(documents, tree.dimensions, F.struct("*").alias("row"))
     nodes = [node for node, count in enumerate(tree.leaves) if count]
@@ -88,7 +86,10 @@ def with_shard(documents: DataFrame, tree: ShardTree) -> DataFrame:
 
 
 def shard_manifest(documents: DataFrame, tree: ShardTree) -> DataFrame:
-    """Each row's `doc_id`, `size`, `text_crc32`, `shard` and `slot`, its place there from 0."""
+    """Each row's `doc_id`, `size`, `text_crc32`, `shard` and `slot`, its place there from 0.
+
+    A null text has size 1 and a null checksum. Other columns are read only as dimensions.
+    """
     checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
     entries = with_shard(documents, tree).select(
         "doc_id", stored_size().alias("size"), checksum, "shard"

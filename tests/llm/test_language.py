@@ -67,3 +67,11 @@ def test_without_labels_only_texts_without_letters_go(spark):
     assert model.predict("text") == ("und", 0.0)
     assert rows(keep_identified(documents(spark, [(1, "a"), (2, "1")]), model), "doc_id") == [(1,)]
     assert documents(spark, []).select(predicted_language(model)).collect() == []
+
+
+def test_there_may_be_as_many_languages_as_sample_rows(spark):
+    labelled = documents(spark, [(n, chr(0x4E00 + n // 3) * 5, str(n // 3)) for n in range(1800)])
+    model = fit_languages(labelled)
+    assert sum(model.predict(chr(0x4E00 + n) * 9)[0] == str(n) for n in range(600)) == 600
+    with pytest.raises(ValueError, match="raise sample_rows"):
+        fit_languages(labelled, sample_rows=599)

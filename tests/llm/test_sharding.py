@@ -1,5 +1,7 @@
+import random
 import zlib
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
@@ -57,6 +59,7 @@ def test_odd_rows_are_all_placed(spark):
     assert [size for (size,) in rows(manifest, "size")] == sorted(
         len(text or "") + 1 for _, text, *_ in odd_rows()
     )
+    assert rows(manifest.where("text_crc32 IS NULL"), "doc_id") == [(None,), (900,)]
     assert manifest.where("shard NOT BETWEEN 0 AND 2").isEmpty()
     assert_gapless(manifest)
     assert rows(with_shard(given, tree).drop("shard")) == rows(given.drop("shard"))
@@ -72,3 +75,27 @@ def test_a_deep_tree_is_planned_and_stays_even(spark):
     tree = fit_shards(given, ["source", "doc_id"], min_shards=256)
     counts = [count for _, count in rows(with_shard(given, tree).groupBy("shard").count())]
     assert len(counts) == 256 and max(counts) - min(counts) <= 2
+
+
+def test_the_shards_are_the_leaves_of_a_plain_k_d_tree(spark):
+    chance = random.Random(0)
+    xs, ys = ([0, 4096, *chance.sample(range(1, 4096), 198)] for _ in range(2))
+    points = list(zip(xs, ys, chance.choices(range(1, 50), k=200)))
+
+    def leaves(own, count):
+        if count == 1:
+            return [own]
+        axis = max((0, 1), key=lambda a: max(p[a] for p in own) - min(p[a] for p in own))
+        own, left = sorted(own, key=lambda point: point[axis]), count - count // 2
+        sizes = [size for *_, size in own]
+        middles = (through - size / 2 for through, size in zip(accumulate(sizes), sizes))
+        cut = sum(middle <= sum(sizes) * left / count for middle in middles)
+        return leaves(own[:cut], left) + leaves(own[cut:], count // 2)
+
+    given = documents(spark, [(10_000 * x + y, "x" * (size - 1)) for x, y, size in points])
+    dimensions = [F.floor(F.col("doc_id") / 10_000), F.col("doc_id") % 10_000]
+    placed = with_shard(given, fit_shards(given, dimensions, min_shards=queries.SHARDS))
+    expected = enumerate(leaves(points, queries.SHARDS))
+    assert rows(placed, "shard", "doc_id") == sorted(
+        (shard, 10_000 * x + y) for shard, own in expected for x, y, _ in own
+    )
