@@ -32,7 +32,8 @@ def remove_boilerplate(
 
     Blank lines always stay. A null text stays null and has no lines; an empty one has one. A null
     site counts as no site, though its documents are cleaned too. Repeated rows add no spread, and
-    each gets its own result, as does a row with a null id. No rows give no rows.
+    each gets its own result, as does a row with a null id. Very long texts and lines are read
+    whole, other columns not at all, and no rows give no rows.
     """
     lines = materialize(
         documents.select(
@@ -74,8 +75,7 @@ def widespread_lines(places: DataFrame, min_sites: int, precision: int = 10) ->
         )
     )
     doubtful = estimates.where(F.col("sites") < surely).select("line")
-    # Made distinct before the join, so that a hot line enters it once per site.
-    counted = sited.distinct().join(doubtful, "line", "left_semi").groupBy("line").count()
+    counted = lookup(sited, doubtful, "line", "left_semi").distinct().groupBy("line").count()
     confirmed = counted.where(F.col("count") >= min_sites).select("line")
     return estimates.where(F.col("sites") >= surely).select("line").union(confirmed)
 
