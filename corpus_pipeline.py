@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before kept. All but the
 last return the columns they were given, whatever these are. What happens to null, empty and
-repeated rows is said with each stage; no rows give no rows.
+repeated rows is said with each stage. No stage cuts a text, however long, and no rows give no rows.
 """
 
 from __future__ import annotations

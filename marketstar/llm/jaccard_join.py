@@ -11,7 +11,7 @@ the prefixes are shortened, at most to the length that meets the target for any
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -27,6 +27,7 @@ from marketstar.llm.columns import KEY_TYPE, WORD, keyed_rows, row_key, whole_te
 from marketstar.llm.linking import (
     Measure,
     classes,
+    connecting_stars,
     distinct_items,
     estimated_recall,
     overlaps,
@@ -76,22 +77,26 @@ def similar_documents(documents: DataFrame, forest: Forest = Forest()) -> DataFr
 
     A text shorter than a shingle is one shingle. A null, empty or blank text links with nothing.
     Repeated rows are copies of each other and get equal results. Null ids rank last, and texts
-    that share an id stay apart. No rows give no rows.
+    that share an id stay apart. A very long text is compared whole, in a tile with few others.
+    Other columns are not read, and no rows give no rows.
     """
-    return _classes(documents, forest).selectExpr(
+    return _classes(documents, forest, verified_stars).selectExpr(
         "key.id AS doc_id", "n_links", "root.id AS class_id", "key = root AS kept"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """The rows, unchanged, that `similar_documents` keeps; of rows equal in id and text, one."""
-    kept = _classes(documents, forest).where("key = root").select("key")
+    """The rows, unchanged, that `similar_documents` keeps; of rows equal in id and text, one.
+
+    No links are counted, so a crowd of near copies costs in proportion to its size.
+    """
+    kept = _classes(documents, forest, connecting_stars).where("key = root").select("key")
     # With the stored keys' exact type, the join's partitioning also serves to drop repeats.
     rows = keyed_rows(documents).withColumn("key", F.col("key").cast(KEY_TYPE))
     return rows.join(materialize(kept), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
-def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
+def _classes(documents: DataFrame, forest: Forest, verify: Callable[..., DataFrame]) -> DataFrame:
     depths = forest.depths()
     texts = documents.select(row_key().alias("key"), whole_text().alias("payload"))
     fingerprint = F.when(F.col("payload").rlike(WORD), F.unhex(F.md5("payload")))
@@ -107,7 +112,7 @@ def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
             forest.threshold,
             partial(forest.chance, depth=depth),
         )
-        stars = verified_stars(items, buckets, texts, measure)
+        stars = verify(items, buckets, texts, measure)
         if estimated_recall(stars) >= forest.recall:
             break
     return classes(rows, items, stars)

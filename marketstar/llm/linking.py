@@ -7,7 +7,8 @@ the smallest, so it is counted once. A tile returns one row per linked item, wit
 links and the smallest item that it reaches there; connected components join these stars to classes.
 
 Exact link counts need each pair of a family to be compared, so the work on a family of different
-items grows with the square of its size. Its tiles spread over all executors.
+items grows with the square of its size. Its tiles spread over all executors. Classes alone need
+less: members that are already connected aren't compared with each other again.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.llm.columns import KEY_TYPE
@@ -82,22 +83,69 @@ def verified_stars(
     `payload`. A result row has `key`, `root`, `links` (copies counted), `pairs` (copies not
     counted), and `expected`, the number of pairs that these stand for if the missed are included.
     """
+    every_block = F.expr("sequence(0, blocks - 1)")
+    return _verified(_in_blocks(_seats(items, buckets), "family"), every_block, payloads, measure)
+
+
+def connecting_stars(
+    items: DataFrame, buckets: DataFrame, payloads: DataFrame, measure: Measure
+) -> DataFrame:
+    """As `verified_stars`, with the same classes, but with only some of the links.
+
+    Each block first meets itself and its two neighbours, which connects a crowd of near copies at
+    linear cost. Only the members outside a family's largest class then meet all the others.
+    """
+    seats = _in_blocks(_seats(items, buckets), "family")
+    ring = F.expr("array_distinct(transform(array(-1, 0, 1), step -> pmod(block + step, blocks)))")
+    stars = _verified(seats, ring, payloads, measure)
+    crowded = materialize(seats.where("blocks > 3").drop("block", "blocks"))
+    if crowded.isEmpty():
+        return stars
+
+    roots = connected_components(stars.selectExpr("key AS a", "root AS b")).toDF("key", "root")
+    placed = crowded.join(roots, "key", "left")
+    placed = materialize(placed.withColumn("root", F.coalesce("root", "key")))
+    sizes = placed.groupBy("family", "root").count()
+    largest = sizes.groupBy("family").agg(F.expr("max_by(root, (count, root)) AS largest"))
+    sided = lookup(placed, materialize(largest), "family", "inner")
+    sided = sided.withColumn("is_rest", F.expr("root <> largest"))
+    blocked = materialize(_in_blocks(sided, "family", "is_rest"))
+    # The blocks of the rest are numbered downwards from -1.
+    blocked = blocked.withColumn("block", F.expr("if(is_rest, -1 - block, block)"))
+    ends = blocked.groupBy("family").agg(F.expr("min(block) first"), F.expr("max(block) last"))
+    unsettled = lookup(blocked, materialize(ends.where("first < 0")), "family", "inner")
+    partners = F.expr("sequence(first, if(is_rest, last, -1))")
+    return stars.union(_verified(unsettled, partners, payloads, measure))
+
+
+def _seats(items: DataFrame, buckets: DataFrame) -> DataFrame:
+    """A row per item and `family`, with the item's `smaller` families."""
     led = buckets.groupBy("bucket").agg(F.min("node").alias("family"), F.count("*").alias("n"))
     joined = lookup(buckets, materialize(led.where("n > 1").drop("n")), "bucket", "inner")
     families = joined.groupBy("node").agg(F.sort_array(F.collect_set("family")).alias("families"))
     members = materialize(items.select("node", "key", "copies", "size").join(families, "node"))
     seats = members.select("*", F.posexplode("families").alias("rank", "family"))
-    seats = seats.withColumn("smaller", F.slice("families", 1, F.col("rank"))).drop("families")
+    return seats.withColumn("smaller", F.slice("families", 1, F.col("rank"))).drop("families")
 
+
+def _in_blocks(seats: DataFrame, *group: str) -> DataFrame:
+    """Add how many `blocks` the seat's group needs, and its own `block` among them."""
     share = F.greatest(F.lit(1 / BLOCK_ITEMS), F.least(F.col("size") / BLOCK_VALUES, F.lit(1.0)))
-    blocks = seats.groupBy("family").agg(F.ceil(F.sum(share)).alias("blocks"))
-    tile = ["family", "low", "high"]
-    tiled = (
-        lookup(seats, materialize(blocks.where("blocks > 1")), "family")
+    blocks = seats.groupBy(*group).agg(F.ceil(F.sum(share)).alias("blocks"))
+    return (
+        lookup(seats, materialize(blocks.where("blocks > 1")), group)
         .fillna({"blocks": 1})
-        .join(payloads, "key")
         .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    )
+
+
+def _verified(
+    seats: DataFrame, partner_blocks: Column, payloads: DataFrame, measure: Measure
+) -> DataFrame:
+    tile = ["family", "low", "high"]
+    tiled = (
+        seats.join(payloads, "key")
+        .withColumn("other", F.explode(partner_blocks))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*tile, "block", "key", "copies", "smaller", "payload")
         .repartition(*tile)

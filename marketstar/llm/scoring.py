@@ -49,7 +49,8 @@ def score_documents(
 
     A null text is empty, and so is one token. Any byte can be spelled, so scores are finite. Every
     row is learned from and scored, also a repeated one or one with a null id. Without training
-    rows, or with no `refits`, the vocabulary's scores hold. No rows give no rows.
+    rows, or with no `refits`, the vocabulary's scores hold. Very long texts and words are scored
+    whole. Other columns are read only by `training`, and no rows give no rows.
     """
     held_out = ~F.coalesce(training, F.lit(False))
     texts = documents.select(

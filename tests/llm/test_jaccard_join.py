@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketstar.llm import jaccard_join, linking, queries
-from marketstar.llm.jaccard_join import Forest, similar_documents
+from marketstar.llm.jaccard_join import Forest, drop_near_duplicates, similar_documents
 from tests.llm.corpus import as_table, assert_as_in_sql, documents, linked_classes, odd_rows, prose
 from tests.support import assert_same_rows, rows
 
@@ -53,10 +54,29 @@ def test_crowds_chains_and_odd_rows_link_as_by_brute_force(spark, as_if_large, m
         common = len(own[i] & own[j])
         return common and 5 * common >= 4 * (len(own[i]) + len(own[j]) - common)
 
-    found = similar_documents(documents(spark, given), Forest(recall=0.99999, trees=48))
+    corpus, forest = documents(spark, given), Forest(recall=0.99999, trees=48)
+    found = similar_documents(corpus, forest)
     expected = linked_classes([row[0] for row in given], is_link)
     assert_same_rows(found.drop("kept"), as_table(expected))
     assert found.where("kept <> (doc_id <=> class_id) AND doc_id IS NOT NULL").isEmpty()
+    kept = {doc_id for (doc_id,) in rows(drop_near_duplicates(corpus, forest), "doc_id")}
+    assert kept == {class_id for *_, class_id in expected}
+
+
+def test_dropping_a_crowd_sends_each_text_to_a_few_tiles(spark, monkeypatch):
+    verified, sent = linking._verified, []
+
+    def counting(seats, partner_blocks, *rest):
+        sent.append(seats.agg(F.max("blocks"), F.max(F.size(partner_blocks))).first())
+        return verified(seats, partner_blocks, *rest)
+
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
+    monkeypatch.setattr(linking, "_verified", counting)
+    crowd = [(n, edited(prose(0, 200), n, 1)) for n in range(400)]
+    apart = (400, f"{prose(0, 200)} {prose(1, 55)}")
+    kept = drop_near_duplicates(documents(spark, [*crowd, apart]))
+    assert rows(kept, "doc_id") == [(0,), (400,)]
+    assert sent[0][0] >= 20 and sent[0][1] == 3
 
 
 @pytest.mark.parametrize(("kept_words", "searches"), [(103, 1), (84, 2)])
