@@ -3,8 +3,9 @@
 Sellers write `<kind> <brand> <model> (<memory>) - <their own additions>`, and names are sometimes
 cut off. A model is a brand, the stem before the bracket, and the memory or whatever else stands
 inside it. Case, accents, punctuation, spacing, a missing brand word, sales talk and all additions
-are ignored, as is the order of the letters between two numbers, so swapped ones do no harm. Wrong
-letters are not forgiven: `A54`, `A55` and `M54` are different phones.
+are ignored, as is the order of the letters between two numbers, so swapped ones do no harm. A long
+word may also have a typing error, if its brand and model number know a more common spelling. Model
+numbers and short words must be exact: `A54`, `A55` and `M54` are different phones.
 
 A name that ends early joins the one complete model of its brand and model number that it can be
 the start of, and stays apart if there are several. Every match is an equality of keys, so no names
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from marketstar.functions.names import folded, words
 from marketstar.operators.lookup import lookup
 from marketstar.operators.ranking import ranked
+from marketstar.operators.spelling import corrections
 from marketstar.schema import Star
 from marketstar.scratch import materialize
 
@@ -32,21 +34,24 @@ _UNBRACKETED_MEMORY = r"^([^(]*?)\b([0-9]++ ?[mgt]b(?: ?/ ?[0-9]++ ?[mgt]b)?+)\b
 _END_OF_STEM = r"\(|\s[-–|\\]\s"
 _REMARK_AFTER_MODEL_NUMBER = r"(?s)^([^0-9]*+[0-9][^,]*+),\s.*"
 _FIRST_BRACKET = r"^[^(]*+\(([^)]*+)(\)?)"
+_LONG_WORD = r"^\p{L}{5,}$"
 
+_NAME = ["brand_id", "product_name"]
 _BLOCK = ["brand", "number"]
 _MODEL = ["brand", "model"]
 
 
 def name_models(star: Star) -> DataFrame:
     """Each brand id and product name with its sales and its `brand` and `model` keys."""
-    names = star.products.groupBy("brand_id", "product_name").agg(
+    names = star.products.groupBy(*_NAME).agg(
         F.count("*").alias("listings"),
         F.sum("quantity_sold").alias("total_sold"),
         F.sum(F.col("price").cast("double")).alias("prices"),
         F.count("price").alias("priced"),
     )
     brands = star.brands.withColumn("brand_words", words(folded("brand_name")))
-    parsed = materialize(_parse(lookup(names, brands, "brand_id", costly_rows=True)))
+    split = materialize(_split(lookup(names, brands, "brand_id", costly_rows=True)))
+    parsed = materialize(_with_keys(_respelled(split)))
     completed = lookup(parsed, materialize(_completions(parsed)), [*_BLOCK, "written"])
     model = F.coalesce(F.when(~F.col("is_complete"), F.col("completion")), "model")
     return completed.withColumn("model", model).drop("completion")
@@ -78,43 +83,68 @@ def best_sellers_by_model(star: Star) -> DataFrame:
     )
 
 
-def _parse(names: DataFrame) -> DataFrame:
-    """Add the keys, the first model `number`, and the model as `written` without spaces."""
+def _split(names: DataFrame) -> DataFrame:
+    """Add the `brand`, the `words` before the bracket, the `variant` and the model `number`."""
     name = F.regexp_replace(folded("product_name"), _LEADING_TAGS, "")
     name = F.regexp_replace(F.regexp_replace(name, _SALES_TALK, ""), _UNBRACKETED_MEMORY, "$1($2)")
     head = F.regexp_replace(F.split("name", _END_OF_STEM, 2)[0], _REMARK_AFTER_MODEL_NUMBER, "$1")
-    brand = F.coalesce(F.array_join("brand_words", ""), F.lit(""))
-    stem = F.replace(F.array_join(words(head), ""), brand)
     variant = F.regexp_replace(F.regexp_extract("name", _FIRST_BRACKET, 1), r"\s+", "")
-    runs = F.regexp_extract_all("stem", F.lit(r"\p{L}+|\P{L}+"), 0)
-    unordered = F.transform(runs, _letters_sorted)
+    # Ids whose names fold alike are one brand; one without a name stands alone.
+    brand = F.coalesce(F.nullif(_brand_letters(), F.lit("")), F.concat(F.lit("#"), "brand_id"))
     return (
         names.withColumn("name", name)
         .withColumns(
             {
-                # Ids whose names fold alike are one brand; one without a name stands alone.
-                "brand": F.coalesce(F.nullif(brand, F.lit("")), F.concat(F.lit("#"), "brand_id")),
-                "stem": F.coalesce(F.nullif(stem, F.lit("")), "product_name"),
+                "brand": brand,
+                "words": words(head),
                 "variant": F.when(F.contains("name", F.lit("(")), variant),
                 "is_complete": F.regexp_extract("name", _FIRST_BRACKET, 2) == ")",
             }
         )
-        .withColumns(
-            {
-                "number": F.regexp_extract("stem", r"[0-9][0-9.]*\+?", 0),
-                "written": F.concat_ws("(", "stem", "variant"),
-                "model": F.concat_ws("(", F.array_join(unordered, ""), "variant"),
-            }
-        )
-        .drop("name", "brand_words", "stem", "variant")
+        .withColumn("number", F.regexp_extract(_stem(), r"[0-9][0-9.]*\+?", 0))
+        .drop("name")
+    )
+
+
+def _respelled(split: DataFrame) -> DataFrame:
+    """Correct the long `words` of the names with a model number. The brand's own are right."""
+    numbered = split.where("number <> ''")
+    uses = numbered.select(*_NAME, *_BLOCK, "listings", F.explode(F.array_distinct("words")))
+    uses = uses.withColumnRenamed("col", "word").where(F.col("word").rlike(_LONG_WORD))
+    own = numbered.select(*_BLOCK, F.explode("brand_words").alias("word"), F.lit(float("inf")))
+    both = uses.select(*_BLOCK, "word", "listings").union(own.where(own.word.rlike(_LONG_WORD)))
+    weights = both.groupBy(*_BLOCK, "word").agg(F.sum("listings").alias("weight"))
+    wrong = lookup(uses, materialize(corrections(weights, _BLOCK)), [*_BLOCK, "word"], "inner")
+    fixes = wrong.groupBy(*_NAME).agg(F.expr("map_from_entries(collect_list((word, correct))) fix"))
+    corrected = F.expr("transform(words, word -> coalesce(try_element_at(fix, word), word))")
+    return split.join(fixes, _NAME, "left").withColumn("words", corrected).drop("fix")
+
+
+def _with_keys(split: DataFrame) -> DataFrame:
+    """Add the `model` key, and the model as `written` without spaces."""
+    runs = F.regexp_extract_all("stem", F.lit(r"\p{L}+|\P{L}+"), 0)
+    unordered = F.array_join(F.transform(runs, _letters_sorted), "")
+    return (
+        split.withColumn("stem", _stem())
+        .withColumn("written", F.concat_ws("(", "stem", "variant"))
+        .withColumn("model", F.concat_ws("(", unordered, "variant"))
+        .drop("brand_words", "words", "stem", "variant")
     )
 
 
+def _brand_letters() -> Column:
+    return F.coalesce(F.array_join("brand_words", ""), F.lit(""))
+
+
+def _stem() -> Column:
+    without_brand = F.replace(F.array_join("words", ""), _brand_letters())
+    return F.coalesce(F.nullif(without_brand, F.lit("")), "product_name")
+
+
 def _letters_sorted(run: Column) -> Column:
     """A run of letters in alphabetical order; a number stays as it is."""
-    return F.when(
-        run.rlike(r"\p{L}"), F.array_join(F.sort_array(F.split(run, "")), "")
-    ).otherwise(run)
+    in_order = F.array_join(F.sort_array(F.split(run, "")), "")
+    return F.when(run.rlike(r"\p{L}"), in_order).otherwise(run)
 
 
 def _completions(parsed: DataFrame) -> DataFrame:

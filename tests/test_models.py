@@ -159,6 +159,15 @@ def test_six_forms_of_one_phone_are_one_model(spark):
     assert rows(best_sellers_by_model(star), "listings") == [(1,), (1,), (1,), (6,)]
 
 
+def test_typing_errors_are_forgiven_in_long_words_only(spark, as_if_large):
+    spellings = ["Acmephone Galaxy", "Acmephone Galaxi", "Galxy", "Gallaxy", "Acmehpone Galaxy"]
+    forms = [f"{spelling} A54 Pro (8GB)" for spelling in spellings]
+    swaps = [("A54", "A55"), ("A54", "M54"), ("Pro", "Pre"), ("Galaxy", "Galena")]
+    facts = [fact(n, name) for n, name in enumerate(forms + [forms[0].replace(*s) for s in swaps])]
+    star = star_of(spark, {PRODUCT: facts, BRAND: [(1, "Acmephone")]})
+    assert rows(best_sellers_by_model(star), "listings") == [(1,)] * 4 + [(5,)]
+
+
 def test_models_lose_no_listing(spark, data_dir):
     star = read_star(spark, data_dir)
     models = best_sellers_by_model(star)
