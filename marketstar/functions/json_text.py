@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from marketstar.functions.sql_text import let_sql
 
 MARKER = f"end_{secrets.token_hex(8)}"
+# An option of `from_json`, which by default gives up on a string of over 20 million characters.
+ANY_LENGTH = f"'maxStringLen', '{2**31 - 1}'"
 
 _JSON_STRING = r'"([^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -24,7 +26,7 @@ def parse_sql(text: str, fields: str, allow_nan: bool = False) -> str:
     schema = f"{MARKER} ARRAY<STRUCT<{fields}, {MARKER}: BOOLEAN>>, flaw STRING"
     options = (
         "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'flaw',"
-        f" 'allowNonNumericNumbers', '{str(allow_nan).lower()}')"
+        f" 'allowNonNumericNumbers', '{str(allow_nan).lower()}', {ANY_LENGTH})"
     )
     enveloped = f"""concat('{{"{MARKER}":[', {text}, ',{{"{MARKER}":true}}]}}')"""
     return f"from_json({enveloped}, '{schema}', {options})"

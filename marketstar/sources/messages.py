@@ -113,7 +113,7 @@ def without_good_payloads(decoded: DataFrame) -> DataFrame:
 def with_payload_keys(messages: DataFrame) -> DataFrame:
     """Add the distinct top-level `keys` of each payload; null unless it is a JSON object."""
     envelope = json_text.parse_sql(_PAYLOAD, "unread: STRING", allow_nan=True)
-    members = f"from_json({_PAYLOAD}, 'MAP<STRING, STRING>')"
+    members = f"from_json({_PAYLOAD}, 'MAP<STRING, STRING>', map({json_text.ANY_LENGTH}))"
     listed = f"if({_is_object_sql('envelope')}, array_distinct(map_keys({members})), NULL)"
     keys = let_sql("envelope", envelope, listed)
     return with_parsed(messages, messages.columns, [], struct_sql({"keys": keys}))

@@ -285,3 +285,9 @@ def test_a_profile_with_an_unfit_rating_stays(spark):
     profiles = [profile(n, "a", rating) for n, rating in enumerate(ratings)]
     read = rows(shop_profiles(table(spark, SCHEMAS["seller_responses"], profiles)))
     assert [row[3] for row in read] == [None, None, None, None, Decimal("4.6679"), 4]
+
+
+def test_a_body_may_hold_a_string_of_any_length(spark):
+    landed = [page(1, [item(1, price="x" * 20_100_000), item(2)])]
+    items = listing_items(table(spark, SCHEMAS["listing_responses"], landed))
+    assert rows(items, "product_id", "price") == [(1, None), (2, 100)]
