@@ -39,7 +39,7 @@ def recover_dead_letters(loaded: LoadedWarehouse, folder: str) -> Recovery:
     running, and a repeated recovery writes the same tables.
     """
     spark = loaded.spark
-    letters = quarantine_log(spark, loaded.target).read_batches(range(loaded.manifest.batch_id + 1))
+    letters = quarantine_log(spark, loaded.target).read_through(loaded.manifest.batch_id)
     # A trailing carriage return is no content.
     content = "substr(msg_value, 1, length(msg_value) - int(endswith(msg_value, X'0D')))"
     with scratch_scope(spark):

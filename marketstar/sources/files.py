@@ -48,8 +48,7 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 def any_of(parent: str, names: Sequence[str]) -> str:
     """A glob for these paths below `parent`. Hadoop looks each up, and doesn't list `parent`."""
-    above, _, last = parent.rstrip("/").rpartition("/")
-    return f"{above}/{{{','.join(f'{last}/{name}' for name in names)}}}"
+    return f"{parent}/{{{','.join(f'./{name}' for name in names or ['_nothing'])}}}"
 
 
 def folder_stamps(spark: SparkSession, root: str, pattern: str) -> dict[str, int]:

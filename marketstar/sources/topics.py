@@ -83,7 +83,7 @@ class DailyTopicLog(TopicLog):
         before, stamps = drained.latest() or {}, folder_stamps(self.spark, self.root, self.days)
         changed = [name for name, stamp in stamps.items() if not stamp or stamp != before.get(name)]
         narrowed = copy(self)
-        narrowed.location = any_of(self.root, changed or ["_none_"])
+        narrowed.location = any_of(self.root, changed)
         return Arrivals(narrowed, changed, stamps, drained)
 
 
@@ -159,7 +159,7 @@ class FileTopics(DailyTopicLog):
 
     def landed(self, sends: Sequence[Send]) -> DataFrame:
         names = [f"to={send.topic}/day={send.day}" for send in sends]
-        folders = matching(self.spark, any_of(self.root, names)) if names else []
+        folders = matching(self.spark, any_of(self.root, names))
         messages = read_folders(self.spark, folders, _SENT_SCHEMA)
         dated = messages.withColumn("day", utc_day("msg_time").cast("string"))
         return dated.where(F.col("attempt") == attempt_of(sends))

@@ -7,7 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketstar.operators.lookup import lookup
 from marketstar.operators.time_join import join_within
+from marketstar.plans.extract import DAY_PRODUCT
+from marketstar.scratch import materialize
 from marketstar.session import run_together
 from marketstar.sources.responses import DETAILS, LISTINGS, page_items, usable_responses
 from marketstar.streaming.job import StreamJob, cached
@@ -20,7 +23,8 @@ class EnrichmentStream(StreamJob):
     """Joins two response streams on run date and product, within `max_hours` of fetch time.
 
     A stream-stream join would drop what lands behind its watermark. Here both sides are stored
-    by run date, and each batch meets only the stored rows of the run dates that it touches.
+    by run date, and a batch scans only the run dates that it touches. Only the rows of its own
+    products go on from that scan to the join.
     The source is a pair of streams: listing responses and detail responses.
     """
 
@@ -65,14 +69,17 @@ class EnrichmentStream(StreamJob):
             )
         all_details = self.details.read_days(self.items.days_of(batch_id), through=batch_id)
         old_items = self.items.read_days(self.details.days_of(batch_id), through=batch_id - 1)
-        found = self._match(new_items, all_details)
-        if batch_id > 0:
-            found = found.union(self._match(old_items, new_details))
+        if batch_id == 0:
+            found = self._match(new_items, new_details)
+        else:
+            found = self._match(new_items, _of_products(all_details, new_items)).union(
+                self._match(_of_products(old_items, new_details), new_details)
+            )
         self.matches.write(found, batch_id)
 
     def _match(self, items: DataFrame, details: DataFrame) -> DataFrame:
         distance = timedelta(hours=self.max_hours)
-        pairs = join_within(items, details, ["as_of", "product_id"], "fetched_at", distance)
+        pairs = join_within(items, details, DAY_PRODUCT, "fetched_at", distance)
         return pairs.selectExpr(
             "left.response_id AS listing_response_id",
             "left.item_position",
@@ -83,3 +90,8 @@ class EnrichmentStream(StreamJob):
             "right.brand_id",
             "right.current_seller_id",
         )
+
+
+def _of_products(stored: DataFrame, new: DataFrame) -> DataFrame:
+    products = materialize(new.select(*DAY_PRODUCT).distinct())
+    return materialize(lookup(stored, products, DAY_PRODUCT, "left_semi"))

@@ -25,6 +25,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target
+        self._checkpoint: str | None = None
 
     @abstractmethod
     def read(self, source: Any) -> DataFrame:
@@ -36,7 +37,9 @@ class StreamJob(ABC):
 
     def start(self, source: Any, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start or resume. With `every`, such as "1 minute", the query runs until it is stopped."""
-        self._check_belongs_to(checkpoint)
+        if checkpoint != self._checkpoint:
+            self._check_belongs_to(checkpoint)
+            self._checkpoint = checkpoint
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.read(source).writeStream.foreachBatch(self._process_in_scope)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

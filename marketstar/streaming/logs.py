@@ -200,7 +200,12 @@ class DistinctLog(BatchLog):
         in_parallel(self.spark, index, ranges)
         return added
 
-    def read_days(self, days: Sequence[date], through: int) -> DataFrame:
+    def read_through(self, batch_id: int) -> DataFrame:
+        """The rows of the batches up to this one. The index names the folders that have any."""
+        days = [path.rpartition("/")[2] for path in matching(self.spark, f"{self.folder}/_days/*")]
+        return self.read_days(days, batch_id)
+
+    def read_days(self, days: Sequence[date | str], through: int) -> DataFrame:
         folders = [self._part(day, n) for day in days for n in self._parts(day, through)]
         return read_folders(self.spark, folders, self.schema)
 

@@ -19,7 +19,7 @@ from marketstar.streaming.latest import version_changes
 from marketstar.streaming.loaders import Compaction, StarLoader, TopicLoader
 from marketstar.streaming.logs import VersionLog
 from marketstar.streaming.retention import Retention
-from marketstar.streaming.warehouse import LoadedWarehouse, expired_folders
+from marketstar.streaming.warehouse import LoadedWarehouse, expired_folders, with_held_for
 from tests.market import DAY, date_row, fact, message, product_json, shop
 from tests.support import arrow_table, assert_same_rows, plan_of, rows, star_of
 
@@ -158,6 +158,24 @@ def test_a_merged_read_has_no_exchange_and_a_batch_reads_no_table(
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("marketstar_")]
 
 
+def test_a_star_checks_only_held_and_changed_facts_against_the_dimensions(
+    spark, landing, as_if_large, monkeypatch
+):
+    def noting(facts, dimensions):
+        checked.extend(rows(facts, "product_id"))
+        return with_held_for(facts, dimensions)
+
+    loader, checked = StarLoader(spark, landing.target, stored_star(spark, 50), NEVER), []
+    first = [product(1, 1, brand_id=2), product(1, 2, brand_id=3), product(1, 4)]
+    for messages in (first, [brand(2, 2), product(2, 3, shop_id=9), product(0, 4, brand_id=9)]):
+        landing.send(*messages)
+        loader.run(landing.topics, landing.checkpoint)
+    monkeypatch.setattr("marketstar.streaming.warehouse.with_held_for", noting)
+    found = rows(loader.facts(), "product_id", "held_for")
+    assert found == [(n, {2: "brand", 3: "shop"}.get(n)) for n in range(50)]
+    assert checked == [(1,), (2,), (3,)]
+
+
 def test_a_rewrite_shuffles_only_a_table_that_has_outgrown_its_buckets(
     spark, landing, as_if_large, written_plans
 ):
