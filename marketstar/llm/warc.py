@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import accumulate, chain, groupby, tee
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -290,6 +290,18 @@ def _page_digests(chunks: Iterable[tuple]) -> Iterator[tuple]:
         yield *page, size, sha1.hexdigest(), sha256.hexdigest()
 
 
+def _records(chunks: Iterable[Chunk]) -> Iterator[Iterator[Chunk]]:
+    """A record begins with each chunk 0, even if it repeats the id of the one before."""
+    begun = 0
+
+    def number(chunk: Chunk) -> int:
+        nonlocal begun
+        begun += chunk.chunk_no == 0
+        return begun
+
+    return (record for _, record in groupby(chunks, number))
+
+
 def _write_file(location: str, chunks: Iterator[Chunk]) -> Iterator[tuple]:
     """Stream the chunks to a hidden draft, giving each record's place, and then name the file."""
     if (first := next(chunks, None)) is None:
@@ -298,10 +310,8 @@ def _write_file(location: str, chunks: Iterator[Chunk]) -> Iterator[tuple]:
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
-    chunks, ahead = tee(chain([first], chunks))
-    numbers = accumulate(int(chunk.chunk_no == 0) for chunk in ahead)
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as out:
-        for _, record in groupby(chunks, lambda _: next(numbers)):
+        for record in _records(chain([first], chunks)):
             first, offset = next(record), out.tell()
             warc_streams.write_record(out, first, record)
             yield first.record_id, location, offset, out.tell() - offset
