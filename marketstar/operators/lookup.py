@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.operators.sizing import is_broadcast
+from marketstar.operators.sizing import is_broadcast, is_smaller_than
 from marketstar.scratch import materialize
 
 ROWS_PER_PIECE = 200_000
+_BYTES_PER_ROW = 16
 _SAMPLED_SHARE = 0.01
 _MOST_HOT_KEYS = 10_000
 
@@ -25,16 +26,17 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `dimension` that holds each key at most once.
 
-    A dimension under Spark's broadcast threshold is joined as it is. Otherwise every key with
-    more rows than fit a piece is cut into pieces, each of which meets its own copy of the dimension
-    row. A piece has `rows_per_piece` rows, or one part in `_MOST_HOT_KEYS` of all hot rows if
-    that is more. The cut decides only where rows meet, never which rows match.
+    A dimension under Spark's broadcast threshold is joined as it is, and so are rows that together
+    are no larger than a piece. Otherwise every key with more rows than fit a piece is cut into
+    pieces, each of which meets its own copy of the dimension row. A piece has `rows_per_piece`
+    rows, or one part in `_MOST_HOT_KEYS` of all hot rows if that is more. The cut decides only
+    where rows meet, never which rows match.
 
     Finding the hot keys reads `rows` a second time; with `costly_rows` they are stored first.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_broadcast(dimension):
+    if is_broadcast(dimension) or is_smaller_than(rows, rows_per_piece * _BYTES_PER_ROW):
         return rows.join(dimension, keys, how)
     if costly_rows:
         rows = materialize(rows)

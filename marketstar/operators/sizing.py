@@ -16,6 +16,10 @@ def is_broadcast(dimension: DataFrame) -> bool:
     return _estimated_bytes(dimension) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_smaller_than(rows: DataFrame, size: int) -> bool:
+    return _estimated_bytes(rows) < size
+
+
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few files to all cores. Many files, or large ones, are left unshuffled."""
     if rows.isStreaming:
