@@ -17,10 +17,6 @@ def any_sql(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions)})"
 
 
-def all_sql(conditions: Iterable[str]) -> str:
-    return f"({' AND '.join(conditions)})"
-
-
 def let_sql(name: str, value: str, body: str) -> str:
     """`body`, in which `name` stands for `value`, computed once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -64,10 +64,11 @@ class Feed:
 def _listings(item_type: str) -> Feed:
     # One element that is no object makes `from_json` lose the whole array, so a page with a
     # mistyped value is read again, element by element.
-    elements = f"transform(page.data, e -> from_json(e, '{item_type}', map({json_text.ANY_LENGTH})))"
+    options = f"map({json_text.ANY_LENGTH})"
+    elements = f"transform(page.data, e -> from_json(e, '{item_type}', {options}))"
     by_element = let_sql(
         "page",
-        f"from_json(body, 'STRUCT<{_PAGE.format('STRING')}>', map({json_text.ANY_LENGTH}))",
+        f"from_json(body, 'STRUCT<{_PAGE.format('STRING')}>', {options})",
         struct_sql({"paging": "page.paging", "data": elements, json_text.MARKER: "false"}),
     )
     columns = {"last_page": "doc.paging.last_page", "elements": "doc.data"}

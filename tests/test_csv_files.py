@@ -77,7 +77,8 @@ def test_a_file_full_of_line_breaks_is_read_with_no_window_over_the_whole_file(
     imported = import_csv(spark, {BRAND: [f"{tmp_path}/brands.csv"]}, f"{tmp_path}/out")
     assert rows(imported.star.brands, *BRAND.columns) == brands
     after_the_path = r"windowspecdefinition\(path#\d+, (\w+)#\d+L?( ASC)?"
-    assert set(re.findall(after_the_path, "".join(written_plans))) == {("block", ""), ("_group", "")}
+    windows = set(re.findall(after_the_path, "".join(written_plans)))
+    assert windows == {("block", ""), ("_group", "")}
 
 
 @pytest.mark.parametrize("block_bytes", [23, 1 << 20])
