@@ -172,10 +172,6 @@ def _paths(record: str | None) -> list[str]:
         return []
 
 
-def _fingerprint(sorted_paths: Column) -> Column:
-    return F.xxhash64(F.array_join(sorted_paths, "\n"))
-
-
 def _json_type(paths: Sequence[list[str]]) -> str:
     """The Spark type that holds the paths, each given as its list of steps."""
     if not any(paths):
