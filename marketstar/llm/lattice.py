@@ -2,13 +2,14 @@
 
 After Kudo, "Subword Regularization" (2018): a segmentation's probability is the product of its
 pieces', and a word's is the sum over its segmentations. The recursions run in log space, over
-many words at once.
+many words at once, or over many blocks of one long word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,8 @@ from marketstar.llm.vocabularies import tokenizer_file
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 _BYTES_AT_ONCE = 1 << 17
+_LONG_WORD = 1024
+_BLOCK = 256
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 # Mandelbrot's shift, which keeps the first few ranks from taking most of the probability.
 _RANK_SHIFT = 10
@@ -130,13 +133,88 @@ class Lattice:
             yield length, order[first:]
 
 
+class LongLattice:
+    """`Lattice` for one word that is too long to walk byte by byte, or to hold the pieces of."""
+
+    def __init__(self, word: bytes, edges: pd.Index, log_probs: np.ndarray):
+        self.word, self.edges, self.log_probs = word, edges, log_probs
+        self.end = len(word) + 1
+        self.reach, nodes = 0, np.arange(1, len(edges) + 1)
+        while len(nodes):
+            parents = edges.to_numpy()[nodes - 1] // 256
+            self.reach, nodes = self.reach + 1, parents[parents > 0]
+
+    def forward(self) -> np.ndarray:
+        alpha = np.zeros(self.end + 1)
+        for start, end in self._spans():
+            weights = self._pieces(start, end)[1]
+            alpha[start + 1 : end + 1] = _continued(alpha[: start + 1], weights[: end - start])
+        return alpha
+
+    def log_probabilities(self) -> np.ndarray:
+        return self.forward()[-1:].copy()
+
+    def expected_uses(self, counts: np.ndarray, node_count: int) -> np.ndarray:
+        alpha, beta, uses = self.forward(), np.zeros(self.end + 1), np.zeros(node_count)
+        for start, end in reversed(self._spans()):
+            nodes, weights = self._pieces(start, end)
+            lengths = np.arange(weights.shape[1])
+            padded = np.pad(weights, ((0, len(lengths)), (0, 0)), constant_values=-np.inf)
+            leaving = padded[np.arange(end - start)[::-1, None] + lengths, lengths]
+            beta[start:end] = _continued(beta[end:][::-1], leaving)[::-1]
+            row, column = np.nonzero(weights[: end - start] > -np.inf)
+            through = alpha[start + row - column] + weights[row, column] + beta[start + row + 1]
+            uses += np.bincount(nodes[row, column], np.exp(through - alpha[-1]), node_count)
+        return uses * counts[0]
+
+    def _spans(self) -> list[tuple[int, int]]:
+        starts = range(0, self.end, _BYTES_AT_ONCE)
+        return [(start, min(start + _BYTES_AT_ONCE, self.end)) for start in starts]
+
+    def _pieces(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes and weights after `start`, as far as a piece from before `end` can reach."""
+        first = max(start - self.reach, 0)
+        around = Lattice([self.word[first : end + self.reach]], self.edges, self.log_probs)
+        return around.nodes[start + 1 - first :], around.weights[start + 1 - first :]
+
+
 def lattices(
     words: pa.Array, edges: pd.Index, log_probs: np.ndarray
-) -> Iterator[tuple[slice, Lattice]]:
+) -> Iterator[tuple[slice, Lattice | LongLattice]]:
     """Lattices of bounded size, each with the range of `words` that it holds."""
     spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-    for start, end in spans(np.array([len(word) + 2 for word in spelled]), _BYTES_AT_ONCE):
-        yield slice(start, end), Lattice(spelled[start:end], edges, log_probs)
+    sizes = np.array([len(word) + 2 for word in spelled])
+    long_words = np.flatnonzero(sizes > _LONG_WORD)
+    cuts = {*chain(*spans(sizes, _BYTES_AT_ONCE)), *long_words, *(long_words + 1)}
+    for start, end in pairwise(sorted(map(int, cuts))):
+        if sizes[start] > _LONG_WORD:
+            yield slice(start, end), LongLattice(spelled[start], edges, log_probs)
+        else:
+            yield slice(start, end), Lattice(spelled[start:end], edges, log_probs)
+
+
+def _continued(known: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The next values of x[p] = log sum over k of exp(x[p - k - 1] + weights[p, k]).
+
+    All blocks advance together, each as if the values before it were 0, and note what share of
+    their sum comes from each of those. These transfer matrices then carry the true values across.
+    """
+    size, width = weights.shape
+    blocks = np.pad(weights[:, ::-1], ((0, -size % _BLOCK), (0, 0))).reshape(-1, _BLOCK, width)
+    sums = np.zeros((len(blocks), width + _BLOCK))
+    shares = np.tile(np.eye(width + _BLOCK, width), (len(blocks), 1, 1))
+    for step in range(_BLOCK):
+        terms = blocks[:, step] + sums[:, step : step + width]
+        sums[:, step + width] = _log_sum(terms)
+        parts = np.exp(terms - sums[:, step + width, None])
+        shares[:, step + width] = (parts[:, None] @ shares[:, step : step + width])[:, 0]
+    with np.errstate(divide="ignore"):
+        transfers = np.log(shares[:, width:]) + sums[:, width:, None]
+    values = np.concatenate([np.zeros(width), known[-width:]])[-width:]
+    values = np.pad(values, (0, len(blocks) * _BLOCK))
+    for at, transfer in zip(range(width, len(values), _BLOCK), transfers):
+        values[at : at + _BLOCK] = _log_sum(transfer + values[at - width : at])
+    return values[width : width + size]
 
 
 def _log_sum(terms: np.ndarray) -> np.ndarray:

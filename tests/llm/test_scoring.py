@@ -2,16 +2,18 @@ import math
 import random
 import re
 import struct
+import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketstar.llm import queries
 from marketstar.llm.columns import WORD, in_fold
-from marketstar.llm.lattice import Lattice, Pieces
+from marketstar.llm.lattice import Lattice, LongLattice, Pieces, lattices
 from marketstar.llm.scoring import score_documents
 from tests.llm.corpus import as_table, documents, odd_rows, prose
 from tests.support import assert_same_rows, rows
@@ -87,6 +89,35 @@ def test_a_very_long_word_does_not_underflow():
     )
 
 
+def test_a_long_word_in_blocks_equals_the_walk_byte_by_byte(monkeypatch):
+    monkeypatch.setattr("marketstar.llm.lattice._BYTES_AT_ONCE", 700)
+    words = ["bake", "bake" * 700, prose(1, 400).replace(" ", "") + "é" * 99, "a"]
+    with np.errstate(divide="ignore"):
+        found = list(lattices(pa.array(words), pd.Index(PIECES.edges), np.log(PIECES.prior)))
+    assert [type(lattice) for _, lattice in found] == [Lattice, LongLattice, LongLattice, Lattice]
+    for held, lattice in found:
+        plain, used = lattice_of([words[held.start].encode()]), (np.array([3]), len(PIECES.prior))
+        assert lattice.log_probabilities() == pytest.approx(plain.log_probabilities(), rel=1e-12)
+        assert lattice.expected_uses(*used) == pytest.approx(plain.expected_uses(*used))
+
+
+def test_one_refit_equals_brute_force(spark):
+    given, uses = [(n, prose(n, 15)) for n in range(40)], Counter()
+    training = (text for n, text in given if zlib.crc32(b"%d" % n) % 5 != 1)
+    for word in (token for text in training for token in tokens(text)):
+        for pieces in segmentations(b" " + word) if word else [[b""]]:
+            for piece in pieces:
+                uses[piece] += probability(pieces) / marginal(word) if word else 1
+    fitted = {p: (uses[p] + 1e4 * prior) / (uses.total() + 1e4) for p, prior in PROBABILITY.items()}
+
+    def score(word):
+        ways = segmentations(b" " + word) if word else [[b""]]
+        return math.log10(sum(math.prod(map(fitted.get, pieces)) for pieces in ways))
+
+    scored = score_documents(documents(spark, given), ~in_fold(1), PIECES).select("doc_id", "score")
+    assert_same_rows(scored, as_table([(n, sum(map(score, tokens(text)))) for n, text in given]))
+
+
 @pytest.mark.parametrize("common_words", [0, 50])
 def test_scores_equal_brute_force_however_the_lexicon_is_split(spark, as_if_large, common_words):
     given = [(n, prose(n, 20).title() + " É" + "x" * 70) for n in range(20)] + odd_rows()
