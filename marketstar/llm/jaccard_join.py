@@ -19,6 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +112,7 @@ def _classes(documents: DataFrame, forest: Forest, verify: Callable[..., DataFra
             _jaccard,
             forest.threshold,
             partial(forest.chance, depth=depth),
+            partial(_core, threshold=forest.threshold),
         )
         stars = verify(items, buckets, texts, measure)
         if estimated_recall(stars) >= forest.recall:
@@ -140,6 +142,17 @@ def _jaccard(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndar
     return common / (np.add.outer(list(map(len, left)), list(map(len, right))) - common)
 
 
+def _core(sets: Sequence[np.ndarray], threshold: float) -> tuple[int, np.ndarray]:
+    """The hash of the shingles that most sets hold, and which sets are very close to these.
+
+    Jaccard distance is a metric, so any two within half the linking distance of one centre link.
+    """
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    centre = shingles[2 * holders > len(sets)]
+    is_close = _jaccard(sets, [centre])[:, 0] > (1 + threshold) / 2 + 1e-12
+    return xxhash.xxh3_64_intdigest(centre.tobytes()) >> 1, is_close
+
+
 def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
     """Replace each text by its number of shingles and its path in every tree."""
     random = np.random.default_rng(forest.seed)

@@ -6,16 +6,16 @@ task compares one block with another in memory. A pair that meets in several fam
 the smallest, so it is counted once. A tile returns one row per linked item, with its number of
 links and the smallest item that it reaches there; connected components join these stars to classes.
 
-Exact link counts need each pair of a family to be compared, so the work on a family of different
-items grows with the square of its size. Its tiles spread over all executors. Classes alone need
-less: members that are already connected aren't compared with each other again.
+Comparing all blocks of a crowded family would cost the square of its size. So its largest settled
+group is found first, and only the other members meet everyone. For exact link counts, settled means
+so close to one centre that any two must link; for classes alone, it means connected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, compress, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -23,14 +23,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketstar.llm.columns import KEY_TYPE
 from marketstar.operators.components import connected_components
 from marketstar.operators.lookup import lookup
+from marketstar.operators.versions import first_per
 from marketstar.scratch import materialize
 
 BLOCK_ITEMS = 512
 BLOCK_VALUES = 400_000
+_IS_CROWDED = "blocks > 3"
+_KEY = pa.struct({"unnamed": pa.bool_(), "id": pa.int64(), "digest": pa.int64()})
 _MATRIX_COLUMNS = 4096
 _ROWS_PER_BATCH = 4096
 
@@ -41,13 +44,15 @@ class Measure:
 
     `unpack` turns batches into pairs of a batch and the arrays made of its `payload` column.
     `similarity` gives the matrix of two lists of such arrays, and `chance` the probability that a
-    pair of a given similarity shares a bucket.
+    pair of a given similarity shares a bucket. `core` gives the hash of a centre of some arrays,
+    and which of them link with all that are as close to that centre.
     """
 
     unpack: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, Sequence]]]
     similarity: Callable[[Sequence[np.ndarray], Sequence[np.ndarray]], np.ndarray]
     threshold: float
     chance: Callable[[np.ndarray], np.ndarray] = np.ones_like
+    core: Callable[[Sequence[np.ndarray]], tuple[int, np.ndarray]] | None = None
 
 
 class _Member(NamedTuple):
@@ -83,8 +88,24 @@ def verified_stars(
     `payload`. A result row has `key`, `root`, `links` (copies counted), `pairs` (copies not
     counted), and `expected`, the number of pairs that these stand for if the missed are included.
     """
+    seats = _in_blocks(_seats(items, buckets), "family")
     every_block = F.expr("sequence(0, blocks - 1)")
-    return _verified(_in_blocks(_seats(items, buckets), "family"), every_block, payloads, measure)
+    if measure.core is None or (crowded := materialize(seats.where(_IS_CROWDED))).isEmpty():
+        return _verified(seats, every_block, payloads, measure)
+
+    cliques = _cliques(first_per(crowded, ["key"], ["family"]), payloads, measure)
+    totals = cliques.groupBy("clique").agg(F.min("key").alias("root"), F.sum("copies").alias("n"))
+    counted = lookup(cliques, materialize(totals), "clique", "inner").selectExpr(
+        "key", "root", "n - copies AS links", "0L AS pairs", "0D AS expected"
+    )
+    # To a tile, a clique is one more family that has already counted its pairs.
+    marked = materialize(
+        seats.join(cliques.drop("copies"), "key", "left")
+        .withColumn("smaller", F.array_compact(F.array_append("smaller", F.col("clique"))))
+        .withColumn("root", F.coalesce("clique", F.xxhash64("key")))
+    )
+    few = _verified(marked.where(f"NOT {_IS_CROWDED}"), every_block, payloads, measure)
+    return counted.union(few).union(_unsettled(marked.where(_IS_CROWDED), payloads, measure))
 
 
 def connecting_stars(
@@ -98,16 +119,23 @@ def connecting_stars(
     seats = _in_blocks(_seats(items, buckets), "family")
     ring = F.expr("array_distinct(transform(array(-1, 0, 1), step -> pmod(block + step, blocks)))")
     stars = _verified(seats, ring, payloads, measure)
-    crowded = materialize(seats.where("blocks > 3").drop("block", "blocks"))
+    crowded = materialize(seats.where(_IS_CROWDED))
     if crowded.isEmpty():
         return stars
 
     roots = connected_components(stars.selectExpr("key AS a", "root AS b")).toDF("key", "root")
     placed = crowded.join(roots, "key", "left")
     placed = materialize(placed.withColumn("root", F.coalesce("root", "key")))
+    # The classes found so far stand in for their links, so they needn't be found again.
+    contracted = stars.withColumn("root", F.col("key")).unionByName(roots, True)
+    return contracted.union(_unsettled(placed, payloads, measure))
+
+
+def _unsettled(placed: DataFrame, payloads: DataFrame, measure: Measure) -> DataFrame:
+    """Verify all pairs of a family, except those that both have its most common `root`."""
     sizes = placed.groupBy("family", "root").count()
     largest = sizes.groupBy("family").agg(F.expr("max_by(root, (count, root)) AS largest"))
-    sided = lookup(placed, materialize(largest), "family", "inner")
+    sided = lookup(placed.drop("block", "blocks"), materialize(largest), "family", "inner")
     sided = sided.withColumn("is_rest", F.expr("root <> largest"))
     blocked = materialize(_in_blocks(sided, "family", "is_rest"))
     # The blocks of the rest are numbered downwards from -1.
@@ -115,7 +143,7 @@ def connecting_stars(
     ends = blocked.groupBy("family").agg(F.expr("min(block) first"), F.expr("max(block) last"))
     unsettled = lookup(blocked, materialize(ends.where("first < 0")), "family", "inner")
     partners = F.expr("sequence(first, if(is_rest, last, -1))")
-    return stars.union(_verified(unsettled, partners, payloads, measure))
+    return _verified(unsettled, partners, payloads, measure)
 
 
 def _seats(items: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -142,27 +170,42 @@ def _in_blocks(seats: DataFrame, *group: str) -> DataFrame:
 def _verified(
     seats: DataFrame, partner_blocks: Column, payloads: DataFrame, measure: Measure
 ) -> DataFrame:
-    tile = ["family", "low", "high"]
+    found = {"key": _KEY, "root": _KEY, "links": "int64", "pairs": "int64", "expected": "double"}
+    return _per_tile(seats.join(payloads, "key"), partner_blocks, measure, _stars, found)
+
+
+def _cliques(seats: DataFrame, payloads: DataFrame, measure: Measure) -> DataFrame:
+    """The members in their block's core. Blocks that find the same centre form one `clique`."""
+    found = {"key": _KEY, "copies": "int64", "clique": "int64"}
+    return _per_tile(seats.join(payloads, "key"), F.array("block"), measure, _core, found)
+
+
+def _per_tile(
+    seats: DataFrame,
+    partner_blocks: Column,
+    measure: Measure,
+    rows_of: Callable[[list[_Member], Measure], Iterator[tuple]],
+    columns: dict,
+) -> DataFrame:
+    tile, schema = ["family", "low", "high"], pa.schema(columns)
     tiled = (
-        seats.join(payloads, "key")
-        .withColumn("other", F.explode(partner_blocks))
+        seats.withColumn("other", F.explode(partner_blocks))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*tile, "block", "key", "copies", "smaller", "payload")
         .repartition(*tile)
         .sortWithinPartitions(*tile, "key")
     )
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = groupby(_members(batches, measure), attrgetter("tile"))
-        stars = (star for _, tile in tiles for star in _stars(tile, measure))
-        key = pa.struct([("unnamed", pa.bool_()), ("id", pa.int64()), ("digest", pa.int64())])
-        types = [key, key, pa.int64(), pa.int64(), pa.float64()]
-        for some in batched(stars, _ROWS_PER_BATCH):
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*some), types)]
-            yield pa.record_batch(columns, ["key", "root", "links", "pairs", "expected"])
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, own in groupby(_members(batches, measure), attrgetter("tile")):
+            members = [next(repeats) for _, repeats in groupby(own, attrgetter("key"))]
+            yield from rows_of(members, measure)
 
-    schema = f"key {KEY_TYPE}, root {KEY_TYPE}, links bigint, pairs bigint, expected double"
-    return materialize(tiled.mapInArrow(verify, schema))
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(rows(batches), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*some))), schema)
+
+    return materialize(tiled.mapInArrow(work, from_arrow_schema(schema)))
 
 
 def estimated_recall(stars: DataFrame) -> float:
@@ -223,9 +266,13 @@ def _members(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[_M
         yield from map(_Member, tiles, *own, smaller, payloads)
 
 
-def _stars(tile: Iterable[_Member], measure: Measure) -> Iterator[tuple]:
+def _core(members: list[_Member], measure: Measure) -> Iterator[tuple]:
+    centre, is_close = measure.core([member.payload for member in members])
+    return ((member.key, member.copies, centre) for member in compress(members, is_close))
+
+
+def _stars(members: list[_Member], measure: Measure) -> Iterator[tuple]:
     """Compare the tile's two blocks, or its one block with itself. Members come sorted by key."""
-    members = [next(repeats) for _, repeats in groupby(tile, attrgetter("key"))]
     _, low, high = members[0].tile
     left, right = (np.flatnonzero([m.block == block for m in members]) for block in (low, high))
     if len(members) < 2 or not len(left) or not len(right):

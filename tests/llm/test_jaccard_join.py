@@ -63,20 +63,21 @@ def test_crowds_chains_and_odd_rows_link_as_by_brute_force(spark, as_if_large, m
     assert kept == {class_id for *_, class_id in expected}
 
 
-def test_dropping_a_crowd_sends_each_text_to_a_few_tiles(spark, monkeypatch):
-    verified, sent = linking._verified, []
+def test_a_crowd_of_near_copies_sends_each_text_to_a_few_tiles(spark, monkeypatch):
+    per_tile, tiles_per_text = linking._per_tile, []
 
     def counting(seats, partner_blocks, *rest):
-        sent.append(seats.agg(F.max("blocks"), F.max(F.size(partner_blocks))).first())
-        return verified(seats, partner_blocks, *rest)
+        tiles_per_text.append(seats.agg(F.avg(F.size(partner_blocks))).first()[0] or 0)
+        return per_tile(seats, partner_blocks, *rest)
 
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
-    monkeypatch.setattr(linking, "_verified", counting)
-    crowd = [(n, edited(prose(0, 200), n, 1)) for n in range(400)]
-    apart = (400, f"{prose(0, 200)} {prose(1, 55)}")
-    kept = drop_near_duplicates(documents(spark, [*crowd, apart]))
-    assert rows(kept, "doc_id") == [(0,), (400,)]
-    assert sent[0][0] >= 20 and sent[0][1] == 3
+    monkeypatch.setattr(linking, "_per_tile", counting)
+    crowd = [(n, edited(prose(0, 200), n % 390, 1)) for n in range(400)]
+    corpus = documents(spark, [*crowd, (400, f"{prose(0, 200)} {prose(1, 55)}")])
+    assert rows(drop_near_duplicates(corpus), "doc_id") == [(0,), (400,)]
+    found = rows(similar_documents(corpus), "doc_id", "n_links", "class_id")
+    assert found == [*((n, 399, 0) for n in range(400)), (400, 0, 400)]
+    assert max(tiles_per_text) <= 3
 
 
 @pytest.mark.parametrize(("kept_words", "searches"), [(103, 1), (84, 2)])
