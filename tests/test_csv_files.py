@@ -98,6 +98,34 @@ def test_stray_quotes_give_the_records_of_a_plain_reader(spark, tmp_path, blocks
     assert "Window" not in plan_of(records)
 
 
+def test_files_are_imported_by_record_and_header(spark, tmp_path, as_if_large, blocks_of):
+    files = {
+        "reordered": b'\xef\xbb\xbfnote,"brand_name",brandID\r\nx,"a\r\n",1\r\n,"\n",2\r\n\r\n'
+        b',",\n,",3\r\nshort,4\r\n',
+        "cut": b'brandID,brand_name\n5,"cut\n6,5" screen\n7,"b\nc"\nx,y\n8,"end',
+        "wrong": b"brandID,brandID,name\n9,9,z\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    paths = {BRAND: [f"{tmp_path}/{name}" for name in files]}
+    blocks_of(16)
+    imported = import_csv(spark, paths, f"{tmp_path}/out")
+    assert rows(imported.star.brands, *BRAND.columns) == [
+        (1, "a\r\n"),
+        (2, "\n"),
+        (3, ",\n,"),
+        (6, '5" screen'),
+        (7, "b\nc"),
+    ]
+    assert rows(imported.refused_files, "missing", "repeated") == [(["brand_name"], ["brandID"])]
+    assert rows(imported.rejects, "line_no", "line_text", "reason") == [
+        (2, '5,"cut', "malformed"),
+        (6, "x,y", "bad_type"),
+        (7, '8,"end', "malformed"),
+        (9, "short,4\r", "malformed"),
+    ]
+
+
 def test_a_file_without_a_byte_is_reported(spark, tmp_path):
     folder = tmp_path / "in put é"
     folder.mkdir()
