@@ -17,6 +17,8 @@ FINISHED_FOLDER_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+# The stores in which a new file changes the modification time of its folder.
+_TIMED_STORES = ("file", "hdfs", "webhdfs")
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -52,11 +54,13 @@ def any_of(parent: str, names: Sequence[str]) -> str:
 
 
 def folder_stamps(spark: SparkSession, root: str, pattern: str) -> dict[str, int]:
-    """The modification time of each folder that matches below `root`, by its path from there."""
+    """When a file last came into each folder that matches below `root`; 0 if that is unknown."""
     file_system, path = hadoop_path(spark, f"{root}/{pattern}")
-    depth = pattern.count("/") + 1
+    depth, is_known = pattern.count("/") + 1, file_system.getUri().getScheme() in _TIMED_STORES
     return {
-        "/".join(status.getPath().toString().split("/")[-depth:]): status.getModificationTime()
+        "/".join(status.getPath().toString().split("/")[-depth:]): (
+            status.getModificationTime() if is_known else 0
+        )
         for status in file_system.globStatus(path) or []
     }
 

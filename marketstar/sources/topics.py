@@ -80,12 +80,16 @@ class DailyTopicLog(TopicLog):
     def arrivals(self, checkpoint: str) -> Arrivals:
         """The part of the log in which the job with this checkpoint may find new files."""
         drained = CommitLog(self.spark, f"{checkpoint}/drained_folders")
-        before, stamps = drained.latest() or {}, folder_stamps(self.spark, self.root, self.days)
+        before, stamps = drained.latest() or {}, self._stamps()
         changed = [name for name, stamp in stamps.items() if not stamp or stamp != before.get(name)]
         narrowed = copy(self)
         narrowed.location = any_of(self.root, changed)
         return Arrivals(narrowed, changed, stamps, drained)
 
+    def _stamps(self) -> dict[str, int]:
+        """For each day folder a number that changes with its files, or 0 if it can't be told."""
+        return folder_stamps(self.spark, self.root, self.days)
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -105,7 +109,8 @@ class FileTopics(DailyTopicLog):
 
     They may go on from an `earlier` log, which is only read. Messages are dealt to the partitions
     by `offsets`, so partitions stay even whatever the keys. Positions are reserved by a commit
-    before they are used, so none is given twice; a send that a stop breaks off leaves a gap.
+    before they are used, so none is given twice; a send that a stop breaks off leaves a gap. Sends
+    also stamp their folders themselves, so jobs list only new days on an object store too.
     """
 
     def __init__(
@@ -120,6 +125,7 @@ class FileTopics(DailyTopicLog):
         self.partitions = partitions
         self.earlier = earlier
         self.reserved = CommitLog(spark, f"{folder}/ends")
+        self.stamped = CommitLog(spark, f"{folder}/stamps")
         self.publisher = Publisher(spark, self, folder)
 
     def read(self) -> DataFrame:
@@ -150,20 +156,28 @@ class FileTopics(DailyTopicLog):
         placed = messages.withColumn("stretch", stretch)
         placed = placed.withColumns(offsets.position("send_no - 1", "stretch"))
         files = placed.selectExpr(*LOG_COLUMNS, "attempt", "send_no", "origin", "topic `to`", "day")
+        self._stamp({_folder_of(send): 0 for send in sends})
         try:
             files.write.partitionBy("to", "day").mode("append").parquet(self.root)
         except SPARK_ERRORS:
             used = {s.topic: ends[s.topic] for s in sends if not self.landed([s]).isEmpty()}
             self.reserved.append(before | used)
             raise
+        self._stamp({_folder_of(send): send.attempt for send in sends})
 
     def landed(self, sends: Sequence[Send]) -> DataFrame:
-        names = [f"to={send.topic}/day={send.day}" for send in sends]
-        folders = matching(self.spark, any_of(self.root, names))
+        folders = matching(self.spark, any_of(self.root, list(map(_folder_of, sends))))
         messages = read_folders(self.spark, folders, _SENT_SCHEMA)
         dated = messages.withColumn("day", utc_day("msg_time").cast("string"))
         return dated.where(F.col("attempt") == attempt_of(sends))
 
+    def _stamp(self, stamps: Mapping[str, int]) -> None:
+        self.stamped.append((self.stamped.latest() or {}) | stamps)
+
+    def _stamps(self) -> dict[str, int]:
+        own = CommitLog(self.spark, self.stamped.folder).latest() or {}
+        return {name: time or own.get(name, 0) for name, time in super()._stamps().items()}
+
     def _all_ends(self) -> dict[str, dict[str, int]]:
         """The earlier log is scanned for its ends only once."""
         ends = self.reserved.latest()
@@ -173,3 +187,7 @@ class FileTopics(DailyTopicLog):
                 ends.setdefault(topic, {})[str(partition)] = highest + 1
             self.reserved.append(ends)
         return ends or {}
+
+
+def _folder_of(send: Send) -> str:
+    return f"to={send.topic}/day={send.day}"
