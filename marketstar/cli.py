@@ -61,6 +61,7 @@ _OPTIONS = {
     "loaded": {"required": True, "help": "the --out of a loader"},
     "after_days": {"type": int, "default": 3, "help": "load days that a product may miss"},
     "keep_hours": {"type": float, "default": 12, "help": "how long a superseded version stays"},
+    "products": {"type": int, "default": 0, "help": "how many to expect, if more than are stored"},
     "in_line_order": {"action": "store_true", "help": "so an id's last line wins, not its first"},
     "topic": {"choices": _KINDS, "nargs": "+", "default": list(_KINDS)},
     "payloads": {"choices": _DECODERS, "default": "json"},
@@ -187,17 +188,19 @@ def load_star(spark: SparkSession, source, stored, out, checkpoint, every, keep_
 
 
 def stream_to_database(
-    spark: SparkSession, source, payloads, stored, out, checkpoint, every
+    spark: SparkSession, source, payloads, stored, out, checkpoint, every, keep_hours
 ) -> None:
     """Stream all topics into the database that --conf spark.marketstar.jdbc.url=... names."""
-    start, decode = _stored(spark, stored), _DECODERS[payloads]
-    job = DatabaseLoader(spark, out, start, configured_database(spark), decode)
+    start, decode, retention = _stored(spark, stored), _DECODERS[payloads], _retention(keep_hours)
+    job = DatabaseLoader(spark, out, start, configured_database(spark), decode, retention=retention)
     _stream(job, _topics(spark, source), checkpoint, every)
 
 
-def brand_sales(spark: SparkSession, source, stored, out, checkpoint, every) -> None:
+def brand_sales(
+    spark: SparkSession, source, stored, out, checkpoint, every, keep_hours, products
+) -> None:
     """Keep the brand report up to date from the Product and Brand topics."""
-    job = BrandSalesStream(spark, out, _stored(spark, stored))
+    job = BrandSalesStream(spark, out, _stored(spark, stored), products, _retention(keep_hours))
     _stream(job, _topics(spark, source), checkpoint, every)
 
 
