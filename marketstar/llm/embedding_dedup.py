@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from marketstar.llm.columns import row_key
-from marketstar.llm.linking import Measure, classes, distinct_items, verified_stars
+from marketstar.llm.linking import BLOCK_ITEMS, Measure, classes, distinct_items, verified_stars
 from marketstar.scratch import materialize
 
 _BLOCKS = 3
@@ -116,7 +116,8 @@ def similar_vectors(
 
     A null label links with nothing, nor does a vector that is null, empty, zero, or has a null or
     non-finite component. Repeated rows link with each other and get equal results. Null ids rank
-    last, and different vectors that share an id stay apart. No rows give no rows.
+    last, and different vectors that share an id stay apart. Vectors may be very long, other
+    columns are not read, and no rows give no rows.
     """
     # Floats travel as floats, and are widened where they are compared.
     single = vectors.schema["embedding"].dataType.elementType == FloatType()
@@ -134,8 +135,13 @@ def similar_vectors(
     sized = rows.withColumns({"size": F.size("payload"), "group": F.xxhash64("label")})
     items = distinct_items(sized, "size", "group", "payload")
 
-    dimensions = items.agg(F.max("size")).first()[0] or 1
-    buckets = materialize(_filters(items, product_codes(dimensions, threshold, recall, seed)))
+    # A few vectors of an unusual length fit one tile, and needn't widen the codes of all others.
+    lengths = items.groupBy("size").count()
+    needed = f"greatest(max_by(size, (count, -size)), max(if(count > {BLOCK_ITEMS}, size, 1)), 1)"
+    (dimensions,) = lengths.selectExpr(needed).first()
+    codes, fits = product_codes(dimensions, threshold, recall, seed), F.col("size") <= dimensions
+    overlong = items.where(~fits).select("node", F.xxhash64("group", "size"))
+    buckets = materialize(_filters(items.where(fits), codes).union(overlong))
     measure = Measure(_unit_vectors, _cosines, threshold)
     stars = verified_stars(items, buckets, items.select("key", "payload"), measure)
     return classes(rows, items, stars).selectExpr(

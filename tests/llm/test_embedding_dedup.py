@@ -84,6 +84,7 @@ def test_clouds_chains_and_odd_rows_link_as_by_brute_force(spark, as_if_large, m
     given += [
         (203, [1e200 * x for x in plain], 0), (204, plain[:5], 0), (205, [2.0, 0, 0, 0, 0], 0)
     ]
+    given += [(206, [1.0] * 50_000, 0), (207, [1.0] * 49_999 + [2.0], 0)]
     unusable = [None, [], [0.0] * 32, [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     given += [(300 + n, vector, 0) for n, vector in enumerate(unusable)]
 
