@@ -167,7 +167,9 @@ class FileTopics(DailyTopicLog):
 
     def landed(self, sends: Sequence[Send]) -> DataFrame:
         folders = matching(self.spark, any_of(self.root, list(map(_folder_of, sends))))
-        messages = read_folders(self.spark, folders, _SENT_SCHEMA)
+        # The plain list of attempts lets Parquet skip the files of all others.
+        wanted = F.col("attempt").isin([send.attempt for send in sends])
+        messages = read_folders(self.spark, folders, _SENT_SCHEMA).where(wanted)
         dated = messages.withColumn("day", utc_day("msg_time").cast("string"))
         return dated.where(F.col("attempt") == attempt_of(sends))
 
