@@ -134,6 +134,7 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitening_report(embeddings: DataFrame, components: int = 32) -> DataFrame:
     """A row per usable integer vector and component, with the figures by which to judge the fit."""
+    embeddings = materialize(embeddings.select("vec_id", "embedding"))
     model = whitening.fit_whitening(embeddings, components)
     fitted = embeddings.where(whitening.is_usable(model))
     vectors = materialize(

@@ -7,6 +7,7 @@ sends the same small block whatever its rows hold, so copies of one vector cause
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -108,8 +109,11 @@ def is_usable(model: Whitening, column: str = "embedding") -> Column:
 
 def is_finite(column: str) -> Column:
     """Whether a vector has entries, and all of them are finite numbers. Never null."""
-    finite = F.forall(column, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return F.coalesce(finite & (F.size(column) > 0), F.lit(False))
+    entries = F.col(column).cast("array<double>")
+    # The search for NaN gives null if an entry is null, as do the extremes if there is none.
+    is_numeric = ~F.array_contains(entries, math.nan)
+    is_bounded = (F.array_max(entries) < math.inf) & (F.array_min(entries) > -math.inf)
+    return F.coalesce(is_numeric & is_bounded, F.lit(False))
 
 
 def identity_error(vectors: DataFrame, column: str = "whitened") -> float:
@@ -126,14 +130,22 @@ def exact_deviation(vectors: DataFrame, column: str = "embedding") -> Column:
 
     That is n squared times the squared distance from the mean. It is null where it passes 64 bits.
     """
-    entries = vectors.select(F.posexplode(F.col(column).cast("array<bigint>")))
-    totals = sorted(entries.groupBy("pos").agg(F.try_sum("col"), F.count("*")).collect())
-    sums = F.lit([total for _, total, _ in totals]).cast("array<bigint>")
-    n = F.lit(totals[0][2] if totals else 0).cast("long")
-    gaps = F.zip_with(column, sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
-    return F.aggregate(
-        gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap))
-    )
+    integers = F.col(column).cast("array<bigint>")
+    # The halves of the entries are summed apart, so that no sum overflows.
+    halves = (F.sum(F.shiftright("col", 32)), F.sum(F.col("col").bitwiseAND(2**32 - 1)))
+    totals = vectors.select(F.posexplode(integers)).groupBy("pos").agg(F.count("*"), *halves)
+    totals = sorted(totals.collect())
+    n = totals[0][1] if totals else 0
+    means = np.array([divmod((high << 32) + low, n) for *_, high, low in totals]).reshape(-1, 2)
+
+    @F.arrow_udf("bigint")
+    def deviation(batch: pa.Array) -> pa.Array:
+        rows, (whole, rest) = _matrix(batch, len(means)), means.T
+        roughly = np.square(n * (rows.astype(float) - whole) - rest).sum(axis=1)
+        exact = np.square(n * (rows - whole) - rest).sum(axis=1)
+        return pa.array(exact, pa.int64(), mask=(roughly > 1.5 * 2**63) | (exact < 0))
+
+    return deviation(integers)
 
 
 @dataclass(frozen=True)
