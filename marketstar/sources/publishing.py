@@ -138,15 +138,16 @@ class Publisher:
         if not changed:
             return None, {}
         known = [published[send.unit] for send in changed]
-        candidates = materialize(dated.where(ledger.in_buckets_of(changed)))
-
-        def compare() -> None:
-            self.ledger.compare(candidates, changed, known, order_counts)
-
+        candidates = dated.where(ledger.in_buckets_of(changed))
         if not any(unit.holds for unit in known):
-            _, numbered = run_together(self.spark, compare, lambda: _numbered(candidates, changed))
+            _, numbered = run_together(
+                self.spark,
+                lambda: self.ledger.compare(candidates, changed, known, order_counts),
+                lambda: _numbered(candidates, changed),
+            )
             return numbered, {send.unit: send.records for send in changed}
-        compare()
+        candidates = materialize(candidates)
+        self.ledger.compare(candidates, changed, known, order_counts)
         ids = self.ledger.read(changed).where("change_kind IS NOT NULL AND records > 0")
         counts = ids.groupBy("topic", "day").sum("records").collect()
         if not counts:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketstar.scratch import scratch_scope
 from marketstar.sources.files import exists, matching
@@ -37,23 +37,27 @@ class StreamJob(ABC):
 
     def start(self, source: Any, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start or resume. With `every`, such as "1 minute", the query runs until it is stopped."""
-        if checkpoint != self._checkpoint:
-            self._check_belongs_to(checkpoint)
-            self._checkpoint = checkpoint
+        self._check_belongs_to(checkpoint)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.read(source).writeStream.foreachBatch(self._process_in_scope)
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return self._writer(source, checkpoint).trigger(**trigger).start()
 
     def run(self, source: Any, checkpoint: str) -> Self:
         """Process all that the source holds and the checkpoint hasn't seen, then stop."""
         if not isinstance(source, DailyTopicLog):
-            self._drain(source, checkpoint)
+            self.start(source, checkpoint).awaitTermination()
             return self
+        self._check_belongs_to(checkpoint)
         arrivals = source.arrivals(checkpoint)
+        writer = self._writer(arrivals.log, checkpoint).trigger(availableNow=True)
+
+        def drain() -> bool:
+            writer.start().awaitTermination()
+            begun = self._last_batch(f"{checkpoint}/offsets")
+            return begun == self._last_batch(f"{checkpoint}/commits")
+
         # A query that is stopped between two batches looks finished, so a second pass makes sure.
-        if self._drain(arrivals.log, checkpoint) and arrivals.folders:
-            if self._drain(arrivals.log, checkpoint):
-                arrivals.mark_drained()
+        if drain() and arrivals.folders and drain():
+            arrivals.mark_drained()
         return self
 
     def follow(self, source: Any, checkpoint: str, every: str) -> None:
@@ -68,25 +72,27 @@ class StreamJob(ABC):
             self.run(source, checkpoint)
             time.sleep(max(next_look - time.monotonic(), 0))
 
-    def _drain(self, source: Any, checkpoint: str) -> bool:
-        """Whether every batch that was begun is finished."""
-        self.start(source, checkpoint).awaitTermination()
-        begun, finished = (
-            max((int(path.rpartition("/")[2]) for path in matching(self.spark, log)), default=-1)
-            for log in (f"{checkpoint}/offsets/[0-9]*", f"{checkpoint}/commits/[0-9]*")
-        )
-        return begun == finished
+    def _writer(self, source: Any, checkpoint: str) -> DataStreamWriter:
+        writer = self.read(source).writeStream.foreachBatch(self._process_in_scope)
+        return writer.option("checkpointLocation", checkpoint)
+
+    def _last_batch(self, log: str) -> int:
+        entries = matching(self.spark, f"{log}/[0-9]*")
+        return max((int(path.rpartition("/")[2]) for path in entries), default=-1)
 
     def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.process(batch, batch_id)
 
     def _check_belongs_to(self, checkpoint: str) -> None:
+        if checkpoint == self._checkpoint:
+            return
         has_output = exists(self.spark, f"{self.target}/*/batch_id=*")
         if has_output and not exists(self.spark, f"{checkpoint}/offsets/*"):
             raise ValueError(f"{self.target} was written with another checkpoint than {checkpoint}")
         if not has_output and exists(self.spark, f"{checkpoint}/commits/*"):
             raise ValueError(f"{checkpoint} has batches that are missing from {self.target}")
+        self._checkpoint = checkpoint
 
 
 @contextmanager
