@@ -10,6 +10,10 @@ verified exactly.
 The caps are so high that most vectors pass no filter of a given code. Many such codes need fewer
 buckets for one recall than a few generous ones, and far fewer strangers meet in them. They are
 cheap to hold, as they share their words and differ in how they deal the coordinates to the blocks.
+
+Real embeddings often lean one way, and would all crowd the caps there. Those of such a label are
+filtered by their direction from its centre. Only the few that lie too near the centre to have a
+steady direction take the plain filters, and are compared with whoever shares those.
 """
 
 from __future__ import annotations
@@ -26,13 +30,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from marketstar.llm.columns import row_key
-from marketstar.llm.linking import BLOCK_ITEMS, Measure, classes, distinct_items, verified_stars
+from marketstar.llm.linking import (
+    BLOCK_ITEMS,
+    Measure,
+    classes,
+    distinct_items,
+    stars_beside,
+    verified_stars,
+)
+from marketstar.operators.lookup import lookup
 from marketstar.scratch import materialize
 
 _BLOCKS = 3
 _WORDS_PER_BLOCK = (256, 64, 16, 4, 2)
 _PASSING_SHARE = 0.1
 _LEAST_RECALL_PER_CODE = 0.03
+_LEAST_RECALL_PER_CENTRED_CODE = 0.008
+_LEANING_COSINE = 0.4
+_ROWS_PER_CENTRE = 100
 _TRIAL_BATCHES = 40
 _VECTORS_AT_ONCE = 512
 # Dealing few coordinates anew mixes them poorly, so short vectors get more rotations.
@@ -80,7 +95,33 @@ class ProductCodes:
         return rows, filters
 
 
-def product_codes(dimensions: int, threshold: float, recall: float, seed: int) -> ProductCodes:
+@dataclass(frozen=True)
+class _Leaning:
+    """The mean unit vectors of labels, the `usual` one for all others, and the `codes` around them.
+
+    A centre is infinite where the vectors don't lean. The codes serve vectors beyond `radius`.
+    """
+
+    centres: dict[int, np.ndarray]
+    usual: np.ndarray
+    radius: float
+    codes: ProductCodes
+
+    def outer(self, groups: Iterable[int], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows beyond the radius, and their directions from the centre."""
+        offsets = vectors - np.array([self.centres.get(group, self.usual) for group in groups])
+        distances = np.linalg.norm(offsets, axis=1)
+        rows = np.flatnonzero((distances >= self.radius) & np.isfinite(distances))
+        return rows, offsets[rows] / distances[rows, None]
+
+
+def product_codes(
+    dimensions: int,
+    threshold: float,
+    recall: float,
+    seed: int,
+    least_per_code: float = _LEAST_RECALL_PER_CODE,
+) -> ProductCodes:
     """The largest codes that still catch close pairs, and as many as `recall` needs.
 
     The rotations are random, so pairs made up at exactly the threshold measure a code's recall for
@@ -99,20 +140,25 @@ def product_codes(dimensions: int, threshold: float, recall: float, seed: int) -
         if len(trial.passed(some)[0]) > len(some):
             continue
         caught = _least_recall(random, trial, threshold)
-        if caught >= _LEAST_RECALL_PER_CODE:
+        if caught >= least_per_code:
             needed = math.ceil(math.log(1 - recall) / math.log(1 - caught))
             return replace(_random_codes(random, words, dimensions, needed), height=trial.height)
     return _random_codes(random, np.zeros((_BLOCKS, 1, width)), dimensions, 1)
 
 
 def similar_vectors(
-    vectors: DataFrame, threshold: float = 0.98, recall: float = 0.9999, seed: int = 0
+    vectors: DataFrame,
+    threshold: float = 0.98,
+    recall: float = 0.9999,
+    seed: int = 0,
+    sample_rows: int = 4000,
 ) -> DataFrame:
     """Give each row's `vec_id`, `n_links`, `component_id` and `kept`.
 
     Two `embedding`s link if their `label`s and lengths are equal and their cosine, in double
     precision, is `threshold` or more. A link on the threshold is found with about `recall`, and a
     closer one more surely. `component_id` is the smallest id that links reach; its row is `kept`.
+    The labels' centres come from `sample_rows` vectors; they decide the speed, never the recall.
 
     A null label links with nothing, nor does a vector that is null, empty, zero, or has a null or
     non-finite component. Repeated rows link with each other and get equal results. Null ids rank
@@ -141,9 +187,23 @@ def similar_vectors(
     (dimensions,) = lengths.selectExpr(needed).first()
     codes, fits = product_codes(dimensions, threshold, recall, seed), F.col("size") <= dimensions
     overlong = items.where(~fits).select("node", F.xxhash64("group", "size"))
-    buckets = materialize(_filters(items.where(fits), codes).union(overlong))
-    measure = Measure(_unit_vectors, _cosines, threshold)
-    stars = verified_stars(items, buckets, items.select("key", "payload"), measure)
+    measure, payloads = Measure(_unit_vectors, _cosines, threshold), items.select("key", "payload")
+    sample = items.where(F.col("size") == dimensions).orderBy("node").limit(sample_rows)
+    leaning = _leaning(sample, threshold, recall, seed)
+    passed = _filters(items.where(fits), codes, leaning)
+    if leaning is None:
+        buckets = materialize(passed.select("node", "bucket").union(overlong))
+        stars = verified_stars(items, buckets, payloads, measure)
+    else:
+        passed = materialize(passed)
+        centred, plain = passed.where("is_centred"), passed.where("NOT is_centred")
+        of_inner = materialize(plain.where("NOT is_outer").select("bucket").distinct())
+        shared = materialize(lookup(plain, of_inner, "bucket", "left_semi"))
+        outer = shared.where("is_outer").select("node").distinct()
+        buckets = shared.select("node", "bucket").union(overlong)
+        stars = stars_beside(outer, items, buckets, payloads, measure).union(
+            verified_stars(items, centred.select("node", "bucket"), payloads, measure)
+        )
     return classes(rows, items, stars).selectExpr(
         "key.id AS vec_id", "n_links", "root.id AS component_id", "key = root AS kept"
     )
@@ -202,18 +262,58 @@ def _cosines(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndar
     return np.array(left) @ np.array(right).T
 
 
-def _filters(items: DataFrame, codes: ProductCodes) -> DataFrame:
-    """A bucket for each filter that an item passes, of its own label and length only."""
+def _leaning(sample: DataFrame, threshold: float, recall: float, seed: int) -> _Leaning | None:
+    """None if the vectors of no label have a mean cosine of `_LEANING_COSINE`."""
+    drawn = sample.select("group", "payload").toArrow()
+    if len(drawn) < _ROWS_PER_CENTRE:
+        return None
+    vectors = np.vstack([some for _, some in _unit_vectors(drawn.to_batches())])
+    groups = drawn["group"].to_numpy()
+
+    def centre(own: np.ndarray) -> np.ndarray:
+        mean = own.mean(axis=0)
+        return mean if mean @ mean >= _LEANING_COSINE else np.full_like(mean, np.inf)
+
+    names, counts = np.unique(groups, return_counts=True)
+    centres = {int(g): centre(vectors[groups == g]) for g in names[counts >= _ROWS_PER_CENTRE]}
+    usual = centre(vectors)
+    nearest = np.linalg.norm(vectors - [centres.get(g, usual) for g in groups], axis=1).min()
+    if np.isinf(nearest):
+        return None
+    # Seen from a centre at least `radius` away, linked vectors have at least this cosine.
+    reach = math.sqrt(2 - 2 * threshold)
+    radius = max(0.95 * nearest, 2 * reach, 0.01)
+    cosine = 1 - (reach / radius) ** 2 / 2
+    codes = product_codes(len(usual), cosine, recall, seed, _LEAST_RECALL_PER_CENTRED_CODE)
+    return _Leaning(centres, usual, radius, codes)
+
+
+def _filters(items: DataFrame, codes: ProductCodes, leaning: _Leaning | None) -> DataFrame:
+    """A bucket for each filter that an item passes, of its own label and length only.
+
+    An item that `is_outer` also passes the filters around its centre, where it `is_centred`.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, vectors in _unit_vectors(batches):
             padded = np.zeros((len(vectors), codes.rotations.shape[2]), np.float32)
             for row, vector in zip(padded, vectors):
                 row[: len(vector)] = vector
-            rows, filters = codes.passed(padded)
-            owners = batch.select(["node", "group", "size"]).take(rows)
-            yield owners.append_column("filter", pa.array(filters))
-
-    schema = "node bigint, group bigint, size int, filter bigint"
-    passed = items.select("node", "group", "size", "payload").mapInArrow(decode, schema)
-    return passed.select("node", F.xxhash64("group", "size", "filter").alias("bucket"))
+            is_outer, listed = np.zeros(len(padded), bool), {False: codes.passed(padded)}
+            if leaning:
+                outer, directions = leaning.outer(batch["group"].to_pylist(), padded)
+                is_outer[outer] = True
+                if len(outer):
+                    rows, filters = leaning.codes.passed(directions)
+                    listed[True] = outer[rows], filters
+            for is_centred, (rows, filters) in listed.items():
+                owners = {name: batch[name].take(rows) for name in ("node", "group", "size")}
+                flags = {"is_outer": is_outer[rows], "is_centred": np.full(len(rows), is_centred)}
+                yield pa.record_batch({**owners, "filter": filters, **flags})
+
+    fields = "node bigint, group bigint, size int, filter bigint"
+    passed = items.select("node", "group", "size", "payload").mapInArrow(
+        decode, f"{fields}, is_outer boolean, is_centred boolean"
+    )
+    bucket = F.xxhash64("group", "size", "filter").alias("bucket")
+    return passed.select("node", bucket, "is_outer", "is_centred")

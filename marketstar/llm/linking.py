@@ -33,6 +33,7 @@ from marketstar.scratch import materialize
 BLOCK_ITEMS = 512
 BLOCK_VALUES = 400_000
 _IS_CROWDED = "blocks > 3"
+_EVERY_BLOCK = "sequence(0, blocks - 1)"
 _KEY = pa.struct({"unnamed": pa.bool_(), "id": pa.int64(), "digest": pa.int64()})
 _MATRIX_COLUMNS = 4096
 _ROWS_PER_BATCH = 4096
@@ -89,23 +90,25 @@ def verified_stars(
     counted), and `expected`, the number of pairs that these stand for if the missed are included.
     """
     seats = _in_blocks(_seats(items, buckets), "family")
-    every_block = F.expr("sequence(0, blocks - 1)")
     if measure.core is None or (crowded := materialize(seats.where(_IS_CROWDED))).isEmpty():
-        return _verified(seats, every_block, payloads, measure)
+        return _verified(seats, F.expr(_EVERY_BLOCK), payloads, measure)
 
     cliques = _cliques(first_per(crowded, ["key"], ["family"]), payloads, measure)
     totals = cliques.groupBy("clique").agg(F.min("key").alias("root"), F.sum("copies").alias("n"))
     counted = lookup(cliques, materialize(totals), "clique", "inner").selectExpr(
         "key", "root", "n - copies AS links", "0L AS pairs", "0D AS expected"
     )
-    # To a tile, a clique is one more family that has already counted its pairs.
-    marked = materialize(
-        seats.join(cliques.drop("copies"), "key", "left")
-        .withColumn("smaller", F.array_compact(F.array_append("smaller", F.col("clique"))))
-        .withColumn("root", F.coalesce("clique", F.xxhash64("key")))
-    )
-    few = _verified(marked.where(f"NOT {_IS_CROWDED}"), every_block, payloads, measure)
-    return counted.union(few).union(_unsettled(marked.where(_IS_CROWDED), payloads, measure))
+    marked = seats.join(cliques.drop("copies"), "key", "left")
+    return counted.union(_across_cliques(marked, payloads, measure))
+
+
+def stars_beside(
+    settled: DataFrame, items: DataFrame, buckets: DataFrame, payloads: DataFrame, measure: Measure
+) -> DataFrame:
+    """As `verified_stars`, without the pairs of two `settled` nodes, which are found elsewhere."""
+    seats = _in_blocks(_seats(items, buckets), "family")
+    marked = seats.join(settled.selectExpr("node", "0L AS clique"), "node", "left")
+    return _across_cliques(marked, payloads, measure)
 
 
 def connecting_stars(
@@ -131,6 +134,15 @@ def connecting_stars(
     return contracted.union(_unsettled(placed, payloads, measure))
 
 
+def _across_cliques(seats: DataFrame, payloads: DataFrame, measure: Measure) -> DataFrame:
+    """To a tile, a seat's `clique` is one more family that has already counted its pairs."""
+    smaller = F.array_compact(F.array_append("smaller", F.col("clique")))
+    root = F.coalesce("clique", F.xxhash64("key"))
+    marked = materialize(seats.withColumns({"smaller": smaller, "root": root}))
+    few = _verified(marked.where(f"NOT {_IS_CROWDED}"), F.expr(_EVERY_BLOCK), payloads, measure)
+    return few.union(_unsettled(marked.where(_IS_CROWDED), payloads, measure))
+
+
 def _unsettled(placed: DataFrame, payloads: DataFrame, measure: Measure) -> DataFrame:
     """Verify all pairs of a family, except those that both have its most common `root`."""
     sizes = placed.groupBy("family", "root").count()

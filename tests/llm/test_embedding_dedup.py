@@ -104,6 +104,31 @@ def test_clouds_chains_and_odd_rows_link_as_by_brute_force(spark, as_if_large, m
     assert_same_rows(found, as_table(linked_classes([row[0] for row in given], is_link)))
 
 
+def test_vectors_that_lean_one_way_keep_all_links_and_meet_few_strangers(spark, monkeypatch):
+    seats, pairs = linking._seats, []
+
+    def counting(*given):
+        sizes = seats(*given).groupBy("family").count()
+        pairs.append(sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return seats(*given)
+
+    def turned(points, cosine):
+        aside = units(random, *points.shape)
+        aside -= points * (aside * points).sum(axis=1, keepdims=True)
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        return cosine * points + math.sqrt(1 - cosine**2) * aside
+
+    random, (pole, side) = np.random.default_rng(4), np.eye(64)[:2]
+    leaning = turned(np.tile(pole, (2000, 1)), math.sqrt(0.7))
+    outwards = [math.cos(a) * pole + math.sin(a) * side for a in (0.05, 0.2, 0.35, 0.5, 0.65)]
+    points = np.vstack([leaning, turned(leaning[:200], 0.981), outwards])
+    given = vectors(spark, [(n, point.tolist(), 0) for n, point in enumerate(points)])
+    monkeypatch.setattr(linking, "_seats", counting)
+    found = rows(similar_vectors(given), "vec_id", "n_links")
+    assert found == list(enumerate((points @ points.T >= 0.98).sum(axis=1) - 1))
+    assert pairs[-1] < len(points)
+
+
 def test_two_dimensions_and_no_rows(spark):
     flat = vectors(spark, [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [0.0, 1.0], 0)])
     assert rows(similar_vectors(flat)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
