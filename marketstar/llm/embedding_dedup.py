@@ -187,28 +187,34 @@ def similar_vectors(
     (dimensions,) = lengths.selectExpr(needed).first()
     codes, fits = product_codes(dimensions, threshold, recall, seed), F.col("size") <= dimensions
     overlong = items.where(~fits).select("node", F.xxhash64("group", "size"))
-    measure, payloads = Measure(_unit_vectors, _cosines, threshold), items.select("key", "payload")
+    measure = Measure(_unit_vectors, _cosines, threshold)
     sample = items.where(F.col("size") == dimensions).orderBy("node").limit(sample_rows)
     leaning = _leaning(sample, threshold, recall, seed)
     passed = _filters(items.where(fits), codes, leaning)
     if leaning is None:
         buckets = materialize(passed.select("node", "bucket").union(overlong))
-        stars = verified_stars(items, buckets, payloads, measure)
+        stars = verified_stars(items, buckets, items.select("key", "payload"), measure)
     else:
-        passed = materialize(passed)
-        centred, plain = passed.where("is_centred"), passed.where("NOT is_centred")
-        of_inner = materialize(plain.where("NOT is_outer").select("bucket").distinct())
-        shared = materialize(lookup(plain, of_inner, "bucket", "left_semi"))
-        outer = shared.where("is_outer").select("node").distinct()
-        buckets = shared.select("node", "bucket").union(overlong)
-        stars = stars_beside(outer, items, buckets, payloads, measure).union(
-            verified_stars(items, centred.select("node", "bucket"), payloads, measure)
-        )
+        stars = _stars_around_centres(materialize(passed), overlong, items, measure)
     return classes(rows, items, stars).selectExpr(
         "key.id AS vec_id", "n_links", "root.id AS component_id", "key = root AS kept"
     )
 
 
+def _stars_around_centres(
+    passed: DataFrame, overlong: DataFrame, items: DataFrame, measure: Measure
+) -> DataFrame:
+    """Two outer vectors meet in the centred filters; any other pair meets in the plain ones."""
+    payloads, plain = items.select("key", "payload"), passed.where("NOT is_centred")
+    of_inner = materialize(plain.where("NOT is_outer").select("bucket").distinct())
+    shared = materialize(lookup(plain, of_inner, "bucket", "left_semi"))
+    outer = shared.where("is_outer").select("node").distinct()
+    buckets = shared.select("node", "bucket").union(overlong)
+    with_inner = stars_beside(outer, items, buckets, payloads, measure)
+    centred = passed.where("is_centred").select("node", "bucket")
+    return with_inner.union(verified_stars(items, centred, payloads, measure))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Scaled by the largest component first, so that no square overflows."""
     scaled = vectors / np.abs(vectors).max(axis=-1, keepdims=True)
