@@ -131,7 +131,7 @@ def connecting_stars(
     placed = materialize(placed.withColumn("root", F.coalesce("root", "key")))
     # The classes found so far stand in for their links, so they needn't be found again.
     contracted = stars.withColumn("root", F.col("key")).unionByName(roots, True)
-    return contracted.union(_unsettled(placed, payloads, measure))
+    return contracted.union(_verified(_unsettled(placed), F.col("partners"), payloads, measure))
 
 
 def _across_cliques(seats: DataFrame, payloads: DataFrame, measure: Measure) -> DataFrame:
@@ -139,12 +139,13 @@ def _across_cliques(seats: DataFrame, payloads: DataFrame, measure: Measure) ->
     smaller = F.array_compact(F.array_append("smaller", F.col("clique")))
     root = F.coalesce("clique", F.xxhash64("key"))
     marked = materialize(seats.withColumns({"smaller": smaller, "root": root}))
-    few = _verified(marked.where(f"NOT {_IS_CROWDED}"), F.expr(_EVERY_BLOCK), payloads, measure)
-    return few.union(_unsettled(marked.where(_IS_CROWDED), payloads, measure))
+    few = marked.where(f"NOT {_IS_CROWDED}").withColumn("partners", F.expr(_EVERY_BLOCK))
+    both = few.union(_unsettled(marked.where(_IS_CROWDED)).select(*few.columns))
+    return _verified(both, F.col("partners"), payloads, measure)
 
 
-def _unsettled(placed: DataFrame, payloads: DataFrame, measure: Measure) -> DataFrame:
-    """Verify all pairs of a family, except those that both have its most common `root`."""
+def _unsettled(placed: DataFrame) -> DataFrame:
+    """Blocks whose `partners` cover all pairs that don't both have their family's usual `root`."""
     sizes = placed.groupBy("family", "root").count()
     largest = sizes.groupBy("family").agg(F.expr("max_by(root, (count, root)) AS largest"))
     sided = lookup(placed.drop("block", "blocks"), materialize(largest), "family", "inner")
@@ -154,8 +155,7 @@ def _unsettled(placed: DataFrame, payloads: DataFrame, measure: Measure) -> Data
     blocked = blocked.withColumn("block", F.expr("if(is_rest, -1 - block, block)"))
     ends = blocked.groupBy("family").agg(F.expr("min(block) first"), F.expr("max(block) last"))
     unsettled = lookup(blocked, materialize(ends.where("first < 0")), "family", "inner")
-    partners = F.expr("sequence(first, if(is_rest, last, -1))")
-    return _verified(unsettled, partners, payloads, measure)
+    return unsettled.withColumn("partners", F.expr("sequence(first, if(is_rest, last, -1))"))
 
 
 def _seats(items: DataFrame, buckets: DataFrame) -> DataFrame:
