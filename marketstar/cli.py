@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from marketstar.jobs import daily, database, reconcile, snapshots, upkeep, warehouse
+from marketstar.jobs import daily, database, reconcile, snapshots, upkeep, warehouse, withdrawals
 from marketstar.queries.catalog import all_queries
 from marketstar.schema import RECORD_TYPES, Star
 from marketstar.session import build_session
@@ -82,6 +82,12 @@ def correct(spark: SparkSession, data, topics, journal, out, run_date) -> None:
     daily.correct_crawl(read_crawl(spark, data), _topics(spark, topics, journal), out, run_date)
 
 
+def withdraw(spark: SparkSession, topics, journal, stored, loaded) -> None:
+    """Take the records that corrections have made void out of a loader's tables."""
+    publisher = _topics(spark, topics, journal).publisher
+    withdrawals.apply_withdrawals(publisher, _stored(spark, stored), loaded)
+
+
 def snapshot(spark: SparkSession, data, out, publish_to, journal, run_date) -> None:
     """Extract run dates to sorted CSV files, and optionally publish them too."""
     topics = _topics(spark, publish_to, journal) if publish_to else None
@@ -227,6 +233,7 @@ def query(spark: SparkSession, name, data, save_to) -> None:
 COMMANDS: Sequence[Callable[..., None]] = (
     publish,
     correct,
+    withdraw,
     snapshot,
     build_stars,
     chain,

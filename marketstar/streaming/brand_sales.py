@@ -13,13 +13,13 @@ from marketstar.scratch import materialize
 from marketstar.session import run_together
 from marketstar.sources.commits import CommitLog
 from marketstar.sources.files import replace_parquet
-from marketstar.sources.messages import MESSAGE_ORDER, valid_records
+from marketstar.sources.messages import MESSAGE_ORDER, ORDER_SCHEMA, valid_records
 from marketstar.sources.topics import TopicSource
 from marketstar.streaming.job import StreamJob
 from marketstar.streaming.latest import cells_for, version_changes
 from marketstar.streaming.logs import VersionLog
 from marketstar.streaming.retention import Retention
-from marketstar.streaming.warehouse import BEFORE_ANY_MESSAGE, ORDER_SCHEMA, before_any_message
+from marketstar.streaming.warehouse import BEFORE_ANY_MESSAGE, before_any_message
 
 
 class BrandSalesStream(StreamJob):
