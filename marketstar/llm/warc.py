@@ -170,6 +170,30 @@ def read_archives(spark: SparkSession, location: str, chunk_bytes: int = CHUNK_B
     return listing.load(location).select("path").mapInArrow(read, from_arrow_schema(_CHUNK_ROWS))
 
 
+def read_records(
+    index: DataFrame, chunk_bytes: int = CHUNK_BYTES, split_bytes: int = 64 << 20
+) -> DataFrame:
+    """The chunk table of the records that `index` names by `path`, `offset` and `length`.
+
+    Only their bytes are read, so a filtered index fetches a few pages from a large crawl. A file is
+    dealt to tasks in splits of `split_bytes`, where `read_archives` must give it to one task. A
+    repeated row is read once, one with a null not at all, and one past its file's end is an error.
+    Damage hides no more than the rest of its split. Other columns are not read.
+    """
+
+    def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for (path, _), split in groupby(rows, itemgetter(0, 1)):
+            for stream in warc_streams.stretches(path, (row[2:] for row in split)):
+                yield from ((path, *c) for c in warc_streams.read_chunks(stream, chunk_bytes))
+
+    places = index.selectExpr("path", f"`offset` DIV {split_bytes} AS split", "`offset`", "length")
+    dealt = places.dropna().repartition(_tasks(index), "path", "split").distinct()
+    return dealt.sortWithinPartitions("path", "offset").mapInArrow(
+        lambda batches: as_batches(chunks_of(batches), _CHUNK_ROWS), from_arrow_schema(_CHUNK_ROWS)
+    )
+
+
 def archived_pages(chunks: DataFrame) -> DataFrame:
     """A row per response and revisit of `read_archives`, with the full payload's size and SHA-1.
 
@@ -206,6 +230,11 @@ def warc_field(name: str) -> Column:
     return F.nullif(F.rtrim(value), F.lit(""))
 
 
+def _tasks(index: DataFrame) -> int:
+    """A stated number, since Spark would merge tasks by the size of the index, not of the pages."""
+    return int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _page() -> list[Column]:
     url = F.make_valid_utf8("url")
     for character in " \t\r\n":

@@ -74,8 +74,23 @@ def write_record(out: BinaryIO, first: Chunk, rest: Iterable[Chunk]) -> None:
 def opened(location: str) -> Iterator[BinaryIO]:
     """An archive's content, whether it is gzipped or not."""
     file_system, path = file_system_of(location)
-    with io.BufferedReader(file_system.open_input_stream(path, compression=None), 1 << 20) as raw:
-        yield gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
+    with file_system.open_input_stream(path, compression=None) as file:
+        yield _unpacked(file)
+
+
+def stretches(location: str, spans: Iterable[tuple[int, int]]) -> Iterator[BinaryIO]:
+    """The content of an archive at these offsets and lengths. Spans that touch are read as one."""
+    file_system, path = file_system_of(location)
+    with file_system.open_input_file(path) as file:
+        start = end = 0
+        for offset, length in spans:
+            if offset != end:
+                yield _unpacked(file.get_stream(start, end - start))
+                start = offset
+            end = offset + length
+            if end > file.size():
+                raise DamagedRecord(f"{location} ends before byte {end}")
+        yield _unpacked(file.get_stream(start, end - start))
 
 
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
@@ -106,6 +121,11 @@ def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch(list(map(list, zip(*held))), schema)
 
 
+def _unpacked(file: pa.NativeFile) -> BinaryIO:
+    raw = io.BufferedReader(file, 1 << 20)
+    return gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
+
+
 def _read_warc_head(stream: BinaryIO) -> str:
     line = b"\n"
     while line.isspace():
