@@ -1,6 +1,13 @@
+import math
+import unicodedata
+from collections import Counter
+from itertools import combinations
+
+import numpy as np
 import pytest
 
-from marketstar.llm import queries
+from marketstar.llm import language, queries
+from marketstar.llm.columns import in_fold
 from marketstar.llm.language import fit_languages, keep_identified, predicted_language
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows
@@ -25,6 +32,73 @@ def model(spark):
     return fit_languages(documents(spark, [*labelled, (998, "123", "xx"), (999, "unlabelled")]))
 
 
+def plain_features(text: str) -> dict[int, float]:
+    """Each hashed run of one to four characters, with the square root of its share."""
+
+    def folded(char: str) -> str:
+        if ord(char) > 0xFFFF:
+            return char
+        return char.lower()[0] if unicodedata.category(char)[0] in "LM" else " "
+
+    line, counts = f" {' '.join(''.join(map(folded, text)).split())} ", Counter()
+    for start in range(len(line)):
+        hashed = 0
+        for char in line[start : start + 4]:
+            hashed = (hashed + ord(char)) * 0x9E3779B1 % 2**32
+            counts[hashed >> 17] += 1
+    total = counts.total()
+    return {feature: math.sqrt(count / total) for feature, count in counts.items()}
+
+
+def plain_prediction(model, text: str | None) -> tuple[str, float]:
+    """The best family, then every duel within it, one machine at a time."""
+    if not any(char.isalpha() for char in text or ""):
+        return "und", 0.0
+    features = plain_features(text)
+
+    def margin(weights) -> float:
+        return sum(value * float(weights[feature]) for feature, value in features.items())
+
+    *_, (second, _), (first, best) = sorted((margin(w), n) for n, w in enumerate(model.weights.T))
+    family = model.families[best]
+    duels = {name: [] for name in family.languages}
+    for (one, other), weights in zip(combinations(family.languages, 2), family.weights.T):
+        duels[one].append(margin(weights))
+        duels[other].append(-margin(weights))
+    winner = max(duels, key=lambda name: (sum(m > 0 for m in duels[name]), sum(duels[name])))
+    return winner, math.tanh(2 * max(min([(first - second) / 2, *duels[winner]]), 0))
+
+
+def test_the_query_decides_as_plain_loops_over_its_machines_do(spark, small_data_dir):
+    sample = queries.read(spark, small_data_dir)
+    fitted = fit_languages(sample.where(~in_fold(0)))
+    expected = [plain_prediction(fitted, text) for _, text in rows(sample, "doc_id", "text")]
+    found = rows(queries.document_languages(spark, small_data_dir), "doc_id", "lang_pred", "score")
+    assert [guess for _, guess, _ in found] == [guess for guess, _ in expected]
+    assert [row[2] for row in found] == pytest.approx([score for _, score in expected], abs=1e-4)
+
+
+def test_duels_of_three_relatives_are_counted_as_by_plain_loops(model):
+    mixed = [prose(n, 3, " ".join(list(SYLLABLES.values())[:3])) for n in range(60)]
+    for text in [*mixed, "É", "a\u0301 😀 İ", "12 !"]:
+        guess, score = plain_prediction(model, text)
+        assert model.predict(text) == (guess, pytest.approx(score, abs=1e-4))
+
+
+def test_coordinate_descent_tends_to_the_machine_that_gradient_descent_finds(monkeypatch):
+    chance = np.random.default_rng(4)
+    points = chance.standard_normal((40, 6))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    signs, exact = np.sign(points[:, 0] + 0.3 * chance.standard_normal(40)), np.zeros(6)
+    for _ in range(5000):
+        shortfall = np.maximum(1 - signs * (points @ exact), 0)
+        exact -= 0.005 * (exact - 2 * language._COST * (signs * shortfall) @ points)
+    monkeypatch.setattr(language, "_EPOCHS", 300)
+    examples = [(np.arange(6), point.astype(np.float32)) for point in points]
+    fitted = language._fit_side_by_side(examples, signs[:, None], seed=0)
+    np.testing.assert_allclose(fitted[:6, 0], exact, atol=1e-4)
+
+
 def test_held_out_documents_are_identified(spark, data_dir):
     predicted = queries.document_languages(spark, data_dir).where("held_out")
     judged = rows(predicted.join(queries.read(spark, data_dir), "doc_id"), "lang", "lang_pred")
