@@ -43,25 +43,31 @@ def largest_eigenpairs(
 
     A Ritz pair is locked once it and all above it have reached `precision`; the search goes on at
     right angles to the locked ones. If `most_iterations` don't lock them all, that is an error.
+    Corrections of the first, poor pairs aren't worth solving well, so the steps of MINRES double
+    from one up to `inner_steps`.
     """
     count = min(count, dimension)
     # Spare vectors keep a close neighbour from slowing down the last wanted pair.
     block = count + max(2, count // 4)
-    locked, largest = np.empty((dimension, 0)), 0.0
+    locked = locked_images = np.empty((dimension, 0))
+    largest = 0.0
     search = np.random.default_rng(seed).standard_normal((dimension, block))
-    for _ in range(most_iterations):
-        values, vectors, residuals = _rayleigh_ritz(multiply, _basis_beside(locked, search))
-        residuals = _projected(residuals, locked)
+    for iteration in range(most_iterations):
+        basis = _basis_beside(locked, search)
+        values, vectors, residuals = _rayleigh_ritz(basis, multiply(basis))
+        images, residuals = values * vectors + residuals, _projected(residuals, locked)
         largest = max(largest, np.abs(values).max())
         converged = np.linalg.norm(residuals, axis=0) <= precision(dimension) * largest
         done = min(int(np.cumprod(converged).sum()), count - locked.shape[1])
         locked = np.hstack([locked, vectors[:, :done]])
+        locked_images = np.hstack([locked_images, images[:, :done]])
         if locked.shape[1] == count:
-            return _with_fixed_signs(_rayleigh_ritz(multiply, locked))
+            return _with_fixed_signs(_rayleigh_ritz(locked, locked_images))
         active = slice(done, done + block - locked.shape[1])
         ritz = Eigenpairs(values[active], vectors[:, active], residuals[:, active])
         kept = vectors[:, done : done + _KEPT_BLOCKS * block]
-        search = np.hstack([kept, _corrections(multiply, locked, ritz, inner_steps)])
+        steps = min(2**iteration, inner_steps)
+        search = np.hstack([kept, _corrections(multiply, locked, ritz, steps)])
     raise ArithmeticError(f"Only {locked.shape[1]} of {count} eigenpairs have converged")
 
 
@@ -109,8 +115,7 @@ def _corrections(multiply: Product, locked: np.ndarray, ritz: Eigenpairs, steps:
     return minres(shifted, -_projected(ritz.residuals, known), steps, tolerance=0.01)
 
 
-def _rayleigh_ritz(multiply: Product, basis: np.ndarray) -> Eigenpairs:
-    images = multiply(basis)
+def _rayleigh_ritz(basis: np.ndarray, images: np.ndarray) -> Eigenpairs:
     small = basis.T @ images
     values, turn = np.linalg.eigh((small + small.T) / 2)
     values, turn = values[::-1], turn[:, ::-1]

@@ -135,7 +135,7 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitening_report(embeddings: DataFrame, components: int = 32) -> DataFrame:
     """A row per usable integer vector and component, with the figures by which to judge the fit."""
     embeddings = materialize(embeddings.select("vec_id", "embedding"))
-    model = whitening.fit_whitening(embeddings, components)
+    model = whitening.fit_whitening(embeddings, components, is_stored=True)
     fitted = embeddings.where(whitening.is_usable(model))
     vectors = materialize(
         fitted.select(
@@ -151,5 +151,5 @@ def whitening_report(embeddings: DataFrame, components: int = 32) -> DataFrame:
         "deviation",
         F.col("col").alias("whitened"),
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
-        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+        F.lit(whitening.identity_error(vectors, is_stored=True)).alias("identity_error"),
     )

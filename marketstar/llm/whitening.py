@@ -63,16 +63,20 @@ class Whitening:
         return len(self.components)
 
 
-def fit_whitening(vectors: DataFrame, count: int = 32, column: str = "embedding") -> Whitening:
+def fit_whitening(
+    vectors: DataFrame, count: int = 32, column: str = "embedding", is_stored: bool = False
+) -> Whitening:
     """Find the first `count` components of all usable vectors; the covariance's divisor is n.
 
     A vector is usable if it has the most common length, the greater one in a tie, and is neither
     null nor empty and holds no null or non-finite entry. Repeated rows count each time. Directions
     without variance can't be scaled and are left out, so no rows, or equal ones, give no component.
     Equal variances give any basis of their space. Other columns are not read.
+
+    The fit takes many passes, so it copies the vectors first, unless their table `is_stored`.
     """
     with scratch_scope(vectors.sparkSession):
-        cloud = _Cloud.of(vectors, column)
+        cloud = _Cloud.of(vectors, column, is_stored)
         if not cloud.total_variance:
             nothing = np.empty(0)
             no_components = np.empty((cloud.dimension, 0))
@@ -116,10 +120,10 @@ def is_finite(column: str) -> Column:
     return F.coalesce(is_numeric & is_bounded, F.lit(False))
 
 
-def identity_error(vectors: DataFrame, column: str = "whitened") -> float:
+def identity_error(vectors: DataFrame, column: str = "whitened", is_stored: bool = False) -> float:
     """The largest absolute entry of the covariance minus the identity; 0 without vectors."""
     with scratch_scope(vectors.sparkSession):
-        cloud = _Cloud.of(vectors, column)
+        cloud = _Cloud.of(vectors, column, is_stored)
         identity = np.eye(cloud.dimension)
         covariance = cloud.multiply(identity) * cloud.centre.unit**2 if cloud.rows else identity
     return float(np.abs(covariance - identity).max(initial=0))
@@ -159,9 +163,10 @@ class _Cloud:
     total_variance: float = 0.0
 
     @classmethod
-    def of(cls, vectors: DataFrame, column: str) -> _Cloud:
+    def of(cls, vectors: DataFrame, column: str, is_stored: bool) -> _Cloud:
         vector = F.col(column).cast("array<double>").alias("vector")
-        stored = materialize(vectors.where(is_finite(column)).select(vector))
+        finite = vectors.where(is_finite(column)).select(vector)
+        stored = finite if is_stored else materialize(finite)
         lengths = stored.groupBy(F.size("vector").alias("dimension")).agg(
             F.count("*").alias("rows"),
             F.max(F.greatest(F.array_max("vector"), -F.array_min("vector"))).alias("reach"),

@@ -66,6 +66,14 @@ def test_the_largest_pairs_reach_double_precision_in_a_small_search_space(spectr
     assert max(widths) <= 40 and len(widths) < 200
 
 
+def test_half_of_all_pairs_take_three_passes_and_report_their_true_residuals():
+    matrix, blocks = with_spectrum(np.linspace(2, 1, 64)), []
+    values, axes, residuals = largest_eigenpairs(lambda b: blocks.append(b) or matrix @ b, 64, 32)
+    assert len(blocks) == 3
+    np.testing.assert_allclose(residuals, matrix @ axes - values * axes, rtol=0, atol=2e-15)
+    assert np.linalg.norm(residuals, axis=0).max() < precision(64) * values[0]
+
+
 def test_a_search_that_does_not_converge_is_an_error():
     with pytest.raises(ArithmeticError, match="converged"):
         largest_eigenpairs(with_spectrum(SPECTRA["nearly flat"]).dot, 300, 8, most_iterations=2)
