@@ -60,6 +60,9 @@ class CommitLog:
         draft = self._path(f"{self.folder}/.draft-{uuid.uuid4().hex}")
         with closing(self.file_system.create(draft, False)) as stream:
             stream.write(json.dumps(state).encode())
+            # Where the store can promise it, the content is on disk before it gets its number.
+            if stream.hasCapability("hsync"):
+                stream.hsync()
         self.file_system.mkdirs(final.getParent())
         if self.file_system.exists(final) or not self.file_system.rename(draft, final):
             raise CommitConflict(f"Commit {number} in {self.folder} is taken")
