@@ -1,6 +1,7 @@
 """Loaded tables after corrections that take records back."""
 
 import random
+from collections import defaultdict
 from contextlib import suppress
 from datetime import timedelta
 from functools import reduce
@@ -8,17 +9,20 @@ from functools import reduce
 import pytest
 from pyspark.sql import DataFrame
 
+from marketstar import cli
 from marketstar.jobs import daily
 from marketstar.jobs.withdrawals import apply_withdrawals
 from marketstar.schema import BRAND, PRODUCT, RECORD_TYPES, SHOP
 from marketstar.sources.commits import CommitLog
 from marketstar.sources.publishing import PublishError
 from marketstar.sources.topics import FileTopics
+from marketstar.streaming.amendments import Amendments
 from marketstar.streaming.loaders import Compaction, StarLoader, TopicLoader
-from marketstar.streaming.warehouse import open_star
+from marketstar.streaming.retention import Retention
+from marketstar.streaming.warehouse import expired_folders, open_star, with_held_for
 from tests.market import DAY, detail, fact, item, page, shop
 from tests.support import assert_same_rows, crawl_of, plan_of, rows, star_of
-from tests.test_publishing import brands
+from tests.test_publishing import Broker, brands
 
 DAYS = [DAY + timedelta(days=n) for n in range(8)]
 TOO_LONG = "x" * 21
@@ -57,12 +61,16 @@ def test_an_id_falls_back_to_what_a_fresh_load_holds_until_it_is_sent_again(spar
     assert feed.table() == {1: "old", 2: "stored", 4: "later", 5: "old"}
 
     held = open_star(spark, feed.target).brands
+    (first_set,) = Amendments.open(spark, f"file:{feed.target}").folders()
     feed.publish({3: [(1, "back"), (3, "back")]})
     feed.load()
     returned = {1: "back", 2: "stored", 3: "back", 4: "later", 5: "old"}
     assert feed.table() == returned
     assert feed.amend() == [(2, "restored"), (5, "reverted")]
     assert feed.table() == returned and len(rows(held)) == 4
+    assert expired_folders(spark, feed.target) == []
+    expired = expired_folders(spark, feed.target, Retention(timedelta(0)))
+    assert [folder for folder in expired if "/amendments/" in folder] == [first_set]
 
 
 def test_random_corrections_and_backfills_end_like_a_fresh_load(spark, tmp_path):
@@ -109,8 +117,12 @@ def test_what_a_failed_attempt_left_is_taken_back_even_after_a_stop(spark, tmp_p
 
 
 def test_an_amended_star_equals_a_fresh_one_and_its_facts_are_not_shuffled(
-    spark, tmp_path, as_if_large
+    spark, tmp_path, as_if_large, monkeypatch
 ):
+    def noting(facts, dimensions):
+        checked.extend(rows(facts, "product_id"))
+        return with_held_for(facts, dimensions)
+
     def crawl(*pages):
         details = [detail(n, brand=(n, f"Brand {n}")) for n in range(1, 5)]
         return crawl_of(spark, {"listing_responses": pages, "detail_responses": details})
@@ -119,7 +131,8 @@ def test_an_amended_star_equals_a_fresh_one_and_its_facts_are_not_shuffled(
         loader = StarLoader(spark, f"{tmp_path}/{name}", stored, Compaction(share=9))
         return loader.run(topics, f"{tmp_path}/{name}-checkpoint")
 
-    stored = star_of(spark, {PRODUCT: [fact(9, brand_id=3)], SHOP: [shop(10, "Corner")]})
+    facts, checked = [fact(2, brand_id=8), fact(9, brand_id=3)], []
+    stored = star_of(spark, {PRODUCT: facts, SHOP: [shop(10, "Corner")]})
     first, again = page(1, [*map(item, (1, 2, 3))]), page(1, [*map(item, (1, 4))], hours=30)
     topics, fresh = FileTopics(spark, f"{tmp_path}/topics"), FileTopics(spark, f"{tmp_path}/fresh")
     daily.publish_crawl(crawl(first), topics)
@@ -131,6 +144,26 @@ def test_an_amended_star_equals_a_fresh_one_and_its_facts_are_not_shuffled(
 
     for kind in RECORD_TYPES:
         assert_same_rows(amended.loaded().star()[kind], expected.loaded().star()[kind])
-    assert rows(amended.facts("held"), "product_id", "held_for") == [(9, "brand")]
+    monkeypatch.setattr("marketstar.streaming.warehouse.with_held_for", noting)
+    assert rows(amended.facts("held"), "product_id", "held_for") == [(2, "brand"), (9, "brand")]
+    assert checked == [(2,), (4,), (9,)]
     shuffles = plan_of(amended.table(PRODUCT)).split("hashpartitioning(")[1:]
     assert shuffles and all(keys.startswith("swap") for keys in shuffles)
+
+
+def test_withdrawals_are_found_on_a_broker_too(spark, tmp_path):
+    publisher = Broker(spark, f"{tmp_path}/journal", defaultdict(list)).publisher
+    for day, records in [(0, [(1, "old")]), (1, [(1, "wrong"), (2, "wrong")]), (1, [(3, "new")])]:
+        publisher.publish(brands(spark, records, DAYS[day]))
+    found = apply_withdrawals(publisher, star_of(spark, {}), f"{tmp_path}/target").read(BRAND)
+    assert rows(found, *BRAND.columns, "outcome") == [(1, "old", "reverted"), (2, None, "removed")]
+
+
+def test_the_command_amends_a_loader_s_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
+    feed = BrandFeed(spark, tmp_path)
+    for records in ([(1, "kept"), (2, "gone"), (None, "no id")], [(1, "kept")]):
+        feed.publish({0: records})
+    feed.load()
+    cli.main(f"withdraw --topics {tmp_path}/topics --loaded {feed.target}".split())
+    assert feed.table() == {1: "kept"}
