@@ -18,7 +18,12 @@ from marketstar.session import in_parallel, run_together
 from marketstar.sources.csv_files import IN_WIRE_ORDER, read_records
 from marketstar.sources.files import replace_parquet
 from marketstar.sources.messages import encode
-from marketstar.sources.snapshots import csv_writer, line_records, read_snapshot, with_line_records
+from marketstar.sources.snapshots import (
+    csv_writer,
+    line_records,
+    read_snapshot,
+    stored_line_records,
+)
 from marketstar.sources.tables import table_path, write_star
 from marketstar.sources.topics import TopicSink
 
@@ -55,14 +60,17 @@ def import_csv(
     with scratch_scope(spark):
         read = read_records(spark, files)
         lines = read.records.where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
-        records = with_line_records(lines, RECORD_TYPES, IN_WIRE_ORDER).drop(IN_WIRE_ORDER)
-        records = materialize(
-            records.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))
-        )
-        rejects = records.where(f"NOT {IS_VALID}").select("path", "line_no", "line_text", "reason")
+
+        def decode(kind: RecordType) -> DataFrame:
+            own = lines.where(F.col("topic") == kind.topic).drop("line_id")
+            return stored_line_records(own, kind, IN_WIRE_ORDER)
+
+        records = Star(*in_parallel(spark, decode, RECORD_TYPES))
+        judged = (records[k].select("path", "line_no", "line_text", "reason") for k in RECORD_TYPES)
+        rejects = reduce(DataFrame.union, judged).where(f"NOT {IS_VALID}")
 
         def write(kind: RecordType) -> DataFrame:
-            rows = records_of(records.where(IS_VALID), kind, "path")
+            rows = records_of(records[kind].where(IS_VALID), kind, "path")
             return replace_parquet(rows, table_path(folder, kind.table))
 
         return Import(

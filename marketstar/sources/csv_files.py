@@ -1,10 +1,11 @@
 """Reading CSV files of unknown origin by record and by header.
 
-Files are read as lines, so that large ones are split among tasks. Whether a block of a file begins
-inside quotes depends on all blocks before it. So each block works out where it would end for either
-beginning, and a parallel prefix scan of those steps tells every block how it really begins. Then
-the records that hold line breaks are put together. A quote that is never closed spoils just its
-own line.
+Files are read as lines, so that large ones are split among tasks. Most records that hold line
+breaks are put together right there; see `line_breaks`. The rest depends on whether a block of a
+file begins inside quotes, and so on all blocks before it. Each block works out where it would end
+for either beginning, and a parallel prefix scan of those steps tells every block how it really
+begins. Only the lines of those remaining records are shuffled. A quote that is never closed spoils
+just its own line.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from marketstar.operators.ordered import in_order, with_running_sum
 from marketstar.operators.scan import prefix_scan
 from marketstar.schema import RecordType
 from marketstar.scratch import materialize
+from marketstar.sources.line_breaks import joined_within_blocks
 
 IN_WIRE_ORDER = "in_wire_order"
 
@@ -36,7 +38,8 @@ class CsvFiles:
 
     A record has `topic`, `path`, `line_id`, the `line_no` on which it starts, and its `line_text`.
     `IN_WIRE_ORDER` is the same record with exactly the wire fields in their order, or null if its
-    fields don't match the header. A refused file has its `missing` and `repeated` fields.
+    fields don't match the header. Where the header has just that order already, the record is left
+    as it is for the decoder to judge. A refused file has its `missing` and `repeated` fields.
     """
 
     records: DataFrame
@@ -50,11 +53,11 @@ def read_records(spark: SparkSession, files: Mapping[RecordType, Sequence[str]])
         for kind, paths in files.items()
     }
     named = (
-        scan.select(F.lit(kind.topic).alias("topic"), "value", "_metadata")
+        scan.selectExpr(f"'{kind.topic}' AS topic", "value AS line_text", "_metadata")
         for kind, scan in scans.items()
     )
-    lines, last_block = _numbered_by_block(reduce(DataFrame.union, named), "line_id")
-    records = _with_broken_records_joined(lines.withColumnRenamed("value", "line_text"), last_block)
+    placed = joined_within_blocks(_with_quote_roles(_placed(reduce(DataFrame.union, named))))
+    records = _with_broken_records_joined(*_numbered_by_block(placed, "line_id"))
     content = without_carriage_return(F.col("line_text"))
 
     wanted = F.coalesce(
@@ -78,12 +81,16 @@ def read_records(spark: SparkSession, files: Mapping[RecordType, Sequence[str]])
         )
     )
     fits = "size(missing) + size(repeated) = 0"
-    layouts = headers.where(fits).select("topic", "path", "width", "places")
+    as_it_is = F.expr("places = sequence(1, width)").alias("as_it_is")
+    layouts = headers.where(fits).select("topic", "path", "width", "places", as_it_is)
     reordered = "array_join(transform(places, place -> element_at(fields, place)), ',')"
+    in_wire_order = F.when(F.col("as_it_is"), content).when(
+        F.expr("array_size(fields) = width"), F.expr(reordered)
+    )
     arranged = (
         lookup(records, layouts, ["topic", "path"], "inner")
-        .withColumn("fields", _fields(content))
-        .withColumn(IN_WIRE_ORDER, F.expr(f"if(array_size(fields) = width, {reordered}, NULL)"))
+        .withColumn("fields", F.when(~F.col("as_it_is"), _fields(content)))
+        .withColumn(IN_WIRE_ORDER, in_wire_order)
     )
     return CsvFiles(
         arranged.select("topic", "path", "line_id", "line_no", "line_text", IN_WIRE_ORDER),
@@ -96,7 +103,7 @@ def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
 
     The rows are not sorted. Only one count per block of a file is summed up, by a prefix scan.
     """
-    return _numbered_by_block(scan, name)[0].drop("block")
+    return _numbered_by_block(_placed(scan).withColumn("_lines", F.lit(1)), name)[0].drop("block")
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -120,21 +127,38 @@ def _listed(scan: DataFrame, kind: RecordType) -> DataFrame:
     return listing.select(F.lit(kind.topic).alias("topic"), _address("listed")).distinct()
 
 
-def _numbered_by_block(scan: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """`numbered_in_file_order` with each row's `block` of its file; and the highest of those."""
-    placed = materialize(
-        scan.withColumns(
-            {
-                "path": _address("_metadata.file_path"),
-                "_start": F.col("_metadata.file_block_start"),
-                "_length": F.col("_metadata.file_block_length"),
-                "_size": F.col("_metadata.file_size"),
-                "_row": F.monotonically_increasing_id(),
-            }
-        ).drop("_metadata")
+def _placed(scan: DataFrame) -> DataFrame:
+    return scan.withColumns(
+        {
+            "path": F.col("_metadata.file_path"),
+            "_start": F.col("_metadata.file_block_start"),
+            "_length": F.col("_metadata.file_block_length"),
+            "_size": F.col("_metadata.file_size"),
+            "_row": F.monotonically_increasing_id(),
+        }
+    ).drop("_metadata")
+
+
+def _with_quote_roles(lines: DataFrame) -> DataFrame:
+    """Whether a line with an odd number of quotes `opens` or `closes` a field; null for others."""
+    text, is_odd = F.col("line_text"), F.col("_quotes") % 2 == 1
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return (
+        lines.withColumn("_quotes", quotes)
+        .withColumn("opens", F.when(is_odd, text.rlike(_ENDS_INSIDE_QUOTES)))
+        .withColumn("closes", F.when(is_odd, text.rlike(_CLOSES_QUOTES)))
+        .drop("_quotes")
     )
+
+
+def _numbered_by_block(placed: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """`numbered_in_file_order` with each row's `block` of its file; and the highest of those.
+
+    A row takes as many numbers as it has `_lines`.
+    """
+    placed = materialize(placed.withColumn("path", _address("path")))
     counted = placed.groupBy("path", "_start", "_length", "_size")
-    blocks = materialize(counted.agg(F.min("_row").alias("first"), F.count("*").alias("value")))
+    blocks = materialize(counted.agg(F.min("_row").alias("first"), F.sum("_lines").alias("value")))
     shortest_step = F.expr("coalesce(min(_length) FILTER (WHERE _start + _length < _size), 1)")
     step, last_start = blocks.agg(shortest_step, F.coalesce(F.max("_start"), F.lit(0))).first()
     blocks = blocks.withColumn("block", F.expr(f"_start DIV {step}"))
@@ -151,7 +175,8 @@ def _numbered_by_block(scan: DataFrame, name: str) -> tuple[DataFrame, int]:
     )
     numbered = lookup(placed, materialize(shifts), ["path", "_start"], "inner")
     numbers = {column: F.col(column) + F.col("_row") for column in (name, "line_no")}
-    return numbered.withColumns(numbers).drop("_start", "_length", "_size", "_row"), last_block
+    numbered = numbered.withColumns(numbers).drop("_start", "_length", "_size", "_row", "_lines")
+    return numbered, last_block
 
 
 def _with_broken_records_joined(lines: DataFrame, last_block: int) -> DataFrame:
@@ -167,7 +192,7 @@ def _with_broken_records_joined(lines: DataFrame, last_block: int) -> DataFrame:
         .selectExpr("start", "explode(sequence(start, line_id)) AS line_id")
     )
     ordered = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
-    joined = (
+    joined = materialize(
         lines.join(parts, "line_id")
         .groupBy("topic", "path", F.col("start").alias("line_id"))
         .agg(
@@ -175,24 +200,22 @@ def _with_broken_records_joined(lines: DataFrame, last_block: int) -> DataFrame:
             F.array_join(ordered.line_text, "\n").alias("line_text"),
         )
     )
-    return lines.drop("block").join(parts, "line_id", "left_anti").unionByName(joined)
+    whole = lines.drop("block", "opens", "closes").join(parts, "line_id", "left_anti")
+    return whole.unionByName(joined)
 
 
 def _odd_lines(lines: DataFrame) -> DataFrame:
-    """The lines with an odd number of quotes, with their block's step before and `through` each.
+    """The undecided lines with odd quotes, with their block's step before and `through` each.
 
     A line that could both open and close a field flips the state. Any other one settles it,
     whatever came before: inside if it opens a field, otherwise outside.
     """
-    text, in_block = F.col("line_text"), Window.partitionBy("path", "block").orderBy("line_id")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    in_block = Window.partitionBy("path", "block").orderBy("line_id")
     opens, closes, flipped = F.col("opens"), F.col("closes"), F.col("flipped")
     settled = F.last(F.when(~(opens & closes), opens != flipped), ignorenulls=True).over(in_block)
     ends = (F.coalesce("settled", F.lit(inside)) != flipped for inside in (False, True))
     return (
-        lines.where(quotes % 2 == 1)
-        .withColumn("opens", text.rlike(_ENDS_INSIDE_QUOTES))
-        .withColumn("closes", text.rlike(_CLOSES_QUOTES))
+        lines.where(opens.isNotNull())
         .withColumn("flipped", F.count_if(opens & closes).over(in_block) % 2 == 1)
         .withColumn("settled", settled)
         .withColumn("through", _step(*ends, F.col("line_id")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketstar.functions.sql_text import let_sql
 from marketstar.operators.records import (
+    broken_rule_sql,
     record_sql,
     step_column,
     typed_fields_sql,
@@ -20,6 +21,7 @@ from marketstar.operators.records import (
     with_records,
 )
 from marketstar.schema import RECORD_TYPES, RecordType
+from marketstar.scratch import materialize
 from marketstar.sources.csv_files import (
     FIELD,
     IN_WIRE_ORDER,
@@ -41,6 +43,14 @@ CSV_OPTIONS = {
 }
 # Without the second of these, Spark's parser drops a NUL character between quotes.
 _READ_ESCAPES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# What Spark's parser types just as `typed_sql` does: no overflow, rounding or other notation.
+_PLAIN_FIELDS = {
+    "STRING": FIELD,
+    "BIGINT": "(?:-?[0-9]{1,18}+)?+",
+    "INT": "(?:-?[0-9]{1,9}+)?+",
+    "DOUBLE": r"(?:-?[0-9]{1,30}+(?:\.[0-9]++)?+)?+",
+    "DECIMAL(8,4)": r"(?:-?[0-9]{1,4}+(?:\.[0-9]{1,4}+)?+)?+",
+}
 # Files whose fields may hold line breaks can't be split, so each is kept to one task's worth.
 _ROWS_PER_FILE = 2_000_000
 _RUN_DATE_FOLDER = r"/as_of=(\d{4}-\d\d-\d\d)/[^/]*$"
@@ -129,6 +139,29 @@ def with_line_records(
     )
 
 
+def stored_line_records(rows: DataFrame, kind: RecordType, line: str) -> DataFrame:
+    """Rows of one type with its columns and a `reason`, in place of the CSV line in `line`.
+
+    `line_text` is kept only beside a reason. A valid line whose numbers are plainly written is
+    typed as it is split; only the others are looked at field by field.
+    """
+    texts = ("line_text", line)
+    kept = [name for name in rows.columns if name not in texts]
+    is_done = f"plain IS NOT NULL AND plain.flaw IS NULL AND {broken_rule_sql(kind)} IS NULL"
+    split = materialize(
+        rows.withColumn("plain", F.expr(_plain_record_sql(kind, line)))
+        .withColumns({name: F.col(f"plain.{name}") for name in kind.columns})
+        .withColumn("is_done", F.expr(is_done))
+        .withColumns({name: F.when(~F.col("is_done"), F.col(name)) for name in texts})
+        .drop("plain")
+    )
+    others = with_line_records(split.where("NOT is_done").select(*kept, *texts), [kind], line)
+    others = others.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))
+    columns = [*kept, *kind.columns, "line_text"]
+    plain = split.where("is_done").selectExpr(*columns, "string(NULL) AS reason")
+    return plain.union(materialize(others.select(*columns, "reason")))
+
+
 def line_records(lines: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -> DataFrame:
     """The data lines with their typed record and the `reason` to refuse it, if any."""
     fields = IN_WIRE_ORDER if IN_WIRE_ORDER in lines.columns else "line_text"
@@ -136,12 +169,22 @@ def line_records(lines: DataFrame, kinds: Sequence[RecordType] = RECORD_TYPES) -
 
 
 def _fields_sql(kind: RecordType, line: str) -> str:
-    schema = ", ".join(f"{name} STRING" for name in (*kind.columns, "flaw"))
+    schema = ", ".join(f"{name} STRING" for name in kind.columns)
+    return _split_sql(line, f"(?:{FIELD},){{{len(kind.fields) - 1}}}{FIELD}", schema)
+
+
+def _plain_record_sql(kind: RecordType, line: str) -> str:
+    pattern = ",".join(_PLAIN_FIELDS.get(field.type, "") for field in kind.fields)
+    return _split_sql(line, pattern, kind.schema)
+
+
+def _split_sql(line: str, pattern: str, schema: str) -> str:
+    """The fields and the parser's `flaw`; null unless the whole line matches `pattern`."""
     settings = {**_READ_ESCAPES, "columnNameOfCorruptRecord": "flaw"}
     options = ", ".join(f"'{name}', '{value}'" for name, value in settings.items())
     # Spark's parser forgives a missing or stray quote, and fails the task on very many fields.
-    well_formed = rf"{line} RLIKE r'^(?:{FIELD},){{{len(kind.fields) - 1}}}{FIELD}\z'"
-    return f"from_csv(if({well_formed}, {line}, NULL), '{schema}', map({options}))"
+    well_formed = rf"{line} RLIKE r'^{pattern}\z'"
+    return f"from_csv(if({well_formed}, {line}, NULL), '{schema}, flaw STRING', map({options}))"
 
 
 def _is_malformed_sql(fields: str) -> str:

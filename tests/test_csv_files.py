@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from marketstar.jobs.snapshots import import_csv
 from marketstar.operators import scan
 from marketstar.operators.scan import prefix_scan
-from marketstar.schema import BRAND, SHOP
+from marketstar.schema import BRAND, PRODUCT, SHOP
 from marketstar.scratch import materialize
-from marketstar.sources import csv_files
+from marketstar.sources import csv_files, line_breaks
 from marketstar.sources.csv_files import read_records
+from marketstar.sources.snapshots import stored_line_records, with_line_records
 from tests.support import plan_of, rows, settings, table
 
 
@@ -136,3 +137,54 @@ def test_a_file_without_a_byte_is_reported(spark, tmp_path):
     refused = imported.refused_files.selectExpr("topic", "right(path, 5)", "size(missing)")
     assert rows(refused) == [("Brand", "empty", 2), ("Shop", "empty", 6)]
     assert rows(imported.star.brands, *BRAND.columns) == [(1, "Acme")]
+
+
+def brand_file(path, brands) -> str:
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([("brandID", "brand_name"), *brands])
+    return str(path)
+
+
+def test_only_records_at_the_edges_of_blocks_are_left_to_a_shuffle(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def recording(given):
+        stored.append(materialize(given))
+        return stored[-1]
+
+    brands = [(n, f"a\nb\n{n}") for n in range(500)]
+    monkeypatch.setattr(csv_files, "materialize", recording)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        files = {BRAND: [brand_file(tmp_path / "brands.csv", brands)]}
+        records = read_records(spark, files).records.where("line_no > 1")
+        expected = [(2 + 3 * n, f'{n},"{name}"\r') for n, name in brands]
+        assert rows(records, "line_no", "line_text") == expected
+    (parts,) = (made for made in stored if made.columns == ["start", "line_id"])
+    assert parts.count() == 3
+
+
+@pytest.mark.parametrize("most_waiting", [0, 1 << 20])
+def test_records_do_not_depend_on_where_batches_end(
+    spark, tmp_path, blocks_of, monkeypatch, most_waiting
+):
+    content = "brandID,brand_name\n" + "".join(random.Random(3).choices('""\n\n\n,a', k=4000))
+    (tmp_path / "brands.csv").write_text(content)
+    monkeypatch.setattr(line_breaks, "MOST_WAITING_BYTES", most_waiting)
+    blocks_of(700)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        records = read_records(spark, {BRAND: [str(tmp_path)]}).records
+        assert rows(records, "line_no", "line_text") == one_by_one(content)
+
+
+@pytest.mark.parametrize("kind", [PRODUCT, SHOP], ids=lambda kind: kind.topic)
+def test_plain_lines_are_typed_like_all_others(spark, kind):
+    odd = ["", '""', "-0", "007", "+7", " 7", "7.", "7.0", "-0.0", "0.1", "1e2", "NaN", '"7"', "x"]
+    odd += ["9999.99995", "4.12345", "2147483648", "9" * 18, "9" * 19, "9" * 400, '"a,\n""b"', 'a"']
+    width = len(kind.fields)
+    texts = [",".join(["1"] * n + [v] + ["1"] * (width - n - 1)) for n in range(width) for v in odd]
+    texts += [None, "1", ",".join("1" * (width + 1))]
+    given = [(kind.topic, n, text, text) for n, text in enumerate(texts)]
+    lines = table(spark, "topic STRING, n INT, line_text STRING, line STRING", given)
+    columns = ("n", *kind.columns, "reason")
+    expected = rows(with_line_records(lines, [kind], "line"), *columns)
+    assert repr(rows(stored_line_records(lines, kind, "line"), *columns)) == repr(expected)
