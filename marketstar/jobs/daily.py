@@ -37,7 +37,8 @@ def publish_crawl(crawl: Crawl, topics: TopicSink, run_dates: RunDates = None) -
     A message's time is the UTC midnight of its run date. A rerun sends only the ids that differ.
     """
     with scratch_scope(crawl.listings.sparkSession):
-        _publish(Extract.of(crawl.on(run_dates)).records(), topics)
+        extract = Extract.of(crawl.on(run_dates))
+        _publish(extract.records(), topics, _dates_to_replace(extract, run_dates))
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ def snapshot_crawl(
 
         actions = [partial(write, kind) for kind in RECORD_TYPES]
         if topics is not None:
-            actions.append(partial(_publish, records, topics))
+            actions.append(partial(_publish, records, topics, dates))
         run_together(spark, *actions)
 
 
@@ -148,8 +149,9 @@ def build_daily_stars(crawl: Crawl, folder: str, run_dates: RunDates = None) ->
     return DailyStars(spark, folder)
 
 
-def _publish(records: Star, topics: TopicSink) -> None:
-    topics.publisher.publish(_messages(records))
+def _publish(records: Star, topics: TopicSink, dates: Sequence[date]) -> None:
+    publisher = topics.publisher
+    publisher.publish(_messages(records), store_first=not publisher.has_delivered(dates))
 
 
 def _messages(records: Star) -> DataFrame:

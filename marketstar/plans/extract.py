@@ -123,7 +123,9 @@ class Extract:
     @staticmethod
     def _with_first_item(items: DataFrame, kind: RecordType) -> DataFrame:
         first_item = F.min(F.struct(*ITEM_ORDER)).alias("first_item")
-        return items.groupBy("as_of", *kind.columns).agg(first_item)
+        # The id goes first, as it decides most comparisons of the aggregate's sort.
+        records = items.groupBy(*kind.columns, "as_of").agg(first_item)
+        return records.select("as_of", *kind.columns, "first_item")
 
 
 @dataclass(frozen=True)

@@ -97,5 +97,11 @@ def by_unit(sends: Sequence[Send], values: Iterable, value_type: str) -> Column:
     return F.try_element_at(parsed, F.concat_ws(" ", "topic", "day"))
 
 
+def in_units_of(sends: Sequence[Send]) -> Column:
+    """Whether a row is of these units. The plain lists let Parquet skip other topics and days."""
+    topics, days = sorted({send.topic for send in sends}), sorted({send.day for send in sends})
+    return F.col("topic").isin(topics) & F.col("day").isin(days) & attempt_of(sends).isNotNull()
+
+
 def attempt_of(sends: Sequence[Send]) -> Column:
     return by_unit(sends, (send.attempt for send in sends), "INT")

@@ -27,7 +27,7 @@ from marketstar.scratch import materialize, scratch_scope
 from marketstar.session import SPARK_ERRORS, run_together
 from marketstar.sources import ledger
 from marketstar.sources.files import empty_table, exists
-from marketstar.sources.journal import Journal, Send, attempt_of, by_unit
+from marketstar.sources.journal import Journal, Send, attempt_of, by_unit, in_units_of
 from marketstar.sources.ledger import Ledger, Published
 
 _ATTEMPT = ["topic", "day", "attempt"]
@@ -70,23 +70,32 @@ class Publisher:
         self.ledger = Ledger(spark, f"{folder}/ledger")
 
     def publish(
-        self, messages: DataFrame, days: Iterable[date] = (), order_counts: bool = True
+        self,
+        messages: DataFrame,
+        days: Iterable[date] = (),
+        order_counts: bool = True,
+        store_first: bool = False,
     ) -> list[Send]:
         """Send what is due, log every outcome and return the attempts; raise if any has failed.
 
         `messages` are all that their days should hold; further `days` should hold none. Without
         `order_counts`, an id whose records have only changed places is not sent again.
+
+        Unchanged messages are read once, others several times. So `store_first` pays where they
+        are costly to compute and some are likely to be due.
         """
         dated = ledger.with_bucket(messages.withColumn("day", utc_day("msg_time").cast("string")))
-        content = ledger.bucket_digests(dated)
-        earlier = self._settled({*map(str, days), *(day for _, day in content)})
-        published = defaultdict(Published)
-        for send in earlier:
-            published[send.unit].add(send)
-        sends = _next_attempts(content, earlier, published)
         with scratch_scope(self.spark):
+            if store_first:
+                dated = materialize(dated)
+            content = ledger.bucket_digests(dated)
+            earlier = self._settled({*map(str, days), *(day for _, day in content)})
+            published = defaultdict(Published)
+            for send in earlier:
+                published[send.unit].add(send)
+            sends = _next_attempts(content, earlier, published)
             changed = [send for send in sends if send.digests]
-            numbered, due = self._due(dated, changed, published, order_counts)
+            numbered, due = self._due(dated, changed, published, order_counts, store_first)
             sends = self._started(sends, due)
             self.journal.write([*earlier, *sends])
             if ended := self._send(numbered, [send for send in sends if send.due]):
@@ -97,6 +106,12 @@ class Publisher:
             raise PublishError(f"Could not publish: {failures}")
         return sends
 
+    def has_delivered(self, days: Sequence[date]) -> bool:
+        """Whether each of these days was published, and no topic's last attempt fell short."""
+        last = {send.unit: send for send in self.journal.read(map(str, days))}
+        is_known = {day for _, day in last} == set(map(str, days))
+        return is_known and all(send.is_delivered for send in last.values())
+
     def outcomes(self) -> DataFrame:
         """Every attempt, with its outcome and the error of a failure."""
         return self.journal.outcomes()
@@ -133,12 +148,13 @@ class Publisher:
         changed: Sequence[Send],
         published: Mapping[tuple[str, str], Published],
         order_counts: bool,
+        is_stored: bool,
     ) -> tuple[DataFrame | None, dict[tuple[str, str], int]]:
         """Write the ledger. Give the messages to send, numbered, and how many each unit has."""
         if not changed:
             return None, {}
         known = [published[send.unit] for send in changed]
-        candidates = dated.where(ledger.in_buckets_of(changed))
+        candidates = dated.where(in_units_of(changed) & ledger.in_buckets_of(changed))
         if not any(unit.holds for unit in known):
             _, numbered = run_together(
                 self.spark,
@@ -146,7 +162,8 @@ class Publisher:
                 lambda: _numbered(candidates, changed),
             )
             return numbered, {send.unit: send.records for send in changed}
-        candidates = materialize(candidates)
+        if not is_stored:
+            candidates = materialize(candidates)
         self.ledger.compare(candidates, changed, known, order_counts)
         ids = self.ledger.read(changed).where("change_kind IS NOT NULL AND records > 0")
         counts = ids.groupBy("topic", "day").sum("records").collect()
@@ -173,7 +190,7 @@ class Publisher:
         if not sends:
             return []
         try:
-            self.target.send(numbered.where(attempt_of(sends).isNotNull()), sends)
+            self.target.send(numbered.where(in_units_of(sends)), sends)
         except _TARGET_ERRORS as error:
             if len(sends) == 1:
                 _log.warning("Could not publish %s", sends[0], exc_info=True)
@@ -202,10 +219,11 @@ class Publisher:
     def _write_receipts(self, ended: Sequence[Send], numbered: DataFrame | None = None) -> None:
         """Positions are read back from the target. If it can't be read, the receipts say so."""
         described = [*_MESSAGE, "origin", F.col("msg_time").alias("sent_at")]
+        failed = [send for send in ended if send.outcome == "failed"]
 
-        def unconfirmed(errors: Iterable[str | None]) -> DataFrame:
-            error = by_unit(ended, errors, "STRING").alias("error_text")
-            return numbered.select(*described, error).where("error_text IS NOT NULL")
+        def unconfirmed(sends: Sequence[Send], errors: Iterable[str]) -> DataFrame:
+            error = by_unit(sends, errors, "STRING").alias("error_text")
+            return numbered.where(in_units_of(sends)).select(*described, error)
 
         def write(receipts: DataFrame) -> None:
             writer = receipts.write.partitionBy(*_ATTEMPT).mode("overwrite")
@@ -213,15 +231,15 @@ class Publisher:
 
         try:
             receipts = self.target.landed(ended).select(*described, "msg_partition", "msg_offset")
-            if numbered is not None and any(send.outcome == "failed" for send in ended):
-                refused = unconfirmed(send.error_text for send in ended)
-                missing = refused.join(receipts, _MESSAGE, "left_anti")
+            if numbered is not None and failed:
+                refused = unconfirmed(failed, (send.error_text for send in failed))
+                missing = refused.join(self.target.landed(failed), _MESSAGE, "left_anti")
                 receipts = receipts.unionByName(missing, allowMissingColumns=True)
             write(receipts)
         except _TARGET_ERRORS:
             _log.warning("Could not read back %s", ended, exc_info=True)
             if numbered is not None:
-                write(unconfirmed(send.error_text or "position unknown" for send in ended))
+                write(unconfirmed(ended, (send.error_text or "position unknown" for send in ended)))
 
 
 def _next_attempts(

@@ -151,7 +151,9 @@ def usable_responses(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def current_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """The current response of each request that has one."""
-    return latest_per(usable_responses(responses, feed), feed.key, FETCH_ORDER).drop(*FETCH_ORDER)
+    # Spark sorts fastest where the first key tells most rows apart, which a run date doesn't.
+    current = latest_per(usable_responses(responses, feed), [*feed.request, "as_of"], FETCH_ORDER)
+    return current.select(*feed.key, *feed.columns)
 
 
 def page_items(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Corrections, receipts and recovery, on file topics and on a made-up stand-in for a broker."""
 
 import json
+import re
 from collections import defaultdict
 from datetime import timedelta
 
@@ -20,7 +21,7 @@ from marketstar.sources.tables import empty_star, read_table
 from marketstar.sources.topics import FileTopics
 from marketstar.streaming.loaders import TopicLoader
 from tests.market import DAY, at, detail, item, message, page
-from tests.support import assert_same_rows, crawl_of, rows, stated_result, table
+from tests.support import assert_same_rows, crawl_of, plan_of, rows, stated_result, table
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -220,3 +221,32 @@ def test_every_line_gets_its_error_when_the_broker_cannot_even_be_asked(spark, t
     assert rows(broker.receipts(), "origin", "msg_offset", "error_text") == [
         (line_id, None, "made-up outage") for line_id in (2, 3)
     ]
+
+
+def test_a_new_day_s_records_are_encoded_only_once(spark, tmp_path, written_plans):
+    topics = FileTopics(spark, str(tmp_path))
+    daily.publish_crawl(listed(spark, [page(1, [item(1), item(2)])], range(3)), topics)
+    assert sum("productID" in plan for plan in written_plans) == 1
+    assert topics.read().where("topic = 'Product'").count() == 2
+
+
+def test_after_a_failure_each_unit_reads_only_its_own_messages(spark, tmp_path):
+    filters = {}
+
+    class FailingOnFirstDay(FileTopics):
+        def send(self, messages, sends):
+            if any(send.day == str(DAY) for send in sends):
+                raise ConnectionError("made-up outage")
+            filters[sends[0].day] = re.findall("PushedFilters: .*", plan_of(messages))
+            super().send(messages, sends)
+
+    topics = FailingOnFirstDay(spark, str(tmp_path))
+    both_days = brands(spark, [(1, "a")]).union(brands(spark, [(2, "b")], NEXT_DAY))
+    with pytest.raises(PublishError):
+        topics.publisher.publish(both_days)
+    scans = filters[str(NEXT_DAY)]
+    assert scans and all(f"EqualTo(day,{NEXT_DAY})" in scan for scan in scans)
+    receipts = rows(topics.receipts(), "day", "msg_offset", "error_text")
+    assert receipts == [(DAY, None, "made-up outage"), (NEXT_DAY, 0, None)]
+    assert topics.publisher.has_delivered([NEXT_DAY])
+    assert not topics.publisher.has_delivered([DAY, NEXT_DAY])
