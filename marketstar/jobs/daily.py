@@ -64,7 +64,8 @@ def correct_crawl(
     with scratch_scope(spark):
         extract = Extract.of(crawl.on(run_dates))
         dates = _dates_to_replace(extract, run_dates)
-        sends = publisher.publish(_messages(extract.records()), dates, order_counts=False)
+        messages = _messages(extract.records())
+        sends = publisher.publish(messages, dates, order_counts=False, store_first=True)
     so_far = publisher.changes(publisher.journal.read(map(str, dates)))
     latest = latest_per(so_far.where("attempt > 1"), ["as_of", "topic", "record_id"], ["attempt"])
     gone = latest.where("change_kind = 'withdrawn'").drop("change_kind")

@@ -17,7 +17,8 @@ from marketstar.sources.files import read_folders
 from marketstar.sources.journal import Send, attempt_of, by_unit
 
 BUCKETS = 256
-ID = ["topic", "day", "bucket", "id_key"]
+# Spark sorts fastest where the first key tells most rows apart.
+ID = ["id_key", "topic", "day", "bucket"]
 
 _SCHEMA = (
     "topic STRING, day STRING, bucket INT, id_key BINARY, attempt INT, records BIGINT,"
@@ -92,7 +93,7 @@ class Ledger:
             F.nvl2(kind, "last_sent", "old.last_sent").alias("last_sent"),
             kind.alias("change_kind"),
         )
-        entries.sortWithinPartitions(*ID).write.parquet(f"{self.folder}/{sends[0].ledger}")
+        entries.sortWithinPartitions("bucket").write.parquet(f"{self.folder}/{sends[0].ledger}")
 
     def _earlier(self, sends: Sequence[Send], published: Sequence[Published]) -> DataFrame:
         holders = [
@@ -120,7 +121,7 @@ def bucket_digests(messages: DataFrame) -> dict[tuple[str, str], tuple[int, dict
     """Each unit's number of messages, and the digest of each of its buckets that has any."""
     buckets = messages.groupBy("topic", "day", "bucket").agg(
         F.count("*").alias("records"),
-        _digest("msg_time", "msg_value", "send_order").alias("digest"),
+        _digest(F.xxhash64("msg_time", "msg_value", "send_order")).alias("digest"),
     )
     digests = F.expr("map_from_entries(collect_list((string(bucket), digest)))")
     units = buckets.groupBy("topic", "day").agg(F.sum("records"), digests)
@@ -137,15 +138,17 @@ def _per_bucket(sends: Sequence[Send], numbers: Sequence[Mapping[str, int]]) ->
 
 
 def _ids(messages: DataFrame) -> DataFrame:
-    payload = F.xxhash64("msg_value")
-    return messages.groupBy(*ID).agg(
+    """The payloads are hashed first, so that they don't go through the aggregate's sort."""
+    hashed = messages.withColumns(
+        {"payload": F.xxhash64("msg_value"), "hashed": F.xxhash64("msg_time", "msg_value")}
+    )
+    return hashed.groupBy(*ID).agg(
         F.count("*").alias("records"),
-        _digest("msg_time", "msg_value").alias("content"),
-        F.max_by(payload, F.struct("msg_time", "send_order", payload)).alias("last_sent"),
+        _digest(F.col("hashed")).alias("content"),
+        F.max_by("payload", F.struct("msg_time", "send_order", "payload")).alias("last_sent"),
     )
 
 
-def _digest(*columns: str) -> Column:
-    """Of a multiset of rows. Halves of hashes add up without overflow; XOR would cancel repeats."""
-    hashed = F.xxhash64(*columns)
+def _digest(hashed: Column) -> Column:
+    """Of a multiset of hashes. Their halves add up without overflow; XOR would cancel repeats."""
     return F.xxhash64(F.sum(F.shiftright(hashed, 32)), F.sum(hashed.bitwiseAND(2**32 - 1)))

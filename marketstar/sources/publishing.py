@@ -166,10 +166,12 @@ class Publisher:
             candidates = materialize(candidates)
         self.ledger.compare(candidates, changed, known, order_counts)
         ids = self.ledger.read(changed).where("change_kind IS NOT NULL AND records > 0")
+        # Stored apart from the ledger, a few ids are broadcast and the candidates stay in place.
+        ids = materialize(ids.select(*ledger.ID, "records"))
         counts = ids.groupBy("topic", "day").sum("records").collect()
         if not counts:
             return None, {}
-        due = lookup(candidates, ids.select(*ledger.ID), ledger.ID, "left_semi")
+        due = materialize(lookup(candidates, ids.select(*ledger.ID), ledger.ID, "left_semi"))
         return _numbered(due, changed), {(topic, day): count for topic, day, count in counts}
 
     def _started(self, sends: Sequence[Send], due: Mapping[tuple[str, str], int]) -> list[Send]:

@@ -21,7 +21,7 @@ from marketstar.sources.tables import empty_star, read_table
 from marketstar.sources.topics import FileTopics
 from marketstar.streaming.loaders import TopicLoader
 from tests.market import DAY, at, detail, item, message, page
-from tests.support import assert_same_rows, crawl_of, plan_of, rows, stated_result, table
+from tests.support import assert_same_rows, crawl_of, plan_of, rows, settings, stated_result, table
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -250,3 +250,18 @@ def test_after_a_failure_each_unit_reads_only_its_own_messages(spark, tmp_path):
     assert receipts == [(DAY, None, "made-up outage"), (NEXT_DAY, 0, None)]
     assert topics.publisher.has_delivered([NEXT_DAY])
     assert not topics.publisher.has_delivered([DAY, NEXT_DAY])
+
+
+def test_a_correction_encodes_once_and_shuffles_only_the_payloads_that_it_sends(
+    spark, tmp_path, written_plans
+):
+    topics, items = FileTopics(spark, str(tmp_path)), [*map(item, range(2000))]
+    daily.publish_crawl(listed(spark, [page(1, items)], range(2000)), topics)
+    late = listed(spark, [page(1, items), page(2, [item(5, price=55)])], range(2000))
+    written_plans.clear()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        correction = daily.correct_crawl(late, topics, str(tmp_path))
+    assert rows(correction.changes, "record_id", "change_kind") == [(5, "changed")]
+    assert sum("productID" in plan for plan in written_plans) == 1
+    of_payloads = r"\) Exchange\nInput.*msg_value.*\nArguments: (\w+)"
+    assert re.findall(of_payloads, "".join(written_plans)) == ["rangepartitioning"]
