publish_through_outage: retry without redoing the first try's work

Symptom: After a refused send, the second try parsed, joined, encoded and sorted the whole crawl again, and every topic and day was looked up and sent in jobs of its own.
Evidence: On the large input it read 12,841,728 rows in 78 scans and 165 stages, shuffled 394 MB, used 0.23 GB of disk and took 85 CPU s; the extraction ran twice, with 24 lookups and 19 sends.
Fix: outbox_of extracts, digests and sorts the messages once, and publish_crawl takes that outbox for every try; after a failure the target is read once, and the rest goes by topic before it goes by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1576 -> 1083 s, shuffle 4.01 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.38 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 218 -> 252 MB; at 6 GB of input CPU 4374 -> 3132 s, shuffle 24.05 -> 14.41 GB, spill 0.00 -> 0.00 GB, read 33.74 -> 21.36 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 1318 -> 946 s, shuffle 3.08 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.61 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -5,7 +5,8 @@ Each takes a list of run dates, or none for all that have landed, and handles th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -18,12 +19,13 @@ from marketstar.operators.versions import latest_per
 from marketstar.plans.calendar import calendars
 from marketstar.plans.extract import Extract, accepted, judge, rejected
 from marketstar.schema import PRODUCT, RECORD_TYPES, RecordType, Star
-from marketstar.scratch import materialize, scratch_scope
+from marketstar.scratch import kept_for_block, materialize, scratch_scope
 from marketstar.session import run_together
 from marketstar.sources.dated import read_run_dates, replace_run_dates
 from marketstar.sources.files import distinct_days, empty_table, matching
 from marketstar.sources.journal import Send
 from marketstar.sources.messages import encode
+from marketstar.sources.publishing import Outbox
 from marketstar.sources.responses import ITEM_ORDER, Crawl
 from marketstar.sources.snapshots import csv_writer, read_csv
 from marketstar.sources.topics import TopicSink
@@ -31,16 +33,35 @@ from marketstar.sources.topics import TopicSink
 RunDates = Sequence[date] | None
 
 
-def publish_crawl(crawl: Crawl, topics: TopicSink, run_dates: RunDates = None) -> None:
+def publish_crawl(crawl: Crawl | Outbox, topics: TopicSink, run_dates: RunDates = None) -> None:
     """Publish each run date's Product, Brand, Shop and Date records, unvalidated.
 
     A message's time is the UTC midnight of its run date. A rerun sends only the ids that differ.
+    To try several times without extracting again, pass the crawl's `outbox_of` in its place.
     """
+    if isinstance(crawl, Outbox):
+        if run_dates is not None:
+            raise ValueError("An outbox is published whole; give the run dates to outbox_of")
+        topics.publisher.publish(crawl)
+        return
     with scratch_scope(crawl.listings.sparkSession):
         extract = Extract.of(crawl.on(run_dates))
         _publish(extract.records(), topics, _dates_to_replace(extract, run_dates))
 
 
+@contextmanager
+def outbox_of(crawl: Crawl, run_dates: RunDates = None) -> Iterator[Outbox]:
+    """The run dates' messages, extracted, encoded and sorted once for all tries in the block."""
+    spark = crawl.listings.sparkSession
+    with ExitStack() as block:
+        with scratch_scope(spark):
+            messages = _messages(Extract.of(crawl.on(run_dates)).records())
+            outbox = block.enter_context(
+                kept_for_block(spark, lambda: Outbox.of(messages, store_first=True).in_send_order())
+            )
+        yield outbox
+
+
 @dataclass(frozen=True)
 class Correction:
     """A correction's attempts and the `changes` that it found; and all ids `withdrawn` so far."""

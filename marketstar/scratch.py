@@ -11,14 +11,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.session import runs_on_one_machine
+from marketstar.session import Result, runs_on_one_machine
 from marketstar.sources.files import remove_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -73,3 +73,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             remove_folder(spark, folder)
+
+
+@contextmanager
+def kept_for_block(spark: SparkSession, build: Callable[[], Result]) -> Iterator[Result]:
+    """Give what `build` returns. On leaving, remove the tables that it wrote, not the block's."""
+    made: list[str] = []
+    building = copy_context()
+    building.run(_made_in_scope.set, made)
+    try:
+        yield building.run(build)
+    finally:
+        for folder in made:
+            remove_folder(spark, folder)

@@ -100,7 +100,12 @@ def by_unit(sends: Sequence[Send], values: Iterable, value_type: str) -> Column:
 def in_units_of(sends: Sequence[Send]) -> Column:
     """Whether a row is of these units. The plain lists let Parquet skip other topics and days."""
     topics, days = sorted({send.topic for send in sends}), sorted({send.day for send in sends})
-    return F.col("topic").isin(topics) & F.col("day").isin(days) & attempt_of(sends).isNotNull()
+    paired = F.lit(False)
+    for topic in topics:
+        own_days = [send.day for send in sends if send.topic == topic]
+        paired |= (F.col("topic") == topic) & F.col("day").isin(own_days)
+    # Spark carries a filter on one column to the other side of a join, but not one on two.
+    return F.col("topic").isin(topics) & F.col("day").isin(days) & paired
 
 
 def attempt_of(sends: Sequence[Send]) -> Column:

@@ -13,7 +13,7 @@ import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Protocol
 
@@ -56,6 +56,30 @@ class Target(Protocol):
         """What has arrived of these attempts, with `day`, `attempt`, `send_no` and `origin`."""
 
 
+@dataclass(frozen=True)
+class Outbox:
+    """Messages with what follows from them alone, whatever the target and its earlier attempts.
+
+    `content` has their `ledger.bucket_digests`; `placed`, if given, has them in sending order.
+    """
+
+    dated: DataFrame
+    content: Mapping[tuple[str, str], tuple[int, Mapping[str, int]]]
+    is_stored: bool
+    placed: DataFrame | None = None
+
+    @classmethod
+    def of(cls, messages: DataFrame, store_first: bool) -> Outbox:
+        dated = ledger.with_bucket(messages.withColumn("day", utc_day("msg_time").cast("string")))
+        if store_first:
+            dated = materialize(dated)
+        return cls(dated, ledger.bucket_digests(dated), store_first)
+
+    def in_send_order(self) -> Outbox:
+        """With a sorted copy, so that a unit can be sent again without another sort."""
+        return replace(self, placed=_placed(self.dated))
+
+
 class Publisher:
     """Sends the output of `messages.encode` to a target.
 
@@ -71,7 +95,7 @@ class Publisher:
 
     def publish(
         self,
-        messages: DataFrame,
+        messages: DataFrame | Outbox,
         days: Iterable[date] = (),
         order_counts: bool = True,
         store_first: bool = False,
@@ -82,20 +106,17 @@ class Publisher:
         `order_counts`, an id whose records have only changed places is not sent again.
 
         Unchanged messages are read once, others several times. So `store_first` pays where they
-        are costly to compute and some are likely to be due.
+        are costly to compute and some are likely to be due. An `Outbox` is taken as it is.
         """
-        dated = ledger.with_bucket(messages.withColumn("day", utc_day("msg_time").cast("string")))
         with scratch_scope(self.spark):
-            if store_first:
-                dated = materialize(dated)
-            content = ledger.bucket_digests(dated)
-            earlier = self._settled({*map(str, days), *(day for _, day in content)})
+            outbox = messages if isinstance(messages, Outbox) else Outbox.of(messages, store_first)
+            earlier = self._settled({*map(str, days), *(day for _, day in outbox.content)})
             published = defaultdict(Published)
             for send in earlier:
                 published[send.unit].add(send)
-            sends = _next_attempts(content, earlier, published)
+            sends = _next_attempts(outbox.content, earlier, published)
             changed = [send for send in sends if send.digests]
-            numbered, due = self._due(dated, changed, published, order_counts, store_first)
+            numbered, due = self._due(outbox, changed, published, order_counts)
             sends = self._started(sends, due)
             self.journal.write([*earlier, *sends])
             if ended := self._send(numbered, [send for send in sends if send.due]):
@@ -144,25 +165,24 @@ class Publisher:
 
     def _due(
         self,
-        dated: DataFrame,
+        outbox: Outbox,
         changed: Sequence[Send],
         published: Mapping[tuple[str, str], Published],
         order_counts: bool,
-        is_stored: bool,
     ) -> tuple[DataFrame | None, dict[tuple[str, str], int]]:
         """Write the ledger. Give the messages to send, numbered, and how many each unit has."""
         if not changed:
             return None, {}
         known = [published[send.unit] for send in changed]
-        candidates = dated.where(in_units_of(changed) & ledger.in_buckets_of(changed))
+        candidates = outbox.dated.where(in_units_of(changed) & ledger.in_buckets_of(changed))
         if not any(unit.holds for unit in known):
-            _, numbered = run_together(
+            _, placed = run_together(
                 self.spark,
                 lambda: self.ledger.compare(candidates, changed, known, order_counts),
-                lambda: _numbered(candidates, changed),
+                lambda: _placed(candidates) if outbox.placed is None else outbox.placed,
             )
-            return numbered, {send.unit: send.records for send in changed}
-        if not is_stored:
+            return _numbered(placed, changed), {send.unit: send.records for send in changed}
+        if not outbox.is_stored:
             candidates = materialize(candidates)
         self.ledger.compare(candidates, changed, known, order_counts)
         ids = self.ledger.read(changed).where("change_kind IS NOT NULL AND records > 0")
@@ -172,7 +192,7 @@ class Publisher:
         if not counts:
             return None, {}
         due = materialize(lookup(candidates, ids.select(*ledger.ID), ledger.ID, "left_semi"))
-        return _numbered(due, changed), {(topic, day): count for topic, day, count in counts}
+        return _numbered(_placed(due), changed), {(topic, day): n for topic, day, n in counts}
 
     def _started(self, sends: Sequence[Send], due: Mapping[tuple[str, str], int]) -> list[Send]:
         try:
@@ -188,7 +208,7 @@ class Publisher:
         ]
 
     def _send(self, numbered: DataFrame, sends: Sequence[Send]) -> list[Send]:
-        """All units in one pass; if that fails, each on its own, so that none stops the rest."""
+        """All units in one pass; failing that by topic, then singly, so none stops the rest."""
         if not sends:
             return []
         try:
@@ -197,22 +217,34 @@ class Publisher:
             if len(sends) == 1:
                 _log.warning("Could not publish %s", sends[0], exc_info=True)
                 return [sends[0].failed(" ".join(str(error).splitlines()[:2]))]
-            return [s.sent() if self._arrived(s) else self._send(numbered, [s])[0] for s in sends]
+            arrived = self._arrived(sends)
+            ended = [send.sent() for send in sends if send.unit in arrived]
+            for part in _parts(sends):
+                ended += self._send(numbered, [send for send in part if send.unit not in arrived])
+            return sorted(ended, key=lambda send: send.unit)
         return [send.sent() for send in sends]
 
-    def _arrived(self, send: Send) -> bool:
-        """A target that can't be asked counts as not having it; loaders tolerate a repeat."""
+    def _arrived(self, sends: Sequence[Send]) -> set[tuple[str, str]]:
+        """The units that have landed whole. The target is read once, or failing that for each.
+
+        One that it can't be asked for counts as missing; loaders tolerate a repeat.
+        """
         try:
-            return self.target.landed([send]).select("send_no").distinct().count() == send.due
+            units = self.target.landed(sends).groupBy("topic", "day")
+            counts = units.agg(F.count_distinct("send_no")).collect()
         except _TARGET_ERRORS:
-            _log.warning("Could not look for %s", send, exc_info=True)
-            return False
+            if len(sends) == 1:
+                _log.warning("Could not look for %s", sends[0], exc_info=True)
+                return set()
+            return {send.unit for send in sends if self._arrived([send])}
+        landed = {(topic, day): count for topic, day, count in counts}
+        return {send.unit for send in sends if landed.get(send.unit, 0) == send.due}
 
     def _settled(self, days: Iterable[str]) -> list[Send]:
         """The days' attempts. Those that a stop left open get their outcome and receipts now."""
 
         def settle(send: Send) -> Send:
-            ended = send.sent() if self._arrived(send) else send.failed("stopped")
+            ended = send.sent() if self._arrived([send]) else send.failed("stopped")
             self._write_receipts([ended])
             return ended
 
@@ -261,9 +293,21 @@ def _next_attempts(
     return [attempt(*unit) for unit in sorted({*content, *published})]
 
 
-def _numbered(messages: DataFrame, sends: Sequence[Send]) -> DataFrame:
-    """Add the `attempt`, and as `send_no` each message's place in it. A hot id spans tasks."""
+def _parts(sends: Sequence[Send]) -> list[list[Send]]:
+    """A part for each topic; if there is only one, a part for each of its days."""
+    topics = sorted({send.topic for send in sends})
+    if len(topics) == 1:
+        return [[send] for send in sends]
+    return [[send for send in sends if send.topic == topic] for topic in topics]
+
+
+def _placed(messages: DataFrame) -> DataFrame:
+    """The messages stored in sending order. A hot id spans tasks."""
     order = ("topic", "msg_time", "send_order", F.xxhash64("msg_value"))
-    placed = in_order(messages.drop("id_key", "bucket"), *order).drop("send_order")
-    numbered = with_row_number(placed, "send_no", ["topic", "day"])
+    return in_order(messages.drop("id_key", "bucket"), *order)
+
+
+def _numbered(placed: DataFrame, sends: Sequence[Send]) -> DataFrame:
+    """Add the `attempt`, and as `send_no` each message's place in it."""
+    numbered = with_row_number(placed.drop("send_order"), "send_no", ["topic", "day"])
     return numbered.withColumn("attempt", attempt_of(sends))

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from marketstar.jobs import daily, snapshots
 from marketstar.queries.snapshots import publish_with_receipts
 from marketstar.schema import BRAND, PRODUCT, RECORD_TYPES
+from marketstar.scratch import materialize
 from marketstar.sources import offsets
+from marketstar.sources.files import exists
 from marketstar.sources.kafka import KafkaTopics, to_kafka
 from marketstar.sources.messages import decode_json, encode
-from marketstar.sources.publishing import PublishError
+from marketstar.sources.publishing import Outbox, PublishError
 from marketstar.sources.tables import empty_star, read_table
 from marketstar.sources.topics import FileTopics
 from marketstar.streaming.loaders import TopicLoader
@@ -57,6 +59,20 @@ class Broker(KafkaTopics):
         )
 
 
+class Refusing(FileTopics):
+    """Refuses every send that has one of these `units`, and lists those that it has `taken`."""
+
+    def __init__(self, spark, folder: str, *units):
+        super().__init__(spark, folder)
+        self.units, self.taken = {(topic, str(day)) for topic, day in units}, []
+
+    def send(self, messages, sends):
+        if any(send.unit in self.units for send in sends):
+            raise ConnectionError("made-up outage")
+        super().send(messages, sends)
+        self.taken.append([send.topic for send in sends])
+
+
 def brands(spark, records, day=DAY):
     """Messages in the order given, each with its place from 100 on as its origin."""
     given = table(spark, f"{BRAND.schema}, n BIGINT", [(*r, n) for n, r in enumerate(records, 100)])
@@ -265,3 +281,45 @@ def test_a_correction_encodes_once_and_shuffles_only_the_payloads_that_it_sends(
     assert sum("productID" in plan for plan in written_plans) == 1
     of_payloads = r"\) Exchange\nInput.*msg_value.*\nArguments: (\w+)"
     assert re.findall(of_payloads, "".join(written_plans)) == ["rangepartitioning"]
+
+
+def test_a_second_try_from_an_outbox_neither_extracts_nor_sorts(spark, tmp_path, written_plans):
+    days, topics = (DAY, NEXT_DAY), Refusing(spark, str(tmp_path), ("Product", DAY))
+    crawl = listed(spark, [page(1, [item(1), item(2)], day=day) for day in days], range(3), days)
+    with daily.outbox_of(crawl) as outbox:
+        with pytest.raises(PublishError):
+            daily.publish_crawl(outbox, topics)
+        assert topics.taken == [["Brand", "Brand"], ["Date", "Date"], ["Product"]]
+        during = materialize(topics.read().where("topic = 'Product'"))
+        topics.units.clear()
+        written_plans.clear()
+        daily.publish_crawl(outbox, topics)
+        files = outbox.placed.inputFiles()
+    assert not re.search("http_status|productID|rangepartitioning", "".join(written_plans))
+    assert (during.count(), topics.read().where("topic = 'Product'").count()) == (2, 4)
+    assert files and not any(exists(spark, file) for file in files)
+
+
+def test_an_outbox_sends_repeated_keyless_and_no_messages_as_given(spark, tmp_path, as_if_large):
+    records = [(1, "a"), (None, "x"), (1, "a"), (2, None), (1, "b"), (None, None)]
+    both_days = brands(spark, records).union(brands(spark, records, NEXT_DAY))
+    outbox = Outbox.of(both_days, store_first=True).in_send_order()
+    topics = Refusing(spark, str(tmp_path), ("Brand", DAY))
+    with pytest.raises(PublishError):
+        topics.publisher.publish(outbox)
+    topics.units.clear()
+    assert sorted(send.due for send in topics.publisher.publish(outbox)) == [0, 6]
+    sent = topics.receipts().where("error_text IS NULL")
+    by_position = [row[2:] for row in rows(sent, "msg_offset", "msg_partition", "day", "origin")]
+    assert by_position == [(day, n) for day in (NEXT_DAY, DAY) for n in range(100, 106)]
+    nothing = Outbox.of(brands(spark, []), store_first=True).in_send_order()
+    assert topics.publisher.publish(nothing) == []
+
+
+def test_one_reading_finds_the_units_that_landed_before_a_failure(spark, tmp_path):
+    broker = Broker(spark, str(tmp_path), defaultdict(list))
+    broker.error = ConnectionError("made-up outage")
+    both_days = brands(spark, [(1, "a"), (1, "a")]).union(brands(spark, [(None, "b")], NEXT_DAY))
+    assert [send.outcome for send in broker.publisher.publish(both_days)] == ["sent", "sent"]
+    # The second reading is for the receipts.
+    assert len(broker.reads) == 2 and sum(map(len, broker.log.values())) == 3
