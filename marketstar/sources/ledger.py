@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.sources.files import read_folders
+from marketstar.sources.files import exists, read_folders
 from marketstar.sources.journal import Send, attempt_of, by_unit
 
 BUCKETS = 256
@@ -24,6 +24,7 @@ _SCHEMA = (
     "topic STRING, day STRING, bucket INT, id_key BINARY, attempt INT, records BIGINT,"
     " content BIGINT, last_sent BIGINT, change_kind STRING"
 )
+_CHANGES = "_changes"
 
 
 @dataclass
@@ -64,6 +65,20 @@ class Ledger:
         names = sorted({send.ledger for send in sends if send.ledger})
         return read_folders(self.spark, [f"{self.folder}/{name}" for name in names], _SCHEMA)
 
+    def keep_changes(self, sends: Sequence[Send]) -> DataFrame:
+        """Store the entries with a `change_kind` beside the table of these attempts' one run."""
+        changes = self.read(sends).where("change_kind IS NOT NULL").drop("content", "last_sent")
+        folder = f"{self.folder}/{sends[0].ledger}{_CHANGES}"
+        changes.write.parquet(folder)
+        return self.spark.read.schema(changes.schema).parquet(folder)
+
+    def read_changes(self, sends: Sequence[Send]) -> DataFrame:
+        """The entries with a `change_kind`. A run's whole table is read only if none were kept."""
+        tables = sorted({f"{self.folder}/{send.ledger}" for send in sends if send.ledger})
+        folders = [t + _CHANGES if exists(self.spark, t + _CHANGES) else t for t in tables]
+        entries = read_folders(self.spark, folders, _SCHEMA).drop("content", "last_sent")
+        return entries.where("change_kind IS NOT NULL")
+
     def compare(
         self,
         messages: DataFrame,

@@ -141,8 +141,8 @@ class Publisher:
         """The ids that those of these attempts which were delivered found to differ."""
         delivered = [send for send in sends if send.is_delivered]
         labels = [f"{send.topic} {send.day} {send.attempt}" for send in delivered]
-        entries = self.ledger.read(delivered).where(F.concat_ws(" ", *_ATTEMPT).isin(labels))
-        return entries.where("change_kind IS NOT NULL").selectExpr(
+        entries = self.ledger.read_changes(delivered)
+        return entries.where(F.concat_ws(" ", *_ATTEMPT).isin(labels)).selectExpr(
             "date(day) AS as_of",
             "topic",
             "try_cast(string(id_key) AS BIGINT) AS record_id",
@@ -185,9 +185,8 @@ class Publisher:
         if not outbox.is_stored:
             candidates = materialize(candidates)
         self.ledger.compare(candidates, changed, known, order_counts)
-        ids = self.ledger.read(changed).where("change_kind IS NOT NULL AND records > 0")
         # Stored apart from the ledger, a few ids are broadcast and the candidates stay in place.
-        ids = materialize(ids.select(*ledger.ID, "records"))
+        ids = self.ledger.keep_changes(changed).where("records > 0")
         counts = ids.groupBy("topic", "day").sum("records").collect()
         if not counts:
             return None, {}

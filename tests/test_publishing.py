@@ -323,3 +323,17 @@ def test_one_reading_finds_the_units_that_landed_before_a_failure(spark, tmp_pat
     assert [send.outcome for send in broker.publisher.publish(both_days)] == ["sent", "sent"]
     # The second reading is for the receipts.
     assert len(broker.reads) == 2 and sum(map(len, broker.log.values())) == 3
+
+
+def test_a_correction_s_changes_are_read_without_its_unchanged_ids(spark, tmp_path):
+    publisher, same = FileTopics(spark, str(tmp_path)).publisher, [(n, "a") for n in range(3, 2000)]
+    first = publisher.publish(brands(spark, [(0, "a"), (1, "a"), (1, "a"), (None, "x"), *same]))
+    second = publisher.publish(brands(spark, [(1, "a"), (2, None), (None, "y"), *same]))
+    changes = publisher.changes(second)
+    kinds = rows(changes, "record_id", "change_kind")
+    assert kinds == [(None, "changed"), (0, "withdrawn"), (1, "changed"), (2, "added")]
+    assert spark.read.parquet(*changes.inputFiles()).count() == len(kinds)
+    assert publisher.ledger.read(second).count() > len(kinds)
+    so_far = publisher.changes([*first, *second])
+    assert rows(so_far.groupBy("attempt").count()) == [(1, 2000), (2, 4)]
+    assert publisher.changes([]).isEmpty()
