@@ -260,3 +260,23 @@ def test_a_batch_touches_only_the_waiting_facts_whose_dimension_row_it_brings(
         assert "unknown_brand" in read and "unknown_shop" not in read
         (new_file,) = files_in(waiting).keys() - files.keys()
         assert "unknown_date" in str(new_file)
+
+
+@pytest.mark.parametrize("loader_type", [TopicLoader, StarLoader])
+def test_written_tables_are_not_read_back_to_be_counted(spark, landing, monkeypatch, loader_type):
+    stored = star_of(spark, {PRODUCT: [fact(1), fact(1), fact(None), fact(2, brand_id=9)]})
+    counted, count = [], type(stored.products).count
+
+    def recording_count(table):
+        counted.extend(table.inputFiles())
+        return count(table)
+
+    monkeypatch.setattr(type(stored.products), "count", recording_count)
+    landing.send(product(0, 3), product(0, 3), product(0, 4, product_name=None), brand(0, 1))
+    loader = loader_type(spark, landing.target, stored, compaction=ALWAYS)
+    for products in (4, 5):
+        tables = loader.run(landing.topics, landing.checkpoint).loaded().manifest.tables
+        sizes = {topic: table.base.rows for topic, table in tables.items()}
+        assert sizes == {"Product": products, "Brand": 1, "Shop": 0, "Date": 0}
+        landing.send(product(1, 1), product(1, 5))
+    assert not any(landing.target in file for file in counted)
